@@ -1,7 +1,7 @@
 """Sorting incoming records into those a table can take and those to set aside.
 
-A screened frame has two extra columns, both null on a good record: ``reason`` says what is wrong
-and ``record`` keeps the input as it arrived. The file readers fill them in the same way.
+A screened frame has two extra columns, both null on a good record: ``reject_reason`` says what is
+wrong and ``raw_input`` keeps the record as it arrived. The file readers fill them in the same way.
 """
 
 from __future__ import annotations
@@ -19,40 +19,42 @@ UNREADABLE_VALUE = "unreadable_value"
 MISSING_KEY = "missing_key"
 CONFLICTING_KEY = "conflicting_key"
 
+_MARKS = ("reject_reason", "raw_input")
+
 
 def screen(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Clean records for a table and mark those with an unreadable value or an incomplete key."""
     records = standardize_names(records)
-    if "reason" not in records.columns:
-        records = records.withColumns(dict.fromkeys(["reason", "record"], F.lit(None).cast(TEXT)))
+    if "reject_reason" not in records.columns:
+        records = records.withColumns(dict.fromkeys(_MARKS, F.lit(None).cast(TEXT)))
     arrived = F.col("_arrived")
     unreadable = any_of(
         F.col(name).isNull() & ~spells_nan(arrived[name])
         for name in text_conversions(records, spec.input_schema)
     )
     fault = F.when(unreadable, UNREADABLE_VALUE).when(lacks_key(spec.key), MISSING_KEY)
-    evidence = F.when(F.col("reason").isNotNull(), F.coalesce("record", F.to_json(arrived)))
-    inputs = [name for name in records.columns if name not in ("reason", "record")]
+    raw_input = F.coalesce("raw_input", F.to_json(arrived))
+    inputs = [name for name in records.columns if name not in _MARKS]
     return (
         clean(records.withColumn("_arrived", F.struct(*inputs)), spec)
-        .withColumn("reason", F.coalesce("reason", fault))
-        .withColumn("record", evidence)
+        .withColumn("reject_reason", F.coalesce("reject_reason", fault))
+        .withColumn("raw_input", F.when(F.col("reject_reason").isNotNull(), raw_input))
         .drop("_arrived")
     )
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The records without a fault."""
-    return screened.where(F.col("reason").isNull()).drop("reason", "record")
+    return screened.where(F.col("reject_reason").isNull()).drop(*_MARKS)
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The records and files with a fault."""
-    return screened.where(F.col("reason").isNotNull())
+    return screened.where(F.col("reject_reason").isNotNull())
 
 
 def collapse_keys(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key, with its number of ``records`` and whether any of them ``conflict``.
+    """One row per key, with its number of ``key_records`` and whether they are in conflict.
 
     Records agree exactly if their least equals their greatest. Both are found before the shuffle,
     so a key that is sent very often costs no more than any other.
@@ -62,15 +64,16 @@ def collapse_keys(records: DataFrame, spec: TableSpec) -> DataFrame:
         records.groupBy(*spec.key)
         .agg(
             F.min(values).alias("_least"),
-            F.count("*").alias("records"),
-            (F.min(values) != F.max(values)).alias("conflict"),
+            F.count("*").alias("key_records"),
+            (F.min(values) != F.max(values)).alias("key_conflict"),
         )
-        .select(*spec.key, "_least.*", "records", "conflict")
+        .select(*spec.key, "_least.*", "key_records", "key_conflict")
     )
 
 
 def conflicting_records(records: DataFrame, collapsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Every record of a key that :func:`collapse_keys` found in conflict, marked as rejected."""
-    return records.join(collapsed.where("conflict"), list(spec.key), "left_semi").withColumns(
-        {"reason": F.lit(CONFLICTING_KEY), "record": F.to_json(F.struct(*spec.fields))}
+    disputed = collapsed.where("key_conflict")
+    return records.join(disputed, list(spec.key), "left_semi").withColumns(
+        {"reject_reason": F.lit(CONFLICTING_KEY), "raw_input": F.to_json(F.struct(*spec.fields))}
     )

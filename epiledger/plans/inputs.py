@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.measures import nan_to_null
 from epiledger.functions.weeks import week_of_label
-from epiledger.operators.cleaning import clean, nans_to_nulls
+from epiledger.operators.cleaning import clean, nans_to_nulls, stamp
 from epiledger.operators.latest import latest_per_key
 from epiledger.operators.screening import accepted, screen
 from epiledger.schemas import COUNTRIES, WEEKLY
@@ -23,6 +23,11 @@ DEATHS = "deaths"
 FULLY_VACCINATED = "people_fully_vaccinated"
 
 
+def listed_countries(sheet: DataFrame, load_date: date) -> DataFrame:
+    """Every line of the country file, cleaned and stamped. A country listed twice stays so."""
+    return stamp(clean(sheet, COUNTRIES).drop("line_id"), load_date)
+
+
 def current_countries(sheet: DataFrame) -> DataFrame:
     """One clean row per named country. A line further down the file amends those above it."""
     named = clean(sheet, COUNTRIES).where(F.col("country") != "")

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiledger.operators.cleaning import clean, stamp
+from epiledger.operators.latest import at_greatest
 from epiledger.operators.stacking import stack
+from epiledger.plans.dates import LAST_LOAD_DATE
+from epiledger.plans.inputs import listed_countries
+from epiledger.plans.intake import inspection
 from epiledger.schemas import COUNTRIES, VACCINATIONS, WEEKLY
-from epiledger.sources import csv_documents, json_documents
+from epiledger.sources import csv_documents
 from epiledger.sources.datasets import Datasets
+from epiledger.sources.warehouse import Warehouse
 
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the JSON downloads, typed but not cleaned, with its file and position."""
-    parsed = json_documents.parse_arrays(Datasets(spark, data_dir).feed_files, WEEKLY.fields)
-    return json_documents.typed_records(parsed, WEEKLY.input_schema)
+    return inspection.scan_downloads(Datasets(spark, data_dir).feed_files, Warehouse.scratch(spark))
+
+
+def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the country downloads with inferred types. Decimal commas stay text."""
+    documents = Datasets(spark, data_dir).country_files
+    return csv_documents.records_with_inferred_types(documents, COUNTRIES.fields)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +43,33 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard name of every header field of the country downloads, and any clashes."""
     return csv_documents.header_names(Datasets(spark, data_dir).country_files)
+
+
+def parse_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decimal-comma cell of the country file beside the number that it is read as."""
+    return inspection.decimal_comma_cells(Datasets(spark, data_dir).sheet)
+
+
+def trim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a name in the feed beside its trimmed form."""
+    return inspection.name_spellings(Datasets(spark, data_dir).feed)
+
+
+def clean_table(
+    spark: SparkSession, data_dir: str, *, run_date: date = LAST_LOAD_DATE
+) -> DataFrame:
+    """Every line of the country file after all cleaning steps."""
+    return listed_countries(Datasets(spark, data_dir).sheet, run_date)
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot as the publisher sent it, without the columns added on landing."""
+    return at_greatest(Datasets(spark, data_dir).feed, "snapshot_date").select(*WEEKLY.fields)
+
+
+def stamp_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot in the shape of the weekly table: cleaned, and stamped with its date."""
+    feed = Datasets(spark, data_dir).feed
+    run_date = feed.agg(F.max("snapshot_date")).first()[0]
+    snapshot = feed.where(F.col("snapshot_date") == run_date).select(*WEEKLY.fields)
+    return stamp(clean(snapshot, WEEKLY), run_date)

@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
-from epiledger.plans.shared_sql import SPACE, integer, number, trimmed
-from epiledger.schemas import BIGINT, DOUBLE, WEEKLY
+from epiledger.plans.shared_sql import (
+    FEED,
+    FIELDS,
+    SHEET,
+    SPACE,
+    decimal_comma,
+    integer,
+    number,
+    trimmed,
+)
+from epiledger.schemas import BIGINT, COUNTRIES, DOUBLE, WEEKLY
 
 
 def standard_name(text: str) -> str:
@@ -85,3 +94,28 @@ SELECT *, CASE WHEN column_name = '' THEN 'empty'
           END AS problem
 FROM named
 """
+
+PARSE_DECIMAL_COMMA = f"""
+SELECT line_id, column_name, written, {decimal_comma("written")} AS parsed
+FROM (
+    UNPIVOT country_sheet ON {", ".join(COUNTRIES.decimal_comma)}
+    INTO NAME column_name VALUE written
+)
+"""
+
+TRIM_KEYS = f"""
+SELECT country AS written, count(*) AS row_count, {trimmed("country")} AS country
+FROM weekly_feed GROUP BY written
+"""
+
+CLEAN_TABLE = f"WITH {SHEET} SELECT * EXCLUDE (line_id), DATE '2023-10-20' AS updated_at FROM sheet"
+
+PROJECT_COLUMNS = f"""
+SELECT {FIELDS} FROM weekly_feed WHERE snapshot_date = (SELECT max(snapshot_date) FROM weekly_feed)
+"""
+
+STAMP_LOAD_DATE = f"""
+WITH {FEED}
+SELECT {FIELDS}, snapshot_date AS updated_at FROM feed
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM feed)
+"""

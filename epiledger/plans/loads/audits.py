@@ -43,7 +43,7 @@ def account_for_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
     arrivals = (
         screen(feed, WEEKLY)
         .groupBy("snapshot_date")
-        .agg(F.count("*").alias("rows_read"), F.count("reason").alias("rejected"))
+        .agg(F.count("*").alias("rows_read"), F.count("reject_reason").alias("rejected"))
     )
     kept = ["inserted", "updated", "unchanged"]
     superseded = F.col("rows_read") - F.col("rejected") - sum(F.col(name) for name in kept)

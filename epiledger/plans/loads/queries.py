@@ -14,9 +14,10 @@ from epiledger.operators.changes import join_side_by_side
 from epiledger.operators.cleaning import clean, nans_to_nulls
 from epiledger.operators.latest import at_greatest
 from epiledger.plans.dates import FIRST_LOAD_DATE, LAST_LOAD_DATE
-from epiledger.plans.inputs import CASES
+from epiledger.plans.inputs import CASES, published_figures
 from epiledger.plans.loads import audits, daily, full, history
-from epiledger.schemas import COUNTRIES, VACCINATIONS, WEEKLY
+from epiledger.schemas import COUNTRIES, LOAD_DATE, VACCINATIONS, WEEKLY
+from epiledger.scratch import cached
 from epiledger.sources.datasets import Datasets
 from epiledger.sources.jdbc import Database
 from epiledger.sources.warehouse import Warehouse
@@ -128,6 +129,30 @@ def archive_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.archive_summary(history.start_archive(feed, warehouse).read())
 
 
+def sink_table(spark: SparkSession, data_dir: str, *, run_date: date = LAST_LOAD_DATE) -> DataFrame:
+    """Replace the country table with the current lines of the country file."""
+    sheet = Datasets(spark, data_dir).sheet
+    return full.store_country_sheet(sheet, Warehouse.scratch(spark), run_date).read()
+
+
+def sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly table after the whole newest snapshot is upserted, which restamps all its keys."""
+    data = Datasets(spark, data_dir)
+    table = daily.import_weekly_table(data.store, Warehouse.scratch(spark))
+    figures = published_figures(at_greatest(data.feed, "snapshot_date"))
+    with cached(figures.withColumnRenamed("snapshot_date", LOAD_DATE)) as rows:
+        table.upsert(rows)
+    return table.read()
+
+
+def create_table_from_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the current vaccination file into a new table that takes its shape from the rows."""
+    rows, warehouse = Datasets(spark, data_dir).vaccinations, Warehouse.scratch(spark)
+    spec = full.spec_for(rows, "staging", "vaccinations", VACCINATIONS.key)
+    full.replace_tables([(spec, rows)], warehouse, reset=True)
+    return warehouse.table(spec).read()
+
+
 def jdbc_roundtrip(
     spark: SparkSession,
     data_dir: str,

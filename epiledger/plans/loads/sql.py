@@ -8,11 +8,13 @@ from epiledger.plans.shared_sql import (
     FIELDS,
     HAS_KEY,
     KEY,
+    SHEET,
     STORE,
     WINNERS,
     decimal_comma,
     differs,
     integer,
+    no_nan,
     number,
     trimmed,
 )
@@ -228,6 +230,31 @@ SELECT snapshot_date, count(*) AS row_count, count(DISTINCT record_id) AS record
 FROM weekly_feed GROUP BY snapshot_date
 """
 
+SINK_TABLE = f"""
+WITH {SHEET} SELECT * EXCLUDE (line_id), DATE '2023-10-20' AS updated_at FROM countries
+"""
+
+SINK_UPSERT = f"""
+WITH {STORE}, {WINNERS}
+SELECT {FIELDS}, snapshot_date AS updated_at FROM newest
+UNION ALL
+SELECT {FIELDS}, updated_at FROM store ANTI JOIN newest USING ({KEY})
+"""
+
+_MEASURES = ", ".join(
+    f"{no_nan(field.name)} AS {field.name}"
+    for field in VACCINATIONS.schema
+    if field.dataType == DOUBLE
+)
+
+CREATE_TABLE_FROM_FRAME = f"""
+WITH cleaned AS (
+    SELECT DISTINCT * REPLACE ({_MEASURES}) FROM vaccinations
+    WHERE iso_code <> '' AND location <> '' AND date IS NOT NULL
+)
+SELECT * FROM cleaned QUALIFY count(*) OVER (PARTITION BY iso_code, location, date) = 1
+"""
+
 JDBC_ROUNDTRIP = f"""
 WITH {STORE}
 SELECT country, year_week, population, note, cumulative_count, updated_at

@@ -42,7 +42,8 @@ def clusters(outcomes: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
         .select("country", *_CLUSTER_FEATURES)
         .where(all_finite(_CLUSTER_FEATURES))
     )
-    if described.isEmpty():
+    # Spark's k-means fails unless it has two different points.
+    if described.select(*_CLUSTER_FEATURES).distinct().count() < 2:
         return described.withColumn("cluster", F.lit(0))
     scores = {f"z_{name}": name for name in _CLUSTER_FEATURES}
     points = with_z_scores(described, scores).withColumn(

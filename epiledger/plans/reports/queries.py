@@ -6,16 +6,19 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiledger.functions.measures import PER_100K, PER_MILLION, per_capita
 from epiledger.functions.weeks import week_label_of
-from epiledger.operators.cleaning import clean, stamp
+from epiledger.operators.cleaning import nans_to_nulls
+from epiledger.operators.latest import at_greatest
 from epiledger.operators.stacking import stack
 from epiledger.plans.dates import FIRST_LOAD_DATE, LAST_LOAD_DATE, REPORT_DAY
-from epiledger.plans.inputs import current_countries
-from epiledger.plans.loads import daily
+from epiledger.plans.inputs import CASES, current_countries, listed_countries
+from epiledger.plans.loads import daily, full
 from epiledger.plans.reports import publishing, rates, regions
 from epiledger.plans.reports.view import VIEW_NAME, cases_view, define_cases_view
-from epiledger.schemas import COUNTRIES
+from epiledger.schemas import LOAD_DATE, WEEKLY
 from epiledger.sources.datasets import Datasets
 from epiledger.sources.warehouse import Warehouse
 
@@ -59,7 +62,7 @@ def region_totals(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY)
 def find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the cases view holds more than once, and how often."""
     data = Datasets(spark, data_dir)
-    return publishing.duplicate_records(_listed_countries(data), data.store)
+    return publishing.duplicate_records(listed_countries(data.sheet, LAST_LOAD_DATE), data.store)
 
 
 def weekly_rate_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,20 +89,50 @@ def refresh_view_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's current case rate, read through the view after a daily load."""
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
     daily.import_weekly_table(data.store, warehouse)
-    warehouse.table(COUNTRIES).write(stamp(current_countries(data.sheet), LAST_LOAD_DATE))
+    full.store_country_sheet(data.sheet, warehouse, LAST_LOAD_DATE)
     view_name = define_cases_view(warehouse, scope="all")
     daily.load_newest_snapshot(data.feed, warehouse)
     return rates.current_rates(spark.table(view_name))
 
 
-def _listed_countries(data: Datasets) -> DataFrame:
-    """Every line of the country file, cleaned. A country that is listed twice stays so."""
-    return stamp(clean(data.sheet, COUNTRIES).drop("line_id"), LAST_LOAD_DATE)
+def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh the stored case counts are: their newest load date and their latest week."""
+    newest = [F.max(name).alias(name) for name in (LOAD_DATE, "year_week")]
+    return _stored_cases(spark, data_dir).agg(*newest)
+
+
+def filter_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case counts that the newest load wrote, also those that the view finds no country for."""
+    latest_load = at_greatest(_stored_cases(spark, data_dir), LOAD_DATE)
+    return latest_load.select("country", "year_week", "cumulative_count", LOAD_DATE)
+
+
+def filter_latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known rate of the view's latest week, from which the wealth reports choose."""
+    return rates.latest_rates(_view(spark, data_dir))
+
+
+def filter_predicates(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY) -> DataFrame:
+    """Every known rate of one week, from which the report of the lowest rates chooses."""
+    return rates.rates_in(_view(spark, data_dir), week_label_of(day)).dropna(subset=rates.RATE)
+
+
+def rate_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored running total per 100,000 and per million people, by the feed's population."""
+    return nans_to_nulls(Datasets(spark, data_dir).store).select(
+        *WEEKLY.key,
+        per_capita("cumulative_count", "population", PER_100K).alias("per_100k"),
+        per_capita("cumulative_count", "population", PER_MILLION).alias("per_million"),
+    )
+
+
+def _stored_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nans_to_nulls(Datasets(spark, data_dir).store).where(F.col("indicator") == CASES)
 
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
-    return cases_view(_listed_countries(data), data.store)
+    return cases_view(listed_countries(data.sheet, LAST_LOAD_DATE), data.store)
 
 
 def _both_null_orders(report: Callable[[rates.NullOrder], DataFrame]) -> DataFrame:

@@ -20,14 +20,26 @@ GDP = "gdp__per_capita"
 NullOrder = Literal["first", "last"]
 
 
+def rates_in(view: DataFrame, week: str) -> DataFrame:
+    """Each country's rate in a week, missing rates included."""
+    return view.where(F.col("year_week") == week).select("country", RATE, "year_week")
+
+
+def latest_rates(view: DataFrame) -> DataFrame:
+    """The known rates of the view's latest week, with each country's wealth."""
+    # The latest week is found before missing rates are dropped, so it may hold no rate at all.
+    latest_week = at_greatest(view.where(F.col("year_week").isNotNull()), "year_week")
+    return latest_week.where(F.col(RATE).isNotNull()).select("country", RATE, GDP)
+
+
 def highest_rates(view: DataFrame, week: str, k: int = 1, nulls: NullOrder = "first") -> DataFrame:
     """The ``k`` countries with the most cases per 100,000 in a week."""
-    return top(_rates_in(view, week), [_descending(RATE, nulls), "country"], k)
+    return top(rates_in(view, week), [_descending(RATE, nulls), "country"], k)
 
 
 def lowest_rates(view: DataFrame, week: str, k: int = 10) -> DataFrame:
     """The ``k`` countries with the fewest cases per 100,000 in a week, of those with a rate."""
-    return top(_rates_in(view, week).where(F.col(RATE).isNotNull()), [RATE, "country"], k)
+    return top(rates_in(view, week).where(F.col(RATE).isNotNull()), [RATE, "country"], k)
 
 
 def top_rates_among_richest(
@@ -35,13 +47,13 @@ def top_rates_among_richest(
 ) -> DataFrame:
     """Of the ``richest`` countries with a rate in the latest week, the ``k`` highest rates."""
     by_wealth = _descending(GDP, nulls)
-    shortlist = _latest_rates(view).orderBy(by_wealth, "country", F.desc(RATE)).limit(richest)
+    shortlist = latest_rates(view).orderBy(by_wealth, "country", F.desc(RATE)).limit(richest)
     return top(shortlist, [F.desc(RATE), "country", by_wealth], k)
 
 
 def richest_then_rate(view: DataFrame, k: int = 20, nulls: NullOrder = "first") -> DataFrame:
     """The ``k`` richest countries with a rate in the latest week; the higher rate breaks a tie."""
-    return top(_latest_rates(view), [_descending(GDP, nulls), F.desc(RATE), "country"], k)
+    return top(latest_rates(view), [_descending(GDP, nulls), F.desc(RATE), "country"], k)
 
 
 def weekly_rankings(view: DataFrame, k: int = 10) -> DataFrame:
@@ -57,16 +69,6 @@ def current_rates(view: DataFrame) -> DataFrame:
     return view.groupBy("country").agg(latest.alias("latest")).select("country", "latest.*")
 
 
-def _rates_in(view: DataFrame, week: str) -> DataFrame:
-    return view.where(F.col("year_week") == week).select("country", RATE, "year_week")
-
-
-def _latest_rates(view: DataFrame) -> DataFrame:
-    # The latest week is found before missing rates are dropped, so it may hold no rate at all.
-    latest_week = at_greatest(view.where(F.col("year_week").isNotNull()), "year_week")
-    return latest_week.where(F.col(RATE).isNotNull()).select("country", RATE, GDP)
-
-
 def _descending(column: str, nulls: NullOrder) -> Column:
     if nulls not in ("first", "last"):
         raise ValueError(f"nulls must be 'first' or 'last', not {nulls!r}")

@@ -128,3 +128,30 @@ current_cases AS (
 SELECT country, year_week, cumulative_count, {_RATE} AS cases_per_100k
 FROM countries c LEFT JOIN current_cases w USING (country)
 """
+
+GLOBAL_MAX = """
+SELECT max(updated_at) AS updated_at, max(year_week) AS year_week
+FROM weekly_store WHERE indicator = 'cases'
+"""
+
+FILTER_LATEST_LOAD = f"""
+WITH {_VIEW} SELECT country, year_week, cumulative_count, updated_at FROM latest_cases
+"""
+
+FILTER_LATEST_PERIOD = f"""
+WITH {_LATEST_WEEK}
+SELECT country, cases_per_100k, gdp__per_capita FROM latest_week WHERE null_order = 'first'
+"""
+
+FILTER_PREDICATES = f"""
+WITH {_VIEW}
+SELECT country, cases_per_100k, year_week
+FROM cases_view WHERE year_week = '2020-31' AND cases_per_100k IS NOT NULL
+"""
+
+RATE_PER_CAPITA = f"""
+WITH {STORE}
+SELECT country, year_week, indicator,
+       cumulative_count / nullif(population, 0) * 100000 AS per_100k, per_100k * 10 AS per_million
+FROM store
+"""

@@ -12,7 +12,9 @@ from epiledger.scratch import scratch_folder
 from epiledger.sources import catalog, filesystem
 from epiledger.sources.tables import StoredTable
 
-_QUARANTINE_SCHEMA = schema_of(file_name=TEXT, position=INT, reason=TEXT, record=TEXT, load_id=TEXT)
+_QUARANTINE_SCHEMA = schema_of(
+    file_name=TEXT, position=INT, reject_reason=TEXT, raw_input=TEXT, load_id=TEXT
+)
 
 
 class Warehouse:
@@ -61,9 +63,9 @@ class Warehouse:
 
     def set_aside(self, spec: TableSpec, load_id: str, rejects: DataFrame) -> None:
         """Quarantine what one load rejected. A rerun of the load replaces its entries."""
-        untraced = {"file_name", "position"} - set(rejects.columns)
-        entries = rejects.withColumns({name: F.lit(None) for name in untraced}).select(
-            "file_name", "position", "reason", "record"
+        untraced = {("file_name", "string"), ("position", "int")} - set(rejects.dtypes)
+        entries = rejects.withColumns({name: F.lit(None) for name, _ in untraced}).select(
+            "file_name", "position", "reject_reason", "raw_input"
         )
         self.quarantine(spec).replace_partition(load_id, entries.hint("rebalance"))
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.columns import any_of
 from epiledger.functions.text import is_empty, trim
+from epiledger.operators.screening import rejected
 from epiledger.schemas import BIGINT, INT, TEXT, WEEKLY, TableSpec, schema_of
 from epiledger.scratch import cached
-from epiledger.sources.json_documents import broken_downloads, parse_arrays, typed_records
+from epiledger.sources.json_documents import parse_arrays, typed_records
 from epiledger.sources.warehouse import Warehouse
 from epiledger.streaming.job import StreamJob, batch_label
 
@@ -43,7 +44,7 @@ def ingest_downloads(documents: DataFrame, warehouse: Warehouse) -> StreamJob:
         label = batch_label(batch_id)
         with cached(batch) as parsed:
             records.replace_partition(label, typed_records(parsed, WEEKLY.input_schema))
-            warehouse.set_aside(RECORDS, label, broken_downloads(parsed))
+            warehouse.set_aside(RECORDS, label, rejected(parsed))
             files.replace_partition(label, _log_entries(parsed).hint("rebalance"))
 
     progress = warehouse.progress_folder("ingest_downloads")
@@ -58,7 +59,7 @@ def _log_entries(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "file_id",
         "file_name",
-        F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"),
+        F.when(F.col("reject_reason").isNull(), "loaded").otherwise("rejected").alias("status"),
         F.zeroifnull(F.array_size("records")).alias("record_count"),
         F.zeroifnull(F.array_size(F.filter("records", lacks_key))).alias("keyless_count"),
     )

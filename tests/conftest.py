@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from epiledger.session import build_session
 from epiledger.sources.warehouse import Warehouse
+from tests.odd_datasets import odd_datasets, write_datasets
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,17 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Datasets with nulls, NaN, ties, repeats, padding, malformed weeks and broken files."""
+    return write_datasets(tmp_path_factory.mktemp("odd"), odd_datasets(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"{tmp_path.name}_")
