@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.functions.columns import any_of, names_where
+from epiledger.operators.skew import salted_join
 
 INSERT = "insert"
 UPDATE = "update"
@@ -56,7 +57,7 @@ def join_side_by_side(
     taken = set(left.columns) - set(on)
     renamed = right.toDF(*[name + suffix if name in taken else name for name in right.columns])
     added = [name for name in renamed.columns if name not in on]
-    return left.join(renamed, list(on), "left").select(*left.columns, *added)
+    return salted_join(left, renamed, on, "left").select(*left.columns, *added)
 
 
 def compare_with_previous(

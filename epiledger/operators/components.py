@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.operators.skew import salted_join
 from epiledger.scratch import checkpointed
 
 
@@ -36,10 +37,10 @@ def groups_by_shared_link(links: DataFrame) -> DataFrame:
     """
     links = checkpointed(links.select("member", "link").distinct())
     owners = links.dropna().groupBy("link").agg(F.min("member").alias("owner"))
-    owned = links.join(owners, "link", "left")
+    owned = salted_join(links, owners, ["link"], "left")
     roots = connected_components(owned.select("member", "owner")).toDF("member", "root")
     # Counting a link at its smallest member alone counts it once in its group.
-    members = (
+    members = checkpointed(
         owned.groupBy("member")
         .agg(F.count_if(F.col("member") == F.col("owner")).alias("links_owned"))
         .join(roots, "member", "left")
@@ -48,7 +49,7 @@ def groups_by_shared_link(links: DataFrame) -> DataFrame:
     sizes = members.groupBy("group").agg(
         F.count("*").alias("members"), F.sum("links_owned").alias("links")
     )
-    return members.join(sizes, "group").select("member", "group", "members", "links")
+    return salted_join(members, sizes, ["group"]).select("member", "group", "members", "links")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node that it knows."""
     below = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = edges.join(below, "low", "left")
+    moved = salted_join(edges, below, ["low"], "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
@@ -66,7 +67,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_smallest_neighbours(edges), "high")
+        salted_join(edges, _smallest_neighbours(edges), ["high"])
         .select(moved.alias("high"), F.col("smallest").alias("low"))
         .distinct()
     )

@@ -13,9 +13,10 @@ def within_one_edit(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     exactly if they have such a cut in common. So joining on the cuts finds every match and forms
     no other pair, even among texts that share a long prefix.
     """
+    # Spark sizes an exploded side by its input, and might broadcast far more than it expects.
     matches = (
         _cuts(left, on, "_left_id")
-        .join(_cuts(right, on, "_right_id"), "_cut")
+        .join(_cuts(right, on, "_right_id").hint("merge"), "_cut")
         .select("_left_id", "_right_id")
         .distinct()
     )

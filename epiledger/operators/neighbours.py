@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.operators.ranking import top_per_group
+from epiledger.operators.skew import salted_join
 from epiledger.scratch import checkpointed
 
 # The bounding cube is halved at most this often along each axis.
@@ -35,9 +36,9 @@ class _Cube:
     low: float
     width: float
 
-    def scaled(self, point: str, axis: str) -> Column:
-        """A coordinate on a scale from 0 to 1."""
-        return (F.col(point)[axis] - self.low) / self.width
+    def scaled(self, axis: str) -> Column:
+        """A coordinate of a row's ``point``, on a scale from 0 to 1."""
+        return (F.col("point")[axis] - self.low) / self.width
 
     def distance(self, first: Column, second: Column) -> Column:
         """The Euclidean distance between two points."""
@@ -65,7 +66,7 @@ def nearest_neighbours(rows: DataFrame, name: str, axes: Sequence[str], k: int)
     )
     others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col("id")), 1, k)
     return (
-        points.join(nearest, "point")
+        salted_join(points, nearest, ["point"])
         .select(F.col("id").alias(name), F.posexplode(others).alias("index", "found"))
         .select(name, (F.col("index") + 1).alias("position"), "found.neighbour", "found.distance")
     )
@@ -77,21 +78,25 @@ def _bounding_cube(points: DataFrame, axes: Sequence[str]) -> _Cube:
     return _Cube(axes, low or 0.0, 1.0 if low == high else high - low)
 
 
-def _curve_position(cube: _Cube) -> Column:
-    """A point's place on a Z-order curve: which sub-cube it lies in after each halving."""
-    cells = [
-        F.floor((cube.scaled("point", axis) + F.col("shift")) * 2**_DEPTH) for axis in cube.axes
-    ]
-    return F.transform(
-        F.sequence(F.lit(_DEPTH), F.lit(0)),
-        lambda bit: sum(F.getbit(cell, bit) * 2**index for index, cell in enumerate(cells)),
+def _on_curves(spots: DataFrame, cube: _Cube) -> DataFrame:
+    """Each point's ``place`` on each Z-order ``curve``: its sub-cube after every halving."""
+
+    def finest_cell(shift: float) -> Column:
+        return F.array(*[F.floor((cube.scaled(axis) + shift) * 2**_DEPTH) for axis in cube.axes])
+
+    def sub_cube(bit: Column) -> Column:
+        return sum(F.getbit(F.col("cell")[axis], bit) * 2**axis for axis in range(len(cube.axes)))
+
+    cells = F.array(*[finest_cell(shift) for shift in _CURVE_SHIFTS])
+    return spots.select("*", F.posexplode(cells).alias("curve", "cell")).withColumn(
+        "place", F.transform(F.sequence(F.lit(_DEPTH), F.lit(0)), sub_cube)
     )
 
 
 def _search_radii(spots: DataFrame, cube: _Cube, wanted: int) -> DataFrame:
     """For each distinct point, a ``radius`` that holds ``wanted`` points, and a grid ``level``."""
     reach = max(_CURVE_REACH, wanted)
-    along_curve = Window.partitionBy("shift", "stretch").orderBy("place").rowsBetween(-reach, reach)
+    along_curve = Window.partitionBy("curve", "stretch").orderBy("place").rowsBetween(-reach, reach)
     measured = F.transform(
         "passed",
         lambda other: F.struct(
@@ -102,9 +107,8 @@ def _search_radii(spots: DataFrame, cube: _Cube, wanted: int) -> DataFrame:
     whole_cube = F.lit(cube.width * len(cube.axes))
     cell_width = F.greatest(F.col("radius") * _CELL_PER_RADIUS / cube.width, F.lit(2.0**-_DEPTH))
     return (
-        spots.withColumn("shift", F.explode(F.lit(list(_CURVE_SHIFTS))))
-        .withColumn("place", _curve_position(cube))
-        .repartitionByRange("shift", "place", "id")
+        _on_curves(spots, cube)
+        .repartitionByRange("curve", "place", "id")
         .withColumn("stretch", F.spark_partition_id())
         .withColumn("passed", F.collect_list(F.struct("id", "point")).over(along_curve))
         .select("point", F.slice(F.sort_array(measured), 1, wanted).alias("closest"))
@@ -122,7 +126,7 @@ def _within_radius(searches: DataFrame, spots: DataFrame, cube: _Cube) -> DataFr
     levels = [level for (level,) in searches.select("level").distinct().collect()]
     residents = spots.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>"))).select(
         "level",
-        *[F.floor(cube.scaled("point", a) * cells_per_axis).alias(c) for a, c in cells.items()],
+        *[F.floor(cube.scaled(a) * cells_per_axis).alias(c) for a, c in cells.items()],
         F.col("id").alias("neighbour"),
         F.col("point").alias("other"),
     )
@@ -132,14 +136,15 @@ def _within_radius(searches: DataFrame, spots: DataFrame, cube: _Cube) -> DataFr
     padded_radius = (F.col("radius") / cube.width * (1 + 1e-9) + 1e-14) * cells_per_axis
     probes = searches.withColumn("slack", padded_radius * padded_radius)
     for axis, cell in cells.items():
-        centre, reach = cube.scaled("point", axis) * cells_per_axis, F.sqrt("slack")
+        centre, reach = cube.scaled(axis) * cells_per_axis, F.sqrt("slack")
         gap = F.greatest(F.col(cell) - centre, centre - F.col(cell) - 1, F.lit(0.0))
         probes = probes.withColumn(
             cell, F.explode(F.sequence(F.floor(centre - reach), F.floor(centre + reach)))
         ).withColumn("slack", F.greatest(F.col("slack") - gap * gap, F.lit(0.0)))
 
+    # Spark sizes an exploded side by its input, and might broadcast far more than it expects.
     return (
-        probes.join(residents, ["level", *cells.values()])
+        probes.join(residents.hint("merge"), ["level", *cells.values()])
         .withColumn("distance", cube.distance(F.col("point"), F.col("other")))
         .where(F.col("distance") <= F.col("radius"))
         .select("point", "neighbour", "distance")

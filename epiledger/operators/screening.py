@@ -13,6 +13,7 @@ from epiledger.functions.columns import any_of
 from epiledger.functions.parsing import spells_nan
 from epiledger.operators.cleaning import clean, standardize_names, text_conversions
 from epiledger.operators.constraints import lacks_key
+from epiledger.operators.skew import salted_join
 from epiledger.schemas import TEXT, TableSpec
 
 UNREADABLE_VALUE = "unreadable_value"
@@ -73,7 +74,7 @@ def collapse_keys(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def conflicting_records(records: DataFrame, collapsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Every record of a key that :func:`collapse_keys` found in conflict, marked as rejected."""
-    disputed = collapsed.where("key_conflict")
-    return records.join(disputed, list(spec.key), "left_semi").withColumns(
+    disputed = collapsed.where("key_conflict").select(*spec.key)
+    return salted_join(records, disputed, spec.key, "left_semi").withColumns(
         {"reject_reason": F.lit(CONFLICTING_KEY), "raw_input": F.to_json(F.struct(*spec.fields))}
     )

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.columns import any_of
-from epiledger.operators.changes import INSERT, UPDATE, compare, compare_with_previous
+from epiledger.operators.changes import INSERT, UPDATE, compare
 from epiledger.operators.cleaning import clean, nans_to_nulls
 from epiledger.operators.latest import greatest
 from epiledger.operators.screening import screen
-from epiledger.plans.inputs import CASES, published_figures
-from epiledger.plans.loads.daily import final_records
+from epiledger.plans.inputs import CASES
+from epiledger.plans.loads.daily import final_records, successive_outcomes
 from epiledger.schemas import LOAD_DATE, WEEKLY
 
 
@@ -24,16 +24,11 @@ def previous_load(stored: DataFrame, run_date: date) -> DataFrame:
 
 
 def account_for_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per snapshot, how many rows its load rejects, supersedes, inserts, updates or leaves.
-
-    The loads are not replayed one by one. A stored row has no snapshot date, so it sorts first in
-    its key's history, and every figure is compared with the one before it.
-    """
-    history = published_figures(feed).unionByName(nans_to_nulls(stored), allowMissingColumns=True)
+    """Per snapshot, how many rows its load rejects, supersedes, inserts, updates or leaves."""
     change = F.col("change_type")
     outcomes = (
-        compare_with_previous(history, WEEKLY.key, WEEKLY.values, "snapshot_date")
-        .groupBy("snapshot_date")
+        successive_outcomes(feed, stored)
+        .groupBy(F.col(LOAD_DATE).alias("snapshot_date"))
         .agg(
             F.count_if(change == INSERT).alias("inserted"),
             F.count_if(change == UPDATE).alias("updated"),

@@ -7,6 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.id_sets import id_bit, id_word
 from epiledger.operators.changes import versions
 from epiledger.plans.inputs import published_figures
 from epiledger.schemas import DATE, FEED_SCHEMA, INT, WEEKLY, TableSpec, schema_of
@@ -43,13 +44,15 @@ def start_archive(feed: DataFrame, warehouse: Warehouse) -> StoredTable:
 
 def archive_summary(archive: DataFrame) -> DataFrame:
     """Per snapshot, the archive's rows, distinct records and countries, and the notes' length."""
-    # Rows of one record_id are copies. Folding them first leaves one distinct count, not two.
-    records = archive.groupBy("snapshot_date", "country", "record_id").agg(
-        F.count("*").alias("copies"), F.sum(F.length("note")).alias("note_chars")
+    # Rows of one record_id are copies, so no record is counted under two countries.
+    words = archive.groupBy("snapshot_date", "country", id_word("record_id")).agg(
+        F.count("*").alias("row_count"),
+        F.bit_or(id_bit("record_id")).alias("records"),
+        F.sum(F.length("note")).alias("note_chars"),
     )
-    return records.groupBy("snapshot_date").agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("record_count"),
+    return words.groupBy("snapshot_date").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.bit_count("records")).alias("record_count"),
         F.count_distinct("country").alias("country_count"),
         F.coalesce(F.sum("note_chars"), F.lit(0)).alias("note_chars"),
     )

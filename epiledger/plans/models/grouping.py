@@ -42,12 +42,12 @@ def clusters(outcomes: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
         .select("country", *_CLUSTER_FEATURES)
         .where(all_finite(_CLUSTER_FEATURES))
     )
-    # Spark's k-means fails unless it has two different points.
-    if described.select(*_CLUSTER_FEATURES).distinct().count() < 2:
+    if described.isEmpty():
         return described.withColumn("cluster", F.lit(0))
     scores = {f"z_{name}": name for name in _CLUSTER_FEATURES}
     points = with_z_scores(described, scores).withColumn(
         "features", array_to_vector(F.array(*scores))
     )
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points).select(*described.columns, "cluster")
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster")
+    return k_means.fit(points).transform(points).select(*described.columns, "cluster")

@@ -30,11 +30,11 @@ class Datasets:
         """One dataset as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """One dataset as a stream of its files."""
+    def stream(self, name: str, max_batch_bytes: int = 2**40) -> DataFrame:
+        """One dataset as a stream of its files, in batches of up to a terabyte."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
         # A file stream needs a folder or a pattern, and the dataset may be a single file.
-        pattern = f"{self.folder}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}}}.parquet")
 
     @property
     def feed(self) -> DataFrame:

@@ -52,6 +52,8 @@ class Database:
         filesystem.make_folder(spark, folder)
         path = urlparse(folder).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
+        # Parallel writers can never get a table lock, and Derby's attempts at one slow them down.
+        spark._jvm.System.setProperty("derby.locks.escalationThreshold", str(10**9))
         return cls(f"jdbc:derby:{path}/database;create=true", connections=4)
 
     def write(

@@ -146,13 +146,17 @@ class StoredTable:
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make ``rows`` the contents of one partition, so that a repeated batch lands once."""
+        self.replace_partitions([value], rows.withColumn(self.spec.partition_by, F.lit(value)))
+
+    def replace_partitions(self, values: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the contents of some partitions. One that gets no rows ends up empty."""
         base = self.version()
-        others = {name: write for name, write in base.partitions.items() if name != value}
-        filed = rows.withColumn(base.partition_by, F.lit(value))
-        self._publish(self._save(filed, replace(base, partitions=others)))
+        others = {name: write for name, write in base.partitions.items() if name not in values}
+        self._publish(self._save(rows, replace(base, partitions=others)))
 
     def mark_applied(self, snapshot_date: date) -> None:
         """Record a snapshot that changed no row."""
+        self.create()
         self._publish(self.version(), snapshot_date)
 
     def register(self) -> None:

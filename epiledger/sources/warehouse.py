@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +64,14 @@ class Warehouse:
 
     def set_aside(self, spec: TableSpec, load_id: str, rejects: DataFrame) -> None:
         """Quarantine what one load rejected. A rerun of the load replaces its entries."""
+        self.set_aside_each(spec, [load_id], rejects.withColumn("load_id", F.lit(load_id)))
+
+    def set_aside_each(self, spec: TableSpec, load_ids: Sequence[str], rejects: DataFrame) -> None:
+        """:meth:`set_aside` for several loads in one write. Each reject names its ``load_id``."""
         untraced = {("file_name", "string"), ("position", "int")} - set(rejects.dtypes)
-        entries = rejects.withColumns({name: F.lit(None) for name, _ in untraced}).select(
-            "file_name", "position", "reject_reason", "raw_input"
-        )
-        self.quarantine(spec).replace_partition(load_id, entries.hint("rebalance"))
+        entries = rejects.withColumns({name: F.lit(None) for name, _ in untraced})
+        few_files = entries.select(*_QUARANTINE_SCHEMA.names).hint("rebalance")
+        self.quarantine(spec).replace_partitions(load_ids, few_files)
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint, beside the tables that it writes."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.id_sets import id_bit, id_word
 from epiledger.operators.cleaning import trim_columns
 from epiledger.operators.constraints import lacks_key
 from epiledger.schemas import BIGINT, BOOLEAN, DATE, INT, TIMESTAMP, WEEKLY, TableSpec, schema_of
@@ -63,8 +64,8 @@ def _marks(feed: DataFrame) -> DataFrame:
         F.hour("landed_at").alias("hour"),
         "snapshot_date",
         lacks_key(WEEKLY.key).alias("keyless"),
-        F.shiftright("record_id", 6).alias("word"),
-        F.expr("shiftleft(1L, int(record_id & 63))").alias("bits"),
+        id_word("record_id").alias("word"),
+        id_bit("record_id").alias("bits"),
     )
 
 

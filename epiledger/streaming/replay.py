@@ -18,10 +18,10 @@ def by_snapshot() -> Column:
 
 
 def by_arrival(feed: DataFrame, deliveries: int = 3) -> Column:
-    """A few deliveries that each cover an equal stretch of the feed's ``landed_at``."""
-    minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), "landed_at")
-    first, last = feed.agg(F.zeroifnull(F.min(minute)), F.zeroifnull(F.max(minute))).first()
-    return F.width_bucket(minute, F.lit(first), F.lit(last + 1), F.lit(deliveries))
+    """A few deliveries that each cover an equal run of the days on which the feed landed."""
+    day = F.unix_date(F.to_date("landed_at"))
+    first, last = feed.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    return F.width_bucket(day, F.lit(first), F.lit(last + 1), F.lit(deliveries))
 
 
 def replay(

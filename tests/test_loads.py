@@ -165,7 +165,7 @@ def test_catch_up_resumes_after_a_stop_between_writing_and_publishing(
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(filesystem, "create_text", stop_on_second_day)
-        daily.catch_up(snapshots, warehouse)
+        daily.catch_up(snapshots, warehouse, days_per_write=1)
     assert weekly_rows(warehouse) == [("Arvo", 2.0, DAY_1)]
 
     assert [load.run_date for load in daily.catch_up(snapshots, warehouse)] == [DAY_2, DAY_3]
@@ -180,9 +180,10 @@ RECORDS = st.tuples(
 )
 
 
+@pytest.mark.parametrize("days_per_write", [1, 2, 7])
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(RECORDS, min_size=12, max_size=25))
-def test_loads_and_their_audit_agree_with_a_dictionary(spark, records):
+def test_loads_and_their_audit_agree_with_a_dictionary(spark, days_per_write, records):
     table, summaries = {}, []
     for day in sorted({day for day, _, _ in records}):
         sent = {n.strip(): None if v is NAN else v for d, n, v in records if d == day and n}
@@ -193,7 +194,7 @@ def test_loads_and_their_audit_agree_with_a_dictionary(spark, records):
 
     snapshots = feed(spark, *[feed_row(n, *record) for n, record in enumerate(records)])
     warehouse = Warehouse.scratch(spark)
-    loads = daily.catch_up(snapshots, warehouse)
+    loads = daily.catch_up(snapshots, warehouse, days_per_write)
     assert [(load.run_date, load.inserted, load.updated) for load in loads] == summaries
     assert weekly_rows(warehouse) == [(name, *table[name]) for name in sorted(table)]
     audit = audits.account_for_rows(snapshots, store(spark))

@@ -17,6 +17,7 @@ from epiledger.operators.components import connected_components, groups_by_share
 from epiledger.operators.fixed_effects import two_way_fit
 from epiledger.operators.near_matches import within_one_edit
 from epiledger.operators.neighbours import nearest_neighbours
+from epiledger.operators.skew import salted_join
 from tests.builders import frame, tuples
 
 
@@ -90,6 +91,19 @@ def test_asof_join_takes_the_last_row_not_after(spark):
     assert tuples(joined) == tuples(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_spreads_exact_copies_and_gives_the_plain_result(spark, many_partitions, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    left = spark.range(30_000, numPartitions=16).select(key.alias("k"))
+    right = frame(spark, "k bigint, v int", [(7, 1), (7, 2), (4, 3), (None, 4)]).hint("merge")
+
+    joined = salted_join(left, right, ["k"], how)
+
+    assert tuples(joined) == tuples(left.join(right, "k", how))
+    tasks = joined.select("k", F.spark_partition_id()).distinct().where("k = 7")
+    assert tasks.count() >= 4
+
+
 def test_running_totals_cross_partitions_and_a_very_common_value(spark, many_partitions):
     random = Random(1)
     rows = sorted((random.choice([5, 5, random.randrange(10)]), n, n % 7) for n in range(900))
