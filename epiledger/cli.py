@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from epiledger.operators.constraints import ConstraintError
 from epiledger.plans.dates import REPORT_DAY
 from epiledger.plans.loads import daily, full
+from epiledger.plans.quality.keys import check_incoming
 from epiledger.plans.reports.publishing import publish_reports
 from epiledger.registry import all_queries
 from epiledger.schemas import COUNTRIES, FEED_SCHEMA, VACCINATIONS, WEEKLY, TableSpec
 from epiledger.session import build_session
 from epiledger.sources import files
+from epiledger.sources.datasets import Datasets
 from epiledger.sources.jdbc import Database
 from epiledger.sources.json_documents import json_records
 from epiledger.sources.warehouse import Warehouse
@@ -65,6 +67,12 @@ def _query(options: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _check(options: Namespace) -> None:
+    """Fail unless the incoming datasets keep their primary keys."""
+    data = Datasets(build_session(options.master), options.data)
+    check_incoming(data.feed, data.sheet, data.vaccinations).require(*options.only)
+
+
 def _initial_load(options: Namespace) -> None:
     """Replace the weekly and country tables from JSON and CSV downloads."""
     warehouse = _warehouse(options)
@@ -197,6 +205,12 @@ def _parser() -> ArgumentParser:
     query.add_argument("--out", help="new folder for the whole result, instead of a preview")
     query.add_argument("--explain", action="store_true", help="show the plan instead")
 
+    check = command("check", _check)
+    check.add_argument("--data", required=True, help="folder of the Parquet datasets")
+    check.add_argument(
+        "--only", nargs="+", default=[], choices=["weekly_feed", "country_sheet", "vaccinations"]
+    )
+
     initial = command("initial-load", _initial_load, stored, dated, gated)
     initial.add_argument("--feed", required=True, help="JSON file or folder")
     initial.add_argument("--countries", required=True, help="CSV file or folder")

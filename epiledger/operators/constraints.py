@@ -31,23 +31,13 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def key_verdict(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts incomplete and repeated keys, and says whether ``rows`` passed."""
-    return key_violations(rows, key).agg(
-        F.count_if(F.col("rule") == "not_null").alias("incomplete_keys"),
-        F.count_if(F.col("rule") == "unique").alias("repeated_keys"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows_affected"),
-        (F.count("*") == 0).alias("passed"),
-    )
-
-
 def require_valid_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise :class:`ConstraintError` unless every row has a complete key of its own."""
-    verdict = key_verdict(rows, key).first()
-    if not verdict.passed:
+    broken = dict(key_violations(rows, key).groupBy("rule").count().collect())
+    if broken:
         raise ConstraintError(
-            f"Key {tuple(key)} has {verdict.incomplete_keys} incomplete"
-            f" and {verdict.repeated_keys} repeated values."
+            f"Key {tuple(key)} has {broken.get('not_null', 0)} incomplete"
+            f" and {broken.get('unique', 0)} repeated values."
         )
 
 

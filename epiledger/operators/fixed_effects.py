@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiledger.scratch import cached
+from epiledger.sources.staging import staged
 
 # About a century of weeks. It bounds the one dense matrix at 200 MB.
 MAX_PERIODS = 5000
@@ -49,7 +49,7 @@ def two_way_fit(rows: DataFrame, unit: str, period: str, x: str, y: str) -> Pane
         (F.col(y) - F.avg(y).over(own)).alias("y"),
         (F.col(x) * F.col(x)).alias("x_squared"),
     )
-    with cached(centred) as panel:
+    with staged(centred) as panel:
         periods = _period_totals(panel)
         if not periods.num_rows:
             return PanelFit(0, 0, 0)

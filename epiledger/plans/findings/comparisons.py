@@ -95,13 +95,13 @@ def correlations(
 
 def vulnerable(outcomes: DataFrame, below_pct: float = 30) -> DataFrame:
     """The countries with low coverage whose case fatality is above that of the world."""
-    known = outcomes.where(F.col("fatality").isNotNull())
-    unprotected = F.col("population") - F.col(FULLY_VACCINATED)
+    shown = ["country", "region", "coverage_pct", "fatality"]
+    unprotected = (F.col("population") - F.col(FULLY_VACCINATED)).alias("unprotected_people")
+    known = checkpointed(
+        outcomes.where(F.col("fatality").isNotNull()).select(*shown, CASES, DEATHS, unprotected)
+    )
     return (
         known.withColumn("world_fatality", known.agg(F.sum(DEATHS) / F.sum(CASES)).scalar())
         .where((F.col("fatality") > F.col("world_fatality")) & (F.col("coverage_pct") < below_pct))
-        .withColumn("unprotected_people", unprotected)
-        .select(
-            "country", "region", "coverage_pct", "fatality", "world_fatality", "unprotected_people"
-        )
+        .select(*shown, "world_fatality", "unprotected_people")
     )

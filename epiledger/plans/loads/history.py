@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from epiledger.schemas import DATE, FEED_SCHEMA, INT, WEEKLY, TableSpec, schema_
 from epiledger.sources.tables import StoredTable, TableExistsError
 from epiledger.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 ARCHIVE = TableSpec("history", "snapshots", FEED_SCHEMA)
 
 REVISIONS = TableSpec(
@@ -37,8 +39,10 @@ def rebuild_archive(feed: DataFrame, warehouse: Warehouse) -> StoredTable:
 def start_archive(feed: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Archive the feed only if there is no archive yet. One that exists is left as it is."""
     archive = warehouse.table(ARCHIVE)
-    with suppress(TableExistsError):
+    try:
         archive.write(feed, "fail")
+    except TableExistsError as refusal:
+        _log.info("Archive left as it is: %s", refusal)
     return archive
 
 

@@ -17,9 +17,9 @@ from epiledger.plans.dates import FIRST_LOAD_DATE, LAST_LOAD_DATE
 from epiledger.plans.inputs import CASES, published_figures
 from epiledger.plans.loads import audits, daily, full, history
 from epiledger.schemas import COUNTRIES, LOAD_DATE, VACCINATIONS, WEEKLY
-from epiledger.scratch import cached
 from epiledger.sources.datasets import Datasets
 from epiledger.sources.jdbc import Database
+from epiledger.sources.staging import staged
 from epiledger.sources.warehouse import Warehouse
 
 _NEXT_RUN_DATE = LAST_LOAD_DATE + timedelta(days=1)
@@ -140,7 +140,7 @@ def sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
     table = daily.import_weekly_table(data.store, Warehouse.scratch(spark))
     figures = published_figures(at_greatest(data.feed, "snapshot_date"))
-    with cached(figures.withColumnRenamed("snapshot_date", LOAD_DATE)) as rows:
+    with staged(figures.withColumnRenamed("snapshot_date", LOAD_DATE)) as rows:
         table.upsert(rows)
     return table.read()
 

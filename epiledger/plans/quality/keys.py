@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.operators.cleaning import trim_columns
-from epiledger.operators.constraints import key_verdict, key_violations
+from epiledger.operators.constraints import ConstraintError, key_violations
 from epiledger.operators.stacking import stack
 from epiledger.schemas import COUNTRIES, VACCINATIONS, WEEKLY
+from epiledger.scratch import checkpointed
 
-KeyedTables = Mapping[str, tuple[DataFrame, Sequence[str]]]
+_log = logging.getLogger(__name__)
 
 
-def incoming_tables(feed: DataFrame, sheet: DataFrame, vaccinations: DataFrame) -> KeyedTables:
-    """Each dataset with the key it is meant to keep, and with names trimmed as a load would."""
-    return {
-        "weekly_feed": (trim_columns(feed, WEEKLY.trimmed), (*WEEKLY.key, "snapshot_date")),
-        "country_sheet": (trim_columns(sheet, COUNTRIES.trimmed), COUNTRIES.key),
-        "vaccinations": (vaccinations, VACCINATIONS.key),
-    }
+@dataclass(frozen=True)
+class KeyReport:
+    """Every incomplete or repeated key of some tables, and whether each table ``passed``."""
 
+    violations: DataFrame
+    passed: dict[str, bool]
 
-def violations(tables: KeyedTables) -> DataFrame:
-    """Every incomplete or repeated key of the tables, with its parts as ``key_1``, ``key_2``..."""
+    def require(self, *tables: str) -> None:
+        """Gate a write: raise unless these tables passed, or all of them if none is named."""
+        failed = [name for name in tables or self.passed if not self.passed[name]]
+        if failed:
+            raise ConstraintError(f"Broken primary key in {', '.join(failed)}")
+
+
+def check_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> KeyReport:
+    """Check each table against its key. A violation lists its parts as ``key_1``, ``key_2``..."""
     numbers = range(1, max(len(key) for _, key in tables.values()) + 1)
 
     def listed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -36,9 +44,21 @@ def violations(tables: KeyedTables) -> DataFrame:
         ]
         return key_violations(rows, key).select("rule", *parts, "row_count")
 
-    return stack("table_name", {name: listed(*table) for name, table in tables.items()})
+    violations = checkpointed(
+        stack("table_name", {name: listed(*table) for name, table in tables.items()})
+    )
+    bad_keys = dict(violations.groupBy("table_name").count().collect())
+    for name in tables:
+        _log.info("%s: %s", name, f"{bad_keys[name]} bad keys" if name in bad_keys else "passed")
+    return KeyReport(violations, {name: name not in bad_keys for name in tables})
 
 
-def verdicts(tables: KeyedTables) -> DataFrame:
-    """One row per table that says whether it ``passed``, for a load to gate its write on."""
-    return stack("table_name", {name: key_verdict(*table) for name, table in tables.items()})
+def check_incoming(feed: DataFrame, sheet: DataFrame, vaccinations: DataFrame) -> KeyReport:
+    """Check the three datasets as they arrive, with names trimmed as a load would trim them."""
+    return check_keys(
+        {
+            "weekly_feed": (trim_columns(feed, WEEKLY.trimmed), (*WEEKLY.key, "snapshot_date")),
+            "country_sheet": (trim_columns(sheet, COUNTRIES.trimmed), COUNTRIES.key),
+            "vaccinations": (vaccinations, VACCINATIONS.key),
+        }
+    )

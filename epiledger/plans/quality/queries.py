@@ -32,13 +32,7 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incomplete or repeated primary key in the incoming datasets."""
     data = Datasets(spark, data_dir)
-    return keys.violations(keys.incoming_tables(data.feed, data.sheet, data.vaccinations))
-
-
-def constraint_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each incoming dataset keeps its primary key, and how many rows do not."""
-    data = Datasets(spark, data_dir)
-    return keys.verdicts(keys.incoming_tables(data.feed, data.sheet, data.vaccinations))
+    return keys.check_incoming(data.feed, data.sheet, data.vaccinations).violations
 
 
 def filter_any_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,15 +56,6 @@ SELECT table_name,
 FROM counted WHERE rule IS NOT NULL
 """
 
-CONSTRAINT_VERDICTS = f"""
-SELECT table_name, count(*) FILTER (rule = 'not_null') AS incomplete_keys,
-       count(*) FILTER (rule = 'unique') AS repeated_keys,
-       coalesce(sum(row_count), 0)::BIGINT AS rows_affected, count(rule) = 0 AS passed
-FROM (VALUES ('weekly_feed'), ('country_sheet'), ('vaccinations')) AS checked(table_name)
-LEFT JOIN ({CHECK_CONSTRAINTS}) USING (table_name)
-GROUP BY table_name
-"""
-
 _MISSING_NAMES = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in WEEKLY.schema.names)
 
 FILTER_ANY_NULL = f"""

@@ -12,6 +12,7 @@ from epiledger.functions.measures import PER_CENT, per_capita
 from epiledger.operators.latest import greatest
 from epiledger.operators.ranking import with_running_totals
 from epiledger.plans.inputs import FULLY_VACCINATED, daily_readings, inhabited, latest_readings
+from epiledger.scratch import checkpointed
 
 
 def with_coverage(countries: DataFrame, vaccinations: DataFrame, as_of: date) -> DataFrame:
@@ -56,7 +57,7 @@ def milestones(
 def regional_coverage(countries: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Each region's coverage at the end of every month, over the countries that have reported."""
     month = F.col("month")
-    monthly = (
+    monthly = checkpointed(
         _country_readings(countries, vaccinations)
         .withColumn("month", F.year("date") * 12 + F.month("date"))
         .groupBy("country", "region", "population", month)

@@ -9,7 +9,7 @@ from epiledger.functions.id_sets import id_bit, id_word
 from epiledger.operators.cleaning import trim_columns
 from epiledger.operators.constraints import lacks_key
 from epiledger.schemas import BIGINT, BOOLEAN, DATE, INT, TIMESTAMP, WEEKLY, TableSpec, schema_of
-from epiledger.scratch import cached
+from epiledger.sources.staging import staged
 from epiledger.sources.warehouse import Warehouse
 from epiledger.streaming.job import StreamJob
 
@@ -49,7 +49,7 @@ def arrival_monitor(feed: DataFrame, warehouse: Warehouse, late_after_hours: int
     seen, arrivals = warehouse.table(SEEN), warehouse.table(ARRIVALS)
 
     def process(batch: DataFrame, _: int) -> None:
-        with cached(_merged(batch)) as marks:
+        with staged(_merged(batch)) as marks:
             days = [day for (day,) in marks.select("landing_day").distinct().collect()]
             seen.merge(marks, lambda stored, new: _merged(stored.unionByName(new)))
         touched = seen.read().where(F.col("landing_day").isin(days))

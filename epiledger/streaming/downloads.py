@@ -9,8 +9,8 @@ from epiledger.functions.columns import any_of
 from epiledger.functions.text import is_empty, trim
 from epiledger.operators.screening import rejected
 from epiledger.schemas import BIGINT, INT, TEXT, WEEKLY, TableSpec, schema_of
-from epiledger.scratch import cached
 from epiledger.sources.json_documents import parse_arrays, typed_records
+from epiledger.sources.staging import staged
 from epiledger.sources.warehouse import Warehouse
 from epiledger.streaming.job import StreamJob, batch_label
 
@@ -42,7 +42,7 @@ def ingest_downloads(documents: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        with cached(batch) as parsed:
+        with staged(batch) as parsed:
             records.replace_partition(label, typed_records(parsed, WEEKLY.input_schema))
             warehouse.set_aside(RECORDS, label, rejected(parsed))
             files.replace_partition(label, _log_entries(parsed).hint("rebalance"))

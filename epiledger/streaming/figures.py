@@ -11,7 +11,7 @@ from epiledger.operators.screening import accepted, rejected, screen
 from epiledger.plans.inputs import CASES, inhabited, latest_readings
 from epiledger.plans.vaccination.coverage import coverage_pct
 from epiledger.schemas import BIGINT, DATE, DOUBLE, TEXT, WEEKLY, TableSpec, schema_of
-from epiledger.scratch import cached
+from epiledger.sources.staging import staged
 from epiledger.sources.tables import StoredTable
 from epiledger.sources.warehouse import Warehouse
 from epiledger.streaming.job import StreamJob, batch_label
@@ -95,7 +95,7 @@ def vaccination_coverage(
     populations = inhabited(countries).select(F.col("country").alias("location"), "population")
 
     def process(updated: DataFrame, _: int) -> None:
-        with cached(updated.join(populations, "location", "left")) as covered:
+        with staged(updated.join(populations, "location", "left")) as covered:
             table.upsert(covered.withColumn("coverage_pct", coverage_pct()), check_key=False)
 
     progress = warehouse.progress_folder("vaccination_coverage")

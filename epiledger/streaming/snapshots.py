@@ -13,7 +13,7 @@ from epiledger.operators.latest import latest_per_key
 from epiledger.plans.inputs import published_figures
 from epiledger.plans.loads.daily import catch_up
 from epiledger.schemas import DATE, DOUBLE, TEXT, WEEKLY, TableSpec, schema_of
-from epiledger.scratch import cached
+from epiledger.sources.staging import staged
 from epiledger.sources.warehouse import Warehouse
 from epiledger.streaming.job import StreamJob
 
@@ -58,7 +58,7 @@ def revision_alerts(feed: DataFrame, warehouse: Warehouse, one_part_in: float =
         applied = last_totals.applied_through()
         pending = batch.where(F.col("snapshot_date") > applied) if applied else batch
         figures = published_figures(pending).dropna(subset="cumulative_count")
-        with cached(figures.select(*LAST_TOTALS.fields)) as totals:
+        with staged(figures.select(*LAST_TOTALS.fields)) as totals:
             newest = totals.agg(F.max("snapshot_date")).first()[0]
             if newest is None:
                 return

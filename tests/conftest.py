@@ -20,6 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # The tests run thousands of short jobs, so compiling is most of their cost.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving, so that nothing can come to depend on UTC.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -12,6 +12,7 @@ from epiledger.schemas import VACCINATIONS, WEEKLY
 from epiledger.sources.jdbc import Database
 from epiledger.streaming import downloads, figures
 from tests.builders import COUNTRY_HEADER, DAY_1, DAY_2, feed, feed_row, tuples
+from tests.odd_datasets import write_datasets
 
 
 def counts(**totals: float) -> str:
@@ -95,6 +96,14 @@ def test_a_table_is_published_to_a_database(spark, run, loaded):
     assert tuples(database.read(spark, "countries", ["country"])) == [("Arvo",), ("Borda",)]
 
 
+def test_the_key_check_gives_a_verdict_per_dataset(spark, tmp_path):
+    sheet = [{"line_id": 1, "country": "Arvo"}, {"line_id": 2, "country": "Arvo "}]
+    datasets = {"country_sheet": sheet, "weekly_feed": [feed_row(1, DAY_1, "Arvo", 1)]}
+    check = ["check", "--data", write_datasets(tmp_path, datasets)]
+    assert main(check) == 1
+    assert main([*check, "--only", "weekly_feed", "vaccinations"]) == 0
+
+
 def test_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "lowest_rates: The ten countries" in capsys.readouterr().out

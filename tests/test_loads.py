@@ -101,7 +101,8 @@ def test_nothing_is_dropped_or_written_until_all_input_has_passed(spark, warehou
 
 def test_vaccinations_load_unchanged_beside_the_weekly_table(spark, warehouse):
     weekly = daily.import_weekly_table(store(spark, stored_row("Arvo", 1)), warehouse)
-    lines = [",".join(VACCINATIONS.fields), "A, Arvo ,2021-03-04,1,NA,,2,", "A,Arvo,2021-02-30,,,,,"]
+    header = ",".join(VACCINATIONS.fields)
+    lines = [header, "A, Arvo ,2021-03-04,1,NA,,2,", "A,Arvo,2021-02-30,,,,,"]
     full.load_vaccinations(documents(spark, "\n".join(lines)), warehouse)
     assert tuples(warehouse.table(VACCINATIONS).read()) == [
         ("A", " Arvo ", date(2021, 3, 4), 1.0, None, None, 2.0, None)

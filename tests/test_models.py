@@ -38,8 +38,8 @@ def table(rows: DataFrame, *index: str) -> pd.DataFrame:
     return rows.toArrow().to_pandas().set_index(list(index)).sort_index()
 
 
-def cases_at(alias: str, days: int) -> str:
-    return f"JOIN cases {alias} ON {alias}.country = w.country AND {alias}.monday = w.monday + {days}"
+def cases_at(name: str, days: int) -> str:
+    return f"JOIN cases {name} ON {name}.country = w.country AND {name}.monday = w.monday + {days}"
 
 
 def test_clusters_are_tight_and_settled(spark, sample_dir):
