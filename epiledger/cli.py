@@ -23,6 +23,7 @@ from epiledger.sources import files
 from epiledger.sources.datasets import Datasets
 from epiledger.sources.jdbc import Database
 from epiledger.sources.json_documents import json_records
+from epiledger.sources.staging import staged
 from epiledger.sources.warehouse import Warehouse
 from epiledger.streaming import arrivals, downloads, figures, snapshots
 from epiledger.streaming.job import StreamJob, landed_files
@@ -117,7 +118,9 @@ def _daily_load(options: Namespace) -> None:
     """Upsert the new and altered rows of one day's JSON download."""
     warehouse = _warehouse(options)
     snapshot = json_records(files.read_documents(warehouse.spark, options.feed), WEEKLY.fields)
-    print(daily.daily_load(snapshot, warehouse, options.run_date, ["file_name", "position"]))
+    order, limit = ["file_name", "position"], options.max_rejected_share
+    with staged(snapshot) as records:
+        print(daily.daily_load(records, warehouse, options.run_date, order, limit))
 
 
 def _catch_up(options: Namespace) -> None:
@@ -194,7 +197,7 @@ def _parser() -> ArgumentParser:
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     gated = ArgumentParser(add_help=False)
     gated.add_argument(
-        "--max-rejected-share", type=float, default=0.5, help="write nothing above this share"
+        "--max-rejected-share", type=float, default=0.5, help="refuse the input above this share"
     )
 
     command("list", _list)
@@ -229,7 +232,7 @@ def _parser() -> ArgumentParser:
     table.add_argument("--trim", nargs="+", default=[], metavar="COLUMN")
     table.add_argument("--decimal-comma", nargs="+", default=[], metavar="COLUMN")
 
-    day = command("daily-load", _daily_load, stored, dated)
+    day = command("daily-load", _daily_load, stored, dated, gated)
     day.add_argument("--feed", required=True, help="JSON file or folder")
 
     catch_up = command("catch-up", _catch_up, stored)

@@ -33,11 +33,9 @@ def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of the CSV downloads, which shows those that arrive as text."""
     data = Datasets(spark, data_dir)
-    types = {
-        name: csv_documents.infer_column_types(data.read(name), len(spec.fields))
-        for name, spec in (("country_files", COUNTRIES), ("vaccination_files", VACCINATIONS))
-    }
-    return stack("table_name", types)
+    countries = csv_documents.infer_column_types(data.country_files, len(COUNTRIES.fields))
+    readings = csv_documents.infer_column_types(data.vaccination_files, len(VACCINATIONS.fields))
+    return stack("table_name", {"country_files": countries, "vaccination_files": readings})
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,4 +70,4 @@ def estimate_deaths_averted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's weekly deaths had nobody been vaccinated, with a 95% interval."""
     data = Datasets(spark, data_dir)
     countries = current_countries(data.sheet)
-    return vaccine_effect.deaths_averted(countries, data.store, data.vaccinations)
+    return vaccine_effect.deaths_averted(countries, data.store, data.vaccinations, ROLLOUT_START)

@@ -7,13 +7,14 @@ cannot remove something else that changed within a country in step with its roll
 
 from __future__ import annotations
 
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.measures import PER_CENT, all_finite, clip, is_finite
-from epiledger.functions.weeks import weeks_away
+from epiledger.functions.weeks import sunday, weeks_away
 from epiledger.operators.fixed_effects import PanelFit, two_way_fit
 from epiledger.plans.findings.enrichment import cases_beside_deaths, with_weekly_coverage
 from epiledger.plans.inputs import CASES, DEATHS, by_week, usable_counts
@@ -40,6 +41,7 @@ def deaths_averted(
     countries: DataFrame,
     weekly: DataFrame,
     vaccinations: DataFrame,
+    rollout_start: date,
     lag_weeks: int = 2,
     confidence: float = 0.95,
 ) -> DataFrame:
@@ -50,7 +52,8 @@ def deaths_averted(
     were, so infections that vaccination prevented are not credited. The interval reflects the
     uncertainty of the slope, clustered by country.
 
-    A week before a country's first reading has no known coverage, and no estimate.
+    Nobody was vaccinated before ``rollout_start``. From then until a country's first reading its
+    coverage is unknown, and so is the estimate.
     """
     is_deaths, count = F.col("indicator") == DEATHS, F.col("weekly_count")
     counts = (
@@ -59,9 +62,10 @@ def deaths_averted(
         .where(is_deaths & is_finite(count))
         .select("country", "year_week", "week", CASES, count.alias(DEATHS))
     )
+    coverage = F.when(sunday("week") < rollout_start, 0.0).otherwise(F.col("coverage_pct"))
     weeks = checkpointed(
         with_weekly_coverage(counts, countries, vaccinations).select(
-            *counts.columns, clip("coverage_pct", 0, PER_CENT).alias("coverage_pct")
+            *counts.columns, clip(coverage, 0, PER_CENT).alias("coverage_pct")
         )
     )
     fit = _fit_fatality(weeks.where(_is_informative()))

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from epiledger.concurrency import side_by_side
 from epiledger.functions.weeks import week_label_of
 from epiledger.operators.constraints import duplicate_rows
 from epiledger.plans.loads.full import initial_load
@@ -43,8 +44,7 @@ def publish_reports(warehouse: Warehouse, report_day: date) -> dict[str, StoredT
         "duplicates": duplicate_records(countries, weekly, scope="all"),
     }
     tables = {name: warehouse.table_like(rows, NAMESPACE, name) for name, rows in reports.items()}
-    for name, rows in reports.items():
-        tables[name].write(rows)
+    side_by_side(warehouse.spark, lambda name: tables[name].write(reports[name]), list(reports))
     return tables
 
 

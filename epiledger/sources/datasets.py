@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.schemas import DOCUMENT_SCHEMA, FEED_SCHEMA, SHEET_SCHEMA, VACCINATIONS, WEEKLY
+from epiledger.sources.filesystem import size_in_bytes
 
 SCHEMAS = {
     "weekly_feed": FEED_SCHEMA,
@@ -18,6 +19,11 @@ SCHEMAS = {
     "vaccination_files": DOCUMENT_SCHEMA,
 }
 
+# Spark gives a task at least 4 MiB of a file. Downloads compress so well and cost so much to parse
+# that a fraction of that is worth a task of its own.
+_SMALLEST_SPLIT = 4 * 2**20
+_DOCUMENT_BYTES_PER_TASK = 2**17
+
 
 @dataclass(frozen=True)
 class Datasets:
@@ -59,14 +65,21 @@ class Datasets:
     @property
     def feed_files(self) -> DataFrame:
         """JSON downloads of the weekly counts."""
-        return self.read("feed_files")
+        return self._documents("feed_files")
 
     @property
     def country_files(self) -> DataFrame:
         """CSV downloads of the country attributes."""
-        return self.read("country_files")
+        return self._documents("country_files")
 
     @property
     def vaccination_files(self) -> DataFrame:
         """CSV downloads of the vaccination totals."""
-        return self.read("vaccination_files")
+        return self._documents("vaccination_files")
+
+    def _documents(self, name: str) -> DataFrame:
+        """Downloads, dealt out over the cores only if the scan alone would leave some idle."""
+        size = size_in_bytes(self.spark, f"{self.folder}/{name}.parquet")
+        tasks = min(size // _DOCUMENT_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        documents = self.read(name)
+        return documents.repartition(tasks) if tasks > size // _SMALLEST_SPLIT + 1 else documents

@@ -10,7 +10,7 @@ from epiledger.schemas import TIMESTAMP
 from epiledger.sources.csv_documents import CSV_DIALECT
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -50,5 +50,5 @@ def _as_documents(files: DataFrame) -> DataFrame:
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast(TIMESTAMP).alias("landed_at"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("body"),
+        F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("body"),
     )

@@ -84,9 +84,12 @@ class StoredTable:
         applied = self.version().applied_through
         return date.fromisoformat(applied) if applied else None
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not show. Empty if the table does not exist."""
-        return self._read(self.version())
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now; later writes do not show. Empty if the table does not exist.
+
+        Naming ``partitions`` spares listing the files of all the others.
+        """
+        return self._read(self.version(), partitions)
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -99,7 +102,11 @@ class StoredTable:
     def write(
         self, rows: DataFrame, mode: WriteMode = "replace", applied_through: date | None = None
     ) -> None:
-        """Bulk-write rows: replace the contents, append to them, or fail if the table exists."""
+        """Bulk-write rows: replace the contents, append to them, or fail if the table exists.
+
+        An append to an unpartitioned table adds files to its current folder. Stored rows are safe
+        if it stops, but some of the new ones may show.
+        """
         if mode not in ("replace", "append", "fail"):
             raise ValueError(f"Unknown write mode {mode!r}")
         base = self.version()

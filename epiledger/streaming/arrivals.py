@@ -50,9 +50,9 @@ def arrival_monitor(feed: DataFrame, warehouse: Warehouse, late_after_hours: int
 
     def process(batch: DataFrame, _: int) -> None:
         with staged(_merged(batch)) as marks:
-            days = [day for (day,) in marks.select("landing_day").distinct().collect()]
+            days = [str(day) for (day,) in marks.select("landing_day").distinct().collect()]
             seen.merge(marks, lambda stored, new: _merged(stored.unionByName(new)))
-        touched = seen.read().where(F.col("landing_day").isin(days))
+        touched = seen.read(partitions=days)
         arrivals.upsert(_hourly_counts(touched, late_after_hours), check_key=False)
 
     return StreamJob(_marks(feed), process, warehouse.progress_folder("arrival_monitor"), arrivals)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiledger.operators.latest import latest_per_key
+from epiledger.functions.measures import nan_to_null
 from epiledger.plans.inputs import published_figures
 from epiledger.plans.loads.daily import catch_up
 from epiledger.schemas import DATE, DOUBLE, TEXT, WEEKLY, TableSpec, schema_of
@@ -51,30 +51,32 @@ def revision_alerts(feed: DataFrame, warehouse: Warehouse, one_part_in: float =
     """Append an alert whenever a snapshot revises a running total by over one part in ten."""
     alerts, last_totals = warehouse.table(ALERTS), warehouse.table(LAST_TOTALS)
 
-    def remember(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new), WEEKLY.key, ["snapshot_date"])
-
     def process(batch: DataFrame, _: int) -> None:
         applied = last_totals.applied_through()
         pending = batch.where(F.col("snapshot_date") > applied) if applied else batch
         figures = published_figures(pending).dropna(subset="cumulative_count")
-        with staged(figures.select(*LAST_TOTALS.fields)) as totals:
-            newest = totals.agg(F.max("snapshot_date")).first()[0]
-            if newest is None:
+        totals = last_totals.read().unionByName(figures.select(*LAST_TOTALS.fields))
+        with staged(_alerts_and_last_totals(totals, one_part_in)) as rows:
+            newest = rows.agg(F.max("snapshot_date")).first()[0]
+            if newest == applied:
                 return
             # Alerts go first: until the totals are remembered, a repeat finds the same ones.
-            revised = _large_revisions(last_totals.read().unionByName(totals), one_part_in)
-            alerts.replace_partition(newest.isoformat(), revised.hint("rebalance"))
-            last_totals.merge(totals, remember, applied_through=newest)
+            alerts.replace_partition(newest.isoformat(), rows.where("is_alert").hint("rebalance"))
+            last_totals.write(rows.where("is_last"), applied_through=newest)
 
     return StreamJob(feed, process, warehouse.progress_folder("revision_alerts"), alerts)
 
 
-def _large_revisions(totals: DataFrame, one_part_in: float) -> DataFrame:
+def _alerts_and_last_totals(totals: DataFrame, one_part_in: float) -> DataFrame:
     history = Window.partitionBy(*WEEKLY.key).orderBy("snapshot_date")
-    change = F.col("cumulative_count") - F.col("previous_count")
-    return totals.select(
-        "*",
-        F.lag("snapshot_date").over(history).alias("previous_date"),
-        F.lag("cumulative_count").over(history).alias("previous_count"),
-    ).where(~F.isnan(change) & (F.abs(change) * one_part_in > F.abs("previous_count")))
+    change = nan_to_null(F.col("cumulative_count") - F.col("previous_count"))
+    return (
+        totals.select(
+            "*",
+            F.lag("snapshot_date").over(history).alias("previous_date"),
+            F.lag("cumulative_count").over(history).alias("previous_count"),
+            F.lead("snapshot_date").over(history).isNull().alias("is_last"),
+        )
+        .withColumn("is_alert", F.abs(change) * one_part_in > F.abs("previous_count"))
+        .where(F.col("is_alert") | F.col("is_last"))
+    )

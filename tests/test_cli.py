@@ -53,6 +53,13 @@ def test_reports_after_a_daily_load_show_old_and_new_rows(spark, run, loaded, tm
     assert written.count() == 5
 
 
+def test_an_error_page_fails_the_daily_load_and_is_kept(run, loaded, tmp_path):
+    (tmp_path / "second.json").write_text("<html>")
+    assert run("daily-load", "--feed", tmp_path / "second.json", "--run-date", DAY_2) == 1
+    assert loaded.table(WEEKLY).applied_through() != DAY_2
+    assert tuples(loaded.quarantine(WEEKLY).read(), "raw_input") == [("<html>",)]
+
+
 def test_a_parquet_feed_in_batches_and_as_a_stream(spark, run, loaded, tmp_path, capsys):
     feed(spark, feed_row(1, DAY_2, "Arvo", 50)).write.parquet(str(tmp_path / "feed"))
     assert run("catch-up", "--feed", tmp_path / "feed") == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import astuple
 from datetime import date
 
 import pytest
@@ -59,9 +60,10 @@ def test_first_load_stores_what_is_sound_and_explains_the_rest(spark, warehouse)
     for _ in range(2):
         summaries = full.initial_load(feed_files, country_files, warehouse, RUN_DATE)
 
+    faults = {"conflicting_key": 2, "missing_key": 1, "unreadable_value": 1, "not_a_json_array": 1}
     assert summaries == {
-        "weekly": full.FullLoadSummary(stored=3, rejected=5),
-        "countries": full.FullLoadSummary(stored=1, rejected=1),
+        "weekly": full.FullLoadSummary(stored=3, rejected=faults),
+        "countries": full.FullLoadSummary(stored=1, rejected={"unreadable_value": 1}),
     }
     assert weekly_rows(warehouse) == [
         ("Arvo", 1.0, RUN_DATE),
@@ -127,9 +129,9 @@ def test_daily_load_stamps_only_what_changed(spark, warehouse, partition_by_week
     sent = [("Arvo", 11), ("Arvo ", 12), ("Borda", None), ("Dovia", None), (" Elbar", 1), ("", 5)]
     snapshot = feed(spark, *[feed_row(n, DAY_1, *row) for n, row in enumerate(sent)])
 
-    assert daily.daily_load(snapshot, warehouse, DAY_1) == daily.DailyLoadSummary(DAY_1, 1, 2)
+    assert daily.daily_load(snapshot, warehouse, DAY_1) == daily.DailyLoadSummary(DAY_1, 1, 2, 1)
     files = table.read().inputFiles()
-    assert daily.daily_load(snapshot, warehouse, DAY_1) == daily.DailyLoadSummary(DAY_1, 0, 0)
+    assert daily.daily_load(snapshot, warehouse, DAY_1) == daily.DailyLoadSummary(DAY_1, 0, 0, 1)
 
     assert sorted(table.read().inputFiles()) == sorted(files)
     assert weekly_rows(warehouse) == [
@@ -191,15 +193,16 @@ def test_loads_and_their_audit_agree_with_a_dictionary(spark, days_per_write, re
         inserted = [name for name in sent if name not in table]
         updated = [name for name in sent if name in table and table[name][0] != sent[name]]
         table |= {name: (sent[name], day) for name in inserted + updated}
-        summaries.append((day, len(inserted), len(updated)))
+        keyless = sum(d == day and not name for d, name, _ in records)
+        summaries.append((day, len(inserted), len(updated), keyless))
 
     snapshots = feed(spark, *[feed_row(n, *record) for n, record in enumerate(records)])
     warehouse = Warehouse.scratch(spark)
     loads = daily.catch_up(snapshots, warehouse, days_per_write)
-    assert [(load.run_date, load.inserted, load.updated) for load in loads] == summaries
+    assert [astuple(load) for load in loads] == summaries
     assert weekly_rows(warehouse) == [(name, *table[name]) for name in sorted(table)]
     audit = audits.account_for_rows(snapshots, store(spark))
-    assert tuples(audit, "snapshot_date", "inserted", "updated") == summaries
+    assert tuples(audit, "snapshot_date", "inserted", "updated", "rejected") == summaries
 
 
 def test_the_archive_is_the_feed_however_often_it_is_built(spark, warehouse):

@@ -242,15 +242,18 @@ def test_deaths_averted_recovers_a_planted_effect(spark):
             truly_averted += unvaccinated - deaths
             counts.append(stored_row(name, week=week, weekly_count=cases[index]))
             counts.append(stored_row(name, week=week, weekly_count=deaths, indicator="deaths"))
-            if index:
+            if index >= 2:
                 readings.append(reading(name, first_monday + timedelta(weeks=index), 1000 * share))
 
     estimates = vaccine_effect.deaths_averted(
-        countries(spark, *listed), store(spark, *counts), vaccinations(spark, *readings)
+        countries(spark, *listed),
+        store(spark, *counts),
+        vaccinations(spark, *readings),
+        rollout_start=first_monday + timedelta(weeks=1),
     )
     estimates = table(estimates, "year_week", "country")
     totals = estimates.sum()
     assert totals.deaths_averted == pytest.approx(truly_averted, rel=1e-9)
     assert totals.deaths_averted_low < truly_averted < totals.deaths_averted_high
-    assert estimates.loc[weeks[0]].deaths_averted.isna().all()
-    assert (estimates.loc[weeks[1]].deaths_averted == 0).all()
+    assert (estimates.loc[[weeks[0], weeks[2]]].deaths_averted == 0).all()
+    assert estimates.loc[weeks[1]].deaths_averted.isna().all()

@@ -84,7 +84,7 @@ def test_an_alert_survives_a_stop_between_the_two_writes(spark, warehouse, tmp_p
     stream = landed_files(spark, str(tmp_path / "landing"), rows.schema)
     job = snapshots.revision_alerts(stream, warehouse)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(StoredTable, "merge")
+        patch.delattr(StoredTable, "write")
         job.run()
     assert tuples(job.run().read(), "previous_count", "cumulative_count") == [(100, 111)]
 
