@@ -40,10 +40,9 @@ class _Cube:
         """A coordinate of a row's ``point``, on a scale from 0 to 1."""
         return (F.col("point")[axis] - self.low) / self.width
 
-    def distance(self, first: Column, second: Column) -> Column:
-        """The Euclidean distance between two points."""
-        gaps = [first[axis] - second[axis] for axis in self.axes]
-        return F.sqrt(sum(gap * gap for gap in gaps))
+    def distance(self, other: Column) -> Column:
+        """The Euclidean distance from a row's ``point`` to another."""
+        return F.sqrt(sum((F.col("point")[axis] - other[axis]) ** 2 for axis in self.axes))
 
 
 def nearest_neighbours(rows: DataFrame, name: str, axes: Sequence[str], k: int) -> DataFrame:
@@ -95,25 +94,26 @@ def _on_curves(spots: DataFrame, cube: _Cube) -> DataFrame:
 
 def _search_radii(spots: DataFrame, cube: _Cube, wanted: int) -> DataFrame:
     """For each distinct point, a ``radius`` that holds ``wanted`` points, and a grid ``level``."""
+    along_curve = Window.partitionBy("curve", "stretch").orderBy("place")
     reach = max(_CURVE_REACH, wanted)
-    along_curve = Window.partitionBy("curve", "stretch").orderBy("place").rowsBetween(-reach, reach)
-    measured = F.transform(
-        "passed",
-        lambda other: F.struct(
-            cube.distance(F.col("point"), other["point"]).alias("distance"), other["id"]
-        ),
+    passed = F.array(*[F.lag("point", step).over(along_curve) for step in range(-reach, reach + 1)])
+    distances = F.transform(F.array_compact("passed"), cube.distance)
+    # Different distances belong to different points, and so do equal ones on the same curve.
+    on_any_curve = F.sort_array(F.array_distinct(F.flatten(F.collect_list("closest"))))
+    radius = F.least(
+        F.get(on_any_curve, wanted - 1),
+        F.min(F.get("closest", wanted - 1)),
+        F.lit(cube.width * len(cube.axes)),
     )
-    found = F.sort_array(F.array_distinct(F.flatten(F.collect_list("closest"))))
-    whole_cube = F.lit(cube.width * len(cube.axes))
     cell_width = F.greatest(F.col("radius") * _CELL_PER_RADIUS / cube.width, F.lit(2.0**-_DEPTH))
     return (
         _on_curves(spots, cube)
-        .repartitionByRange("curve", "place", "id")
+        .repartitionByRange("curve", "place", "point")
         .withColumn("stretch", F.spark_partition_id())
-        .withColumn("passed", F.collect_list(F.struct("id", "point")).over(along_curve))
-        .select("point", F.slice(F.sort_array(measured), 1, wanted).alias("closest"))
+        .withColumn("passed", passed)
+        .select("point", F.slice(F.sort_array(distances), 1, wanted).alias("closest"))
         .groupBy("point")
-        .agg(F.coalesce(F.get(found, wanted - 1)["distance"], whole_cube).alias("radius"))
+        .agg(radius.alias("radius"))
         .withColumn("level", F.floor(-F.log2(cell_width)))
     )
 
@@ -145,7 +145,7 @@ def _within_radius(searches: DataFrame, spots: DataFrame, cube: _Cube) -> DataFr
     # Spark sizes an exploded side by its input, and might broadcast far more than it expects.
     return (
         probes.join(residents.hint("merge"), ["level", *cells.values()])
-        .withColumn("distance", cube.distance(F.col("point"), F.col("other")))
+        .withColumn("distance", cube.distance(F.col("other")))
         .where(F.col("distance") <= F.col("radius"))
         .select("point", "neighbour", "distance")
     )
