@@ -7,6 +7,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -83,7 +84,7 @@ def _initial_load(options: Namespace) -> None:
         warehouse,
         options.run_date,
         reset=options.reset,
-        partition_by_week=options.partition_by_week,
+        layout=replace(WEEKLY, partition_by=options.partition_by, buckets=options.buckets),
         max_rejected_share=options.max_rejected_share,
     )
     print(summaries)
@@ -218,7 +219,9 @@ def _parser() -> ArgumentParser:
     initial.add_argument("--feed", required=True, help="JSON file or folder")
     initial.add_argument("--countries", required=True, help="CSV file or folder")
     initial.add_argument("--reset", action="store_true", help="drop the namespaces first")
-    initial.add_argument("--partition-by-week", action="store_true")
+    layout = initial.add_mutually_exclusive_group()
+    layout.add_argument("--partition-by", choices=["year_week"], help="keep a folder per week")
+    layout.add_argument("--buckets", type=int, help="hash the weekly rows by their key")
 
     vaccination = command("vaccination-load", _vaccination_load, stored, gated)
     vaccination.add_argument("--files", required=True, help="CSV file or folder")

@@ -69,7 +69,7 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest snapshot into a table partitioned by week, and show what it rewrote."""
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
-    table = daily.import_weekly_table(data.store, warehouse, partition_by_week=True)
+    table = daily.import_weekly_table(data.store, warehouse, WEEKLY.partitioned("year_week"))
     daily.load_newest_snapshot(data.feed, warehouse)
     return audits.changes_by_week(nans_to_nulls(data.store), table.read())
 

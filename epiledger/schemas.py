@@ -47,6 +47,7 @@ class TableSpec:
         decimal_comma: Numeric columns that the publisher writes like ``48,5``.
         partition_by: Column with one folder per value. In a keyed table it must be part of the
             key, so that an update never moves a row to another folder.
+        buckets: Instead of partitions, how many buckets the rows are hashed into by their key.
     """
 
     namespace: str
@@ -56,10 +57,13 @@ class TableSpec:
     trimmed: tuple[str, ...] = ()
     decimal_comma: tuple[str, ...] = ()
     partition_by: str | None = None
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.key and self.partition_by and self.partition_by not in self.key:
             raise ValueError(f"{self.name} can only be partitioned by one of {self.key}")
+        if self.buckets and (self.partition_by or not self.key):
+            raise ValueError(f"{self.name} needs a key and no partitions to be bucketed")
 
     @property
     def input_schema(self) -> StructType:
@@ -77,9 +81,16 @@ class TableSpec:
         return [name for name in self.fields if name not in self.key]
 
     def partitioned(self, column: str) -> TableSpec:
-        """The same table with one folder per value of ``column``."""
+        """The same table with a folder per value. An upsert rewrites only those it touches."""
         return replace(self, partition_by=column)
 
+    def bucketed(self, buckets: int) -> TableSpec:
+        """The same table hashed by its key, so that joins on the key do not shuffle its rows.
+
+        Use as many buckets as ``spark.sql.shuffle.partitions``.
+        """
+        return replace(self, buckets=buckets)
+
 
 WEEKLY = TableSpec(
     namespace="counts",

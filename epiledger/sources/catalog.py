@@ -5,11 +5,12 @@ Every table is external, so dropping an entry never takes its files with it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
+from epiledger.schemas import TableSpec
 from epiledger.sources import filesystem
 
 
@@ -18,6 +19,11 @@ def quoted_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def draft_name(namespace: str) -> str:
+    """An unused table name, for an entry that is needed only for a moment."""
+    return quoted_name(namespace, f"draft_{uuid.uuid4().hex}")
+
+
 def _quoted_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -39,26 +45,38 @@ def drop_namespace(spark: SparkSession, name: str) -> None:
 
 def register_table(
     spark: SparkSession,
-    name: str,
-    schema: StructType,
+    namespace: str,
+    spec: TableSpec,
     location: str,
-    partition_by: str | None = None,
-    partitions: Mapping[str, str] | None = None,
+    partitions: Mapping[str, str],
 ) -> None:
-    """Point a table name at a folder of Parquet files, or at one folder per partition value."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a view or a managed table; drop it by hand.")
-        spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"{quoted_name(f.name)} {f.dataType.simpleString()}" for f in schema)
-    layout = f"PARTITIONED BY ({quoted_name(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted_text(location)}"
-    )
+    """Point a table name at a folder of Parquet files, or at one folder per partition value.
+
+    The entry is completed under another name first, so no reader meets it with partitions missing.
+    """
+    name, draft = quoted_name(namespace, spec.name), draft_name(namespace)
+    taken = spark.catalog.tableExists(name)
+    if taken and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is taken by a view or a managed table; drop it by hand.")
+    spark.sql(f"CREATE TABLE {draft} {_definition(spec)} LOCATION {_quoted_text(location)}")
     if partitions:
         clauses = " ".join(
-            f"PARTITION ({quoted_name(partition_by)} = {_quoted_text(value)})"
+            f"PARTITION ({quoted_name(spec.partition_by)} = {_quoted_text(value)})"
             f" LOCATION {_quoted_text(folder)}"
             for value, folder in partitions.items()
         )
-        spark.sql(f"ALTER TABLE {name} ADD {clauses}")
+        spark.sql(f"ALTER TABLE {draft} ADD {clauses}")
+    if taken:
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
+def _definition(spec: TableSpec) -> str:
+    columns = ", ".join(f"{quoted_name(f.name)} {f.dataType.simpleString()}" for f in spec.schema)
+    clauses = [f"({columns}) USING parquet"]
+    if spec.partition_by:
+        clauses.append(f"PARTITIONED BY ({quoted_name(spec.partition_by)})")
+    if spec.buckets:
+        key = ", ".join(map(quoted_name, spec.key))
+        clauses.append(f"CLUSTERED BY ({key}) INTO {spec.buckets} BUCKETS")
+    return " ".join(clauses)

@@ -47,6 +47,7 @@ class Version:
         number: Counts from 1. A table that does not exist yet is at 0.
         write_id: The latest write. Its folder is the whole of an unpartitioned table.
         partition_by: The partition column, fixed when the table is created or replaced.
+        buckets: The number of buckets, fixed likewise.
         partitions: For each partition value, the write that holds its current files.
         applied_through: The last snapshot date that the table has taken in, in ISO form.
     """
@@ -54,25 +55,31 @@ class Version:
     number: int = 0
     write_id: str | None = None
     partition_by: str | None = None
+    buckets: int | None = None
     partitions: dict[str, str] = field(default_factory=dict)
     applied_through: str | None = None
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table kept under ``path`` and known to the catalog as ``name``."""
+    """A table kept under ``path`` and listed in the catalog's ``namespace``."""
 
     spark: SparkSession
     spec: TableSpec
     path: str
-    name: str
+    namespace: str
+
+    @property
+    def name(self) -> str:
+        """The table's name in SQL."""
+        return catalog.quoted_name(self.namespace, self.spec.name)
 
     def version(self) -> Version:
         """The latest published state."""
         folder = f"{self.path}/_versions"
         files = [name for name in filesystem.list_names(self.spark, folder) if name[0].isdigit()]
         if not files:
-            return Version(partition_by=self.spec.partition_by)
+            return self._blank(number=0)
         return Version(**json.loads(filesystem.read_text(self.spark, f"{folder}/{files[-1]}")))
 
     def exists(self) -> bool:
@@ -104,18 +111,18 @@ class StoredTable:
     ) -> None:
         """Bulk-write rows: replace the contents, append to them, or fail if the table exists.
 
-        An append to an unpartitioned table adds files to its current folder. Stored rows are safe
-        if it stops, but some of the new ones may show.
+        Without partitions or buckets, an append adds files to the current folder. Stored rows are
+        safe if it stops, but some of the new ones may show.
         """
         if mode not in ("replace", "append", "fail"):
             raise ValueError(f"Unknown write mode {mode!r}")
         base = self.version()
         if mode == "replace" or not base.number:
-            blank = Version(base.number, partition_by=self.spec.partition_by)
-            self._publish(self._save(_clustered(rows, blank), blank), applied_through)
+            blank = self._blank(base.number)
+            self._publish(self._save(self._arranged(rows, blank), blank), applied_through)
         elif mode == "fail":
             raise TableExistsError(f"{self.name} exists already")
-        elif base.partition_by:
+        elif base.partition_by or base.buckets:
             self.merge(rows, DataFrame.unionByName, applied_through)
         else:
             self._conformed(rows).write.mode("append").parquet(self._folder(base.write_id))
@@ -148,8 +155,13 @@ class StoredTable:
         """
         base, rows = self.version(), self._conformed(rows)
         touched = _partition_names(rows, base.partition_by) if base.partitions else None
-        merged = combine(self._read(base, touched), rows)
-        self._publish(self._save(_clustered(merged, base), base), applied_through)
+        stored = self._read(base, touched)
+        if base.buckets:
+            # Once the new rows are in the table's buckets, the stored ones need not move at all.
+            merged = combine(stored, self._arranged(rows, base))
+        else:
+            merged = self._arranged(combine(stored, rows), base)
+        self._publish(self._save(merged, base), applied_through)
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make ``rows`` the contents of one partition, so that a repeated batch lands once."""
@@ -187,6 +199,15 @@ class StoredTable:
                 superseded.append(folder)
         return superseded
 
+    def _blank(self, number: int) -> Version:
+        return Version(number, partition_by=self.spec.partition_by, buckets=self.spec.buckets)
+
+    def _arranged(self, rows: DataFrame, version: Version) -> DataFrame:
+        """Gather each bucket or partition into few files. Rebalancing splits a large partition."""
+        if version.buckets:
+            return rows.repartition(version.buckets, *self.spec.key)
+        return rows.hint("rebalance", version.partition_by) if version.partition_by else rows
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.spec.schema.names).to(self.spec.schema)
 
@@ -204,6 +225,10 @@ class StoredTable:
         }
 
     def _read(self, version: Version, only: Collection[str] | None = None) -> DataFrame:
+        if version.buckets:
+            # Spark knows of buckets only through the catalog.
+            self._register(version)
+            return self.spark.table(self.name)
         schema, column = self.spec.schema, version.partition_by
         reader = self.spark.read.schema(self._file_schema(version))
         if version.write_id and not column:
@@ -224,15 +249,20 @@ class StoredTable:
         """Write rows to a new folder, and return ``base`` with that folder laid over it."""
         rows, write_id, column = self._conformed(rows), _new_write_id(base), base.partition_by
         target = self._folder(write_id)
-        if not column:
+        written = {}
+        if column:
+            filed = _filed_value(column)
+            rows = rows.withColumns({column: filed, _UNFILED: F.when(filed.isNull(), rows[column])})
+            rows.write.parquet(target, partitionBy=column)
+            values = filesystem.partition_values(self.spark, target, column)
+            written = dict.fromkeys(values, write_id)
+        elif base.buckets:
+            draft = catalog.draft_name(self.namespace)
+            writer = rows.write.bucketBy(base.buckets, *self.spec.key)
+            writer.saveAsTable(draft, format="parquet", path=target)
+            self.spark.sql(f"DROP TABLE {draft}")
+        else:
             rows.write.parquet(target)
-            return replace(base, write_id=write_id)
-        filed = _filed_value(column)
-        unfiled = F.when(filed.isNull(), F.col(column))
-        rows.withColumns({column: filed, _UNFILED: unfiled}).write.parquet(
-            target, partitionBy=column
-        )
-        written = dict.fromkeys(filesystem.partition_values(self.spark, target, column), write_id)
         return replace(base, write_id=write_id, partitions=base.partitions | written)
 
     def _publish(self, draft: Version, applied_through: date | None = None) -> None:
@@ -248,14 +278,14 @@ class StoredTable:
         self._register(version)
 
     def _register(self, version: Version) -> None:
-        catalog.register_table(
-            self.spark,
-            self.name,
-            self._file_schema(version),
-            self._folder(version.write_id),
-            version.partition_by,
-            self._partition_folders(version),
+        as_stored = replace(
+            self.spec,
+            schema=self._file_schema(version),
+            partition_by=version.partition_by,
+            buckets=version.buckets,
         )
+        folder, partitions = self._folder(version.write_id), self._partition_folders(version)
+        catalog.register_table(self.spark, self.namespace, as_stored, folder, partitions)
 
 
 def _new_write_id(base: Version) -> str:
@@ -269,8 +299,3 @@ def _filed_value(column: str) -> Column:
 def _partition_names(rows: DataFrame, column: str) -> set[str]:
     names = rows.select(F.coalesce(_filed_value(column).cast("string"), F.lit(_NULL_FOLDER)))
     return {name for (name,) in names.distinct().collect()}
-
-
-def _clustered(rows: DataFrame, version: Version) -> DataFrame:
-    """Gather each partition into few files. Rebalancing splits one that is too large."""
-    return rows.hint("rebalance", version.partition_by) if version.partition_by else rows

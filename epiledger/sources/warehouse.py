@@ -49,7 +49,7 @@ class Warehouse:
         """The table that ``spec`` describes, whether or not it has been written yet."""
         self.create_namespace(spec.namespace)
         path = f"{self.root}/{spec.namespace}/{spec.name}"
-        return StoredTable(self.spark, spec, path, self.sql_name(spec.namespace, spec.name))
+        return StoredTable(self.spark, spec, path, self.prefix + spec.namespace)
 
     def table_like(self, rows: DataFrame, namespace: str, name: str) -> StoredTable:
         """A table without a key that has the columns of ``rows``."""

@@ -6,6 +6,8 @@ into place. A batch may hold several snapshots. One that is not newer than the l
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from epiledger.sources.staging import staged
 from epiledger.sources.warehouse import Warehouse
 from epiledger.streaming.job import StreamJob
 
+_log = logging.getLogger(__name__)
+
 _KEY_AND_DATE = schema_of(country=TEXT, year_week=TEXT, indicator=TEXT, snapshot_date=DATE)
 
 LAST_TOTALS = TableSpec(
@@ -40,8 +44,9 @@ ALERTS = TableSpec(
 def incremental_load(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Run the daily load for each snapshot that lands, with the snapshot's date as run date."""
 
-    def process(batch: DataFrame, _: int) -> None:
-        catch_up(batch, warehouse)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        loads = catch_up(batch, warehouse)
+        _log.info("Batch %d: %s", batch_id, loads or "no newer snapshot")
 
     progress = warehouse.progress_folder("incremental_load")
     return StreamJob(feed, process, progress, warehouse.table(WEEKLY))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from epiledger.schemas import WEEKLY, TableSpec
 from epiledger.session import build_session
 from epiledger.sources.warehouse import Warehouse
 from tests.odd_datasets import odd_datasets, write_datasets
@@ -54,6 +55,15 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_datasets(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(
+    params=[WEEKLY, WEEKLY.partitioned("year_week"), WEEKLY.bucketed(8)],
+    ids=["plain", "by_week", "bucketed"],
+)
+def layout(request: pytest.FixtureRequest) -> TableSpec:
+    """Each way in which the weekly table can be stored."""
+    return request.param
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"{tmp_path.name}_")

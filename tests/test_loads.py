@@ -121,11 +121,10 @@ def test_rows_of_any_shape_can_be_loaded(spark, warehouse, key):
     assert tuples(warehouse.table(spec).read()) == [("x", 0.5)]
 
 
-@pytest.mark.parametrize("partition_by_week", [False, True])
-def test_daily_load_stamps_only_what_changed(spark, warehouse, partition_by_week):
+def test_daily_load_stamps_only_what_changed(spark, warehouse, layout):
     stored = [("Arvo", 10), ("Borda", NAN), ("Corin", 60), ("Dovia", 7), (" Elbar", 1)]
     rows = store(spark, *[stored_row(*row) for row in stored])
-    table = daily.import_weekly_table(rows, warehouse, partition_by_week)
+    table = daily.import_weekly_table(rows, warehouse, layout)
     sent = [("Arvo", 11), ("Arvo ", 12), ("Borda", None), ("Dovia", None), (" Elbar", 1), ("", 5)]
     snapshot = feed(spark, *[feed_row(n, DAY_1, *row) for n, row in enumerate(sent)])
 

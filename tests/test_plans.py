@@ -7,10 +7,11 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from epiledger.plans.loads.daily import import_weekly_table
+from epiledger.plans.loads.daily import import_weekly_table, snapshot_changes
 from epiledger.registry import all_queries
+from epiledger.schemas import WEEKLY
 from epiledger.sources.datasets import Datasets
 
 QUERIES = all_queries()
@@ -79,7 +80,8 @@ def test_a_series_is_shuffled_once(spark, sample_dir, name):
 
 
 def test_a_week_filter_prunes_a_partitioned_table_with_odd_weeks(spark, odd_dir, warehouse):
-    table = import_weekly_table(Datasets(spark, odd_dir).store, warehouse, partition_by_week=True)
+    by_week = WEEKLY.partitioned("year_week")
+    table = import_weekly_table(Datasets(spark, odd_dir).store, warehouse, by_week)
 
     def scans(rows: DataFrame) -> list[str]:
         return re.findall("PartitionFilters: .*", plan_of(rows.where("year_week = '2020-31'")))
@@ -88,3 +90,26 @@ def test_a_week_filter_prunes_a_partitioned_table_with_odd_weeks(spark, odd_dir,
     (by_name,) = scans(spark.table(table.name))
     assert "= 2020-31" in own_folder and "= 2020-31" in by_name
     assert "[isnull(year_week" in folder_of_odd_weeks
+
+
+def test_a_bucketed_table_is_compared_and_rewritten_without_a_shuffle_of_its_own(
+    spark, odd_dir, warehouse, monkeypatch
+):
+    data = Datasets(spark, odd_dir)
+    table = import_weekly_table(data.store, warehouse, WEEKLY.bucketed(8))
+    plans, save = [plan_of(snapshot_changes(data.feed, table.read()))], DataFrameWriter.saveAsTable
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", recording)
+    table.upsert(data.store.where("country = 'Arvo'"), check_key=False)
+
+    # Only incoming rows move: the snapshot, and then the upserted rows and their keys.
+    assert [plan.count("hashpartitioning") for plan in plans] == [1, 2]
+    assert all("Bucketed: true" in plan for plan in plans)
+
+    # A bucket has one file of kept rows and one of new rows, however many loads there have been.
+    table.upsert(data.store.where("country = 'Borda' AND indicator = 'cases'"), check_key=False)
+    assert len(table.read().inputFiles()) == 2 * 8

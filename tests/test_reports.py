@@ -90,12 +90,9 @@ def test_duplicates_come_from_countries_listed_twice(spark, listed):
     ]
 
 
-@pytest.mark.parametrize("partition_by_week", [False, True])
 @pytest.mark.parametrize(("scope", "weeks_shown"), [("latest_load", 1), ("all", 7)])
-def test_the_stored_view_follows_a_daily_load(
-    spark, warehouse, listed, partition_by_week, scope, weeks_shown
-):
-    daily.import_weekly_table(store(spark, *COUNTS), warehouse, partition_by_week)
+def test_the_stored_view_follows_a_daily_load(spark, warehouse, listed, layout, scope, weeks_shown):
+    daily.import_weekly_table(store(spark, *COUNTS), warehouse, layout)
     warehouse.table(COUNTRIES).write(listed)
     name = define_cases_view(warehouse, scope)
     assert spark.table(name).count() == 8

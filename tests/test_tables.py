@@ -17,7 +17,9 @@ from tests.builders import DAY_1, DAY_2, frame, tuples
 PLAIN = TableSpec("shop", "stock", schema_of(week=TEXT, item=INT, amount=INT), ("week", "item"))
 BY_WEEK = PLAIN.partitioned("week")
 
-either_layout = pytest.mark.parametrize("spec", [PLAIN, BY_WEEK], ids=["plain", "by_week"])
+every_layout = pytest.mark.parametrize(
+    "spec", [PLAIN, BY_WEEK, PLAIN.bucketed(3)], ids=["plain", "by_week", "bucketed"]
+)
 
 
 def stock(spark, *rows):
@@ -31,7 +33,7 @@ def contents(table) -> list[tuple]:
     return rows
 
 
-@either_layout
+@every_layout
 def test_write_modes(spark, warehouse, spec):
     table = warehouse.table(spec)
     assert not table.exists() and table.read().isEmpty()
@@ -47,7 +49,7 @@ def test_write_modes(spark, warehouse, spec):
     assert contents(table) == [("a", 2, 2), ("a", 3, 3), ("b", 4, 4)]
 
 
-@either_layout
+@every_layout
 def test_upsert_overwrites_with_nulls_and_deletes_nothing(spark, warehouse, spec):
     table = warehouse.table(spec)
     table.write(stock(spark, ("a", 1, 1), ("a", 2, 2), ("b", 1, 3)))
@@ -64,7 +66,7 @@ def test_a_bad_key_blocks_an_upsert(spark, warehouse, rows):
     assert not table.exists()
 
 
-@either_layout
+@every_layout
 def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse, spec):
     table = warehouse.table(spec)
     table.write(stock(spark, ("a", 0, 0)), applied_through=DAY_1)
