@@ -17,7 +17,7 @@ from epiledger.plans.dates import REPORT_DAY
 from epiledger.plans.loads import daily, full
 from epiledger.plans.quality.keys import check_incoming
 from epiledger.plans.reports.publishing import publish_reports
-from epiledger.registry import all_queries
+from epiledger.registry import Query, all_queries
 from epiledger.schemas import COUNTRIES, FEED_SCHEMA, VACCINATIONS, WEEKLY, TableSpec
 from epiledger.session import build_session
 from epiledger.sources import files
@@ -55,12 +55,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _list(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query)}")
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet datasets."""
-    result = all_queries()[options.name](build_session(options.master), options.data)
+    query = all_queries()[options.name]
+    arguments = _keyword_arguments(query, options.set)
+    result = query(build_session(options.master), options.data, **arguments)
     if options.explain:
         result.explain("formatted")
     elif options.out:
@@ -152,11 +154,23 @@ def _publish(options: Namespace) -> None:
 
 
 def _superseded(options: Namespace) -> None:
-    """List the folders of a table that its current version no longer uses."""
-    for folder in _warehouse(options).table(_TABLES[options.table]).superseded_folders():
+    """List the folders that the tables no longer use, for a retention job to remove."""
+    for folder in _warehouse(options).superseded_folders():
         print(folder)
 
 
+def _keyword_arguments(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """``name=value`` texts as arguments, each a date or text like the default that it replaces."""
+    defaults = query.__kwdefaults__ or {}
+    settable = [name for name, default in defaults.items() if isinstance(default, date | str)]
+    arguments = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in settable:
+            raise SystemExit(f"{query.__name__} has no setting {name!r}, only {settable}")
+        arguments[name] = date.fromisoformat(text) if isinstance(defaults[name], date) else text
+    return arguments
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse, options.prefix)
 
@@ -206,6 +220,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the Parquet datasets")
+    query.add_argument("--set", nargs="+", default=[], help="such as as_of=2022-06-30")
     query.add_argument("--out", help="new folder for the whole result, instead of a preview")
     query.add_argument("--explain", action="store_true", help="show the plan instead")
 
@@ -257,5 +272,5 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--target", help="name in the database, if not the table's own")
     publish.add_argument("--mode", choices=["replace", "append", "fail"], default="replace")
 
-    command("superseded", _superseded, stored).add_argument("table", choices=_TABLES)
+    command("superseded", _superseded, stored)
     return parser

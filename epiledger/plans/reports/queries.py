@@ -24,10 +24,13 @@ from epiledger.sources.warehouse import Warehouse
 
 
 def country_cases_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed country with the case counts of the latest load and its cases per 100,000."""
+    """Every listed country with the case counts of the latest load and its cases per 100,000.
+
+    The session's SQL can then query it as ``country_cases``.
+    """
     view = _view(spark, data_dir)
     view.createOrReplaceTempView(VIEW_NAME)
-    return spark.table(VIEW_NAME)
+    return view
 
 
 def highest_rate(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY) -> DataFrame:

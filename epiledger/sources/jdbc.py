@@ -59,10 +59,30 @@ class Database:
     def write(
         self, rows: DataFrame, table: str, key: Sequence[str], mode: WriteMode = "replace"
     ) -> None:
-        """Write rows in batches, with a ``read_slice`` column made from their key."""
+        """Write rows in batches, with a ``read_slice`` column made from their key.
+
+        Each task commits on its own, so an executor that is lost just after its commit has its rows
+        written twice. The table is therefore counted afterwards. If it is off, it is replaced once
+        more, or after an append an error is raised.
+        """
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
         sliced = rows.withColumn(_SLICE, F.pmod(F.hash(*key), F.lit(_SLICES)))
-        sliced.write.jdbc(self.url, table, _SAVE_MODES[mode], options)
+
+        def save(part: DataFrame, how: WriteMode) -> int:
+            part.write.jdbc(self.url, table, _SAVE_MODES[how], options)
+            return self.count(rows.sparkSession, table)
+
+        expected = rows.count() + (save(sliced.limit(0), mode) if mode == "append" else 0)
+        found = save(sliced, mode)
+        if found != expected and mode != "append":
+            found = save(sliced, "replace")
+        if found != expected:
+            raise RuntimeError(f"{table} holds {found} rows instead of {expected}")
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """A table's rows, counted by the database."""
+        query = f"(SELECT COUNT(*) AS total FROM {table}) counted"
+        return int(spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0])
 
     def read(
         self,

@@ -186,7 +186,7 @@ class StoredTable:
         self._register(version)
 
     def superseded_folders(self) -> list[str]:
-        """Folders outside the latest version. They can go once no job is using them."""
+        """Folders that the latest version has left behind. They can go once no job reads them."""
         version = self.version()
         superseded = []
         for write_id in filesystem.partition_values(self.spark, self.path, "write"):
@@ -195,7 +195,8 @@ class StoredTable:
                 values = filesystem.partition_values(self.spark, folder, column)
                 stale = [value for value in values if version.partitions.get(value) != write_id]
                 superseded += [f"{folder}/{column}={value}" for value in stale]
-            elif write_id != version.write_id:
+            # A folder numbered beyond the latest version may belong to a write that is under way.
+            elif write_id != version.write_id and int(write_id.split("-")[0]) <= version.number:
                 superseded.append(folder)
         return superseded
 

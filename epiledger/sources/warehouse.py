@@ -73,6 +73,18 @@ class Warehouse:
         few_files = entries.select(*_QUARANTINE_SCHEMA.names).hint("rebalance")
         self.quarantine(spec).replace_partitions(load_ids, few_files)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the latest versions of all tables have left behind."""
+        return [
+            folder
+            for namespace in self._visible_names(self.root)
+            for name in self._visible_names(f"{self.root}/{namespace}")
+            for folder in self.table(TableSpec(namespace, name, schema_of())).superseded_folders()
+        ]
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint, beside the tables that it writes."""
         return f"{self.root}/_streams/{stream}"
+
+    def _visible_names(self, folder: str) -> list[str]:
+        return [name for name in filesystem.list_names(self.spark, folder) if name[0] not in "._"]

@@ -61,15 +61,18 @@ def test_an_error_page_fails_the_daily_load_and_is_kept(run, loaded, tmp_path):
 
 
 def test_a_parquet_feed_in_batches_and_as_a_stream(spark, run, loaded, tmp_path, capsys):
+    weekly = loaded.table(WEEKLY)
+    first_load = f"{weekly.path}/write={weekly.version().write_id}"
     feed(spark, feed_row(1, DAY_2, "Arvo", 50)).write.parquet(str(tmp_path / "feed"))
     assert run("catch-up", "--feed", tmp_path / "feed") == 0
     assert run("stream", "region-totals", "--landing", tmp_path / "feed") == 0
-    assert tuples(loaded.table(WEEKLY).read(), "cumulative_count") == [(20,), (50,)]
+    assert tuples(weekly.read(), "cumulative_count") == [(20,), (50,)]
     assert tuples(loaded.table(figures.REGION_TOTALS).read()) == [("NORTH", "2020-31", 1, 50, 5e4)]
 
     capsys.readouterr()
-    assert run("superseded", "weekly") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert run("superseded") == 0
+    folders = capsys.readouterr().out.splitlines()
+    assert [folder for folder in folders if "/weekly/" in folder] == [first_load]
 
 
 def test_downloads_are_streamed_from_a_folder(run, warehouse, tmp_path):
@@ -115,5 +118,6 @@ def test_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "lowest_rates: The ten countries" in capsys.readouterr().out
     out = str(tmp_path / "out")
-    assert main(["query", "lowest_rates", "--data", sample_dir, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == 10
+    query = ["query", "lowest_rates", "--data", sample_dir, "--set", "day=2021-01-01"]
+    assert main([*query, "--out", out]) == 0
+    assert tuples(spark.read.parquet(out), "year_week") == [("2020-53",)] * 10

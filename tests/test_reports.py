@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiledger.plans.loads import daily
-from epiledger.plans.reports import publishing, rates, regions
+from epiledger.plans.reports import publishing, queries, rates, regions
 from epiledger.plans.reports.view import cases_view, define_cases_view
 from epiledger.schemas import COUNTRIES
 from tests.builders import DAY_1, countries, feed, feed_row, store, stored_row, tuples
@@ -52,6 +52,11 @@ def test_the_view_keeps_every_country_and_no_other(view):
     assert view.where("country = 'World'").isEmpty()
 
 
+def test_the_ready_made_view_can_be_queried_by_name(spark, sample_dir):
+    rows = queries.country_cases_view(spark, sample_dir)
+    assert spark.sql("SELECT count(*) FROM country_cases").first()[0] == rows.count() > 0
+
+
 def test_a_missing_rate_ranks_where_it_is_told_to(view):
     assert ranked(rates.highest_rates(view, "2020-31")) == [("Dovia", None)]
     assert ranked(rates.highest_rates(view, "2020-31", nulls="last")) == [("Corin", 3000)]

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from epiledger.operators.screening import accepted, rejected
 from epiledger.schemas import WEEKLY
@@ -141,3 +142,17 @@ def test_database_write_modes(spark):
     with pytest.raises(AnalysisException):
         database.write(spark.range(5), "t", ["id"], "fail")
     assert tuples(database.read(spark, "t", ["id"])) == [(0,), (0,), (1,)]
+
+
+def test_rows_that_a_retried_task_wrote_twice_are_put_right(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, options):
+        monkeypatch.undo()
+        write(writer, url, table, mode, options)
+        write(writer, url, table, "append", options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = Database.embedded(spark)
+    database.write(spark.range(2), "t", ["id"])
+    assert tuples(database.read(spark, "t", ["id"])) == [(0,), (1,)]

@@ -77,6 +77,7 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse, spec):
     with pytest.raises(Exception, match="stopped"):
         table.upsert(failing, applied_through=DAY_2)
     assert (contents(table), table.applied_through()) == ([("a", 0, 0)], DAY_1)
+    assert table.superseded_folders() == []
 
     table.upsert(stock(spark, ("a", 1, 1)), applied_through=DAY_2)
     assert (contents(table), table.applied_through()) == ([("a", 0, 0), ("a", 1, 1)], DAY_2)
