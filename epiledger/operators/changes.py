@@ -29,8 +29,10 @@ def compare(
     before = F.col("_stored")
     differs = {name: ~F.col(name).eqNullSafe(before[name]) for name in values}
     change_type = F.when(before.isNull(), INSERT).when(any_of(differs.values()), UPDATE)
+    # Both sides are the size of the table, which well-compressed files can make look broadcastable.
+    baseline = stored.select(*key, F.struct(*values).alias("_stored")).hint("merge")
     return (
-        incoming.join(stored.select(*key, F.struct(*values).alias("_stored")), list(key), "left")
+        incoming.join(baseline, list(key), "left")
         .withColumn("change_type", change_type)
         .withColumn("changed_columns", F.when(F.col("change_type") == UPDATE, names_where(differs)))
         .select(*incoming.columns, "change_type", "changed_columns")

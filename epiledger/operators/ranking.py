@@ -16,8 +16,8 @@ LOWEST = "lowest"
 
 def top(rows: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows with their ``position``. Each task hands on at most ``k`` rows."""
-    # A limit leaves its rows in one partition, so numbering that partition numbers them all.
-    position = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order_by))
+    # Spark warns of any window without partitions, but this one sees only the k rows.
+    position = F.row_number().over(Window.orderBy(*order_by))
     return rows.orderBy(*order_by).limit(k).select(position.alias("position"), "*")
 
 

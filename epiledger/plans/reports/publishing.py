@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -44,7 +45,7 @@ def publish_reports(warehouse: Warehouse, report_day: date) -> dict[str, StoredT
         "duplicates": duplicate_records(countries, weekly, scope="all"),
     }
     tables = {name: warehouse.table_like(rows, NAMESPACE, name) for name, rows in reports.items()}
-    side_by_side(warehouse.spark, lambda name: tables[name].write(reports[name]), list(reports))
+    side_by_side(warehouse.spark, [partial(tables[name].write, reports[name]) for name in reports])
     return tables
 
 

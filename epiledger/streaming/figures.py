@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.concurrency import side_by_side
 from epiledger.functions.measures import PER_MILLION, per_capita
 from epiledger.operators.latest import latest_per_key
 from epiledger.operators.screening import accepted, rejected, screen
@@ -53,8 +54,11 @@ def latest_figures(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         screened = screen(batch, WEEKLY)
-        warehouse.set_aside(LATEST_FIGURES, batch_label(batch_id), rejected(screened))
-        _keep_newest(table, accepted(screened))
+        writes = [
+            lambda: warehouse.set_aside(LATEST_FIGURES, batch_label(batch_id), rejected(screened)),
+            lambda: _keep_newest(table, accepted(screened)),
+        ]
+        side_by_side(warehouse.spark, writes)
 
     return StreamJob(feed, process, warehouse.progress_folder("latest_figures"), table)
 

@@ -104,6 +104,11 @@ def test_a_salted_join_spreads_exact_copies_and_gives_the_plain_result(spark, ma
     assert tasks.count() >= 4
 
 
+def test_top_numbers_fewer_rows_than_it_was_asked_for(spark, many_partitions):
+    rows = spark.range(6, numPartitions=3)
+    assert tuples(ranking.top(rows, [F.desc("id")], 10)) == [(n + 1, 5 - n) for n in range(6)]
+
+
 def test_running_totals_cross_partitions_and_a_very_common_value(spark, many_partitions):
     random = Random(1)
     rows = sorted((random.choice([5, 5, random.randrange(10)]), n, n % 7) for n in range(900))
