@@ -17,6 +17,7 @@ from epiledger.plans.dates import REPORT_DAY
 from epiledger.plans.loads import daily, full
 from epiledger.plans.quality.keys import check_incoming
 from epiledger.plans.reports.publishing import publish_reports
+from epiledger.plans.reports.view import define_cases_view
 from epiledger.registry import Query, all_queries
 from epiledger.schemas import COUNTRIES, FEED_SCHEMA, VACCINATIONS, WEEKLY, TableSpec
 from epiledger.session import build_session
@@ -27,7 +28,7 @@ from epiledger.sources.json_documents import json_records
 from epiledger.sources.staging import staged
 from epiledger.sources.warehouse import Warehouse
 from epiledger.streaming import arrivals, downloads, figures, snapshots
-from epiledger.streaming.job import StreamJob, landed_files
+from epiledger.streaming.job import StreamJob
 
 _TABLES = {spec.name: spec for spec in (WEEKLY, COUNTRIES, VACCINATIONS)}
 
@@ -62,13 +63,16 @@ def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet datasets."""
     query = all_queries()[options.name]
     arguments = _keyword_arguments(query, options.set)
-    result = query(build_session(options.master), options.data, **arguments)
-    if options.explain:
-        result.explain("formatted")
-    elif options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(truncate=40)
+    _deliver(query(build_session(options.master), options.data, **arguments), options)
+
+
+def _sql(options: Namespace) -> None:
+    """Run a SQL query over the stored tables and the cases view."""
+    warehouse = _warehouse(options)
+    warehouse.register_all()
+    if warehouse.table(WEEKLY).exists() and warehouse.table(COUNTRIES).exists():
+        define_cases_view(warehouse, options.scope)
+    _deliver(warehouse.spark.sql(options.statement), options)
 
 
 def _check(options: Namespace) -> None:
@@ -155,8 +159,18 @@ def _publish(options: Namespace) -> None:
 
 def _superseded(options: Namespace) -> None:
     """List the folders that the tables no longer use, for a retention job to remove."""
-    for folder in _warehouse(options).superseded_folders():
-        print(folder)
+    for table in _warehouse(options).tables():
+        for folder in table.superseded_folders():
+            print(folder)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.explain:
+        result.explain("formatted")
+    elif options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show(truncate=40)
 
 
 def _keyword_arguments(query: Query, assignments: Sequence[str]) -> dict[str, object]:
@@ -186,9 +200,9 @@ def _stream_job(options: Namespace, warehouse: Warehouse) -> StreamJob:
     if options.job == "downloads":
         return downloads.ingest_downloads(files.stream_documents(spark, folder), warehouse)
     if options.job == "vaccination-coverage":
-        readings = landed_files(spark, folder, VACCINATIONS.schema)
+        readings = files.stream_parquet(spark, folder, VACCINATIONS.schema)
         return figures.vaccination_coverage(readings, _stored(warehouse, COUNTRIES), warehouse)
-    feed = landed_files(spark, folder, FEED_SCHEMA)
+    feed = files.stream_parquet(spark, folder, FEED_SCHEMA)
     if options.job == "region-totals":
         return figures.region_totals(feed, _stored(warehouse, COUNTRIES), warehouse)
     return _FEED_STREAMS[options.job](feed, warehouse)
@@ -214,15 +228,20 @@ def _parser() -> ArgumentParser:
     gated.add_argument(
         "--max-rejected-share", type=float, default=0.5, help="refuse the input above this share"
     )
+    shown = ArgumentParser(add_help=False)
+    shown.add_argument("--out", help="new folder for the whole result, instead of a preview")
+    shown.add_argument("--explain", action="store_true", help="show the plan instead")
 
     command("list", _list)
 
-    query = command("query", _query)
+    query = command("query", _query, shown)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the Parquet datasets")
     query.add_argument("--set", nargs="+", default=[], help="such as as_of=2022-06-30")
-    query.add_argument("--out", help="new folder for the whole result, instead of a preview")
-    query.add_argument("--explain", action="store_true", help="show the plan instead")
+
+    sql = command("sql", _sql, stored, shown)
+    sql.add_argument("statement")
+    sql.add_argument("--scope", choices=["all", "latest_load"], default="all", help="of the view")
 
     check = command("check", _check)
     check.add_argument("--data", required=True, help="folder of the Parquet datasets")

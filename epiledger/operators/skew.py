@@ -31,6 +31,8 @@ def salted_join(
     One pass over ``left`` finds them with a sketch. Their left rows are dealt out among salts, and
     their right rows are repeated for every salt. The sketch affects only speed, never the result.
     """
+    if left.select(*on).dtypes != right.select(*on).dtypes:
+        raise TypeError(f"Both sides must hold {list(on)} in the same types, to hash them alike")
     key = F.xxhash64(*on)
     sketch = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
     total, frequent = left.agg(F.count("*"), sketch).first()

@@ -43,6 +43,15 @@ def drop_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP NAMESPACE {name} CASCADE")
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop the entry of an external table, if there is one. Refuses any other kind."""
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is taken by a view or a managed table; drop it by hand.")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def register_table(
     spark: SparkSession,
     namespace: str,
@@ -55,9 +64,6 @@ def register_table(
     The entry is completed under another name first, so no reader meets it with partitions missing.
     """
     name, draft = quoted_name(namespace, spec.name), draft_name(namespace)
-    taken = spark.catalog.tableExists(name)
-    if taken and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is taken by a view or a managed table; drop it by hand.")
     spark.sql(f"CREATE TABLE {draft} {_definition(spec)} LOCATION {_quoted_text(location)}")
     if partitions:
         clauses = " ".join(
@@ -66,8 +72,7 @@ def register_table(
             for value, folder in partitions.items()
         )
         spark.sql(f"ALTER TABLE {draft} ADD {clauses}")
-    if taken:
-        spark.sql(f"DROP TABLE {name}")
+    drop_table(spark, name)
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 

@@ -1,4 +1,4 @@
-"""JSON and CSV files as they were downloaded."""
+"""Files as they were downloaded or landed, read at once or as a stream."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from epiledger.schemas import TIMESTAMP
 from epiledger.sources.csv_documents import CSV_DIALECT
 
+# By default a file stream silently skips a file that is a week older than the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -24,7 +27,20 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_documents` as a stream of the files that appear in a folder."""
-    return _as_documents(spark.readStream.text(folder, **_WHOLE_FILES))
+    return _as_documents(spark.readStream.options(**_ANY_AGE).text(folder, **_WHOLE_FILES))
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder, as a stream.
+
+    Leave ``max_batch_bytes`` unset for a job that needs whole snapshots, as it could split one.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_ANY_AGE)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -10,10 +10,8 @@ A table has one writer at a time. Old folders are left to the site's retention p
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
 
@@ -25,6 +23,7 @@ from epiledger.operators.changes import upsert_rows
 from epiledger.operators.constraints import require_valid_key
 from epiledger.schemas import TableSpec, schema_of
 from epiledger.sources import catalog, filesystem
+from epiledger.sources.versions import Version
 
 WriteMode = Literal["replace", "append", "fail"]
 
@@ -39,27 +38,6 @@ class TableExistsError(RuntimeError):
     """A write in ``fail`` mode met an existing table."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table.
-
-    Attributes:
-        number: Counts from 1. A table that does not exist yet is at 0.
-        write_id: The latest write. Its folder is the whole of an unpartitioned table.
-        partition_by: The partition column, fixed when the table is created or replaced.
-        buckets: The number of buckets, fixed likewise.
-        partitions: For each partition value, the write that holds its current files.
-        applied_through: The last snapshot date that the table has taken in, in ISO form.
-    """
-
-    number: int = 0
-    write_id: str | None = None
-    partition_by: str | None = None
-    buckets: int | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
-    applied_through: str | None = None
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table kept under ``path`` and listed in the catalog's ``namespace``."""
@@ -69,6 +47,17 @@ class StoredTable:
     path: str
     namespace: str
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str, namespace: str) -> StoredTable | None:
+        """The table in a folder as it describes itself, or None if none was ever written there."""
+        version = Version.latest(spark, path)
+        if not version.schema:
+            return None
+        *_, own_namespace, name = path.split("/")
+        shape = (StructType.fromJson(version.schema), tuple(version.key))
+        layout = {"partition_by": version.partition_by, "buckets": version.buckets}
+        return cls(spark, TableSpec(own_namespace, name, *shape, **layout), path, namespace)
+
     @property
     def name(self) -> str:
         """The table's name in SQL."""
@@ -76,15 +65,12 @@ class StoredTable:
 
     def version(self) -> Version:
         """The latest published state."""
-        folder = f"{self.path}/_versions"
-        files = [name for name in filesystem.list_names(self.spark, folder) if name[0].isdigit()]
-        if not files:
-            return self._blank(number=0)
-        return Version(**json.loads(filesystem.read_text(self.spark, f"{folder}/{files[-1]}")))
+        latest = Version.latest(self.spark, self.path)
+        return latest if latest.write_id else self._blank(latest.number)
 
     def exists(self) -> bool:
-        """Whether anything has been published, if only an empty table."""
-        return self.version().number > 0
+        """Whether the table has been created and not dropped since."""
+        return self.version().write_id is not None
 
     def applied_through(self) -> date | None:
         """The last snapshot date that the table has taken in."""
@@ -101,8 +87,8 @@ class StoredTable:
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         base = self.version()
-        if not base.number:
-            write_id = _new_write_id(base)
+        if not base.write_id:
+            write_id = base.next_write_id()
             filesystem.make_folder(self.spark, self._folder(write_id))
             self._publish(replace(base, write_id=write_id))
 
@@ -117,7 +103,7 @@ class StoredTable:
         if mode not in ("replace", "append", "fail"):
             raise ValueError(f"Unknown write mode {mode!r}")
         base = self.version()
-        if mode == "replace" or not base.number:
+        if mode == "replace" or not base.write_id:
             blank = self._blank(base.number)
             self._publish(self._save(self._arranged(rows, blank), blank), applied_through)
         elif mode == "fail":
@@ -178,10 +164,14 @@ class StoredTable:
         self.create()
         self._publish(self.version(), snapshot_date)
 
+    def drop(self) -> None:
+        """Make the table cease to exist. Its folders stay, and count as superseded."""
+        self._publish(Version(self.version().number))
+
     def register(self) -> None:
         """Make the table known to this session's catalog, as every write does."""
         version = self.version()
-        if not version.number:
+        if not version.write_id:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         self._register(version)
 
@@ -195,8 +185,7 @@ class StoredTable:
                 values = filesystem.partition_values(self.spark, folder, column)
                 stale = [value for value in values if version.partitions.get(value) != write_id]
                 superseded += [f"{folder}/{column}={value}" for value in stale]
-            # A folder numbered beyond the latest version may belong to a write that is under way.
-            elif write_id != version.write_id and int(write_id.split("-")[0]) <= version.number:
+            elif write_id != version.write_id and not version.may_be_followed_by(write_id):
                 superseded.append(folder)
         return superseded
 
@@ -226,7 +215,7 @@ class StoredTable:
         }
 
     def _read(self, version: Version, only: Collection[str] | None = None) -> DataFrame:
-        if version.buckets:
+        if version.write_id and version.buckets:
             # Spark knows of buckets only through the catalog.
             self._register(version)
             return self.spark.table(self.name)
@@ -248,7 +237,7 @@ class StoredTable:
 
     def _save(self, rows: DataFrame, base: Version) -> Version:
         """Write rows to a new folder, and return ``base`` with that folder laid over it."""
-        rows, write_id, column = self._conformed(rows), _new_write_id(base), base.partition_by
+        rows, write_id, column = self._conformed(rows), base.next_write_id(), base.partition_by
         target = self._folder(write_id)
         written = {}
         if column:
@@ -261,24 +250,24 @@ class StoredTable:
             draft = catalog.draft_name(self.namespace)
             writer = rows.write.bucketBy(base.buckets, *self.spec.key)
             writer.saveAsTable(draft, format="parquet", path=target)
-            self.spark.sql(f"DROP TABLE {draft}")
+            catalog.drop_table(self.spark, draft)
         else:
             rows.write.parquet(target)
         return replace(base, write_id=write_id, partitions=base.partitions | written)
 
     def _publish(self, draft: Version, applied_through: date | None = None) -> None:
-        version = replace(draft, number=draft.number + 1)
+        version = replace(
+            draft, number=draft.number + 1, schema=self.spec.schema.jsonValue(), key=self.spec.key
+        )
         if applied_through:
             version = replace(version, applied_through=applied_through.isoformat())
-        # This raises if another writer has published since the draft's base was read.
-        filesystem.create_text(
-            self.spark,
-            f"{self.path}/_versions/{version.number:010d}.json",
-            json.dumps(asdict(version), indent=1),
-        )
+        version.save(self.spark, self.path)
         self._register(version)
 
     def _register(self, version: Version) -> None:
+        if not version.write_id:
+            catalog.drop_table(self.spark, self.name)
+            return
         as_stored = replace(
             self.spec,
             schema=self._file_schema(version),
@@ -289,10 +278,6 @@ class StoredTable:
         catalog.register_table(self.spark, self.namespace, as_stored, folder, partitions)
 
 
-def _new_write_id(base: Version) -> str:
-    return f"{base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-
-
 def _filed_value(column: str) -> Column:
     return F.when(F.col(column).cast("string").rlike(_FOLDER_NAME), F.col(column))
 

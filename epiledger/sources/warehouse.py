@@ -39,10 +39,12 @@ class Warehouse:
         return catalog.quoted_name(self.prefix + namespace, *name)
 
     def create_namespace(self, namespace: str, reset: bool = False) -> None:
-        """Create a namespace. ``reset`` first drops it from the catalog with all it lists."""
+        """Create a namespace. ``reset`` first drops it with its tables and views, but no files."""
         name = self.sql_name(namespace)
         if reset:
             catalog.drop_namespace(self.spark, name)
+            for table in self._tables_in(namespace):
+                table.drop()
         catalog.create_namespace(self.spark, name, f"{self.root}/{namespace}/_managed")
 
     def table(self, spec: TableSpec) -> StoredTable:
@@ -73,18 +75,26 @@ class Warehouse:
         few_files = entries.select(*_QUARANTINE_SCHEMA.names).hint("rebalance")
         self.quarantine(spec).replace_partitions(load_ids, few_files)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that the latest versions of all tables have left behind."""
-        return [
-            folder
-            for namespace in self._visible_names(self.root)
-            for name in self._visible_names(f"{self.root}/{namespace}")
-            for folder in self.table(TableSpec(namespace, name, schema_of())).superseded_folders()
-        ]
+    def tables(self) -> list[StoredTable]:
+        """Every table that has been written here, dropped ones included."""
+        namespaces = filesystem.list_names(self.spark, self.root)
+        return [table for namespace in namespaces for table in self._tables_in(namespace)]
+
+    def register_all(self) -> None:
+        """List every table in this session's catalog, which may have started empty."""
+        for table in self.tables():
+            if table.exists():
+                self.create_namespace(table.spec.namespace)
+                table.register()
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint, beside the tables that it writes."""
         return f"{self.root}/_streams/{stream}"
 
-    def _visible_names(self, folder: str) -> list[str]:
-        return [name for name in filesystem.list_names(self.spark, folder) if name[0] not in "._"]
+    def _tables_in(self, namespace: str) -> list[StoredTable]:
+        folder = f"{self.root}/{namespace}"
+        found = [
+            StoredTable.found_at(self.spark, f"{folder}/{name}", self.prefix + namespace)
+            for name in filesystem.list_names(self.spark, folder)
+        ]
+        return [table for table in found if table]

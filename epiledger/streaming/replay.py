@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.sources import filesystem
+from epiledger.sources.files import stream_parquet
 from epiledger.sources.tables import StoredTable
-from epiledger.streaming.job import StreamJob, landed_files
+from epiledger.streaming.job import StreamJob
 
 
 def by_snapshot() -> Column:
@@ -37,7 +38,7 @@ def replay(
         waiting, landed = f"{folder}/waiting", f"{folder}/landed"
         feed.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
         filesystem.make_folder(spark, landed)
-        job = make_job(landed_files(spark, landed, feed.schema))
+        job = make_job(stream_parquet(spark, landed, feed.schema))
         for number in sorted(map(int, filesystem.partition_values(spark, waiting, "delivery"))):
             filesystem.move(spark, f"{waiting}/delivery={number}", f"{landed}/{number}")
             job.run()

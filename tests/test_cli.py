@@ -53,6 +53,15 @@ def test_reports_after_a_daily_load_show_old_and_new_rows(spark, run, loaded, tm
     assert written.count() == 5
 
 
+def test_sql_reaches_the_view_and_the_quarantine(spark, run, loaded, tmp_path):
+    statement = f"""
+        SELECT max(cases_per_100k) AS rate FROM {loaded.prefix}counts.country_cases
+        WHERE NOT EXISTS (SELECT * FROM {loaded.prefix}counts.weekly_quarantine)
+    """
+    assert run("sql", statement, "--out", tmp_path / "out") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).collect() == [(2000,)]
+
+
 def test_an_error_page_fails_the_daily_load_and_is_kept(run, loaded, tmp_path):
     (tmp_path / "second.json").write_text("<html>")
     assert run("daily-load", "--feed", tmp_path / "second.json", "--run-date", DAY_2) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from epiledger.plans.inputs import current_countries
 from epiledger.plans.intake.sql import SCAN_JSON_RECORDS
 from epiledger.plans.loads.daily import import_weekly_table
+from epiledger.schemas import FEED_SCHEMA
 from epiledger.sources.datasets import Datasets
+from epiledger.sources.files import stream_parquet
 from epiledger.sources.tables import StoredTable
 from epiledger.streaming import arrivals, downloads, figures, snapshots, sql
-from epiledger.streaming.job import StreamJob, landed_files
+from epiledger.streaming.job import StreamJob
 from tests.builders import DAY_1, DAY_2, feed, feed_row, tuples
 from tests.comparing import assert_same_table, run_sql
 
@@ -44,7 +47,7 @@ def run_roughly(make_job, deliveries: Iterable[DataFrame], folder: Path) -> Data
     """Land each delivery and restart the job for it. The second batch is processed twice."""
     for number, rows in enumerate(deliveries):
         rows.write.parquet(str(folder / "landing" / str(number)))
-        job = make_job(landed_files(rows.sparkSession, str(folder / "landing"), rows.schema))
+        job = make_job(stream_parquet(rows.sparkSession, str(folder / "landing"), rows.schema))
         if number == 1:
             crash_after_batch(job)
         job.run()
@@ -81,7 +84,7 @@ def test_revision_alerts(data, warehouse, tmp_path):
 def test_an_alert_survives_a_stop_between_the_two_writes(spark, warehouse, tmp_path, monkeypatch):
     rows = feed(spark, feed_row(1, DAY_1, "Arvo", 100), feed_row(2, DAY_2, "Arvo", 111))
     rows.write.parquet(str(tmp_path / "landing"))
-    stream = landed_files(spark, str(tmp_path / "landing"), rows.schema)
+    stream = stream_parquet(spark, str(tmp_path / "landing"), rows.schema)
     job = snapshots.revision_alerts(stream, warehouse)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.delattr(StoredTable, "write")
@@ -96,6 +99,17 @@ def test_latest_figures(data, warehouse, tmp_path):
     assert not warehouse.quarantine(figures.LATEST_FIGURES).read().isEmpty()
 
 
+def test_a_file_that_lands_long_after_it_was_written_is_not_skipped(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    feed(spark, feed_row(1, DAY_2, "Arvo", 1)).write.parquet(str(landing / "new"))
+    job = figures.latest_figures(stream_parquet(spark, str(landing), FEED_SCHEMA), warehouse)
+    job.run()
+    feed(spark, feed_row(2, DAY_1, "Borda", 1)).write.parquet(str(landing / "old"))
+    for file in (landing / "old").iterdir():
+        os.utime(file, (10**9, 10**9))
+    assert tuples(job.run().read(), "country") == [("Arvo",), ("Borda",)]
+
+
 def test_region_totals(data, warehouse, tmp_path):
     countries = current_countries(data.sheet)
     job = partial(figures.region_totals, countries=countries, warehouse=warehouse)

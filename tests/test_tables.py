@@ -128,19 +128,28 @@ def test_a_repeated_batch_replaces_its_partition(spark, warehouse):
     assert contents(table) == [("b", 3, 3)]
 
 
-def test_a_table_is_found_again_under_a_new_catalog(spark, warehouse):
-    warehouse.table(BY_WEEK).write(stock(spark, ("a", 1, 1)), applied_through=DAY_1)
-    table = Warehouse(spark, warehouse.root, prefix=f"again_{warehouse.prefix}").table(PLAIN)
-    table.register()
+@every_layout
+def test_a_table_is_found_again_under_a_new_catalog(spark, warehouse, spec):
+    warehouse.table(spec).write(stock(spark, ("a", 1, 1)), applied_through=DAY_1)
+    reopened = Warehouse(spark, warehouse.root, prefix=f"again_{warehouse.prefix}")
+    reopened.register_all()
+    (table,) = reopened.tables()
+    assert table.spec == spec
     assert (contents(table), table.applied_through()) == ([("a", 1, 1)], DAY_1)
 
 
-def test_a_reset_drops_names_and_no_files(spark, warehouse):
-    table = warehouse.table(PLAIN)
-    table.write(stock(spark, ("a", 1, 1)))
-    warehouse.create_namespace(PLAIN.namespace, reset=True)
-    assert not spark.catalog.tableExists(table.name)
-    assert table.read().count() == 1
+@every_layout
+def test_a_reset_drops_tables_and_no_files(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    table.write(stock(spark, ("a", 1, 1)), applied_through=DAY_1)
+    warehouse.create_namespace(spec.namespace, reset=True)
+    warehouse.register_all()
+
+    assert not table.exists() and not spark.catalog.tableExists(table.name)
+    assert table.read().isEmpty() and table.applied_through() is None
+    assert spark.read.parquet(*table.superseded_folders()).count() == 1
+    table.upsert(stock(spark, ("b", 2, 2)))
+    assert contents(table) == [("b", 2, 2)]
 
 
 def test_managed_tables_of_others_are_never_dropped(spark, warehouse):
