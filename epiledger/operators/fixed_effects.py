@@ -13,12 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.sources.staging import staged
 
-# About a century of weeks. It bounds the one dense matrix at 200 MB.
+# About a century of weeks. It bounds the broadcast constants, and the dense matrix at 200 MB.
 MAX_PERIODS = 5000
 
 # The constants explain all of x if they leave less than this share of its sum of squares.
@@ -57,7 +59,7 @@ def two_way_fit(rows: DataFrame, unit: str, period: str, x: str, y: str) -> Pane
         rest_x, rest_y = F.col("x") - F.col("x_effect"), F.col("y") - F.col("y_effect")
         xx, xy = F.col("xx"), F.col("xy")
         units, sum_xx, sum_xy, xx_xx, xx_xy, xy_xy = (
-            panel.join(effects, "period")
+            panel.join(F.broadcast(effects), "period")
             .groupBy("unit")
             .agg(F.regr_sxx(rest_y, rest_x).alias("xx"), F.regr_sxy(rest_y, rest_x).alias("xy"))
             .agg(F.count("*"), *[F.sum(term) for term in (xx, xy, xx * xx, xx * xy, xy * xy)])
@@ -99,18 +101,14 @@ def _overlap(panel: DataFrame, periods: np.ndarray) -> np.ndarray:
             owners = np.repeat(np.arange(len(lengths)), lengths)
             seen[owners, np.searchsorted(periods, batch["periods"].flatten())] = 1.0
             total += seen.T @ (seen / lengths[:, None])
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "weight": total.flat[cells]})
+        yield pa.record_batch({"row": np.arange(len(periods)), "weights": list(total)})
 
-    weights = (
+    matrix_rows = (
         panel.groupBy("unit")
         .agg(F.collect_list("period").alias("periods"))
         .select("periods")
-        .mapInArrow(add_up, "cell bigint, weight double")
-        .groupBy("cell")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
+        .mapInArrow(add_up, "row bigint, weights array<double>")
+        .groupBy("row")
+        .agg(Summarizer.sum(array_to_vector(F.col("weights"))))
     )
-    overlap = np.zeros((len(periods), len(periods)))
-    overlap.flat[weights["cell"].to_numpy()] = weights["weight"].to_numpy()
-    return overlap
+    return np.array([weights.toArray() for _, weights in sorted(matrix_rows.collect())])

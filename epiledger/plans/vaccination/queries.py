@@ -12,6 +12,11 @@ from epiledger.plans.vaccination import coverage, series
 from epiledger.sources.datasets import Datasets
 
 
+def date_to_year_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISO week of every day with a vaccination reading, and how many locations reported."""
+    return series.reporting_calendar(Datasets(spark, data_dir).vaccinations)
+
+
 def vaccinations_by_year_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccination readings by the ISO weeks that the case counts use."""
     return series.weekly_readings(Datasets(spark, data_dir).vaccinations)

@@ -7,10 +7,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiledger.functions.weeks import monday, week_label, week_of_date
+from epiledger.functions.weeks import monday, week_label, week_of_date, year_week
 from epiledger.plans.inputs import FULLY_VACCINATED, daily_readings
 
 
+def reporting_calendar(vaccinations: DataFrame) -> DataFrame:
+    """Each day that has a reading, with its ISO week and the number of locations that reported."""
+    days = daily_readings(vaccinations).groupBy("date").agg(F.count("*").alias("locations"))
+    return days.select("date", year_week("date").alias("year_week"), "locations")
+
+
 def weekly_readings(vaccinations: DataFrame) -> DataFrame:
     """The last reading of each location in each ISO week that has one."""
     return (

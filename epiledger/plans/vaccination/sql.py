@@ -2,6 +2,11 @@
 
 from epiledger.plans.shared_sql import ENRICHED, READINGS, SHEET
 
+DATE_TO_YEAR_WEEK = f"""
+WITH {READINGS}
+SELECT date, strftime(date, '%G-%V') AS year_week, count(*) AS locations FROM readings GROUP BY date
+"""
+
 VACCINATIONS_BY_YEAR_WEEK = f"""
 WITH {READINGS}
 SELECT location, strftime(date, '%G-%V') AS year_week, date_trunc('week', date)::DATE AS week_start,

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from epiledger.cli import main
+from epiledger.registry import all_queries
 from epiledger.schemas import VACCINATIONS, WEEKLY
 from epiledger.sources.jdbc import Database
 from epiledger.streaming import downloads, figures
@@ -130,3 +133,8 @@ def test_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     query = ["query", "lowest_rates", "--data", sample_dir, "--set", "day=2021-01-01"]
     assert main([*query, "--out", out]) == 0
     assert tuples(spark.read.parquet(out), "year_week") == [("2020-53",)] * 10
+
+
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(all_queries())

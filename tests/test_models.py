@@ -38,8 +38,11 @@ def table(rows: DataFrame, *index: str) -> pd.DataFrame:
     return rows.toArrow().to_pandas().set_index(list(index)).sort_index()
 
 
-def cases_at(name: str, days: int) -> str:
-    return f"JOIN cases {name} ON {name}.country = w.country AND {name}.monday = w.monday + {days}"
+def count_at(days: int, direction: str) -> str:
+    """SQL for the country's count exactly some days ``PRECEDING`` or ``FOLLOWING``."""
+    edge = f"INTERVAL {days} DAY {direction}"
+    window = f"PARTITION BY country ORDER BY monday RANGE BETWEEN {edge} AND {edge}"
+    return f"max(weekly_count) OVER ({window})"
 
 
 def test_clusters_are_tight_and_settled(spark, sample_dir):
@@ -114,9 +117,11 @@ def test_imputation_with_hardly_any_figures(spark, folds, known, estimates):
 def test_forecasts_beat_last_weeks_count(spark, sample_dir):
     result = queries.forecast_weekly_cases(spark, sample_dir)
     expected = f"""{CASES}
-        SELECT w.country, w.year_week, a.weekly_count previous_count, w.weekly_count actual_count
-        FROM cases w {" ".join(map(cases_at, "abcd", [-7, -14, -21, -28]))}
-        WHERE w.year_week >= '{FIRST_TEST_WEEK}' AND a.weekly_count >= 50"""
+        SELECT country, year_week, {count_at(7, "PRECEDING")} AS previous_count,
+               weekly_count AS actual_count
+        FROM cases
+        QUALIFY year_week >= '{FIRST_TEST_WEEK}' AND previous_count >= 50
+            AND {" + ".join(count_at(days, "PRECEDING") for days in (14, 21, 28))} IS NOT NULL"""
     assert_same_table(result.drop("predicted_count"), run_sql(expected, sample_dir))
 
     logs = np.log1p(table(result, "country", "year_week"))
@@ -127,9 +132,11 @@ def test_forecasts_beat_last_weeks_count(spark, sample_dir):
 def test_surge_warnings_rank_surges_higher(spark, sample_dir):
     result = queries.predict_case_surge(spark, sample_dir)
     expected = f"""{CASES}
-        SELECT w.country, w.year_week, w.weekly_count, c.weekly_count >= 1.5 * w.weekly_count surged
-        FROM cases w {" ".join(map(cases_at, "abc", [-7, -14, 14]))}
-        WHERE w.year_week >= '{FIRST_TEST_WEEK}' AND w.weekly_count >= 50"""
+        SELECT country, year_week, weekly_count,
+               {count_at(14, "FOLLOWING")} >= 1.5 * weekly_count AS surged
+        FROM cases
+        QUALIFY year_week >= '{FIRST_TEST_WEEK}' AND weekly_count >= 50 AND surged IS NOT NULL
+            AND {count_at(7, "PRECEDING")} + {count_at(14, "PRECEDING")} IS NOT NULL"""
     assert_same_table(result.drop("probability"), run_sql(expected, sample_dir))
 
     scored = table(result, "country", "year_week")
