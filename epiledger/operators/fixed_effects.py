@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.sources.staging import staged
@@ -43,23 +44,17 @@ class PanelFit:
 
 def two_way_fit(rows: DataFrame, unit: str, period: str, x: str, y: str) -> PanelFit:
     """Fit ``y`` on ``x``. A unit has at most one row per period, and periods are integers."""
-    own = Window.partitionBy(unit)
-    centred = rows.select(
-        F.col(unit).alias("unit"),
-        F.col(period).alias("period"),
-        (F.col(x) - F.avg(x).over(own)).alias("x"),
-        (F.col(y) - F.avg(y).over(own)).alias("y"),
-        (F.col(x) * F.col(x)).alias("x_squared"),
-    )
-    with staged(centred) as panel:
+    renamed = rows.select(unit, period, x, y).toDF("unit", "period", "x", "y")
+    with staged(renamed) as panel:
         periods = _period_totals(panel)
         if not periods.num_rows:
             return PanelFit(0, 0, 0)
-        effects = rows.sparkSession.createDataFrame(_period_effects(panel, periods))
+        # A period's only row is fitted exactly by its constant, and says nothing of the slope.
+        effects = _period_effects(panel, periods.filter(pc.field("rows") > 1))
         rest_x, rest_y = F.col("x") - F.col("x_effect"), F.col("y") - F.col("y_effect")
-        xx, xy = F.col("xx"), F.col("xy")
+        xx, xy = F.zeroifnull("xx"), F.zeroifnull("xy")
         units, sum_xx, sum_xy, xx_xx, xx_xy, xy_xy = (
-            panel.join(F.broadcast(effects), "period")
+            panel.join(_broadcast(panel, effects), "period", "left")
             .groupBy("unit")
             .agg(F.regr_sxx(rest_y, rest_x).alias("xx"), F.regr_sxy(rest_y, rest_x).alias("xy"))
             .agg(F.count("*"), *[F.sum(term) for term in (xx, xy, xx * xx, xx * xy, xy * xy)])
@@ -74,41 +69,51 @@ def two_way_fit(rows: DataFrame, unit: str, period: str, x: str, y: str) -> Pane
     return PanelFit(*size, slope, math.sqrt(squared_scores * units / (units - 1)) / sum_xx)
 
 
+def _broadcast(panel: DataFrame, by_period: pa.Table) -> DataFrame:
+    if by_period.num_rows > MAX_PERIODS:
+        raise ValueError(f"Units share {by_period.num_rows} periods; {MAX_PERIODS} can be solved.")
+    return F.broadcast(panel.sparkSession.createDataFrame(by_period))
+
+
 def _period_totals(panel: DataFrame) -> pa.Table:
-    sums = [F.sum(name).alias(name) for name in ("x", "y", "x_squared")]
-    totals = panel.groupBy("period").agg(F.count("*").alias("rows"), *sums).toArrow()
-    if totals.num_rows > MAX_PERIODS:
-        raise ValueError(f"The panel has {totals.num_rows} periods; {MAX_PERIODS} can be solved.")
-    return totals.sort_by("period")
+    totals = panel.groupBy("period").agg(
+        F.count("*").alias("rows"),
+        F.sum("x").alias("x"),
+        F.sum("y").alias("y"),
+        F.sum(F.col("x") ** 2).alias("x_squared"),
+    )
+    return totals.toArrow().sort_by("period")
 
 
 def _period_effects(panel: DataFrame, totals: pa.Table) -> pa.Table:
     """The constant of each period in the fits of x and of y on the constants alone."""
-    system = np.diag(totals["rows"].to_numpy()) - _overlap(panel, totals["period"].to_numpy())
+    rows = panel.join(_broadcast(panel, totals.select(["period"])), "period")
+    equations = np.column_stack([np.diag(totals["rows"].to_numpy()), totals["x"], totals["y"]])
+    equations -= _absorbed_by_units(rows, totals["period"].to_numpy()).reshape(equations.shape)
     # The system is singular, since any constant can move between the units and the periods.
-    effects = np.linalg.lstsq(system, np.column_stack([totals["x"], totals["y"]]), 1e-12)[0]
+    effects = np.linalg.lstsq(equations[:, :-2], equations[:, -2:], 1e-12)[0]
     return pa.table([totals["period"], *effects.T], names=["period", "x_effect", "y_effect"])
 
 
-def _overlap(panel: DataFrame, periods: np.ndarray) -> np.ndarray:
-    """For every two periods, the sum of 1 / (the unit's rows) over the units seen in both."""
+def _absorbed_by_units(panel: DataFrame, periods: np.ndarray) -> np.ndarray:
+    """Per period, the sum over its units of their means of each period's dummy, of x and of y."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(periods), len(periods)))
+        total = np.zeros((len(periods), len(periods) + 2))
         for batch in batches:
             lengths = batch["periods"].value_lengths().to_numpy()
             seen = np.zeros((len(lengths), len(periods)))
             owners = np.repeat(np.arange(len(lengths)), lengths)
             seen[owners, np.searchsorted(periods, batch["periods"].flatten())] = 1.0
-            total += seen.T @ (seen / lengths[:, None])
-        yield pa.record_batch({"row": np.arange(len(periods)), "weights": list(total)})
+            total += seen.T @ np.column_stack([seen / lengths[:, None], batch["x"], batch["y"]])
+        yield pa.record_batch({"row": np.arange(len(periods)), "sums": list(total)})
 
     matrix_rows = (
         panel.groupBy("unit")
-        .agg(F.collect_list("period").alias("periods"))
-        .select("periods")
-        .mapInArrow(add_up, "row bigint, weights array<double>")
+        .agg(F.collect_list("period").alias("periods"), *[F.avg(c).alias(c) for c in ("x", "y")])
+        .drop("unit")
+        .mapInArrow(add_up, "row bigint, sums array<double>")
         .groupBy("row")
-        .agg(Summarizer.sum(array_to_vector(F.col("weights"))))
+        .agg(Summarizer.sum(array_to_vector(F.col("sums"))))
     )
-    return np.array([weights.toArray() for _, weights in sorted(matrix_rows.collect())])
+    return np.array([sums.toArray() for _, sums in sorted(matrix_rows.collect())])

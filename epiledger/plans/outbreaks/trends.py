@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.arrays import scan
 from epiledger.functions.measures import if_positive, per_capita
 from epiledger.functions.weeks import weeks_away
 from epiledger.plans.inputs import CASES, by_week, calendar_weeks, inhabited, usable_counts
@@ -42,22 +43,22 @@ def smoothed_cases(
     def state(row: Column, level: Column, trend: Column) -> Column:
         return F.struct(row.alias("row"), level.alias("level"), trend.alias("trend"))
 
-    def advance(done: Column, row: Column) -> Column:
-        last = F.element_at(done, -1)
+    def begin(row: Column) -> Column:
+        return state(row, row["weekly_count"], F.lit(0.0))
+
+    def advance(last: Column, row: Column) -> Column:
         gap = row["week"] - last["row"]["week"]
         expected = last["level"] + gap * last["trend"]
         level = level_weight * row["weekly_count"] + (1 - level_weight) * expected
         trend = trend_weight * (level - last["level"]) / gap + (1 - trend_weight) * last["trend"]
-        return F.concat(done, F.array(state(row, level, trend)))
+        return state(row, level, trend)
 
-    rows = F.col("rows")
-    start = F.array(state(rows[0], rows[0]["weekly_count"], F.lit(0.0)))
     return (
         usable_counts(weekly, CASES)
         .groupBy("country")
         .agg(F.collect_list(F.struct("week", "year_week", "weekly_count")).alias("rows"))
-        .withColumn("rows", F.sort_array(rows))
-        .select("country", F.inline(F.aggregate(F.slice(rows, 2, F.size(rows)), start, advance)))
+        .withColumn("rows", F.sort_array("rows"))
+        .select("country", F.inline(scan(F.col("rows"), begin, advance)))
         .select("country", "row.year_week", "row.weekly_count", "level", "trend")
     )
 

@@ -24,7 +24,8 @@ def statements() -> dict[str, str]:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
+    # Without a folder to spill to, a runaway statement fails instead of filling the disk.
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"}) as database:
         for name in SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(database.sql(statement))

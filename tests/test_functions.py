@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import statistics
 from datetime import date, timedelta
@@ -9,7 +10,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from epiledger.functions import measures, parsing, text, weeks
+from epiledger.functions import arrays, measures, parsing, text, weeks
 from epiledger.operators.cleaning import standard_column_name
 from tests.builders import NAN, NBSP, frame
 
@@ -121,3 +122,11 @@ def test_correlation_uses_complete_pairs_only(spark):
 def test_correlation_with_a_constant_is_null_however_the_rows_are_split(spark):
     rows = spark.range(100, numPartitions=7).withColumn("constant", F.lit(0.1))
     assert rows.agg(measures.pearson("id", "constant")).first()[0] is None
+
+
+def test_scan_gives_every_state_for_any_length(spark):
+    lists = [list(range(length)) for length in [*range(1, 40), 100_000]]
+    rows = frame(spark, "values array<bigint>", [(values,) for values in lists])
+    states = arrays.scan(F.col("values"), lambda first: first, lambda total, value: total + value)
+    found = [row[0] for row in rows.select(states).collect()]
+    assert found == [list(itertools.accumulate(values)) for values in lists]

@@ -242,3 +242,12 @@ def test_fixed_effects_equal_a_regression_on_dummies(spark, many_partitions):
 def test_no_slope_when_the_constants_explain_x(spark):
     rows = [(u, p, u / 7 + p / 3, float(u * p)) for u in range(6) for p in range(5) if u != p]
     assert two_way_fit(frame(spark, PANEL, rows), "unit", "period", "x", "y").slope is None
+
+
+def test_one_very_long_series_does_not_change_the_slope(spark):
+    shared = [(u, p, u * p, 2 * u * p + u - p) for u in range(3) for p in range(3)]
+    alone = [(0, p, p % 7, p % 5) for p in range(3, 20_000)]
+    fit = two_way_fit(frame(spark, PANEL, shared + alone), "unit", "period", "x", "y")
+    assert (fit.observations, fit.periods, fit.slope) == (20_006, 20_000, pytest.approx(2))
+    fit = two_way_fit(frame(spark, PANEL, alone), "unit", "period", "x", "y")
+    assert (fit.units, fit.slope) == (1, None)
