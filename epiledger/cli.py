@@ -85,7 +85,7 @@ def _initial_load(options: Namespace) -> None:
     """Replace the weekly and country tables from JSON and CSV downloads."""
     warehouse = _warehouse(options)
     summaries = full.initial_load(
-        files.read_documents(warehouse.spark, options.feed),
+        _feed_downloads(options, warehouse),
         files.read_documents(warehouse.spark, options.countries),
         warehouse,
         options.run_date,
@@ -124,8 +124,8 @@ def _table_load(options: Namespace) -> None:
 def _daily_load(options: Namespace) -> None:
     """Upsert the new and altered rows of one day's JSON download."""
     warehouse = _warehouse(options)
-    snapshot = json_records(files.read_documents(warehouse.spark, options.feed), WEEKLY.fields)
-    order, limit = ["file_name", "position"], options.max_rejected_share
+    snapshot = json_records(_feed_downloads(options, warehouse), WEEKLY.fields)
+    order, limit = ["file_name", "file_id", "position"], options.max_rejected_share
     with staged(snapshot) as records:
         print(daily.daily_load(records, warehouse, options.run_date, order, limit))
 
@@ -189,6 +189,11 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse, options.prefix)
 
 
+def _feed_downloads(options: Namespace, warehouse: Warehouse) -> DataFrame:
+    read = files.read_json_lines if options.json_lines else files.read_documents
+    return read(warehouse.spark, options.feed)
+
+
 def _stored(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     table = warehouse.table(spec)
     table.register()
@@ -222,8 +227,10 @@ def _parser() -> ArgumentParser:
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     stored.add_argument("--prefix", default="", help="prefix of the namespaces in the catalog")
-    dated = ArgumentParser(add_help=False)
-    dated.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    fetched = ArgumentParser(add_help=False)
+    fetched.add_argument("--feed", required=True, help="JSON file or folder")
+    fetched.add_argument("--json-lines", action="store_true", help="one record per line, any size")
+    fetched.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     gated = ArgumentParser(add_help=False)
     gated.add_argument(
         "--max-rejected-share", type=float, default=0.5, help="refuse the input above this share"
@@ -249,8 +256,7 @@ def _parser() -> ArgumentParser:
         "--only", nargs="+", default=[], choices=["weekly_feed", "country_sheet", "vaccinations"]
     )
 
-    initial = command("initial-load", _initial_load, stored, dated, gated)
-    initial.add_argument("--feed", required=True, help="JSON file or folder")
+    initial = command("initial-load", _initial_load, stored, fetched, gated)
     initial.add_argument("--countries", required=True, help="CSV file or folder")
     initial.add_argument("--reset", action="store_true", help="drop the namespaces first")
     layout = initial.add_mutually_exclusive_group()
@@ -269,8 +275,7 @@ def _parser() -> ArgumentParser:
     table.add_argument("--trim", nargs="+", default=[], metavar="COLUMN")
     table.add_argument("--decimal-comma", nargs="+", default=[], metavar="COLUMN")
 
-    day = command("daily-load", _daily_load, stored, dated, gated)
-    day.add_argument("--feed", required=True, help="JSON file or folder")
+    command("daily-load", _daily_load, stored, fetched, gated)
 
     catch_up = command("catch-up", _catch_up, stored)
     catch_up.add_argument("--feed", required=True, help="Parquet file or folder of snapshots")

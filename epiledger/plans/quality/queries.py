@@ -23,7 +23,7 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's table definition: SQL types, columns with gaps, and key membership."""
     data = Datasets(spark, data_dir)
     definitions = {
-        name: profiling.describe_columns(data.read(name), key)
+        name: profiling.describe_columns(spark.read.parquet(data.path(name)), key)
         for name, key in _DECLARED_KEYS.items()
     }
     return stack("table_name", definitions)

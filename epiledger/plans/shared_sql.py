@@ -1,7 +1,7 @@
 """DuckDB expressions and common table expressions that the ``sql`` modules share.
 
 The statements are written for clarity and not for scale: they join and sort freely where the
-Spark jobs take a longer way round. They read the datasets as views of the same names.
+Spark jobs take more care. They read the datasets as views of the same names.
 """
 
 from __future__ import annotations

@@ -32,9 +32,13 @@ class Datasets:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where one dataset lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
-        """One dataset as it is stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """One dataset with its declared columns."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, max_batch_bytes: int = 2**40) -> DataFrame:
         """One dataset as a stream of its files, in batches of up to a terabyte."""
@@ -79,7 +83,7 @@ class Datasets:
 
     def _documents(self, name: str) -> DataFrame:
         """Downloads, dealt out over the cores only if the scan alone would leave some idle."""
-        size = size_in_bytes(self.spark, f"{self.folder}/{name}.parquet")
+        size = size_in_bytes(self.spark, self.path(name))
         tasks = min(size // _DOCUMENT_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         documents = self.read(name)
         return documents.repartition(tasks) if tasks > size // _SMALLEST_SPLIT + 1 else documents

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,11 +20,26 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under a path, so that a load can accept or reject each file as a whole.
 
     A task holds a whole file, which suits many downloads of up to some tens of megabytes. Larger
-    files are for :func:`read_csv` and :func:`read_json`, which split them.
+    files are for :func:`read_json_lines` and :func:`read_csv`, which split them.
     """
     return _as_documents(spark.read.text(path, **_WHOLE_FILES))
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines of any size, with each line as a download of one record.
+
+    A broken line is then rejected alone. ``file_name`` ends in the offset of the line's part of the
+    file, so that ``file_name`` and ``file_id`` together keep the order of the lines.
+    """
+    offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 15, "0")
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    return lines.select(
+        F.monotonically_increasing_id().alias("file_id"),
+        F.concat_ws("@", "_metadata.file_path", offset).alias("file_name"),
+        F.concat(F.lit("["), _text(), F.lit("]")).alias("body"),
+    )
+
+
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_documents` as a stream of the files that appear in a folder."""
     return _as_documents(spark.readStream.options(**_ANY_AGE).text(folder, **_WHOLE_FILES))
@@ -61,10 +76,14 @@ def read_json(
     return spark.read.json(path, schema, multiLine=not lines, mode="FAILFAST")
 
 
+def _text() -> Column:
+    return F.regexp_replace("value", _BYTE_ORDER_MARK, "")
+
+
 def _as_documents(files: DataFrame) -> DataFrame:
     return files.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast(TIMESTAMP).alias("landed_at"),
-        F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("body"),
+        _text().alias("body"),
     )

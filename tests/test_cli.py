@@ -1,4 +1,4 @@
-"""The command line, from downloaded files to reports."""
+"""The command line, from files to reports. The damaged files are made up for the tests."""
 
 from __future__ import annotations
 
@@ -56,6 +56,19 @@ def test_reports_after_a_daily_load_show_old_and_new_rows(spark, run, loaded, tm
     assert written.count() == 5
 
 
+def test_the_last_json_line_of_a_key_wins_across_the_parts_of_a_file(spark, run, loaded, tmp_path):
+    lines = [counts(Arvo=total)[1:-1] for total in range(2000)]
+    path = tmp_path / "second.jsonl"
+    path.write_text("\n".join([*lines[:900], "", '{"country": "Bor', *lines[900:]]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert run("daily-load", "--feed", path, "--json-lines", "--run-date", DAY_2) == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tuples(loaded.table(WEEKLY).read(), "cumulative_count") == [(20,), (1999,)]
+    assert loaded.quarantine(WEEKLY).read().count() == 1
+
+
 def test_sql_reaches_the_view_and_the_quarantine(spark, run, loaded, tmp_path):
     statement = f"""
         SELECT max(cases_per_100k) AS rate FROM {loaded.prefix}counts.country_cases

@@ -1,4 +1,7 @@
-"""Full and daily loads: what they store, what they set aside, and how they resume."""
+"""Full and daily loads: what they store, what they set aside, and how they resume.
+
+The records, the damaged ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
