@@ -28,7 +28,10 @@ def country_cases_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The session's SQL can then query it as ``country_cases``.
     """
-    view = _view(spark, data_dir)
+    data = Datasets(spark, data_dir)
+    # Without a shuffle in between, Spark parses a country's numbers anew for each week it joins.
+    countries = listed_countries(data.sheet, LAST_LOAD_DATE).hint("rebalance")
+    view = cases_view(countries, data.store)
     view.createOrReplaceTempView(VIEW_NAME)
     return view
 

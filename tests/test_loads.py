@@ -148,6 +148,22 @@ def test_daily_load_stamps_only_what_changed(spark, warehouse, layout):
     assert tuples(quarantine, "load_id", "reject_reason") == [("2023-10-21", "missing_key")]
 
 
+def test_only_the_weeks_reported_as_rewritten_get_new_files(spark, warehouse):
+    weeks = ["2020-31", "2020-32", "2021-W17"]
+    stored = store(spark, *[stored_row("Arvo", 1, week) for week in weeks])
+    table = daily.import_weekly_table(stored, warehouse, WEEKLY.partitioned("year_week"))
+    before = set(table.read().inputFiles())
+    sent = {"2020-31": 1, "2020-32": 2, "2020-33": 3, "2021-W17": 1}
+    rows = [feed_row(n, DAY_1, "Arvo", sent[week], week=week) for n, week in enumerate(sent)]
+
+    daily.daily_load(feed(spark, *rows), warehouse, DAY_1)
+
+    new_folders = sorted(file.split("/")[-2] for file in set(table.read().inputFiles()) - before)
+    assert new_folders == ["year_week=2020-32", "year_week=2020-33"]
+    report = audits.changes_by_week(stored, table.read()).where("rewritten")
+    assert tuples(report, "year_week") == [("2020-32",), ("2020-33",)]
+
+
 def test_an_older_snapshot_is_refused(spark, warehouse):
     daily.daily_load(feed(spark, feed_row(1, DAY_2, "Arvo", 2)), warehouse, DAY_2)
     with pytest.raises(daily.StaleSnapshotError):
