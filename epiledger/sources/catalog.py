@@ -24,13 +24,14 @@ def draft_name(namespace: str) -> str:
     return quoted_name(namespace, f"draft_{uuid.uuid4().hex}")
 
 
-def _quoted_text(text: str) -> str:
+def quoted_text(text: str) -> str:
+    """Any text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_quoted_text(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {quoted_text(location)}")
 
 
 def drop_namespace(spark: SparkSession, name: str) -> None:
@@ -64,11 +65,11 @@ def register_table(
     The entry is completed under another name first, so no reader meets it with partitions missing.
     """
     name, draft = quoted_name(namespace, spec.name), draft_name(namespace)
-    spark.sql(f"CREATE TABLE {draft} {_definition(spec)} LOCATION {_quoted_text(location)}")
+    spark.sql(f"CREATE TABLE {draft} {_definition(spec)} LOCATION {quoted_text(location)}")
     if partitions:
         clauses = " ".join(
-            f"PARTITION ({quoted_name(spec.partition_by)} = {_quoted_text(value)})"
-            f" LOCATION {_quoted_text(folder)}"
+            f"PARTITION ({quoted_name(spec.partition_by)} = {quoted_text(value)})"
+            f" LOCATION {quoted_text(folder)}"
             for value, folder in partitions.items()
         )
         spark.sql(f"ALTER TABLE {draft} ADD {clauses}")
