@@ -6,6 +6,7 @@ Bulky outputs, such as token ids and span lists, are reported as digests that tw
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,15 @@ from pyspark.sql import functions as F
 from epiledger.llm.bpe import BytePairCodec
 from epiledger.llm.corpus import read_table
 from epiledger.llm.decontamination import PositionalIndex
+from epiledger.llm.html_extraction import extract_main_text
 from epiledger.llm.language import fit_language_model, identify_languages
 from epiledger.llm.pii import find_pii
 from epiledger.llm.secret_scan import find_secrets, fit_secret_model, labelled_samples
+from epiledger.llm.simhash import near_duplicate_groups
+from epiledger.llm.suffix_dedup import remove_repeated_passages
 from epiledger.llm.top_k import quantised, top_k
+from epiledger.llm.warc_archive import WarcArchive
+from epiledger.scratch import scratch_folder
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.with_digests(encoded).drop("token_ids")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its later copies of passages of 50 words, and where passages repeat."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("has_repeats", F.col("n_repeated_words") > 0)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash and the smallest id among its near duplicates, however remote."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page in the shared folder, and describe the records as they are read back."""
+    archive = WarcArchive(spark, scratch_folder(spark))
+    archive.write_pages(read_table(spark, data_dir, "pages"), datetime.now(timezone.utc))
+    return archive.pages().select(
+        "page_id",
+        F.octet_length("content").cast("long").alias("payload_bytes"),
+        F.sha2("content", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts of the known shapes, and all spans."""
     docs = read_table(spark, data_dir, "documents")
@@ -49,6 +80,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, ["assign", "access", "hex"])
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its furniture and its host's boilerplate."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of the benchmark."""
     index = PositionalIndex.build(read_table(spark, data_dir, "documents"))
