@@ -12,6 +12,7 @@ import base64
 import hashlib
 import heapq
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -188,25 +189,24 @@ def _overlapping_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> Dat
     """Numbered chunks, dealt out over all tasks. Repeated rows share theirs and count as copies."""
     cut = rf"(?s)(?=(.{{1,{chunk_chars + overlap}}}+)).{{1,{chunk_chars}}}+"
     chunks = F.posexplode(F.regexp_extract_all("text", F.lit(cut))).alias("chunk", "text")
-    return texts.select(*KEY, chunks).groupBy(*KEY, "chunk", "text").agg(
-        F.count("*").alias("copies")
-    )
+    copies = F.count("*").alias("copies")
+    return texts.select(*KEY, chunks).groupBy(*KEY, "chunk", "text").agg(copies)
 
 
 def _stitched(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """The stretches of text between seams. Chunks whose overlap has no seam form one stretch.
 
     Under ``PRE_TOKEN`` a scan can report a false boundary only within three characters of where it
-    starts, or before the last pre-token where it is cut off. Neither can become a seam.
+    starts, or before the last pre-token where it is cut off. Neither can become a seam. Nor can
+    the end of white space, whose split depends on a character that the stretch would lack.
     """
     sides = pa.struct({"head": pa.list_(pa.int32()), "tail": pa.list_(pa.int32())})
 
     def boundaries_in_overlaps(text: str) -> dict[str, list[int]]:
         cuts = list(accumulate(map(len, PRE_TOKEN.findall(text)[:-2]), initial=0))
-        return {
-            "head": [cut for cut in cuts if cut < overlap],
-            "tail": [cut - chunk_chars for cut in cuts if cut >= chunk_chars],
-        }
+        head, tail = cuts[: bisect_left(cuts, overlap)], cuts[bisect_left(cuts, chunk_chars) :]
+        tail = [cut - chunk_chars for cut in tail if not text[cut - 1].isspace()]
+        return {"head": head, "tail": tail}
 
     @F.arrow_udf("struct<head: array<int>, tail: array<int>>")
     def pre_tokenise(texts: pa.Array) -> pa.Array:
