@@ -57,8 +57,9 @@ def remove_repeated_passages(
     """Find every passage of ``min_words`` or more that occurs twice, and keep only its first copy.
 
     Words are separated by ASCII white space and compared exactly. The first copy has the smallest
-    ``doc_id`` and then the earliest position, so repeats within one document count too. Neither
-    ``seed_words`` nor ``max_bucket``, the most suffixes in an unsplit bucket, affects the result.
+    ``doc_id`` and then the earliest position, so repeats within one document count too, and a text
+    that loops is left with one turn. Neither ``seed_words`` nor ``max_bucket``, the most suffixes
+    in an unsplit bucket, affects the result.
 
     Returns one row per input row, without its other columns:
         doc_id: As given. A null id counts as the greatest.
@@ -206,12 +207,12 @@ class _Steps:
         text = row["text"]
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         starts, ends = runs((codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r"))))
-        first, later = np.zeros((2, len(starts)), bool)
-        first[row["first_copies"] or []] = True
-        later[_window_starts(row["sortable"] + row["crowded"])] = True
-        later[row["unique"] or []] = False
-        repeated = spread(later, self.min_words)
-        removed = repeated & ~spread(first, self.min_words)
+        copies = np.zeros(len(starts), bool)
+        copies[_window_starts(row["sortable"] + row["crowded"])] = True
+        copies[row["unique"] or []] = False
+        repeated = spread(copies, self.min_words)
+        copies[row["first_copies"] or []] = False
+        removed = spread(copies, self.min_words)
 
         cuts = np.append(starts, len(text))[np.column_stack(runs(removed)).ravel()]
         kept = np.concatenate([[0], cuts, [len(text)]]).reshape(-1, 2)
