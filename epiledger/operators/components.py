@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _forms_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     return edges.toDF("node", "root")
 
 

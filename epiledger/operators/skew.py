@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 _MAX_HOT_KEYS = 1000
 
 # Fewer rows than this are not worth spreading, whatever their share.
-_MIN_HOT_ROWS = 1000
+_MIN_HOT_ROWS = 500
 
 
 def salted_join(
