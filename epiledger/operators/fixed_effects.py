@@ -1,28 +1,27 @@
 """Exact least squares with one constant per unit and one per period.
 
 Units can be as many as the data is large, so their constants are absorbed: each unit's mean is
-taken off its rows. Periods are few, so theirs are solved for, from a periods-by-periods system
-that the tasks add up. The slope is then fitted to what both sets of constants leave unexplained.
+taken off its rows. The periods' constants are found by conjugate gradients, with one pass over the
+units per step. No matrix is formed: the driver holds a few numbers per period, of which the calendar
+has half a million weeks. The slope is fitted to what both sets of constants leave unexplained.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.sources.staging import staged
 
-# About a century of weeks. It bounds the broadcast constants, and the dense matrix at 200 MB.
-MAX_PERIODS = 5000
+# The constants are settled once their squared residual is this share of the sum of squares.
+_TOLERANCE = 1e-24
 
 # The constants explain all of x if they leave less than this share of its sum of squares.
 _UNEXPLAINED = 1e-18
@@ -43,7 +42,7 @@ class PanelFit:
 
 
 def two_way_fit(rows: DataFrame, unit: str, period: str, x: str, y: str) -> PanelFit:
-    """Fit ``y`` on ``x``. A unit has at most one row per period, and periods are integers."""
+    """Fit ``y`` on ``x``. Periods are week numbers, and a unit has at most one row in each."""
     renamed = rows.select(unit, period, x, y).toDF("unit", "period", "x", "y")
     with staged(renamed) as panel:
         periods = _period_totals(panel)
@@ -54,7 +53,7 @@ def two_way_fit(rows: DataFrame, unit: str, period: str, x: str, y: str) -> Pane
         rest_x, rest_y = F.col("x") - F.col("x_effect"), F.col("y") - F.col("y_effect")
         xx, xy = F.zeroifnull("xx"), F.zeroifnull("xy")
         units, sum_xx, sum_xy, xx_xx, xx_xy, xy_xy = (
-            panel.join(_broadcast(panel, effects), "period", "left")
+            panel.join(panel.sparkSession.createDataFrame(effects), "period", "left")
             .groupBy("unit")
             .agg(F.regr_sxx(rest_y, rest_x).alias("xx"), F.regr_sxy(rest_y, rest_x).alias("xy"))
             .agg(F.count("*"), *[F.sum(term) for term in (xx, xy, xx * xx, xx * xy, xy * xy)])
@@ -69,51 +68,77 @@ def two_way_fit(rows: DataFrame, unit: str, period: str, x: str, y: str) -> Pane
     return PanelFit(*size, slope, math.sqrt(squared_scores * units / (units - 1)) / sum_xx)
 
 
-def _broadcast(panel: DataFrame, by_period: pa.Table) -> DataFrame:
-    if by_period.num_rows > MAX_PERIODS:
-        raise ValueError(f"Units share {by_period.num_rows} periods; {MAX_PERIODS} can be solved.")
-    return F.broadcast(panel.sparkSession.createDataFrame(by_period))
-
-
 def _period_totals(panel: DataFrame) -> pa.Table:
     totals = panel.groupBy("period").agg(
         F.count("*").alias("rows"),
         F.sum("x").alias("x"),
         F.sum("y").alias("y"),
         F.sum(F.col("x") ** 2).alias("x_squared"),
+        F.sum(F.col("y") ** 2).alias("y_squared"),
     )
     return totals.toArrow().sort_by("period")
 
 
 def _period_effects(panel: DataFrame, totals: pa.Table) -> pa.Table:
     """The constant of each period in the fits of x and of y on the constants alone."""
-    rows = panel.join(_broadcast(panel, totals.select(["period"])), "period")
-    equations = np.column_stack([np.diag(totals["rows"].to_numpy()), totals["x"], totals["y"]])
-    equations -= _absorbed_by_units(rows, totals["period"].to_numpy()).reshape(equations.shape)
-    # The system is singular, since any constant can move between the units and the periods.
-    effects = np.linalg.lstsq(equations[:, :-2], equations[:, -2:], 1e-12)[0]
+    places = pa.table({"period": totals["period"], "place": np.arange(totals.num_rows)})
+    by_unit = (
+        panel.join(panel.sparkSession.createDataFrame(places), "period")
+        .groupBy("unit")
+        .agg(F.collect_list("place").alias("places"), *[F.avg(c).alias(c) for c in ("x", "y")])
+    )
+    counts = totals["rows"].to_numpy()[:, None]
+    with staged(by_unit) as units:
+        absorbed = _sums_by_place(units.select(F.explode("places").alias("place"), "x", "y"))
+        effects = _conjugate_gradients(
+            lambda constants: counts * constants - _absorbed_by_units(units, constants),
+            targets=np.column_stack([totals["x"], totals["y"]]) - absorbed,
+            diagonal=counts,
+            enough=_TOLERANCE * np.sum([totals["x_squared"], totals["y_squared"]], axis=1),
+        )
     return pa.table([totals["period"], *effects.T], names=["period", "x_effect", "y_effect"])
 
 
-def _absorbed_by_units(panel: DataFrame, periods: np.ndarray) -> np.ndarray:
-    """Per period, the sum over its units of their means of each period's dummy, of x and of y."""
+def _conjugate_gradients(
+    product: Callable[[np.ndarray], np.ndarray],
+    targets: np.ndarray,
+    diagonal: np.ndarray,
+    enough: np.ndarray,
+) -> np.ndarray:
+    """Solve a symmetric system for each column of ``targets``, scaled by ``diagonal``.
+
+    The system may be singular, as it is here: any constant can move between units and periods.
+    """
+    solution, residual = np.zeros_like(targets), targets.copy()
+    direction = residual / diagonal
+    size = (residual * direction).sum(axis=0)
+    while (unsettled := size > enough).any():
+        moved = product(direction)
+        for column in np.flatnonzero(unsettled):
+            step = size[column] / (direction[:, column] @ moved[:, column])
+            solution[:, column] += step * direction[:, column]
+            residual[:, column] -= step * moved[:, column]
+            scaled = residual[:, column] / diagonal[:, 0]
+            before, size[column] = size[column], residual[:, column] @ scaled
+            direction[:, column] = scaled + size[column] / before * direction[:, column]
+    return solution
+
+
+def _absorbed_by_units(units: DataFrame, constants: np.ndarray) -> np.ndarray:
+    """Per period, the sum over its units of the mean of ``constants`` in each unit's periods."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(periods), len(periods) + 2))
+        sums = np.zeros_like(constants)
         for batch in batches:
-            lengths = batch["periods"].value_lengths().to_numpy()
-            seen = np.zeros((len(lengths), len(periods)))
-            owners = np.repeat(np.arange(len(lengths)), lengths)
-            seen[owners, np.searchsorted(periods, batch["periods"].flatten())] = 1.0
-            total += seen.T @ np.column_stack([seen / lengths[:, None], batch["x"], batch["y"]])
-        yield pa.record_batch({"row": np.arange(len(periods)), "sums": list(total)})
-
-    matrix_rows = (
-        panel.groupBy("unit")
-        .agg(F.collect_list("period").alias("periods"), *[F.avg(c).alias(c) for c in ("x", "y")])
-        .drop("unit")
-        .mapInArrow(add_up, "row bigint, sums array<double>")
-        .groupBy("row")
-        .agg(Summarizer.sum(array_to_vector(F.col("sums"))))
-    )
-    return np.array([sums.toArray() for _, sums in sorted(matrix_rows.collect())])
+            lengths = batch["places"].value_lengths().to_numpy()
+            places = batch["places"].flatten().to_numpy()
+            totals = np.add.reduceat(constants[places], np.cumsum(lengths) - lengths)
+            np.add.at(sums, places, np.repeat(totals / lengths[:, None], lengths, axis=0))
+        yield pa.record_batch({"place": np.arange(len(sums)), "x": sums[:, 0], "y": sums[:, 1]})
+
+    return _sums_by_place(units.select("places").mapInArrow(add_up, "place long, x double, y double"))
+
+
+def _sums_by_place(parts: DataFrame) -> np.ndarray:
+    sums = parts.groupBy("place").sum("x", "y").toArrow().sort_by("place")
+    return np.column_stack(sums.columns[1:])

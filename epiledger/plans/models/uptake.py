@@ -17,9 +17,12 @@ from epiledger.plans.inputs import FULLY_VACCINATED, daily_readings
 # The fit travels with its tasks, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STEPS = 30
 _LOCATIONS_AT_ONCE = 256
 
+# A series is fitted once a step changes its squared error by less than this share, or this amount.
+_RELATIVE_TOLERANCE = 1e-10
+_ABSOLUTE_TOLERANCE = 1e-18
+
 # Bounds on log(plateau / greatest reading), the midpoint day and log(pace). They keep the fit
 # finite for a rollout that has not levelled off, or that was flat from the start.
 _LOWER = (-10.0, -1e7, -3.0)
@@ -70,35 +73,45 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(days: np.ndarray, shares: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Levenberg-Marquardt for many series at once, which lie end to end in the arrays."""
-    starts = np.cumsum(lengths) - lengths
-
-    def per_series(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts, axis=-1)
-
-    def linearize(parameters: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each series' squared error, and both sides of its normal equations."""
-        natural = [np.exp(parameters[0]), parameters[1], np.exp(parameters[2])]
-        plateau, midpoint, pace = np.repeat(natural, lengths, axis=1)
-        progress = (days - midpoint) / pace
-        done = (1 + np.tanh(progress / 2)) / 2
-        curve = plateau * done
-        slopes = np.stack([curve, curve * (done - 1) / pace, curve * (done - 1) * progress])
-        miss = shares - curve
-        return per_series(miss**2), per_series(slopes[:, None] * slopes), per_series(slopes * miss)
+    """Levenberg-Marquardt for many series at once, which lie end to end in the arrays.
 
+    Each series takes as many steps as it needs, and leaves the arrays when it has converged.
+    """
+    starts = np.cumsum(lengths) - lengths
     first, last = days[starts], days[starts + lengths - 1]
     half_done = np.minimum.reduceat(np.where(shares >= 0.5, days, np.inf), starts)
-    best = np.stack([np.zeros(len(lengths)), half_done, np.log((last - first + 1) / 10)])
-    state, damping = linearize(best), np.full((len(lengths), 1, 1), 0.01)
-    for _ in range(_STEPS):
-        error, curvature, gradient = state
-        system = curvature.T + (damping * curvature.T + 1e-12) * np.eye(3)
-        step = np.linalg.solve(system, gradient.T[..., None])[..., 0]
-        trial = np.clip(best.T + step, _LOWER, _UPPER).T
-        tried = linearize(trial)
-        better = tried[0] < error
-        best = np.where(better, trial, best)
-        state = [np.where(better, new, old) for new, old in zip(tried, state)]
-        damping = np.maximum(damping * np.where(better, 0.2, 5.0)[:, None, None], 1e-9)
-    return best, state[0]
+    best = np.column_stack([np.zeros(len(lengths)), half_done, np.log((last - first + 1) / 10)])
+    errors, damping = np.zeros(len(lengths)), np.full(len(lengths), 0.01)
+    active = np.arange(len(lengths))
+    while len(active):
+        now = best[active]
+        error, curvature, gradient = _linearize(now, days, shares, lengths)
+        free = np.where(gradient > 0, now < _UPPER, now > _LOWER)
+        curvature = curvature * free[:, None] * free[..., None]
+        system = curvature + (damping[active, None, None] * (curvature + 1e-12)) * np.eye(3)
+        step = np.linalg.solve(system, (gradient * free)[..., None])[..., 0]
+        trial = np.clip(now + step, _LOWER, _UPPER)
+        gain = error - _linearize(trial, days, shares, lengths)[0]
+
+        better = gain > 0
+        best[active[better]], errors[active] = trial[better], np.where(better, error - gain, error)
+        damping[active] = np.maximum(damping[active] * np.where(better, 0.2, 5.0), 1e-9)
+        moving = np.abs(gain) > _RELATIVE_TOLERANCE * error + _ABSOLUTE_TOLERANCE
+        points = np.repeat(moving, lengths)
+        active, days, shares, lengths = active[moving], days[points], shares[points], lengths[moving]
+    return best.T, errors
+
+
+def _linearize(
+    parameters: np.ndarray, days: np.ndarray, shares: np.ndarray, lengths: np.ndarray
+) -> list[np.ndarray]:
+    """Each series' squared error, and both sides of its normal equations."""
+    log_plateau, midpoint, log_pace = np.repeat(parameters, lengths, axis=0).T
+    pace = np.exp(log_pace)
+    progress = (days - midpoint) / pace
+    done = (1 + np.tanh(progress / 2)) / 2
+    curve = np.exp(log_plateau) * done
+    slopes = np.stack([curve, curve * (done - 1) / pace, curve * (done - 1) * progress])
+    miss, starts = shares - curve, np.cumsum(lengths) - lengths
+    terms = (miss**2, slopes[:, None] * slopes, slopes * miss)
+    return [np.add.reduceat(term, starts, axis=-1).T for term in terms]
