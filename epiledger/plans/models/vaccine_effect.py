@@ -10,20 +10,32 @@ from __future__ import annotations
 from datetime import date
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiledger.functions.measures import PER_CENT, all_finite, clip, is_finite
+from epiledger.functions.measures import PER_CENT, all_finite, clip, is_finite, per_capita
 from epiledger.functions.weeks import sunday, weeks_away
 from epiledger.operators.fixed_effects import PanelFit, two_way_fit
 from epiledger.plans.findings.enrichment import cases_beside_deaths, with_weekly_coverage
-from epiledger.plans.inputs import CASES, DEATHS, by_week, usable_counts
+from epiledger.plans.inputs import (
+    CASES,
+    DEATHS,
+    FULLY_VACCINATED,
+    by_week,
+    daily_readings,
+    usable_counts,
+)
 from epiledger.scratch import checkpointed
 
 # Below these weekly counts, the ratio of deaths to cases is mostly noise.
 MIN_CASES = 100
 MIN_DEATHS = 1
 
+BEFORE_ROLLOUT = "before_rollout"
+REPORTED = "reported"
+INTERPOLATED = "interpolated"
+IMPUTED = "imputed"
+
 
 def coverage_effect(countries: DataFrame, weekly: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """One row whose ``slope`` is the change in log fatality from no coverage to full coverage."""
@@ -50,10 +62,16 @@ def deaths_averted(
     Fatality here is a week's deaths over the cases ``lag_weeks`` earlier. The reported deaths are
     scaled by what the fit says that fatality would have been at no coverage. Cases are held as they
     were, so infections that vaccination prevented are not credited. The interval reflects the
-    uncertainty of the slope, clustered by country.
-
-    Nobody was vaccinated before ``rollout_start``. From then until a country's first reading its
-    coverage is unknown, and so is the estimate.
+    uncertainty of the slope, clustered by country, and that of any coverage that was not reported.
+
+    If the data determines the slope, every row has an estimate. ``coverage_source`` says on what:
+        before_rollout: Nobody was vaccinated before ``rollout_start``.
+        reported: The country's latest reading.
+        interpolated: The line from 0 at ``rollout_start`` to the country's first reading. The
+            interval allows for anything between the two.
+        imputed: The country never reports, and gets the mean of the others in that week. The
+            interval allows for their whole range.
+    Only the first two kinds of row enter the fit.
     """
     is_deaths, count = F.col("indicator") == DEATHS, F.col("weekly_count")
     counts = (
@@ -62,28 +80,79 @@ def deaths_averted(
         .where(is_deaths & is_finite(count))
         .select("country", "year_week", "week", CASES, count.alias(DEATHS))
     )
-    coverage = F.when(sunday("week") < rollout_start, 0.0).otherwise(F.col("coverage_pct"))
+    covered = with_weekly_coverage(counts, countries, vaccinations)
     weeks = checkpointed(
-        with_weekly_coverage(counts, countries, vaccinations).select(
-            *counts.columns, clip(coverage, 0, PER_CENT).alias("coverage_pct")
+        _with_early_coverage(covered, vaccinations, rollout_start).select(
+            *counts.columns, "coverage_source", "coverage_pct", "least_pct", "most_pct"
         )
     )
-    fit = _fit_fatality(weeks.where(_is_informative()))
+    observed = F.col("coverage_source").isin(BEFORE_ROLLOUT, REPORTED)
+    fit = _fit_fatality(weeks.where(observed & _is_informative()))
     slope = F.lit(fit.slope).cast("double")
     margin = F.lit(fit.standard_error).cast("double") * NormalDist().inv_cdf((1 + confidence) / 2)
 
-    def averted(slope: Column) -> Column:
-        return F.col(DEATHS) * F.expm1(-slope * F.col("coverage_pct") / PER_CENT)
+    def averted(slope: Column, coverage: str = "coverage_pct") -> Column:
+        return F.col(DEATHS) * F.expm1(-slope * F.col(coverage) / PER_CENT)
 
-    return weeks.select(
+    corners = [
+        averted(extreme, coverage)
+        for extreme in (slope - margin, slope + margin)
+        for coverage in ("least_pct", "most_pct")
+    ]
+    return _with_imputed_coverage(weeks).select(
         "country",
         "year_week",
         "coverage_pct",
+        "coverage_source",
         DEATHS,
         (F.col(DEATHS) + averted(slope)).alias("deaths_without_vaccination"),
         averted(slope).alias("deaths_averted"),
-        averted(slope + margin).alias("deaths_averted_low"),
-        averted(slope - margin).alias("deaths_averted_high"),
+        F.least(*corners).alias("deaths_averted_low"),
+        F.greatest(*corners).alias("deaths_averted_high"),
+    )
+
+
+def _with_early_coverage(weeks: DataFrame, vaccinations: DataFrame, start: date) -> DataFrame:
+    """Fill in the weeks before a country's first reading, and bound every week's coverage."""
+    firsts = (
+        daily_readings(vaccinations)
+        .groupBy(F.col("location").alias("country"))
+        .agg(F.min("date").alias("first_date"), F.min_by(FULLY_VACCINATED, "date").alias("first"))
+    )
+    days_in = F.datediff(sunday("week"), F.lit(start))
+    reported = clip("coverage_pct", 0, PER_CENT)
+    first = clip(per_capita("first", "population", PER_CENT), 0, PER_CENT)
+    on_the_line = first * F.try_divide(days_in, F.datediff("first_date", F.lit(start)))
+    known = F.when(days_in < 0, 0.0).otherwise(reported)
+    source = (
+        F.when(days_in < 0, BEFORE_ROLLOUT)
+        .when(reported.isNotNull(), REPORTED)
+        .when(first.isNotNull(), INTERPOLATED)
+        .otherwise(IMPUTED)
+    )
+    return weeks.join(firsts, "country", "left").withColumns(
+        {
+            "coverage_source": source,
+            "coverage_pct": F.coalesce(known, on_the_line),
+            "least_pct": F.coalesce(known, F.when(first.isNotNull(), 0.0)),
+            "most_pct": F.coalesce(known, first),
+        }
+    )
+
+
+def _with_imputed_coverage(weeks: DataFrame) -> DataFrame:
+    """Give the countries without a reading the others' coverage, as of the last week with any."""
+    summaries = {"coverage_pct": F.avg, "least_pct": F.min, "most_pct": F.max}
+    # The window and the broadcast hold one row per calendar week.
+    so_far = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = [F.last(name, ignorenulls=True).over(so_far).alias(name) for name in summaries]
+    others = (
+        weeks.groupBy("week")
+        .agg(*[summary("coverage_pct").alias(name) for name, summary in summaries.items()])
+        .select("week", F.struct(*carried).alias("others"))
+    )
+    return weeks.join(F.broadcast(others), "week").withColumns(
+        {name: F.coalesce(name, F.col("others")[name], F.lit(0.0)) for name in summaries}
     )
 
 

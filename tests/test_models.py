@@ -197,6 +197,14 @@ def test_uptake_curves_recover_a_planted_curve_and_stay_finite_on_odd_ones(spark
     assert (parameters[["plateau", "pace_days"]] > 0).all(axis=None)
 
 
+def test_a_rollout_that_has_barely_begun_is_fitted_to_the_end(spark):
+    # The error falls along a long, narrow valley, so the fit takes many steps.
+    curve = {day: 1e6 / (1 + math.exp(-(day - 2000) / 700)) for day in range(0, 100, 4)}
+    rows = [reading("slow", ROLLOUT_START + timedelta(day), value) for day, value in curve.items()]
+    fit = uptake.uptake_curves(vaccinations(spark, *rows), ROLLOUT_START).first()
+    assert (fit.plateau, fit.midpoint_day, fit.pace_days) == pytest.approx((1e6, 2000, 700), 1e-3)
+
+
 def test_uptake_curves_fit_most_rollouts_and_state_their_error(spark, sample_dir):
     fits = table(queries.fit_uptake_curves(spark, sample_dir), "location")
     points = run_sql(
@@ -259,8 +267,43 @@ def test_deaths_averted_recovers_a_planted_effect(spark):
         rollout_start=first_monday + timedelta(weeks=1),
     )
     estimates = table(estimates, "year_week", "country")
-    totals = estimates.sum()
+    totals = estimates.sum(numeric_only=True)
     assert totals.deaths_averted == pytest.approx(truly_averted, rel=1e-9)
     assert totals.deaths_averted_low < truly_averted < totals.deaths_averted_high
-    assert (estimates.loc[[weeks[0], weeks[2]]].deaths_averted == 0).all()
-    assert estimates.loc[weeks[1]].deaths_averted.isna().all()
+    assert (estimates.loc[weeks[:3]].deaths_averted == 0).all()
+    sources = estimates.xs("Land 0", level="country").coverage_source
+    assert list(sources[:3]) == ["before_rollout", "interpolated", "reported"]
+
+
+def test_coverage_that_was_not_reported_is_filled_in_and_flagged(spark):
+    weeks = week_labels(date(2021, 1, 4), 3)
+    names = ["Early", "Late", "Never"]
+    counts = [stored_row(n, week=w, weekly_count=5, indicator="deaths") for n in names for w in weeks]
+    counts.append(stored_row("Never", week="2021-40", weekly_count=5, indicator="deaths"))
+    estimates = vaccine_effect.deaths_averted(
+        countries(spark, *[{"country": name, "population": 100} for name in names]),
+        store(spark, *counts),
+        vaccinations(
+            spark, reading("Early", date(2021, 1, 15), 30), reading("Late", date(2021, 2, 1), 40)
+        ),
+        rollout_start=date(2021, 1, 12),
+    )
+    assert tuples(estimates, "country", "year_week", "coverage_pct", "coverage_source")[3:] == [
+        ("Late", "2021-01", 0, "before_rollout"),
+        ("Late", "2021-02", 10, "interpolated"),
+        ("Late", "2021-03", 24, "interpolated"),
+        ("Never", "2021-01", 0, "before_rollout"),
+        ("Never", "2021-02", 20, "imputed"),
+        ("Never", "2021-03", 27, "imputed"),
+        ("Never", "2021-40", 27, "imputed"),
+    ]
+
+
+@sample_and_odd
+def test_every_week_has_an_estimate_inside_its_interval(spark, request, data):
+    result = queries.estimate_deaths_averted(spark, request.getfixturevalue(data))
+    rows = table(result, "country", "year_week")
+    assert rows.notna().all(axis=None) and rows.coverage_source.nunique() == 4
+    slack = 1e-9 * rows.deaths
+    low, high = rows.deaths_averted_low - slack, rows.deaths_averted_high + slack
+    assert rows.deaths_averted.between(low, high).all()
