@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,32 +16,53 @@ def within_one_edit(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     # Spark sizes an exploded side by its input, and might broadcast far more than it expects.
     matches = (
         _cuts(left, on, "_left_id")
-        .join(_cuts(right, on, "_right_id").hint("merge"), "_cut")
-        .select("_left_id", "_right_id")
-        .distinct()
+        .join(_cuts(right, on, "_right_id").hint("merge"), ["_at", "_cut"])
+        .groupBy("_left_id", "_right_id")
+        .agg(F.min("_at").alias("_at"))
     )
     kept = [name for name in (*left.columns, *right.columns) if name != on]
     left = left.withColumn("_left_id", F.xxhash64(on)).withColumnRenamed(on, "_left")
     right = right.withColumn("_right_id", F.xxhash64(on)).withColumnRenamed(on, "_right")
+    distance = _distance_at(F.col("_left"), F.col("_right"), F.col("_at"))
     return (
         matches.join(left, "_left_id")
         .join(right, "_right_id")
-        .select(*kept, F.levenshtein("_left", "_right", threshold=1).alias("distance"))
+        .select(*kept, distance.alias("distance"))
         # Only hashes were joined, so this discards any pair that met by collision.
-        .where(F.col("distance") >= 0)
+        .dropna(subset="distance")
     )
 
 
+def _distance_at(first: Column, second: Column, at: Column) -> Column:
+    """0 for equal texts, 1 if they differ only in the character after the first ``at``, or null."""
+    rest = F.greatest(F.length(first), F.length(second)) - at - 1
+    one_edit = (
+        (F.abs(F.length(first) - F.length(second)) <= 1)
+        & (F.left(first, at) == F.left(second, at))
+        & (F.right(first, rest) == F.right(second, rest))
+    )
+    return F.when(first == second, 0).when(one_edit, 1)
+
+
 def _cuts(rows: DataFrame, on: str, id_name: str) -> DataFrame:
-    """The hash of each distinct text with that of each of its cuts: 16 bytes for any length."""
-    text, at = F.col(on), F.col("_at")
-    head = F.substring(text, 1, at)
-    tails = [F.substring(text, at + 1 + left_out, F.length(text)) for left_out in (0, 1)]
-    cuts = F.array(*[F.xxhash64(at, head, tail) for tail in tails])
+    """The hash of each distinct text, with the place and the hash of each of its cuts.
+
+    A character is hashed with its distance from the start if it lies before the cut, and from the
+    end if after. A cut's hash is the XOR of those, so running totals give all of them in one pass.
+    """
+    characters = F.array_append(F.regexp_extract_all(on, F.lit("(?s)."), 0), F.lit(None))
+    character, at = F.col("_character"), F.col("_at")
+    in_head = F.when(character.isNotNull(), F.xxhash64(at, character)).otherwise(0)
+    in_tail = F.when(character.isNotNull(), F.xxhash64(at - F.col("_size"), character)).otherwise(0)
+
+    whole = Window.partitionBy(id_name)
+    before = whole.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.zeroifnull(F.bit_xor(in_head.bitwiseXOR(in_tail)).over(before))
+    with_and_without = F.array("_kept", F.col("_kept").bitwiseXOR(in_tail))
     return (
-        rows.select(text)
-        .distinct()
-        .withColumn(id_name, F.xxhash64(text))
-        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(id_name, F.explode(cuts).alias("_cut"))
+        rows.select(F.xxhash64(on).alias(id_name), on, F.length(on).alias("_size"))
+        .dropDuplicates([id_name])
+        .select(id_name, "_size", F.posexplode(characters).alias("_at", "_character"))
+        .withColumn("_kept", F.bit_xor(in_tail).over(whole).bitwiseXOR(moved))
+        .select(id_name, "_at", F.explode(with_and_without).alias("_cut"))
     )

@@ -66,8 +66,9 @@ def nearest_neighbours(rows: DataFrame, name: str, axes: Sequence[str], k: int)
     others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col("id")), 1, k)
     return (
         salted_join(points, nearest, ["point"])
-        .select(F.col("id").alias(name), F.posexplode(others).alias("index", "found"))
-        .select(name, (F.col("index") + 1).alias("position"), "found.neighbour", "found.distance")
+        .select("id", F.posexplode(others).alias("index", "found"))
+        .select("id", (F.col("index") + 1).alias("position"), "found.neighbour", "found.distance")
+        .withColumnRenamed("id", name)
     )
 
 
@@ -142,9 +143,10 @@ def _within_radius(searches: DataFrame, spots: DataFrame, cube: _Cube) -> DataFr
             cell, F.explode(F.sequence(F.floor(centre - reach), F.floor(centre + reach)))
         ).withColumn("slack", F.greatest(F.col("slack") - gap * gap, F.lit(0.0)))
 
+    # One outlier's search has cells so wide that a single one holds all points, hence the salt.
     # Spark sizes an exploded side by its input, and might broadcast far more than it expects.
     return (
-        probes.join(residents.hint("merge"), ["level", *cells.values()])
+        salted_join(residents.hint("merge"), probes, ["level", *cells.values()])
         .withColumn("distance", cube.distance(F.col("other")))
         .where(F.col("distance") <= F.col("radius"))
         .select("point", "neighbour", "distance")

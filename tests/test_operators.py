@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import statistics
+import time
 from datetime import date
 from random import Random
 
@@ -167,6 +168,16 @@ def test_near_matches_equal_a_comparison_of_all_pairs(spark):
     assert tuples(within_one_edit(left, right, "text")) == sorted(p for p in pairs if p[2] <= 1)
 
 
+def test_very_long_texts_are_matched_whole_in_linear_time(spark):
+    text = "".join(Random(7).choices("aø報", k=200_000))
+    edits = {"same": text, "last": text[:-1] + "x", "gap": text[1:], "two": f"x{text}x"}
+    left = frame(spark, "text string", [(text,)])
+    right = frame(spark, "edit string, text string", edits.items())
+    started = time.monotonic()
+    assert tuples(within_one_edit(left, right, "text")) == [("gap", 1), ("last", 1), ("same", 0)]
+    assert time.monotonic() - started < 60
+
+
 def point_cloud(kind: str) -> np.ndarray:
     random = np.random.default_rng(4)
     cloud = random.normal(size=(600, 3))
@@ -201,6 +212,22 @@ def test_nearest_neighbours_equal_a_comparison_of_all_pairs(spark, many_partitio
     assert tuples(found, "name", "position", "neighbour") == expected
 
 
+def test_an_outlier_does_not_gather_the_points_under_one_join_key(spark, monkeypatch):
+    frames, largest = type(spark.range(1)), []
+    join = frames.join
+
+    def measuring(left, right, on, how):
+        if "level" in on:
+            largest.append(left.groupBy(*on).count().agg(F.max("count")).first()[0])
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frames, "join", measuring)
+    x = F.when(F.col("id") == 0, 1e9).otherwise(F.randn(1))
+    points = spark.range(20_000).withColumns({"x": x, "y": F.randn(2), "z": F.randn(3)})
+    assert nearest_neighbours(points, "id", ["x", "y", "z"], 5).count() == 100_000
+    assert 0 < max(largest) <= 0.04 * 20_000
+
+
 def test_least_squares_with_collinear_and_constant_predictors(spark):
     random = np.random.default_rng(5)
     a, b = random.normal(1000, 1, 200), random.normal(size=200)
@@ -251,3 +278,11 @@ def test_one_very_long_series_does_not_change_the_slope(spark):
     assert (fit.observations, fit.periods, fit.slope) == (20_006, 20_000, pytest.approx(2))
     fit = two_way_fit(frame(spark, PANEL, alone), "unit", "period", "x", "y")
     assert (fit.units, fit.slope) == (1, None)
+
+
+def test_a_panel_of_six_thousand_shared_weeks_gives_its_planted_slope(spark):
+    unit, period = (F.col("id") % 4).alias("unit"), F.floor(F.col("id") / 4).alias("period")
+    rows = spark.range(24_000).where("id % 11 != 0").select(unit, period, F.sin("id").alias("x"))
+    planted = rows.withColumn("y", -0.7 * F.col("x") + F.col("unit") + F.cos("period"))
+    fit = two_way_fit(planted, "unit", "period", "x", "y")
+    assert (fit.periods, fit.slope) == (6000, pytest.approx(-0.7, rel=1e-9))
