@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,6 @@ from epiledger.functions.measures import PER_100K, PER_MILLION, per_capita
 from epiledger.functions.weeks import week_label_of
 from epiledger.operators.cleaning import nans_to_nulls
 from epiledger.operators.latest import at_greatest
-from epiledger.operators.stacking import stack
 from epiledger.plans.dates import FIRST_LOAD_DATE, LAST_LOAD_DATE, REPORT_DAY
 from epiledger.plans.inputs import CASES, current_countries, listed_countries
 from epiledger.plans.loads import daily, full
@@ -39,8 +37,7 @@ def country_cases_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def highest_rate(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY) -> DataFrame:
     """The country with the most cases per 100,000 in a week, with missing rates first and last."""
     view, week = _view(spark, data_dir), week_label_of(day)
-    answers = _both_null_orders(lambda nulls: rates.highest_rates(view, week, nulls=nulls))
-    return answers.drop("position")
+    return rates.highest_rates(view, week, nulls="both").drop("position")
 
 
 def lowest_rates(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY) -> DataFrame:
@@ -50,14 +47,12 @@ def lowest_rates(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY)
 
 def top_rates_among_richest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest case rates of the latest week among the 20 richest countries."""
-    view = _view(spark, data_dir)
-    return _both_null_orders(lambda nulls: rates.top_rates_among_richest(view, nulls=nulls))
+    return rates.top_rates_among_richest(_view(spark, data_dir), nulls="both")
 
 
 def richest_then_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 richest countries of the latest week, by wealth and then by case rate."""
-    view = _view(spark, data_dir)
-    return _both_null_orders(lambda nulls: rates.richest_then_rate(view, nulls=nulls))
+    return rates.richest_then_rate(_view(spark, data_dir), nulls="both")
 
 
 def region_totals(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY) -> DataFrame:
@@ -139,7 +134,3 @@ def _stored_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
     return cases_view(listed_countries(data.sheet, LAST_LOAD_DATE), data.store)
-
-
-def _both_null_orders(report: Callable[[rates.NullOrder], DataFrame]) -> DataFrame:
-    return stack("null_order", {"first": report("first"), "last": report("last")})

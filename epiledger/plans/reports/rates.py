@@ -1,7 +1,8 @@
 """Countries ranked by their case rate. Every function reads the cases view.
 
 Where a ranking can meet a missing value, ``nulls`` says whether that ranks ``first``, as a
-descending sort does in many databases, or ``last``. Ties go to the smallest name.
+descending sort does in many databases, or ``last``. With ``both``, one pass gives the two rankings,
+told apart by ``null_order``. Ties go to the smallest name.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.columns import ColumnOrName
 from epiledger.operators.latest import at_greatest
-from epiledger.operators.ranking import extremes, top
+from epiledger.operators.ranking import extremes, top, top_per_group
 
 RATE = "cases_per_100k"
 GDP = "gdp__per_capita"
 
-NullOrder = Literal["first", "last"]
+NullOrder = Literal["first", "last", "both"]
 
 
 def rates_in(view: DataFrame, week: str) -> DataFrame:
@@ -34,7 +36,8 @@ def latest_rates(view: DataFrame) -> DataFrame:
 
 def highest_rates(view: DataFrame, week: str, k: int = 1, nulls: NullOrder = "first") -> DataFrame:
     """The ``k`` countries with the most cases per 100,000 in a week."""
-    return top(rates_in(view, week), [_descending(RATE, nulls), "country"], k)
+    rows = _in_null_orders(rates_in(view, week), nulls)
+    return _top(rows, [*_descending(RATE), "country"], k, nulls)
 
 
 def lowest_rates(view: DataFrame, week: str, k: int = 10) -> DataFrame:
@@ -46,14 +49,15 @@ def top_rates_among_richest(
     view: DataFrame, richest: int = 20, k: int = 10, nulls: NullOrder = "first"
 ) -> DataFrame:
     """Of the ``richest`` countries with a rate in the latest week, the ``k`` highest rates."""
-    by_wealth = _descending(GDP, nulls)
-    shortlist = latest_rates(view).orderBy(by_wealth, "country", F.desc(RATE)).limit(richest)
-    return top(shortlist, [F.desc(RATE), "country", by_wealth], k)
+    rows, by_wealth = _in_null_orders(latest_rates(view), nulls), _descending(GDP)
+    shortlist = top_per_group(rows, ["null_order"], [*by_wealth, "country", F.desc(RATE)], richest)
+    return _top(shortlist.drop("position"), [F.desc(RATE), "country", *by_wealth], k, nulls)
 
 
 def richest_then_rate(view: DataFrame, k: int = 20, nulls: NullOrder = "first") -> DataFrame:
     """The ``k`` richest countries with a rate in the latest week; the higher rate breaks a tie."""
-    return top(latest_rates(view), [_descending(GDP, nulls), F.desc(RATE), "country"], k)
+    rows = _in_null_orders(latest_rates(view), nulls)
+    return _top(rows, [*_descending(GDP), F.desc(RATE), "country"], k, nulls)
 
 
 def weekly_rankings(view: DataFrame, k: int = 10) -> DataFrame:
@@ -69,7 +73,19 @@ def current_rates(view: DataFrame) -> DataFrame:
     return view.groupBy("country").agg(latest.alias("latest")).select("country", "latest.*")
 
 
-def _descending(column: str, nulls: NullOrder) -> Column:
-    if nulls not in ("first", "last"):
-        raise ValueError(f"nulls must be 'first' or 'last', not {nulls!r}")
-    return F.desc_nulls_first(column) if nulls == "first" else F.desc_nulls_last(column)
+def _in_null_orders(rows: DataFrame, nulls: NullOrder) -> DataFrame:
+    if nulls not in ("first", "last", "both"):
+        raise ValueError(f"nulls must be 'first', 'last' or 'both', not {nulls!r}")
+    orders = ["first", "last"] if nulls == "both" else [nulls]
+    return rows.withColumn("null_order", F.explode(F.lit(orders)))
+
+
+def _descending(column: str) -> list[Column]:
+    comes_later = F.col(column).isNull() != (F.col("null_order") == "first")
+    return [comes_later, F.desc(column)]
+
+
+def _top(rows: DataFrame, order_by: list[ColumnOrName], k: int, nulls: NullOrder) -> DataFrame:
+    leading = ["null_order", "position"] if nulls == "both" else ["position"]
+    ranked = top_per_group(rows, ["null_order"], order_by, k)
+    return ranked.select(*leading, *rows.drop("null_order").columns)
