@@ -16,7 +16,7 @@ from epiledger.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-ARCHIVE = TableSpec("history", "snapshots", FEED_SCHEMA)
+ARCHIVE = TableSpec("history", "snapshots", FEED_SCHEMA, partition_by="snapshot_date")
 
 REVISIONS = TableSpec(
     "history",

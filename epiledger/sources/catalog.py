@@ -53,6 +53,14 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE {name}")
 
 
+def location_of(spark: SparkSession, name: str) -> str:
+    """The folder that a table's entry points at, or empty text if there is none."""
+    if not spark.catalog.tableExists(name):
+        return ""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return {label: value for label, value, _ in details}.get("Location", "")
+
+
 def register_table(
     spark: SparkSession,
     namespace: str,
@@ -66,17 +74,51 @@ def register_table(
     """
     name, draft = quoted_name(namespace, spec.name), draft_name(namespace)
     spark.sql(f"CREATE TABLE {draft} {_definition(spec)} LOCATION {quoted_text(location)}")
-    if partitions:
-        clauses = " ".join(
-            f"PARTITION ({quoted_name(spec.partition_by)} = {quoted_text(value)})"
-            f" LOCATION {quoted_text(folder)}"
-            for value, folder in partitions.items()
-        )
-        spark.sql(f"ALTER TABLE {draft} ADD {clauses}")
+    _add_partitions(spark, draft, spec.partition_by, partitions)
     drop_table(spark, name)
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
+def repoint_table(
+    spark: SparkSession,
+    namespace: str,
+    spec: TableSpec,
+    location: str,
+    partitions: Mapping[str, str],
+    listed: Mapping[str, str],
+) -> None:
+    """Move an entry on to new folders. It never vanishes, and only changed partitions are touched.
+
+    ``listed`` are the partitions that it has now. Its own location changes last, so a job that stops
+    in between leaves an entry that is still seen to be behind.
+    """
+    name, column = quoted_name(namespace, spec.name), spec.partition_by
+    added = {value: folder for value, folder in partitions.items() if value not in listed}
+    _add_partitions(spark, name, column, added)
+    for value, folder in listed.items():
+        if value not in partitions:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(column, value)}")
+        elif partitions[value] != folder:
+            moved = quoted_text(partitions[value])
+            spark.sql(f"ALTER TABLE {name} {_partition(column, value)} SET LOCATION {moved}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted_text(location)}")
+
+
+def _partition(column: str, value: str) -> str:
+    return f"PARTITION ({quoted_name(column)} = {quoted_text(value)})"
+
+
+def _add_partitions(
+    spark: SparkSession, name: str, column: str | None, folders: Mapping[str, str]
+) -> None:
+    clauses = [
+        f"{_partition(column, value)} LOCATION {quoted_text(folder)}"
+        for value, folder in folders.items()
+    ]
+    if clauses:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+
 def _definition(spec: TableSpec) -> str:
     columns = ", ".join(f"{quoted_name(f.name)} {f.dataType.simpleString()}" for f in spec.schema)
     clauses = [f"({columns}) USING parquet"]

@@ -24,12 +24,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder. A folder that does not exist has none."""
     system, location = _resolve(spark, folder)
@@ -51,9 +45,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder that all executors can reach, and remove that folder after the block."""
-    folder = scratch_folder(spark)
+def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder in ``parent`` or the shared folder, and remove that one after the block."""
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(spark)
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
     try:

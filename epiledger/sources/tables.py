@@ -84,6 +84,11 @@ class StoredTable:
         """
         return self._read(self.version(), partitions)
 
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions that some rows fall in, or None if the table is not partitioned."""
+        column = self.version().partition_by
+        return _partition_names(rows, column) if column else None
+
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         base = self.version()
@@ -97,8 +102,8 @@ class StoredTable:
     ) -> None:
         """Bulk-write rows: replace the contents, append to them, or fail if the table exists.
 
-        Without partitions or buckets, an append adds files to the current folder. Stored rows are
-        safe if it stops, but some of the new ones may show.
+        An append rewrites the partitions that it adds to, so that one that stops leaves no row
+        behind. Partition a table that grows by appends by what tells the appends apart.
         """
         if mode not in ("replace", "append", "fail"):
             raise ValueError(f"Unknown write mode {mode!r}")
@@ -108,11 +113,23 @@ class StoredTable:
             self._publish(self._save(self._arranged(rows, blank), blank), applied_through)
         elif mode == "fail":
             raise TableExistsError(f"{self.name} exists already")
-        elif base.partition_by or base.buckets:
-            self.merge(rows, DataFrame.unionByName, applied_through)
         else:
-            self._conformed(rows).write.mode("append").parquet(self._folder(base.write_id))
-            self._publish(base, applied_through)
+            self.merge(rows, DataFrame.unionByName, applied_through)
+
+    def adopt(self, folder: str, applied_through: date | None = None) -> None:
+        """Replace the contents with Parquet files that the job has just staged in the warehouse.
+
+        Unless the table has partitions or buckets, their folder becomes its own without a rewrite.
+        """
+        blank = self._blank(self.version().number)
+        if blank.partition_by or blank.buckets:
+            rows = self.spark.read.schema(self.spec.schema).parquet(folder)
+            self.write(rows, applied_through=applied_through)
+            return
+        write_id = blank.next_write_id()
+        filesystem.make_folder(self.spark, self.path)
+        filesystem.move(self.spark, folder, self._folder(write_id))
+        self._publish(replace(blank, write_id=write_id), applied_through)
 
     def upsert(
         self, rows: DataFrame, applied_through: date | None = None, check_key: bool = True
@@ -268,6 +285,10 @@ class StoredTable:
         if not version.write_id:
             catalog.drop_table(self.spark, self.name)
             return
+        parent, _, listed_write = catalog.location_of(self.spark, self.name).rpartition("/write=")
+        listed = version.earlier(self.spark, self.path, listed_write) if parent == self.path else None
+        if listed == version:
+            return
         as_stored = replace(
             self.spec,
             schema=self._file_schema(version),
@@ -275,7 +296,11 @@ class StoredTable:
             buckets=version.buckets,
         )
         folder, partitions = self._folder(version.write_id), self._partition_folders(version)
-        catalog.register_table(self.spark, self.namespace, as_stored, folder, partitions)
+        entry = (self.spark, self.namespace, as_stored, folder, partitions)
+        if listed and listed.shape == version.shape:
+            catalog.repoint_table(*entry, listed=self._partition_folders(listed))
+        else:
+            catalog.register_table(*entry)
 
 
 def _filed_value(column: str) -> Column:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.schemas import INT, TEXT, TableSpec, schema_of
+from epiledger.schemas import BIGINT, INT, TEXT, TableSpec, schema_of
 from epiledger.scratch import scratch_folder
 from epiledger.sources import catalog, filesystem
 from epiledger.sources.tables import StoredTable
 
-_QUARANTINE_SCHEMA = schema_of(
-    file_name=TEXT, position=INT, reject_reason=TEXT, raw_input=TEXT, load_id=TEXT
-)
+_ORIGIN = schema_of(file_id=BIGINT, file_name=TEXT, position=INT)
+_QUARANTINE_SCHEMA = schema_of(_ORIGIN, reject_reason=TEXT, raw_input=TEXT, load_id=TEXT)
 
 
 class Warehouse:
@@ -70,7 +70,7 @@ class Warehouse:
 
     def set_aside_each(self, spec: TableSpec, load_ids: Sequence[str], rejects: DataFrame) -> None:
         """:meth:`set_aside` for several loads in one write. Each reject names its ``load_id``."""
-        untraced = {("file_name", "string"), ("position", "int")} - set(rejects.dtypes)
+        untraced = {(f.name, f.dataType.simpleString()) for f in _ORIGIN} - set(rejects.dtypes)
         entries = rejects.withColumns({name: F.lit(None) for name, _ in untraced})
         few_files = entries.select(*_QUARANTINE_SCHEMA.names).hint("rebalance")
         self.quarantine(spec).replace_partitions(load_ids, few_files)
@@ -87,6 +87,10 @@ class Warehouse:
                 self.create_namespace(table.spec.namespace)
                 table.register()
 
+    def staging_folder(self) -> AbstractContextManager[str]:
+        """A new folder for the length of a block, from which a table can adopt files."""
+        return filesystem.temporary_folder(self.spark, f"{self.root}/_staging")
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint, beside the tables that it writes."""
         return f"{self.root}/_streams/{stream}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epiledger.operators.constraints import ConstraintError
 from epiledger.schemas import INT, TEXT, TableSpec, schema_of
+from epiledger.sources import catalog, filesystem
 from epiledger.sources.tables import TableExistsError
 from epiledger.sources.warehouse import Warehouse
 from tests.builders import DAY_1, DAY_2, frame, tuples
@@ -83,6 +84,42 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse, spec):
     assert (contents(table), table.applied_through()) == ([("a", 0, 0), ("a", 1, 1)], DAY_2)
 
 
+@every_layout
+def test_an_append_that_stops_after_writing_its_files_can_be_run_again(
+    spark, warehouse, spec, monkeypatch
+):
+    table = warehouse.table(spec)
+    table.write(stock(spark, ("a", 1, 1)))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(filesystem, "create_text")
+        table.write(stock(spark, ("a", 2, 2)), "append")
+    assert contents(table) == [("a", 1, 1)]
+    table.write(stock(spark, ("a", 2, 2)), "append")
+    assert contents(table) == [("a", 1, 1), ("a", 2, 2)]
+
+
+@every_layout
+def test_a_table_never_leaves_the_catalog_while_it_is_rewritten(spark, warehouse, spec, monkeypatch):
+    table = warehouse.table(spec)
+    table.write(stock(spark, ("a", 1, 1), ("b", 1, 1)))
+    monkeypatch.delattr(catalog, "register_table")
+    table.upsert(stock(spark, ("a", 1, 2)))
+    table.mark_applied(DAY_1)
+    table.write(stock(spark, ("a", 1, 3), ("c", 1, 3)))
+    assert contents(table) == [("a", 1, 3), ("c", 1, 3)]
+
+
+@every_layout
+def test_a_catalog_entry_that_fell_behind_catches_up(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    table.write(stock(spark, ("a", 1, 1), ("b", 1, 1)))
+    elsewhere = Warehouse(spark, warehouse.root, prefix=f"other_{warehouse.prefix}").table(spec)
+    elsewhere.write(stock(spark, ("a", 1, 2)))
+    elsewhere.upsert(stock(spark, ("c", 1, 3)))
+    table.register()
+    assert contents(table) == [("a", 1, 2), ("c", 1, 3)]
+
+
 def test_a_second_writer_is_refused_and_not_lost(spark, warehouse):
     table = warehouse.table(PLAIN)
 
