@@ -1,17 +1,25 @@
-"""Jobs that keep the newest figures, in whatever order their records arrive."""
+"""Jobs that keep the newest figures, in whatever order their records arrive.
+
+Their tables are partitioned, and a batch reads and rewrites only the partitions that it changes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.concurrency import side_by_side
 from epiledger.functions.measures import PER_MILLION, per_capita
+from epiledger.operators.changes import upsert_rows
 from epiledger.operators.latest import latest_per_key
 from epiledger.operators.screening import accepted, rejected, screen
 from epiledger.plans.inputs import CASES, inhabited, latest_readings
 from epiledger.plans.vaccination.coverage import coverage_pct
-from epiledger.schemas import BIGINT, DATE, DOUBLE, TEXT, WEEKLY, TableSpec, schema_of
+from epiledger.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, WEEKLY, TableSpec, schema_of
+from epiledger.scratch import checkpointed
 from epiledger.sources.staging import staged
 from epiledger.sources.tables import StoredTable
 from epiledger.sources.warehouse import Warehouse
@@ -20,7 +28,11 @@ from epiledger.streaming.job import StreamJob, batch_label
 _PUBLICATION_ORDER = schema_of(snapshot_date=DATE, record_id=BIGINT)
 
 LATEST_FIGURES = TableSpec(
-    "live", "figures", schema_of(WEEKLY.input_schema, _PUBLICATION_ORDER), key=WEEKLY.key
+    "live",
+    "figures",
+    schema_of(WEEKLY.input_schema, _PUBLICATION_ORDER),
+    key=WEEKLY.key,
+    partition_by="year_week",
 )
 
 LATEST_CASES = TableSpec(
@@ -28,6 +40,7 @@ LATEST_CASES = TableSpec(
     "cases",
     schema_of(_PUBLICATION_ORDER, country=TEXT, year_week=TEXT, cumulative_count=DOUBLE),
     key=("country", "year_week"),
+    partition_by="year_week",
 )
 
 REGION_TOTALS = TableSpec(
@@ -36,15 +49,22 @@ REGION_TOTALS = TableSpec(
     schema_of(
         region=TEXT, year_week=TEXT, countries=BIGINT, cases=DOUBLE, cases_per_1000000=DOUBLE
     ),
+    partition_by="year_week",
 )
 
+# The shard is a hash of the location.
 COVERAGE = TableSpec(
     "live",
     "coverage",
     schema_of(
-        location=TEXT, reading_date=DATE, people_fully_vaccinated=DOUBLE, coverage_pct=DOUBLE
+        location=TEXT,
+        reading_date=DATE,
+        people_fully_vaccinated=DOUBLE,
+        coverage_pct=DOUBLE,
+        shard=INT,
     ),
-    key=("location",),
+    key=("location", "shard"),
+    partition_by="shard",
 )
 
 
@@ -52,11 +72,16 @@ def latest_figures(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each key's most recently published record. A late, older one never replaces it."""
     table = warehouse.table(LATEST_FIGURES)
 
+    def keep_newest(records: DataFrame) -> None:
+        with _newer_than_stored(table, records) as newer:
+            if not newer.isEmpty():
+                table.upsert(newer, check_key=False)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         screened = screen(batch, WEEKLY)
         writes = [
             lambda: warehouse.set_aside(LATEST_FIGURES, batch_label(batch_id), rejected(screened)),
-            lambda: _keep_newest(table, accepted(screened)),
+            lambda: keep_newest(accepted(screened)),
         ]
         side_by_side(warehouse.spark, writes)
 
@@ -67,24 +92,18 @@ def region_totals(feed: DataFrame, countries: DataFrame, warehouse: Warehouse) -
     """Keep each region's cases per million current for every week.
 
     A revision replaces a figure, which a running sum cannot do. So the newest figure of each
-    country and week is kept in a table of its own, and the totals are taken from that.
+    country and week is kept in a table of its own, and a revised week is added up anew from that.
     """
     cases, totals = warehouse.table(LATEST_CASES), warehouse.table(REGION_TOTALS)
+    regions = checkpointed(inhabited(countries).select("country", "region", "population"))
 
     def process(batch: DataFrame, _: int) -> None:
-        _keep_newest(cases, batch)
-        total = F.sum("cumulative_count")
-        totals.write(
-            cases.read()
-            .dropna(subset="cumulative_count")
-            .join(inhabited(countries), "country")
-            .groupBy("region", "year_week")
-            .agg(
-                F.count("*").alias("countries"),
-                total.alias("cases"),
-                per_capita(total, F.sum("population"), PER_MILLION).alias("cases_per_1000000"),
-            )
-        )
+        with _newer_than_stored(cases, batch) as newer:
+            if weeks := totals.partitions_of(newer):
+                # Totals go first: until the figures are stored, a repeat finds the same ones newer.
+                revised = upsert_rows(cases.read(weeks), newer, LATEST_CASES.key)
+                totals.replace_partitions(weeks, _regional_totals(revised, regions))
+                cases.upsert(newer, check_key=False)
 
     records = accepted(screen(feed.where(F.col("indicator") == CASES), WEEKLY))
     progress = warehouse.progress_folder("region_totals")
@@ -92,22 +111,46 @@ def region_totals(feed: DataFrame, countries: DataFrame, warehouse: Warehouse) -
 
 
 def vaccination_coverage(
-    vaccinations: DataFrame, countries: DataFrame, warehouse: Warehouse
+    vaccinations: DataFrame, countries: DataFrame, warehouse: Warehouse, shards: int = 64
 ) -> StreamJob:
-    """Keep each location's latest reading and coverage. The stream's state is one row for each."""
+    """Keep each location's latest reading and coverage. The stream's state is one row for each.
+
+    ``shards`` must stay the same for the life of the table.
+    """
     table = warehouse.table(COVERAGE)
-    populations = inhabited(countries).select(F.col("country").alias("location"), "population")
+    named = inhabited(countries).withColumnRenamed("country", "location")
+    populations = checkpointed(named.select("location", "population"))
+    added = {"coverage_pct": coverage_pct(), "shard": F.pmod(F.hash("location"), F.lit(shards))}
 
     def process(updated: DataFrame, _: int) -> None:
         with staged(updated.join(populations, "location", "left")) as covered:
-            table.upsert(covered.withColumn("coverage_pct", coverage_pct()), check_key=False)
+            table.upsert(covered.withColumns(added), check_key=False)
 
     progress = warehouse.progress_folder("vaccination_coverage")
     return StreamJob(latest_readings(vaccinations), process, progress, table, "update")
 
 
-def _keep_newest(table: StoredTable, records: DataFrame) -> None:
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new), table.spec.key, _PUBLICATION_ORDER.names)
-
-    table.merge(records, newest)
+@contextmanager
+def _newer_than_stored(table: StoredTable, records: DataFrame) -> Iterator[DataFrame]:
+    """Each key's newest record, unless the table holds one that was published as late or later."""
+    key, published = list(table.spec.key), F.struct(*_PUBLICATION_ORDER.names)
+    newest = latest_per_key(records.select(*table.spec.fields), key, _PUBLICATION_ORDER.names)
+    stored = table.read(table.partitions_of(records)).select(*key, published.alias("_stored"))
+    is_newer = F.col("_stored").isNull() | (published > F.col("_stored"))
+    with staged(newest.join(stored, key, "left").where(is_newer).drop("_stored")) as newer:
+        yield newer
+
+
+def _regional_totals(cases: DataFrame, regions: DataFrame) -> DataFrame:
+    total = F.sum("cumulative_count")
+    return (
+        cases.dropna(subset="cumulative_count")
+        .join(regions, "country")
+        .groupBy("region", "year_week")
+        .agg(
+            F.count("*").alias("countries"),
+            total.alias("cases"),
+            per_capita(total, F.sum("population"), PER_MILLION).alias("cases_per_1000000"),
+        )
+        .hint("rebalance", "year_week")
+    )

@@ -53,7 +53,7 @@ def stream_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame
     """Each location's latest vaccination coverage, from readings that may be late or repeated."""
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
     readings, countries = data.stream("vaccinations"), current_countries(data.sheet)
-    return figures.vaccination_coverage(readings, countries, warehouse).run().read()
+    return figures.vaccination_coverage(readings, countries, warehouse).run().read().drop("shard")
 
 
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs over a stream of whole snapshots.
 
 A snapshot may be many files, which must land together: write them elsewhere and move their folder
-into place. A batch may hold several snapshots. One that is not newer than the last is skipped.
+into place. A batch may hold several snapshots. Rows of one that is not newer than the last applied
+cannot be placed in time any more, and go to the quarantine as ``late_snapshot``.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from epiledger.functions.measures import nan_to_null
 from epiledger.plans.inputs import published_figures
 from epiledger.plans.loads.daily import catch_up
 from epiledger.schemas import DATE, DOUBLE, TEXT, WEEKLY, TableSpec, schema_of
+from epiledger.sources import filesystem
 from epiledger.sources.staging import staged
 from epiledger.sources.warehouse import Warehouse
-from epiledger.streaming.job import StreamJob
+from epiledger.streaming.job import StreamJob, batch_label
 
 _log = logging.getLogger(__name__)
 
+LATE_SNAPSHOT = "late_snapshot"
+
 _KEY_AND_DATE = schema_of(country=TEXT, year_week=TEXT, indicator=TEXT, snapshot_date=DATE)
 
 LAST_TOTALS = TableSpec(
@@ -43,20 +47,23 @@ ALERTS = TableSpec(
 
 def incremental_load(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Run the daily load for each snapshot that lands, with the snapshot's date as run date."""
+    progress = warehouse.progress_folder("incremental_load")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        _set_aside_late_rows(batch, batch_id, warehouse, WEEKLY, progress)
         loads = catch_up(batch, warehouse)
         _log.info("Batch %d: %s", batch_id, loads or "no newer snapshot")
 
-    progress = warehouse.progress_folder("incremental_load")
     return StreamJob(feed, process, progress, warehouse.table(WEEKLY))
 
 
 def revision_alerts(feed: DataFrame, warehouse: Warehouse, one_part_in: float = 10) -> StreamJob:
     """Append an alert whenever a snapshot revises a running total by over one part in ten."""
     alerts, last_totals = warehouse.table(ALERTS), warehouse.table(LAST_TOTALS)
+    progress = warehouse.progress_folder("revision_alerts")
 
-    def process(batch: DataFrame, _: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _set_aside_late_rows(batch, batch_id, warehouse, LAST_TOTALS, progress)
         applied = last_totals.applied_through()
         pending = batch.where(F.col("snapshot_date") > applied) if applied else batch
         figures = published_figures(pending).dropna(subset="cumulative_count")
@@ -69,7 +76,27 @@ def revision_alerts(feed: DataFrame, warehouse: Warehouse, one_part_in: float =
             alerts.replace_partition(newest.isoformat(), rows.where("is_alert").hint("rebalance"))
             last_totals.write(rows.where("is_last"), applied_through=newest)
 
-    return StreamJob(feed, process, warehouse.progress_folder("revision_alerts"), alerts)
+    return StreamJob(feed, process, progress, alerts)
+
+
+def _set_aside_late_rows(
+    batch: DataFrame, batch_id: int, warehouse: Warehouse, spec: TableSpec, progress: str
+) -> None:
+    """Quarantine the rows of the snapshots that a table had taken in before this batch.
+
+    A marker beside the stream's progress says that this is done. Without it, a repeated batch would
+    take the snapshots that its first attempt applied for late ones.
+    """
+    spark, label = warehouse.spark, batch_label(batch_id)
+    marker = f"{progress}/screened/{label}"
+    if filesystem.list_names(spark, marker):
+        return
+    late = batch.where(F.col("snapshot_date") <= warehouse.table(spec).applied_through())
+    if not late.isEmpty():
+        raw_input = F.to_json(F.struct("*")).alias("raw_input")
+        reason = F.lit(LATE_SNAPSHOT).alias("reject_reason")
+        warehouse.set_aside(spec, label, late.select(reason, raw_input))
+    filesystem.create_text(spark, marker, "")
 
 
 def _alerts_and_last_totals(totals: DataFrame, one_part_in: float) -> DataFrame:

@@ -5,25 +5,25 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.plans.inputs import current_countries
 from epiledger.plans.intake.sql import SCAN_JSON_RECORDS
 from epiledger.plans.loads.daily import import_weekly_table
-from epiledger.schemas import FEED_SCHEMA
+from epiledger.schemas import FEED_SCHEMA, WEEKLY
 from epiledger.sources.datasets import Datasets
 from epiledger.sources.files import stream_parquet
 from epiledger.sources.tables import StoredTable
 from epiledger.streaming import arrivals, downloads, figures, snapshots, sql
 from epiledger.streaming.job import StreamJob
-from tests.builders import DAY_1, DAY_2, feed, feed_row, tuples
+from tests.builders import DAY_1, DAY_2, feed, feed_row, reading, tuples, vaccinations
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -51,7 +51,7 @@ def run_roughly(make_job, deliveries: Iterable[DataFrame], folder: Path) -> Data
         if number == 1:
             crash_after_batch(job)
         job.run()
-    return job.run().read().drop("load_id")
+    return job.run().read().drop("load_id", "shard")
 
 
 def in_no_order(rows: DataFrame) -> list[DataFrame]:
@@ -92,6 +92,57 @@ def test_an_alert_survives_a_stop_between_the_two_writes(spark, warehouse, tmp_p
     assert tuples(job.run().read(), "previous_count", "cumulative_count") == [(100, 111)]
 
 
+@pytest.mark.parametrize(
+    ("make_job", "spec"),
+    [(snapshots.incremental_load, WEEKLY), (snapshots.revision_alerts, snapshots.LAST_TOTALS)],
+    ids=["load", "alerts"],
+)
+def test_a_late_row_is_quarantined_and_a_repeated_batch_is_not(
+    spark, warehouse, tmp_path, make_job, spec
+):
+    first = feed(spark, feed_row(1, DAY_1, "Arvo", 1))
+    second = feed(spark, feed_row(2, DAY_2, "Arvo", 2), feed_row(3, DAY_1, "Borda", 3))
+    run_roughly(partial(make_job, warehouse=warehouse), [first, second], tmp_path)
+    ((reason, raw_input),) = tuples(warehouse.quarantine(spec).read(), "reject_reason", "raw_input")
+    assert reason == "late_snapshot" and "Borda" in raw_input
+
+
+@pytest.mark.parametrize("name", ["latest_figures", "region_totals", "vaccination_coverage"])
+def test_a_batch_of_one_row_touches_one_partition(spark, data, warehouse, tmp_path, monkeypatch, name):
+    countries = current_countries(data.sheet).withColumn("population", F.lit(1))
+    make_job = partial(getattr(figures, name), warehouse=warehouse)
+    if name != "latest_figures":
+        make_job = partial(make_job, countries=countries)
+    if name == "vaccination_coverage":
+        rows, news = data.vaccinations, vaccinations(spark, reading("Arvo", date(2030, 1, 1), 7))
+    else:
+        outdated = feed_row(2, date(2000, 1, 1), "Arvo", 8, week="2020-32")
+        rows, news = data.feed, feed(spark, feed_row(1, date(2030, 1, 1), "Arvo", 7), outdated)
+    rows.write.parquet(str(tmp_path / "landing" / "all"))
+    job = make_job(stream_parquet(spark, str(tmp_path / "landing"), rows.schema))
+    before = set(job.run().read().inputFiles())
+
+    statements, run_statement = [], SparkSession.sql
+
+    def recording(session, statement):
+        statements.append(statement)
+        return run_statement(session, statement)
+
+    monkeypatch.setattr(SparkSession, "sql", recording)
+    news.write.parquet(str(tmp_path / "landing" / "news"))
+    after = set(job.run().read().inputFiles())
+    assert len(before) > 10 and len(before - after) == len(after - before) == 1
+    assert sum(text.count("PARTITION (") for text in statements if job.table.name in text) == 1
+
+
+def test_totals_survive_a_stop_before_their_figures_are_stored(data, warehouse, monkeypatch):
+    job = figures.region_totals(data.stream("weekly_feed"), current_countries(data.sheet), warehouse)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(StoredTable, "upsert")
+        job.run()
+    assert_same_table(job.run().read(), run_sql(sql.STREAM_REGION_TOTALS, data.folder))
+
+
 def test_latest_figures(data, warehouse, tmp_path):
     job = partial(figures.latest_figures, warehouse=warehouse)
     table = run_roughly(job, redelivered(data.feed), tmp_path)
