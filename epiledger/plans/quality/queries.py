@@ -75,6 +75,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reporting_gaps(Datasets(spark, data_dir).store)
 
 
+def repair_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series without gaps or falling totals, with weekly counts that add up."""
+    return series.repaired_series(Datasets(spark, data_dir).store)
+
+
 def weekly_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog dumps and negative corrections in the weekly counts."""
     return series.count_spikes(Datasets(spark, data_dir).store)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiledger.functions.measures import array_median, nan_to_null
+from epiledger.functions.measures import array_median, is_finite, nan_to_null
 from epiledger.functions.weeks import week_label, weeks_away
 from epiledger.operators.latest import greatest
 from epiledger.plans.inputs import FULLY_VACCINATED, by_week, calendar_weeks
@@ -50,6 +50,42 @@ def reporting_gaps(weekly: DataFrame) -> DataFrame:
     )
 
 
+def repaired_series(weekly: DataFrame) -> DataFrame:
+    """Every calendar week from a series' first running total to its last, in a form that adds up.
+
+    Later figures correct earlier ones, so a total above a later one is ``lowered`` to that. Weeks
+    without a usable total are ``filled`` on the straight line between their neighbours, and the
+    others stay as ``published``. ``repaired_count`` is the rise of the total, and never negative.
+    """
+    published, total, earlier = map(F.col, ["cumulative_count", "total", "earlier_total"])
+    backwards = Window.partitionBy(*_SERIES).orderBy(F.desc("week"))
+    reported, filled = F.col("week"), F.col("each_week")
+
+    def total_in(week: Column) -> Column:
+        share = (week - F.col("earlier_week")) / (reported - F.col("earlier_week"))
+        return F.when(week == reported, total).otherwise(earlier + (total - earlier) * share)
+
+    status = (
+        F.when(filled < reported, "filled").when(total < published, "lowered").otherwise("published")
+    )
+    since_earlier = F.sequence(F.coalesce(F.col("earlier_week") + 1, reported), reported)
+    return (
+        calendar_weeks(weekly)
+        .where(is_finite(published) & (published >= 0))
+        .withColumn("total", F.min(published).over(backwards))
+        .withColumn("earlier_total", F.lead(total).over(backwards))
+        .withColumn("earlier_week", F.lead(reported).over(backwards))
+        .withColumn("each_week", F.explode(since_earlier))
+        .select(
+            *_SERIES,
+            week_label(filled).alias("year_week"),
+            status.alias("status"),
+            total_in(filled).alias("repaired_total"),
+            (total_in(filled) - total_in(filled - 1)).alias("repaired_count"),
+        )
+    )
+
+
 def count_spikes(
     weekly: DataFrame,
     reach_weeks: int = 3,
