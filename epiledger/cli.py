@@ -19,7 +19,7 @@ from epiledger.plans.quality.keys import check_incoming
 from epiledger.plans.reports.publishing import publish_reports
 from epiledger.plans.reports.view import define_cases_view
 from epiledger.registry import Query, all_queries
-from epiledger.schemas import COUNTRIES, FEED_SCHEMA, VACCINATIONS, WEEKLY, TableSpec
+from epiledger.schemas import COUNTRIES, FEED_SCHEMA, LOAD_DATE, VACCINATIONS, WEEKLY, TableSpec
 from epiledger.session import build_session
 from epiledger.sources import files
 from epiledger.sources.datasets import Datasets
@@ -106,18 +106,19 @@ def _vaccination_load(options: Namespace) -> None:
 def _table_load(options: Namespace) -> None:
     """Replace a table of any shape from CSV or JSON files, with inferred types."""
     warehouse, limit = _warehouse(options), options.max_rejected_share
+    target = (options.namespace, options.table)
+    cleaning = {"trimmed": options.trim, "decimal_comma": options.decimal_comma}
     if options.format == "csv":
+        documents = files.read_documents(warehouse.spark, options.files)
+        settings = {**cleaning, "dates": True, "max_rejected_share": limit}
+        _, summary = full.load_by_header(documents, options.key, warehouse, *target, **settings)
+        print(summary)
+        return
+    if options.format == "large-csv":
         rows = files.read_csv(warehouse.spark, options.files)
     else:
         rows = files.read_json(warehouse.spark, options.files, lines=options.format == "jsonl")
-    spec = full.spec_for(
-        rows,
-        options.namespace,
-        options.table,
-        options.key,
-        trimmed=options.trim,
-        decimal_comma=options.decimal_comma,
-    )
+    spec = full.spec_for(rows, *target, options.key, **cleaning)
     print(full.replace_tables([(spec, rows)], warehouse, max_rejected_share=limit))
 
 
@@ -151,10 +152,14 @@ def _stream(options: Namespace) -> None:
 
 
 def _publish(options: Namespace) -> None:
-    """Copy a stored table to a relational database."""
+    """Copy a stored table to a relational database, or upsert its recent changes there."""
     spec = _TABLES[options.table]
     rows = _stored(_warehouse(options), spec)
-    Database(options.url).write(rows, options.target or spec.name, spec.key, options.mode)
+    database, target = Database(options.url), options.target or spec.name
+    if options.changed_since:
+        database.upsert(rows.where(rows[LOAD_DATE] >= options.changed_since), target, spec.key)
+    else:
+        database.write(rows, target, spec.key, options.mode, options.constraints)
 
 
 def _superseded(options: Namespace) -> None:
@@ -270,7 +275,7 @@ def _parser() -> ArgumentParser:
     table.add_argument("namespace")
     table.add_argument("table")
     table.add_argument("--files", required=True, help="file or folder")
-    table.add_argument("--format", choices=["csv", "json", "jsonl"], default="csv")
+    table.add_argument("--format", choices=["csv", "large-csv", "json", "jsonl"], default="csv")
     table.add_argument("--key", nargs="+", required=True, metavar="COLUMN")
     table.add_argument("--trim", nargs="+", default=[], metavar="COLUMN")
     table.add_argument("--decimal-comma", nargs="+", default=[], metavar="COLUMN")
@@ -294,7 +299,10 @@ def _parser() -> ArgumentParser:
     publish.add_argument("table", choices=_TABLES)
     publish.add_argument("--url", required=True, help="JDBC address")
     publish.add_argument("--target", help="name in the database, if not the table's own")
-    publish.add_argument("--mode", choices=["replace", "append", "fail"], default="replace")
+    publish.add_argument("--constraints", action="store_true", help="declare the key and NOT NULL")
+    extent = publish.add_mutually_exclusive_group()
+    extent.add_argument("--mode", choices=["replace", "append", "fail"], default="replace")
+    extent.add_argument("--changed-since", type=date.fromisoformat, help="upsert from this day on")
 
     command("superseded", _superseded, stored)
     return parser

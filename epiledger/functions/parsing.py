@@ -14,8 +14,7 @@ from epiledger.functions.columns import ColumnOrName, as_column
 _INTEGER = r"\A *[+-]?[0-9]++ *\z"
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Spark's JSON reader puts quotes around a bare NaN when it reads it as text.
-_NAN = r'\A *"?(?i:nan)"? *\z'
+_NAN = r"\A *NaN *\z"
 
 
 def _cast_if(text: ColumnOrName, pattern: str, sql_type: str) -> Column:
@@ -44,5 +43,5 @@ def parse_date(text: ColumnOrName) -> Column:
 
 
 def spells_nan(text: ColumnOrName) -> Column:
-    """Whether the text says NaN, which stands for a missing number and not for a broken one."""
+    """Whether the text is ``NaN``, which some publishers write for a missing number."""
     return as_column(text).rlike(_NAN)

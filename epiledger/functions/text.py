@@ -12,9 +12,6 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
-# Lower-casing a dotted capital I leaves this mark behind.
-COMBINING_DOT = "\N{COMBINING DOT ABOVE}"
-
 
 def trim(text: ColumnOrName) -> Column:
     """Strip surrounding white space. Spark's own ``trim`` leaves tabs and no-break spaces."""
@@ -29,11 +26,11 @@ def is_empty(value: ColumnOrName) -> Column:
 def standard_name(header: ColumnOrName) -> Column:
     """The column name for a header field: ``GDP ($ per capita)`` is ``gdp__per_capita``.
 
-    Punctuation goes, accents stay, and each inner space becomes one underscore. A standard name
-    is its own standard name.
+    Punctuation goes, accents stay, and each inner space becomes one underscore. The combining
+    dot that lower-casing a dotted capital I leaves behind stays too.
     """
     words = F.regexp_replace(header, r"[^\p{L}\p{N}_\p{IsWhite_Space}]", "")
-    return F.translate(trim(F.lower(words)), " " + COMBINING_DOT, "_")
+    return F.translate(trim(F.lower(words)), " ", "_")
 
 
 def fold(name: ColumnOrName) -> Column:

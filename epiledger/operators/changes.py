@@ -52,6 +52,27 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     return incoming.select(*stored.columns).unionByName(untouched)
 
 
+def merge_changes(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """``stored`` after its new and altered rows are upserted, each marked by its ``change_type``.
+
+    One join gives both. A row whose ``values`` are unchanged also keeps its other stored columns.
+    """
+    rest = [name for name in stored.columns if name not in key]
+    new, old = F.col("_new"), F.col("_old")
+    differs = new.isNotNull() & any_of(~new[name].eqNullSafe(old[name]) for name in values)
+    baseline = stored.select(*key, F.struct(*rest).alias("_old")).hint("merge")
+    return (
+        incoming.select(*key, F.struct(*rest).alias("_new"))
+        .join(baseline, list(key), "full")
+        .withColumn("change_type", F.when(old.isNull(), INSERT).when(differs, UPDATE))
+        .withColumn("_row", F.when(F.col("change_type").isNull(), old).otherwise(new))
+        .select(*key, "_row.*", "change_type")
+        .select(*stored.columns, "change_type")
+    )
+
+
 def join_side_by_side(
     left: DataFrame, right: DataFrame, on: Sequence[str], suffix: str = "_x"
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from epiledger.functions import parsing
 from epiledger.functions.columns import is_floating
 from epiledger.functions.measures import nan_to_null
-from epiledger.functions.text import COMBINING_DOT, WHITE_SPACE, trim
+from epiledger.functions.text import WHITE_SPACE, trim
 from epiledger.schemas import BIGINT, DATE, DOUBLE, LOAD_DATE, TEXT, TableSpec
 
 _PARSERS = {BIGINT: parsing.parse_integer, DOUBLE: parsing.parse_number, DATE: parsing.parse_date}
@@ -22,7 +22,7 @@ _PARSERS = {BIGINT: parsing.parse_integer, DOUBLE: parsing.parse_number, DATE: p
 def standard_column_name(header: str) -> str:
     """:func:`epiledger.functions.text.standard_name` for a name in a schema."""
     words = "".join(char for char in header if char.isalnum() or char in "_" + WHITE_SPACE)
-    return words.strip(WHITE_SPACE).lower().translate(str.maketrans(" ", "_", COMBINING_DOT))
+    return words.strip(WHITE_SPACE).lower().replace(" ", "_")
 
 
 def standardize_names(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.columns import any_of, is_missing, names_where
+from epiledger.functions.parsing import parse_date, parse_integer, parse_number
 from epiledger.functions.text import is_empty
 
 # SQL type of a table definition for each Spark type. Any other type is TEXT.
@@ -43,6 +44,40 @@ def describe_columns(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def text_column_types(rows: DataFrame, columns: Sequence[str], dates: bool = False) -> DataFrame:
+    """The narrowest type of each text column, by its ``position`` in ``columns``, with counts.
+
+    A column is ``bigint`` if every value is an integer, ``double`` if every value is a number and
+    ``string`` otherwise. Decimal-comma numbers are text, and so are days unless ``dates`` is set.
+    """
+    cells = F.array(*columns).cast("array<string>")
+    values = rows.select(F.posexplode(cells).alias("index", "value"), F.lit(True).alias("seen"))
+    every_position = rows.sparkSession.range(len(columns), numPartitions=1).select(
+        F.col("id").cast("int").alias("index")
+    )
+    present = F.col("value_count")
+    inferred_type = (
+        F.when(present == 0, "string")
+        .when(F.col("date_count") == present, "date")
+        .when(F.col("text_count") > 0, "string")
+        .when(F.col("integer_count") == present, "bigint")
+        .otherwise("double")
+    )
+    return (
+        values.unionByName(every_position, allowMissingColumns=True)
+        .groupBy((F.col("index") + 1).alias("position"))
+        .agg(
+            F.count("value").alias("value_count"),
+            (F.count("seen") - F.count("value")).alias("missing_count"),
+            (F.count("value") - F.count(parse_number("value"))).alias("text_count"),
+            F.count(parse_integer("value")).alias("integer_count"),
+            F.count(F.when(F.lit(dates), parse_date("value"))).alias("date_count"),
+        )
+        .withColumn("inferred_type", inferred_type)
+        .drop("integer_count", "date_count")
+    )
+
+
 def incomplete_rows(rows: DataFrame) -> DataFrame:
     """The rows with a null or NaN, with their ``missing_columns`` and ``missing_count``."""
     missing = {field.name: is_missing(field) for field in rows.schema}

@@ -13,10 +13,10 @@ from epiledger.functions.columns import any_of
 from epiledger.functions.parsing import spells_nan
 from epiledger.operators.cleaning import clean, standardize_names, text_conversions
 from epiledger.operators.constraints import lacks_key
-from epiledger.operators.skew import salted_join
 from epiledger.schemas import TEXT, TableSpec
 
 FAILED_DOWNLOAD = "failed_download"
+EMPTY_FILE = "empty_file"
 UNREADABLE_VALUE = "unreadable_value"
 MISSING_KEY = "missing_key"
 CONFLICTING_KEY = "conflicting_key"
@@ -31,7 +31,9 @@ def screen(records: DataFrame, spec: TableSpec) -> DataFrame:
         records = records.withColumns(dict.fromkeys(_MARKS, F.lit(None).cast(TEXT)))
     arrived = F.col("_arrived")
     unreadable = any_of(
-        F.col(name).isNull() & ~spells_nan(arrived[name])
+        F.col(name).isNull()
+        & arrived[name].isNotNull()
+        & ~(spells_nan(arrived[name]) & spec.nan_is_missing)
         for name in text_conversions(records, spec.input_schema)
     )
     fault = F.when(unreadable, UNREADABLE_VALUE).when(lacks_key(spec.key), MISSING_KEY)
@@ -56,7 +58,7 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 
 def collapse_keys(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key, with its number of ``key_records`` and whether they are in conflict.
+    """One row per key, with ``key_conflict``: whether its records differ.
 
     Records agree exactly if their least equals their greatest. Both are found before the shuffle,
     so a key that is sent very often costs no more than any other.
@@ -64,18 +66,16 @@ def collapse_keys(records: DataFrame, spec: TableSpec) -> DataFrame:
     values = F.struct(*spec.values)
     return (
         records.groupBy(*spec.key)
-        .agg(
-            F.min(values).alias("_least"),
-            F.count("*").alias("key_records"),
-            (F.min(values) != F.max(values)).alias("key_conflict"),
-        )
-        .select(*spec.key, "_least.*", "key_records", "key_conflict")
+        .agg(F.min(values).alias("_least"), (F.min(values) != F.max(values)).alias("key_conflict"))
+        .select(*spec.key, "_least.*", "key_conflict")
     )
 
 
-def conflicting_records(records: DataFrame, collapsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every record of a key that :func:`collapse_keys` found in conflict, marked as rejected."""
-    disputed = collapsed.where("key_conflict").select(*spec.key)
-    return salted_join(records, disputed, spec.key, "left_semi").withColumns(
+def conflicting_records(records: DataFrame, disputed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every record with one of the ``disputed`` keys, marked as rejected.
+
+    Pass both straight from files, so that Spark can split a key with very many records.
+    """
+    return records.join(disputed, list(spec.key), "left_semi").withColumns(
         {"reject_reason": F.lit(CONFLICTING_KEY), "raw_input": F.to_json(F.struct(*spec.fields))}
     )

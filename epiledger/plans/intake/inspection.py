@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.parsing import parse_decimal_comma
 from epiledger.functions.text import trim
 from epiledger.operators.screening import rejected
 from epiledger.schemas import COUNTRIES, WEEKLY
+from epiledger.scratch import checkpointed
+from epiledger.sources.catalog import quoted_name
 from epiledger.sources.json_documents import parse_arrays, typed_records
 from epiledger.sources.warehouse import Warehouse
 
@@ -19,7 +22,7 @@ _log = logging.getLogger(__name__)
 
 def scan_downloads(feed_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The typed records of the JSON downloads. Broken ones are reported in the quarantine."""
-    parsed = parse_arrays(feed_files, WEEKLY.fields)
+    parsed = checkpointed(parse_arrays(feed_files, WEEKLY.fields))
     warehouse.set_aside(WEEKLY, "scan", rejected(parsed))
     _log.info("Downloads that could not be parsed are in %s", warehouse.quarantine(WEEKLY).name)
     return typed_records(parsed, WEEKLY.input_schema)
@@ -35,3 +38,23 @@ def name_spellings(feed: DataFrame) -> DataFrame:
     """Each way in which the feed has ``written`` a name, how often, and the name it stands for."""
     spellings = feed.groupBy(F.col("country").alias("written")).agg(F.count("*").alias("row_count"))
     return spellings.withColumn("country", trim("written"))
+
+
+def table_cells(rows: DataFrame, key: Sequence[str], key_columns: int) -> DataFrame:
+    """One row per key and other column, so that tables of any shape can be listed together.
+
+    The key fills the first of ``key_columns`` numbered columns, and a cell the one of its type.
+    """
+    kinds = ("bigint", "double", "string")
+    parts = [*[F.col(quoted_name(part)) for part in key], *[F.lit(None)] * (key_columns - len(key))]
+
+    def cell(name: str, own_kind: str) -> Column:
+        values = [F.col(quoted_name(name)) if kind == own_kind else F.lit(None) for kind in kinds]
+        return F.struct(F.lit(name), F.lit(own_kind), *values).cast(cell_type)
+
+    typed_values = ", ".join(f"{kind}_value: {kind}" for kind in kinds)
+    cell_type = f"struct<column_name: string, inferred_type: string, {typed_values}>"
+    cells = F.array(*[cell(name, kind) for name, kind in rows.dtypes if name not in key])
+    numbered = [part.cast("string").alias(f"key_{place}") for place, part in enumerate(parts, 1)]
+    listed = rows.select(*numbered, cells.cast(f"array<{cell_type}>").alias("cells"))
+    return listed.select("*", F.inline("cells")).drop("cells")

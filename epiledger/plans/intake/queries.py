@@ -15,6 +15,7 @@ from epiledger.plans.inputs import listed_countries
 from epiledger.plans.intake import inspection
 from epiledger.schemas import COUNTRIES, VACCINATIONS, WEEKLY
 from epiledger.sources import csv_documents
+from epiledger.sources.csv_inference import records_with_inferred_types
 from epiledger.sources.datasets import Datasets
 from epiledger.sources.warehouse import Warehouse
 
@@ -25,9 +26,8 @@ def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the country downloads with inferred types. Decimal commas stay text."""
-    documents = Datasets(spark, data_dir).country_files
-    return csv_documents.records_with_inferred_types(documents, COUNTRIES.fields)
+    """The records of the country downloads, matched by header and with inferred types."""
+    return records_with_inferred_types(Datasets(spark, data_dir).country_files)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,16 +38,23 @@ def csv_lines(table: str) -> str:
     )"""
 
 
+def json_text(name: str) -> str:
+    """A field of the record ``item`` as text, with null for a bare NaN."""
+    return f"CASE WHEN (item -> '{name}')::TEXT <> 'NaN' THEN item ->> '{name}' END"
+
+
+_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
 _READERS = {BIGINT: integer, DOUBLE: number}
 _JSON_FIELDS = ", ".join(
-    _READERS.get(field.dataType, str)(f"(item ->> '{field.name}')") + f" AS {field.name}"
+    _READERS.get(field.dataType, str)(json_text(field.name)) + f" AS {field.name}"
     for field in WEEKLY.input_schema
 )
 
 JSON_RECORDS = f"""arrays AS MATERIALIZED (
     SELECT file_id, json_extract(document, '$[*]') AS items
-    FROM (SELECT file_id, try_cast(body AS JSON) AS document FROM feed_files)
+    FROM (SELECT *, try_cast(body AS JSON) AS document FROM feed_files)
     WHERE json_type(document) = 'ARRAY'
+      AND regexp_replace(body, '{_JSON_STRING}', '', 'g') NOT LIKE '%Infinity%'
       AND list_has_all(['OBJECT'], json_type(document, '$[*]'))
       AND NOT list_has_any(json_type(document, '$[*].*'), ['OBJECT', 'ARRAY'])
 ),

@@ -11,10 +11,21 @@ from epiledger.functions.columns import any_of
 from epiledger.operators.changes import INSERT, UPDATE, compare
 from epiledger.operators.cleaning import clean, nans_to_nulls
 from epiledger.operators.latest import greatest
-from epiledger.operators.screening import screen
+from epiledger.operators.screening import EMPTY_FILE, FAILED_DOWNLOAD, screen
 from epiledger.plans.inputs import CASES
-from epiledger.plans.loads.daily import final_records, successive_outcomes
+from epiledger.plans.loads.daily import REWRITTEN_WEEKS, final_records, successive_outcomes
 from epiledger.schemas import LOAD_DATE, WEEKLY
+from epiledger.sources.csv_documents import UNEXPECTED_HEADER, WRONG_FIELD_COUNT
+from epiledger.sources.json_documents import NOT_A_JSON_ARRAY
+from epiledger.sources.warehouse import Warehouse
+
+# The headings under which a summary lists some of the quarantine's reasons.
+_REASON_HEADINGS = {
+    FAILED_DOWNLOAD: EMPTY_FILE,
+    NOT_A_JSON_ARRAY: "bad_json",
+    UNEXPECTED_HEADER: "bad_header",
+    WRONG_FIELD_COUNT: "field_count",
+}
 
 
 def previous_load(stored: DataFrame, run_date: date) -> DataFrame:
@@ -49,22 +60,30 @@ def account_for_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def changes_by_week(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per week, what two states of the weekly table differ in, and what the later one holds."""
-    change = F.col("change_type")
+def changes_by_week(warehouse: Warehouse) -> DataFrame:
+    """What each week of a partitioned weekly table holds, and what daily loads have changed in it."""
+    cases = F.sum(F.when(F.col("indicator") == CASES, F.col("weekly_count"))).alias("weekly_cases")
+    contents = warehouse.table(WEEKLY).read().groupBy("year_week")
+    changes = warehouse.table(REWRITTEN_WEEKS).read().groupBy("year_week")
     return (
-        compare(after, before, WEEKLY.key, WEEKLY.values)
-        .groupBy("year_week")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(change == INSERT).alias("inserted"),
-            F.count_if(change == UPDATE).alias("updated"),
-            (F.count(change) > 0).alias("rewritten"),
-            F.sum(F.when(F.col("indicator") == CASES, F.col("weekly_count"))).alias("weekly_cases"),
-        )
+        contents.agg(F.count("*").alias("row_count"), cases)
+        .join(changes.agg(*[F.sum(n).alias(n) for n in ("inserted", "updated")]), "year_week", "left")
+        .withColumn("rewritten", F.col("inserted").isNotNull())
+        .fillna(0, ["inserted", "updated"])
+        .select("year_week", "row_count", "inserted", "updated", "rewritten", "weekly_cases")
     )
 
 
+def reject_counts(quarantine: DataFrame) -> DataFrame:
+    """Per reason, how many files or records were ``rejected``, and how many files had any."""
+    detailed = F.col("reject_reason")
+    headings = F.create_map(*[F.lit(text) for pair in _REASON_HEADINGS.items() for text in pair])
+    return quarantine.groupBy(
+        F.coalesce(headings[detailed], detailed).alias("reason"),
+        F.when(F.col("position").isNull(), "file").otherwise("record").alias("unit"),
+    ).agg(F.count("*").alias("rejected"), F.count_distinct("file_id").alias("file_count"))
+
+
 def withdrawn_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored rows that the newest snapshot lacks, and when each was ``last_seen`` in the feed."""
     sightings = clean(feed, WEEKLY).groupBy(*WEEKLY.key)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from epiledger.operators.changes import join_side_by_side
 from epiledger.operators.cleaning import clean, nans_to_nulls
 from epiledger.operators.latest import at_greatest
+from epiledger.operators.stacking import stack
 from epiledger.plans.dates import FIRST_LOAD_DATE, LAST_LOAD_DATE
 from epiledger.plans.inputs import CASES, published_figures
-from epiledger.plans.loads import audits, daily, full, history
+from epiledger.plans.intake.inspection import table_cells
+from epiledger.plans.loads import audits, daily, full, history, relational
 from epiledger.schemas import COUNTRIES, LOAD_DATE, VACCINATIONS, WEEKLY
 from epiledger.sources.datasets import Datasets
 from epiledger.sources.jdbc import Database
@@ -50,6 +52,25 @@ def vaccination_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(VACCINATIONS).read()
 
 
+def load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both sets of CSV downloads knowing only their keys, and list the stored cells."""
+    data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
+    cells = {}
+    for name, key in {"vaccination_files": VACCINATIONS.key, "country_files": COUNTRIES.key}.items():
+        table, _ = full.load_by_header(data.read(name), key, warehouse, "downloads", name)
+        cells[name] = table_cells(table.read(), key, key_columns=len(VACCINATIONS.key))
+    return stack("table_name", cells)
+
+
+def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and records that the three full loads reject, counted by reason."""
+    data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
+    specs = {"feed_files": WEEKLY, "country_files": COUNTRIES, "vaccination_files": VACCINATIONS}
+    full.load_all(*map(data.read, specs), warehouse, FIRST_LOAD_DATE)
+    rejects = {name: warehouse.quarantine(spec).read() for name, spec in specs.items()}
+    return stack("table_name", {name: audits.reject_counts(rows) for name, rows in rejects.items()})
+
+
 def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly table after the newest snapshot's new and altered rows are upserted."""
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
@@ -69,9 +90,9 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest snapshot into a table partitioned by week, and show what it rewrote."""
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
-    table = daily.import_weekly_table(data.store, warehouse, WEEKLY.partitioned("year_week"))
+    daily.import_weekly_table(data.store, warehouse, WEEKLY.partitioned("year_week"))
     daily.load_newest_snapshot(data.feed, warehouse)
-    return audits.changes_by_week(nans_to_nulls(data.store), table.read())
+    return audits.changes_by_week(warehouse)
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +185,33 @@ def jdbc_roundtrip(
     database = database or Database.of_session(spark)
     database.write(nans_to_nulls(Datasets(spark, data_dir).store), table, WEEKLY.key)
     columns = ["country", "year_week", "population", "note", "cumulative_count", "updated_at"]
-    rows = database.read(spark, table, [*columns, "indicator"], text_equals={"indicator": CASES})
+    rows = database.read(spark, table, [*columns, "indicator"], equals={"indicator": CASES})
     # A database whose collation ignores case lets "Cases" through as well.
     return rows.where(F.col("indicator").rlike(rf"\A{CASES}\z")).select(*columns)
+
+
+def jdbc_initial_load(
+    spark: SparkSession, data_dir: str, *, database: Database | None = None
+) -> DataFrame:
+    """Load all downloads into keyed database tables, and show their rules and control totals."""
+    data, database = Datasets(spark, data_dir), database or Database.of_session(spark)
+    downloads = (data.feed_files, data.country_files, data.vaccination_files)
+    relational.first_load(*downloads, database, Warehouse.scratch(spark), FIRST_LOAD_DATE)
+    names = [spec.name for spec in relational.TABLES]
+    return stack("table_name", {n: relational.describe_table(spark, database, n) for n in names})
+
+
+def jdbc_daily_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    table: str = "epiledger_weekly",
+) -> DataFrame:
+    """A database copy of the weekly table after the oldest snapshot is upserted there."""
+    data, database = Datasets(spark, data_dir), database or Database.of_session(spark)
+    database.write(nans_to_nulls(data.store), table, WEEKLY.key)
+    if run_date := data.feed.agg(F.min("snapshot_date")).first()[0]:
+        snapshot = data.feed.where(F.col("snapshot_date") == run_date)
+        relational.daily_load(snapshot, database, table, Warehouse.scratch(spark), run_date)
+    return database.read(spark, table, WEEKLY.schema.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from epiledger.plans.intake.sql import JSON_RECORDS, csv_lines, standard_name
+from epiledger.plans.intake.sql import JSON_RECORDS, csv_lines, json_text, standard_name
 from epiledger.plans.shared_sql import (
     FEED,
     FIELDS,
@@ -18,20 +18,16 @@ from epiledger.plans.shared_sql import (
     number,
     trimmed,
 )
-from epiledger.schemas import BIGINT, COUNTRIES, DATE, DOUBLE, VACCINATIONS, WEEKLY, TableSpec
+from epiledger.schemas import BIGINT, COUNTRIES, DATE, DOUBLE, TEXT, VACCINATIONS, WEEKLY, TableSpec
 
 
 def _day(text: str) -> str:
     return rf"CASE WHEN {text} ~ '\d\d\d\d-\d\d-\d\d' THEN try_cast({text} AS DATE) END"
 
 
-def _was_read(name: str, text: str) -> str:
-    return f"({name} IS NOT NULL OR {text} IS NULL OR lower(trim({text})) = 'nan')"
-
-
-def _typed_csv(table: str, spec: TableSpec) -> str:
-    """A query for the readable records of the right width, with their ``file_id``."""
-    columns, readable = [], []
+def _judged_csv(table: str, spec: TableSpec) -> str:
+    """A query for the typed records, with their ``file_id`` and the ``fault`` of each, if any."""
+    columns, unreadable = [], []
     for position, field in enumerate(spec.input_schema, start=1):
         read = {BIGINT: integer, DOUBLE: number, DATE: _day}.get(field.dataType, str)
         if field.name in spec.decimal_comma:
@@ -39,45 +35,133 @@ def _typed_csv(table: str, spec: TableSpec) -> str:
         elif field.name in spec.trimmed:
             read = trimmed
         columns.append(f"{read(f'present[{position}]')} AS {field.name}")
-        readable.append(_was_read(field.name, f"present[{position}]"))
+        unreadable.append(f"({field.name} IS NULL AND present[{position}] IS NOT NULL)")
+    keyless = " OR ".join(f"coalesce({part}::TEXT, '') = ''" for part in spec.key)
     return f"""
-        SELECT file_id, {", ".join(columns)} FROM {csv_lines(table)}
-        WHERE line_number > 1 AND len(fields) = {len(columns)} AND {" AND ".join(readable)}
+        SELECT file_id, {", ".join(columns)},
+               CASE WHEN len(fields) <> {len(columns)} THEN 'field_count'
+                    WHEN {" OR ".join(unreadable)} THEN 'unreadable_value'
+                    WHEN {keyless} THEN 'missing_key' END AS fault
+        FROM {csv_lines(table)} WHERE line_number > 1
     """
 
 
-_READABLE_RECORD = " AND ".join(_was_read(name, f"(item ->> '{name}')") for name in WEEKLY.fields)
-
-INITIAL_LOAD = f"""
-WITH {JSON_RECORDS},
-cleaned AS (
-    SELECT DISTINCT * EXCLUDE (file_id, position, item) REPLACE ({trimmed("country")} AS country)
-    FROM records WHERE {_READABLE_RECORD}
+_UNREADABLE_NUMBER = " OR ".join(
+    f"({name} IS NULL AND trim({json_text(name)}, ' ') <> 'NaN')" for name in WEEKLY.values
 )
-SELECT *, DATE '2020-09-07' AS updated_at FROM cleaned WHERE {HAS_KEY}
-QUALIFY count(*) OVER (PARTITION BY {KEY}) = 1
+
+_JUDGED_FEED = f"""
+    WITH {JSON_RECORDS}
+    SELECT file_id, {FIELDS}, CASE WHEN {_UNREADABLE_NUMBER} THEN 'unreadable_value'
+                                   WHEN NOT {HAS_KEY} THEN 'missing_key' END AS fault
+    FROM (SELECT * REPLACE ({trimmed("country")} AS country) FROM records)
 """
 
-INITIAL_LOAD_COUNTRIES = f"""
-WITH good_files AS (
+_GOOD_COUNTRY_FILES = f"""
     SELECT file_id FROM {csv_lines("country_files")}
     WHERE line_number = 1
       AND list_transform(fields, lambda f: {standard_name("f")}) = {COUNTRIES.fields}
-),
-cleaned AS (
-    SELECT DISTINCT * EXCLUDE (file_id) FROM ({_typed_csv("country_files", COUNTRIES)})
-    WHERE file_id IN (FROM good_files) AND country <> ''
-)
-SELECT *, DATE '2020-09-07' AS updated_at FROM cleaned
-QUALIFY count(*) OVER (PARTITION BY country) = 1
 """
 
-VACCINATION_LOAD = f"""
-WITH cleaned AS (
-    SELECT DISTINCT * EXCLUDE (file_id) FROM ({_typed_csv("vaccination_files", VACCINATIONS)})
-    WHERE iso_code IS NOT NULL AND location IS NOT NULL AND date IS NOT NULL
+_JUDGED = {
+    WEEKLY.name: _JUDGED_FEED,
+    COUNTRIES.name: f"""
+        FROM ({_judged_csv("country_files", COUNTRIES)}) WHERE file_id IN ({_GOOD_COUNTRY_FILES})
+    """,
+    VACCINATIONS.name: _judged_csv("vaccination_files", VACCINATIONS),
+}
+
+
+def _undisputed(spec: TableSpec) -> str:
+    """A query for the keys whose sound records agree."""
+    return f"""
+        FROM (SELECT DISTINCT {", ".join(spec.fields)} FROM ({_JUDGED[spec.name]}) WHERE fault IS NULL)
+        QUALIFY count(*) OVER (PARTITION BY {", ".join(spec.key)}) = 1
+    """
+
+
+INITIAL_LOAD = f"SELECT *, DATE '2020-09-07' AS updated_at FROM ({_undisputed(WEEKLY)})"
+
+INITIAL_LOAD_COUNTRIES = f"SELECT *, DATE '2020-09-07' AS updated_at FROM ({_undisputed(COUNTRIES)})"
+
+VACCINATION_LOAD = _undisputed(VACCINATIONS)
+
+
+def _rejects(table: str, spec: TableSpec, bad_file: str, good_files: str) -> str:
+    """A query for the rejected files and records of one table of downloads."""
+    variants = f"count(DISTINCT ({', '.join(spec.values)}))"
+    return f"""
+        SELECT '{table}' AS table_name, 'file' AS unit, file_id,
+               CASE WHEN coalesce(body, '') = '' THEN 'empty_file'
+                    WHEN file_id NOT IN ({good_files}) THEN '{bad_file}' END AS reason
+        FROM {table}
+        UNION ALL
+        SELECT '{table}', 'record', file_id, coalesce(fault, CASE
+            WHEN {variants} OVER (PARTITION BY fault, {", ".join(spec.key)}) > 1
+            THEN 'conflicting_key' END)
+        FROM ({_JUDGED[spec.name]})
+    """
+
+
+LOAD_QUARANTINE = f"""
+SELECT table_name, reason, unit, count(*) AS rejected, count(DISTINCT file_id) AS file_count
+FROM (
+    {_rejects("feed_files", WEEKLY, "bad_json", f"WITH {JSON_RECORDS} SELECT file_id FROM arrays")}
+    UNION ALL
+    {_rejects("country_files", COUNTRIES, "bad_header", _GOOD_COUNTRY_FILES)}
+    UNION ALL
+    {_rejects("vaccination_files", VACCINATIONS, "", "SELECT file_id FROM vaccination_files")}
 )
-SELECT * FROM cleaned QUALIFY count(*) OVER (PARTITION BY iso_code, location, date) = 1
+WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+
+def _cells_by_header(table: str, key: tuple[str, ...]) -> str:
+    return f"""
+        WITH headers AS (
+            SELECT file_id, list_transform(fields, lambda f: {standard_name("f")}) AS names
+            FROM {csv_lines(table)} WHERE line_number = 1
+        ),
+        usable AS (
+            FROM headers
+            WHERE list_has_all(names, {list(key)}) AND list_unique(names) = len(names)
+              AND NOT list_contains(names, '')
+        ),
+        records AS MATERIALIZED (
+            SELECT names, present,
+                   list_transform({list(key)}, lambda k: present[list_position(names, k)]) AS key
+            FROM {csv_lines(table)} JOIN usable USING (file_id)
+            WHERE line_number > 1 AND len(fields) = len(names) AND list_count(key) = len(key)
+        ),
+        cells AS (
+            SELECT key, column_name, present[list_position(names, column_name)] AS cell
+            FROM records, (SELECT DISTINCT unnest(names) AS column_name FROM usable)
+            WHERE column_name NOT IN {list(key)}
+        ),
+        types AS (
+            SELECT column_name, CASE
+                WHEN count(cell) = 0 OR count({number("cell")}) < count(cell) THEN 'string'
+                WHEN count({integer("cell")}) = count(cell) THEN 'bigint'
+                ELSE 'double' END AS inferred_type
+            FROM cells GROUP BY column_name
+        ),
+        typed AS (
+            SELECT DISTINCT key, column_name, inferred_type,
+                   if(inferred_type = 'bigint', {integer("cell")}, NULL) AS bigint_value,
+                   if(inferred_type = 'double', {number("cell")}, NULL) AS double_value,
+                   if(inferred_type = 'string', cell, NULL) AS string_value
+            FROM cells JOIN types USING (column_name)
+        )
+        SELECT '{table}' AS table_name, key[1] AS key_1, key[2] AS key_2, key[3] AS key_3,
+               * EXCLUDE (key)
+        FROM typed QUALIFY count(*) OVER (PARTITION BY key) = (SELECT count(*) FROM types)
+    """
+
+
+LOAD_BY_HEADER = f"""
+({_cells_by_header("vaccination_files", VACCINATIONS.key)})
+UNION ALL
+({_cells_by_header("country_files", COUNTRIES.key)})
 """
 
 _CHANGED_NAMES = ", ".join(
@@ -260,3 +344,46 @@ WITH {STORE}
 SELECT country, year_week, population, note, cumulative_count, updated_at
 FROM store WHERE indicator = 'cases'
 """
+
+JDBC_DAILY_LOAD = f"""
+WITH {STORE}, {WINNERS},
+sent AS (
+    SELECT n.* FROM winners n
+    ANTI JOIN store s
+      ON n.country = s.country AND n.year_week = s.year_week AND n.indicator = s.indicator
+     AND s.updated_at = n.snapshot_date - 1 AND NOT {differs("n", "s")}
+    WHERE n.snapshot_date = (SELECT min(snapshot_date) FROM feed)
+)
+SELECT {FIELDS}, snapshot_date AS updated_at FROM sent
+UNION ALL
+SELECT {FIELDS}, updated_at FROM store ANTI JOIN sent USING ({KEY})
+"""
+
+
+def _described(spec: TableSpec, rows: str) -> str:
+    amounts = {TEXT: "length({})", DATE: "{} - DATE '1970-01-01'"}
+    columns = [
+        f"""struct_pack(
+            column_name := '{field.name}', "position" := {position},
+            nullable := count({field.name}) < count(*),
+            key_position := list_position({list(spec.key)}, '{field.name}'),
+            row_count := count(*), value_count := count({field.name}),
+            total := coalesce(
+                sum({amounts.get(field.dataType, "abs({})").format(field.name)}), 0
+            )::DOUBLE
+        )"""
+        for position, field in enumerate(spec.schema, start=1)
+    ]
+    return f"""
+        SELECT '{spec.name}' AS table_name, unnest(described, recursive := true)
+        FROM (SELECT [{", ".join(columns)}] AS described FROM ({rows}))
+    """
+
+
+DATABASE_TABLE_DEFINITIONS = f"""
+{_described(WEEKLY, INITIAL_LOAD)}
+UNION ALL
+{_described(COUNTRIES, INITIAL_LOAD_COUNTRIES)}
+UNION ALL
+{_described(VACCINATIONS, VACCINATION_LOAD)}
+"""

@@ -45,6 +45,7 @@ class TableSpec:
         key: Columns that identify a row.
         trimmed: Text columns that lose their surrounding white space on the way in.
         decimal_comma: Numeric columns that the publisher writes like ``48,5``.
+        nan_is_missing: Whether the text ``NaN`` is a missing number, and not an unreadable one.
         partition_by: Column with one folder per value. In a keyed table it must be part of the
             key, so that an update never moves a row to another folder.
         buckets: Instead of partitions, how many buckets the rows are hashed into by their key.
@@ -56,6 +57,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     trimmed: tuple[str, ...] = ()
     decimal_comma: tuple[str, ...] = ()
+    nan_is_missing: bool = False
     partition_by: str | None = None
     buckets: int | None = None
 
@@ -111,6 +113,7 @@ WEEKLY = TableSpec(
     ),
     key=("country", "year_week", "indicator"),
     trimmed=("country",),
+    nan_is_missing=True,
 )
 
 _COUNTRY_SCHEMA = schema_of(

@@ -59,9 +59,13 @@ def stream_parquet(
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """CSV files with a header. Types are inferred unless given, and a malformed record raises."""
+    """CSV files of any size with one common header. Types are inferred unless given.
+
+    A malformed record raises, and so does a file with other columns or another order of them.
+    """
+    strict = {"mode": "FAILFAST", "enforceSchema": False}
     return spark.read.csv(
-        path, schema, header=True, inferSchema=schema is None, mode="FAILFAST", **CSV_DIALECT
+        path, schema, header=True, inferSchema=schema is None, **strict, **CSV_DIALECT
     )
 
 

@@ -1,26 +1,36 @@
-"""Publishing tables to a relational database, and reading them back in parallel."""
+"""Publishing tables to a relational database, and reading them back in parallel.
+
+Tasks commit one by one, so they never write to the user's table. They fill a staging table, and one
+transaction inside the database then swaps it in, appends it or upserts it. A write that stops leaves
+the table as it was and can be run again.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from epiledger.operators.constraints import ConstraintError, require_valid_key
+from epiledger.schemas import TEXT
 from epiledger.scratch import runs_locally, scratch_folder
 from epiledger.sources import filesystem
-from epiledger.sources.tables import WriteMode
+from epiledger.sources.jdbc_session import ColumnDefinition, JdbcSession, transaction
+from epiledger.sources.tables import TableExistsError, WriteMode
 
 URL_SETTING = "spark.epiledger.jdbc.url"
 
-# A parallel read needs an evenly spread number to cut the table by, and text keys are none.
-_SLICE = "read_slice"
-_SLICES = 1024
-
-_SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+# Text of unlimited length cannot be indexed everywhere. A longer key gets a wider column.
+_KEY_WIDTH = 1024
 
 
 @dataclass(frozen=True)
@@ -57,60 +67,186 @@ class Database:
         return cls(f"jdbc:derby:{path}/database;create=true", connections=4)
 
     def write(
-        self, rows: DataFrame, table: str, key: Sequence[str], mode: WriteMode = "replace"
+        self,
+        rows: DataFrame,
+        table: str,
+        key: Sequence[str],
+        mode: WriteMode = "replace",
+        constraints: bool = False,
     ) -> None:
-        """Write rows in batches, with a ``read_slice`` column made from their key.
+        """Replace a table with ``rows``, append them, or fail if it exists.
 
-        Each task commits on its own, so an executor that is lost just after its commit has its rows
-        written twice. The table is therefore counted afterwards. If it is off, it is replaced once
-        more, or after an append an error is raised.
+        A new table has exactly the rows' columns and an index on ``key``, which must hold no null.
+        With ``constraints`` that is its primary key, and every column without a null is NOT NULL.
         """
-        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        sliced = rows.withColumn(_SLICE, F.pmod(F.hash(*key), F.lit(_SLICES)))
-
-        def save(part: DataFrame, how: WriteMode) -> int:
-            part.write.jdbc(self.url, table, _SAVE_MODES[how], options)
-            return self.count(rows.sparkSession, table)
-
-        expected = rows.count() + (save(sliced.limit(0), mode) if mode == "append" else 0)
-        found = save(sliced, mode)
-        if found != expected and mode != "append":
-            found = save(sliced, "replace")
-        if found != expected:
-            raise RuntimeError(f"{table} holds {found} rows instead of {expected}")
-
-    def count(self, spark: SparkSession, table: str) -> int:
-        """A table's rows, counted by the database."""
-        query = f"(SELECT COUNT(*) AS total FROM {table}) counted"
-        return int(spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0])
+        if mode not in ("replace", "append", "fail"):
+            raise ValueError(f"Unknown write mode {mode!r}")
+        spark = rows.sparkSession
+        exists = bool(self.columns(spark, table))
+        if exists and mode == "fail":
+            raise TableExistsError(f"{table} exists already")
+        with self._staged(rows, table, key, constraints) as staging, self.connect(spark) as session:
+            if exists and mode == "append":
+                session.execute(_insert_all(session, staging, table))
+            else:
+                session.drop(table)
+                session.rename(staging, table)
+
+    def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
+        """Insert new keys into an existing table and overwrite known ones, nulls included.
+
+        Only ``rows`` are sent. An incomplete or repeated key among them blocks the write.
+        """
+        require_valid_key(rows, key)
+        with self._staged(rows, table, key) as staging, self.connect(rows.sparkSession) as session:
+            target = _by_name(session.columns(table))
+            same_key = " AND ".join(
+                _same_value(session, f"sent.{session.quoted(part)}", table, target[part.lower()])
+                for part in key
+            )
+            session.execute(
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} sent WHERE {same_key})",
+                _insert_all(session, staging, table),
+            )
 
     def read(
         self,
         spark: SparkSession,
         table: str,
         columns: Sequence[str],
-        text_equals: Mapping[str, str] | None = None,
+        equals: Mapping[str, str | date] | None = None,
     ) -> DataFrame:
-        """Read a table made by :meth:`write`. The database applies the columns and the filter."""
-        selected = ", ".join(_identifier(name) for name in [*columns, _SLICE])
-        tests = [_matches_exactly(name, text) for name, text in (text_equals or {}).items()]
-        where = f" WHERE {' AND '.join(tests)}" if tests else ""
-        return spark.read.jdbc(
-            self.url,
-            f"(SELECT {selected} FROM {table}{where}) wanted",
-            column=_SLICE,
-            lowerBound=0,
-            upperBound=_SLICES,
-            numPartitions=self.connections,
-            properties={"fetchsize": "10000", **self.properties},
-        ).drop(_SLICE)
-
-
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _matches_exactly(column: str, text: str) -> str:
-    """LIKE without wildcards. Some databases pad both sides of ``=``, or refuse it on long text."""
-    pattern = re.sub(r"[!%_]", r"!\g<0>", text).replace("'", "''")
-    return f"{_identifier(column)} LIKE '{pattern}' ESCAPE '!'"
+        """Some columns of any table's matching rows. The database applies both restrictions.
+
+        Each connection reads one range of an indexed column. A table without an index has one reader.
+        """
+        with self.connect(spark) as session:
+            known = _by_name(session.columns(table))
+            tests = [
+                _equals(session, known[name.lower()], value) for name, value in (equals or {}).items()
+            ]
+            ranges = _ranges(session, table, known, self.connections)
+        predicates = [" AND ".join([f"({part})", *tests]) for part in ranges]
+        options = {"fetchsize": "10000", **self.properties}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options).select(
+            *columns
+        )
+
+    def columns(self, spark: SparkSession, table: str) -> list[ColumnDefinition]:
+        """A table's definition as the database reports it, or nothing if it does not exist."""
+        with self.connect(spark) as session:
+            return session.columns(table)
+
+    def connect(self, spark: SparkSession) -> AbstractContextManager[JdbcSession]:
+        """One transaction, for statements that run inside the database."""
+        return transaction(spark, self.url, self.properties)
+
+    @contextmanager
+    def _staged(
+        self, rows: DataFrame, beside: str, key: Sequence[str], constraints: bool = False
+    ) -> Iterator[str]:
+        """A new, indexed table with each row once. It is dropped unless the block renames it.
+
+        An executor that is lost just after its commit has its rows written twice. The table is
+        therefore counted, and filled once more if the count is off.
+        """
+        spark, name = rows.sparkSession, f"staging_{uuid.uuid4().hex[:16]}"
+        staging = "".join(beside.rpartition(".")[:2]) + name
+        expected, schema, key_types = _definition(rows, key, constraints)
+        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        typed = {"createTableColumnTypes": key_types} if key_types else {}
+
+        def fill() -> int:
+            spark.createDataFrame([], schema).limit(0).write.jdbc(
+                self.url, staging, "overwrite", options | typed
+            )
+            rows.write.jdbc(self.url, staging, "append", options)
+            with self.connect(spark) as session:
+                return session.count(staging)
+
+        try:
+            if fill() != expected and fill() != expected:
+                raise RuntimeError(f"Twice the database got other than {expected} rows for {beside}")
+            with self.connect(spark) as session:
+                parts = ", ".join(map(session.quoted, key))
+                if constraints:
+                    session.execute(f"ALTER TABLE {staging} ADD PRIMARY KEY ({parts})")
+                else:
+                    session.execute(f"CREATE INDEX {name}_key ON {staging} ({parts})")
+            yield staging
+        finally:
+            with self.connect(spark) as session:
+                session.drop(staging)
+
+
+def _definition(
+    rows: DataFrame, key: Sequence[str], constraints: bool
+) -> tuple[int, StructType, str]:
+    """In one pass: the number of rows, their schema with its NOT NULL rules, and the key's types."""
+    texts = [part for part in key if rows.schema[part].dataType == TEXT]
+    total, values, longest = rows.agg(
+        F.count("*"),
+        F.struct(*[F.count(name).alias(name) for name in rows.columns]),
+        F.array(*[F.greatest(F.max(F.octet_length(part)), F.lit(_KEY_WIDTH)) for part in texts]),
+    ).first()
+    if any(values[part] < total for part in key):
+        raise ConstraintError(f"Key {tuple(key)} has null values.")
+    fields = [
+        StructField(column.name, column.dataType, values[column.name] < total or not constraints)
+        for column in rows.schema
+    ]
+    key_types = ", ".join(f"`{part}` VARCHAR({width})" for part, width in zip(texts, longest))
+    return total, StructType(fields), key_types
+
+
+def _by_name(columns: list[ColumnDefinition]) -> dict[str, ColumnDefinition]:
+    if not columns:
+        raise FileNotFoundError("The database has no such table")
+    return {column.name.lower(): column for column in columns}
+
+
+def _insert_all(session: JdbcSession, staging: str, table: str) -> str:
+    sent, target = [column.name for column in session.columns(staging)], session.columns(table)
+    into = ", ".join(session.quoted(_by_name(target)[name.lower()].name) for name in sent)
+    return f"INSERT INTO {table} ({into}) SELECT * FROM {staging}"
+
+
+def _is_text(column: ColumnDefinition) -> bool:
+    return re.search("(?i)char|text|clob", column.sql_type) is not None
+
+
+def _same_value(session: JdbcSession, sent: str, table: str, column: ColumnDefinition) -> str:
+    """Exact equality. Some databases pad both sides of ``=``, or refuse it on long text."""
+    stored = f"{table}.{session.quoted(column.name)}"
+    if not _is_text(column):
+        return f"{sent} = {stored}"
+    short = f"CAST({stored} AS VARCHAR(4000))" if "CLOB" in column.sql_type.upper() else stored
+    return f"{sent} = {short} AND LENGTH({sent}) = LENGTH({stored})"
+
+
+def _equals(session: JdbcSession, column: ColumnDefinition, value: str | date) -> str:
+    """A test for a day, or for exact text: LIKE without wildcards, which nothing pads."""
+    if isinstance(value, date):
+        return f"{session.quoted(column.name)} = {{d '{value.isoformat()}'}}"
+    pattern = re.sub(r"[!%_]", r"!\g<0>", value)
+    return f"{session.quoted(column.name)} LIKE {session.literal(pattern)} ESCAPE '!'"
+
+
+def _ranges(
+    session: JdbcSession, table: str, known: Mapping[str, ColumnDefinition], parts: int
+) -> list[str]:
+    """Conditions that cut a table into about equal parts, in the database's own sort order."""
+    name = session.indexed_column(table)
+    if not name:
+        return ["1 = 1"]
+    column, rows = session.quoted(name), session.count(table)
+    in_order = f"SELECT {column} FROM {table} ORDER BY {column}"
+    offsets = [rows * part // parts for part in range(1, parts)]
+    found = [session.value(f"{in_order} OFFSET {n} ROWS FETCH FIRST 1 ROWS ONLY") for n in offsets]
+    is_number = re.search("(?i)int|dec|num|double|float|real", known[name.lower()].sql_type)
+    distinct = [text for text in dict.fromkeys(found) if text is not None]
+    bounds = distinct if is_number else [session.literal(text) for text in distinct]
+    if not bounds:
+        return ["1 = 1"]
+    middle = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *middle, f"{column} >= {bounds[-1]}"]

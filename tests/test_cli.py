@@ -131,6 +131,24 @@ def test_a_table_is_published_to_a_database(spark, run, loaded):
     assert tuples(database.read(spark, "countries", ["country"])) == [("Arvo",), ("Borda",)]
 
 
+def test_only_recent_changes_are_sent_to_a_database(spark, run, loaded, tmp_path):
+    database = Database.embedded(spark)
+    assert run("publish", "weekly", "--url", database.url, "--constraints") == 0
+    (tmp_path / "second.json").write_text(counts(Arvo=30, Borda=20))
+    assert run("daily-load", "--feed", tmp_path / "second.json", "--run-date", DAY_2) == 0
+    assert run("publish", "weekly", "--url", database.url, "--changed-since", DAY_2) == 0
+    rows = database.read(spark, "weekly", ["country", "cumulative_count", "updated_at"])
+    assert tuples(rows) == [("Arvo", 30, DAY_2), ("Borda", 20, DAY_1)]
+
+
+def test_csv_files_with_their_columns_in_different_orders(spark, run, warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text("k,a,b\nx,1,2\nbroken\n")
+    (tmp_path / "in" / "2.csv").write_text("k,b,a\ny,3,4\n")
+    assert run("table-load", "misc", "both", "--files", tmp_path / "in", "--key", "k") == 0
+    assert tuples(spark.table(warehouse.sql_name("misc", "both"))) == [("x", 1, 2), ("y", 4, 3)]
+
+
 def test_the_key_check_gives_a_verdict_per_dataset(spark, tmp_path):
     sheet = [{"line_id": 1, "country": "Arvo"}, {"line_id": 2, "country": "Arvo "}]
     datasets = {"country_sheet": sheet, "weekly_feed": [feed_row(1, DAY_1, "Arvo", 1)]}

@@ -124,6 +124,49 @@ def test_rows_of_any_shape_can_be_loaded(spark, warehouse, key):
     assert tuples(warehouse.table(spec).read()) == [("x", 0.5)]
 
 
+def test_nan_is_missing_in_the_feed_and_unreadable_in_a_csv(spark, warehouse):
+    feed_files = documents(
+        spark, json_file((NAN, 1), ("Arvo", "NaN"), ("NaN", 2)), json_file(("Borda", float("inf")))
+    )
+    country_files = documents(spark, country_file(("Arvo", "nan"), ("Borda", "NaN"), ("Corin", "NA")))
+    summaries = full.initial_load(feed_files, country_files, warehouse, RUN_DATE)
+    assert summaries["weekly"].rejected == {"missing_key": 1, "not_a_json_array": 1}
+    assert summaries["countries"] == full.FullLoadSummary(1, {"unreadable_value": 2})
+    assert weekly_rows(warehouse) == [("Arvo", None, RUN_DATE), ("NaN", 2, RUN_DATE)]
+
+
+def test_wide_files_in_any_column_order_load_under_their_key(spark, warehouse):
+    extra = {f"m{n}": n for n in range(60)}
+    names, values = ",".join(extra), ",".join(map(str, extra.values()))
+    first = [f"Code,Doses,{names}", f"007,1,{values}", f"8,1.5,{values}", f"NA,text,{values}", "9,2"]
+    second = [f"{names},doses,code", f"{values},1.0,007", f"{values},2,8"]
+    files = documents(spark, "\n".join(first), "\n".join(second), "code\n10", "doses\n1", None)
+
+    table, summary = full.load_by_header(files, ["code"], warehouse, "health", "wide")
+
+    assert dict(table.read().dtypes) == {"code": "string", "doses": "double"} | dict.fromkeys(
+        extra, "bigint"
+    )
+    assert tuples(table.read(), "code", "doses", "m59") == [("007", 1, 59), ("10", None, None)]
+    assert tuples(warehouse.quarantine(table.spec).read(), "file_id", "position", "reject_reason") == [
+        (1, 2, "conflicting_key"),
+        (1, 3, "missing_key"),
+        (1, 4, "wrong_field_count"),
+        (2, 2, "conflicting_key"),
+        (4, None, "unexpected_header"),
+        (5, None, "failed_download"),
+    ]
+    assert (summary.stored, sum(summary.rejected.values())) == (2, 6)
+
+
+def test_a_header_may_use_the_names_of_the_loads_own_columns(spark, warehouse):
+    header = "Position,Updated At,Reject Reason,Line,Index,_least,Header 1,İl,2020"
+    files = documents(spark, f"{header}\na,1,2,3,4,5,6,7,8")
+    table, _ = full.load_by_header(files, ["position"], warehouse, "misc", "clashes")
+    assert table.read().columns[:3] == ["position", "updated_at", "reject_reason"]
+    assert tuples(spark.table(table.name)) == [("a", *range(1, 9))]
+
+
 def test_daily_load_stamps_only_what_changed(spark, warehouse, layout):
     stored = [("Arvo", 10), ("Borda", NAN), ("Corin", 60), ("Dovia", 7), (" Elbar", 1)]
     rows = store(spark, *[stored_row(*row) for row in stored])
@@ -160,7 +203,7 @@ def test_only_the_weeks_reported_as_rewritten_get_new_files(spark, warehouse):
 
     new_folders = sorted(file.split("/")[-2] for file in set(table.read().inputFiles()) - before)
     assert new_folders == ["year_week=2020-32", "year_week=2020-33"]
-    report = audits.changes_by_week(stored, table.read()).where("rewritten")
+    report = audits.changes_by_week(warehouse).where("rewritten")
     assert tuples(report, "year_week") == [("2020-32",), ("2020-33",)]
 
 

@@ -9,10 +9,11 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from epiledger.plans.loads.daily import import_weekly_table, snapshot_changes
+from epiledger.plans.loads.daily import daily_load, import_weekly_table, snapshot_changes
 from epiledger.registry import all_queries
 from epiledger.schemas import WEEKLY
 from epiledger.sources.datasets import Datasets
+from tests.builders import DAY_1
 
 QUERIES = all_queries()
 
@@ -31,6 +32,25 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@pytest.fixture
+def earlier_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed or written, which a query's last plan does not show."""
+    frames, plans = type(spark.range(1)), []
+    checkpoint, write = frames.checkpoint, DataFrameWriter.parquet
+
+    def checkpointing(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def writing(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(frames, "checkpoint", checkpointing)
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    return plans
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -51,9 +71,19 @@ def plan_of(rows: DataFrame) -> str:
         "similar_countries",
     ],
 )
-def test_no_cross_join_forced_broadcast_or_python(spark, sample_dir, name):
-    plan = plan_of(QUERIES[name](spark, sample_dir))
-    assert not re.findall("Cartesian|Broadcast|EvalPython", plan)
+def test_no_cross_join_forced_broadcast_or_python(spark, sample_dir, earlier_plans, name):
+    plans = [plan_of(QUERIES[name](spark, sample_dir)), *earlier_plans]
+    assert not re.findall("Cartesian|Broadcast|EvalPython", "".join(plans))
+
+
+def test_a_daily_load_reads_and_shuffles_the_stored_rows_once(
+    spark, odd_dir, warehouse, earlier_plans
+):
+    data = Datasets(spark, odd_dir)
+    table = import_weekly_table(data.store, warehouse)
+    daily_load(data.feed, warehouse, DAY_1)
+    (plan,) = [plan for plan in earlier_plans if f"{table.path}/" in plan]
+    assert plan.count(f"{table.path}/") == 1 and plan.count("hashpartitioning") == 2
 
 
 def test_a_report_filters_and_prunes_at_the_scan_and_sorts_only_its_top_rows(spark, sample_dir):

@@ -1,4 +1,4 @@
-"""Reading downloads, files and databases. The damaged inputs are made up for the tests."""
+"""Reading downloads and files. The damaged inputs are made up for the tests."""
 
 from __future__ import annotations
 
@@ -9,13 +9,11 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameWriter
 
 from epiledger.operators.screening import accepted, rejected
 from epiledger.schemas import WEEKLY
 from epiledger.sources import csv_documents, files, json_documents
-from epiledger.sources.jdbc import Database
+from epiledger.sources.csv_inference import records_with_inferred_types
 from tests.builders import documents, frame, tuples
 
 BROKEN_JSON = [
@@ -30,6 +28,8 @@ BROKEN_JSON = [
     "[{'country': 'Arvo'}]",
     "[1]",
     "[null]",
+    '[{"weekly_count": Infinity}]',
+    '[{"extra": -Infinity}]',
 ]
 
 FIELD_TEXT = st.text(' ",;#\\\tNAé報', max_size=5)
@@ -58,6 +58,13 @@ def test_an_unreadable_number_spoils_only_itself(spark):
     ]
 
 
+def test_a_bare_nan_is_null_in_any_field_and_a_quoted_one_is_text(spark):
+    body = r'[{"country": NaN, "source": "NaN", "continent": "a \": NaN, \\", "note":NaN}]'
+    assert tuples(scan(spark, body), "country", "source", "continent", "note") == [
+        (None, "NaN", 'a ": NaN, \\', None)
+    ]
+
+
 def test_a_download_of_several_megabytes_is_read_whole(spark):
     note = 'a "quoted" ] } \\ ' * 50_000
     records = scan(spark, json.dumps([{"note": note}] + [{"country": "Arvo"}] * 100_000))
@@ -98,11 +105,25 @@ def test_csv_faults_have_reasons(spark):
 
 def test_types_are_inferred_from_all_files(spark):
     bodies = ['a,b,c,d\n 1 ,2,"4,5",NA', "a,b,c,d\n-3,2.5,6,\nx,x"]
-    rows = csv_documents.records_with_inferred_types(documents(spark, *bodies), list("abcd"))
+    rows = records_with_inferred_types(documents(spark, *bodies))
     assert rows.dtypes[-4:] == [("a", "bigint"), ("b", "double"), ("c", "string"), ("d", "string")]
     assert tuples(rows, *"abcd") == [(-3, 2.5, "6", None), (1, 2.0, "4,5", None)]
 
 
+def test_fields_follow_the_header_of_their_own_file(spark):
+    bodies = ["k,a,b\n1,x,2", 'B*,K,"New, One"\n3,4,y', "k,a,A\n5,6,7", "k,(%)\n8,9"]
+    rows = records_with_inferred_types(documents(spark, *bodies))
+    assert rows.columns == ["file_id", "file_name", "position", "b", "k", "a", "new_one"]
+    assert tuples(rows, "k", "a", "b", "new_one") == [(1, "x", 2, None), (4, None, 3, "y")]
+
+
+def test_large_csv_files_must_share_their_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("k,a,b\n1,2,3\n")
+    (tmp_path / "2.csv").write_text("k,b,a\n4,5,6\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        files.read_csv(spark, str(tmp_path)).collect()
+
+
 def test_files_are_read_whole_without_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "day").mkdir()
     (tmp_path / "day" / "a.csv").write_bytes("a\r\né\n".encode("utf-8-sig"))
@@ -123,36 +144,3 @@ def test_csv_files_keep_decimal_commas_as_text(spark, tmp_path):
 def test_json_files_as_arrays_or_lines(spark, tmp_path, body, lines):
     (tmp_path / "a.json").write_text(body)
     assert tuples(files.read_json(spark, str(tmp_path), lines=lines)) == [(None, "x"), (1, None)]
-
-
-def test_the_database_filters_exactly_and_keeps_long_text(spark):
-    kinds = ["it's_1%", "it's_1% ", "it'sx1%", "it's_1", "IT'S_1%", None]
-    rows = [(n, kind, "報" * 70_000) for n, kind in enumerate(kinds)]
-    database = Database.embedded(spark)
-    database.write(frame(spark, "id int, kind string, note string", rows), "t", ["id"])
-    found = database.read(spark, "t", ["id", "note"], text_equals={"kind": kinds[0]})
-    assert found.collect() == [(0, "報" * 70_000)]
-
-
-def test_database_write_modes(spark):
-    database = Database.embedded(spark)
-    database.write(spark.range(9), "t", ["id"], "fail")
-    database.write(spark.range(2), "t", ["id"], "replace")
-    database.write(spark.range(1), "t", ["id"], "append")
-    with pytest.raises(AnalysisException):
-        database.write(spark.range(5), "t", ["id"], "fail")
-    assert tuples(database.read(spark, "t", ["id"])) == [(0,), (0,), (1,)]
-
-
-def test_rows_that_a_retried_task_wrote_twice_are_put_right(spark, monkeypatch):
-    write = DataFrameWriter.jdbc
-
-    def write_twice(writer, url, table, mode, options):
-        monkeypatch.undo()
-        write(writer, url, table, mode, options)
-        write(writer, url, table, "append", options)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    database = Database.embedded(spark)
-    database.write(spark.range(2), "t", ["id"])
-    assert tuples(database.read(spark, "t", ["id"])) == [(0,), (1,)]
