@@ -58,8 +58,8 @@ def close_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of index pairs of the keys that share a trie and differ in at most ``budget`` bits.
 
-    ``keys`` are unsigned, and sorted within each trie; ``starts`` says where the tries begin. A node
-    is then a range of indexes, which splits where the next bit turns from 0 to 1.
+    ``keys`` are unsigned, and sorted within each trie; ``starts`` says where the tries begin. A
+    node is then a range of indexes, which splits where the next bit turns from 0 to 1.
     """
 
     @cache

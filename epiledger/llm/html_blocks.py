@@ -132,7 +132,8 @@ class _BlockReader:
         if text := " ".join("".join(self._parts).split()):
             element = self._stack[-1]
             is_menu = self._only_links and element.zone != ARTICLE
-            self.blocks.append(Block(text, element.block_tag, FURNITURE if is_menu else element.zone))
+            zone = FURNITURE if is_menu else element.zone
+            self.blocks.append(Block(text, element.block_tag, zone))
         self._parts, self._only_links = [], True
 
 

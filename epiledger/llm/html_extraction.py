@@ -1,13 +1,14 @@
 """The main text of web pages, with each host's boilerplate found by a suffix array.
 
 The token streams of a host's pages are concatenated and their suffixes sorted. A run of neighbours
-with a long common prefix is a substring that those pages share. Blocks that such substrings cover are
-boilerplate, and the unique runs between them stay. Markup that declares an article or its furniture
-is heeded too, since an advert that is shown once repeats nowhere and a reprinted article does.
+with a long common prefix is a substring that those pages share. Blocks that such substrings cover
+are boilerplate, and the unique runs between them stay. Markup that declares an article or its
+furniture is heeded too, since an advert that is shown once repeats nowhere and a reprinted article
+does.
 
 A large host is dealt into shards of bounded size. A substring on a given share of the host's pages
-is on that share of some shard's, so the shards' suffix arrays propose every one. A second pass counts
-them over the whole host, which makes the result independent of the sharding.
+is on that share of some shard's, so the shards' suffix arrays propose every one. A second pass
+counts them over the whole host, which makes the result independent of the sharding.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def extract_main_text(
 
 
 def suffix_array(tokens: np.ndarray, room: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes sorted by their first ``depth`` tokens, and whether each differs there from the last.
+    """Suffixes sorted by their first ``depth`` tokens, and which differ there from the one before.
 
     ``room`` is the number of tokens from each position to the end of its page, where its suffix
     stops. The sort is by prefix doubling, and suffixes that tie stay in order of position.
@@ -113,7 +114,7 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int, shard_pages: int) -> Data
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slabs(batch["html"])):
             parsed = [page_blocks(page) for page in rows["html"].to_pylist()]
-            lines = ["\n".join(f"<{tag}> {text}" for text, tag, _ in page) or None for page in parsed]
+            lines = ["\n".join(f"<{b.tag}> {b.text}" for b in page) or None for page in parsed]
             zones = [bytes(block.zone for block in page) for page in parsed]
             rows = rows.drop_columns("html").append_column("blocks", pa.array(lines, pa.string()))
             yield rows.append_column("zones", pa.array(zones, pa.binary()))
@@ -200,7 +201,7 @@ def _main_texts(shard: pa.Table, repeated: pa.Table, rule: BoilerplateRule) -> p
 def _block_repeats(
     stream: _TokenStream, repeated: pa.Table, rule: BoilerplateRule
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per block, on how many pages it repeats (0 if unique) and whether it is the host's template."""
+    """Per block, on how many pages it repeats (0 if unique) and whether it is in the template."""
     positions, which = stream.find(repeated["substring"], rule.min_tokens)
     pages = np.zeros(len(stream.tokens), np.int64)
     pages[positions] = repeated["pages"].to_numpy()[which]

@@ -1,8 +1,8 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Tasks count n-grams per language and Spark adds the counts up. The matrix of log-probabilities, whose
-size does not depend on the corpus, is broadcast. A batch of texts is then scored as a sparse matrix
-of n-gram counts times that matrix. Neither step shuffles any text.
+Tasks count n-grams per language and Spark adds the counts up. The matrix of log-probabilities,
+whose size does not depend on the corpus, is broadcast. A batch of texts is then scored as a sparse
+matrix of n-gram counts times that matrix. Neither step shuffles any text.
 """
 
 from __future__ import annotations
@@ -153,7 +153,8 @@ def _sparse_ngrams(texts: list[str], bits: int) -> Iterator[tuple[slice, np.ndar
     """Sparse matrices of bounded size that add up to the texts' n-gram counts.
 
     Each is in compressed-row form: the texts it covers, where each one's entries start, and the
-    entries' buckets. An n-gram that runs past the end of its text gets the spare bucket ``2**bits``.
+    entries' buckets. An n-gram that runs past the end of its text gets the spare bucket
+    ``2**bits``.
     """
     codes = _folded_codes(texts)
     ends = np.flatnonzero(codes == _END) + 1

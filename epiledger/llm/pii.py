@@ -1,8 +1,8 @@
 """Finding and masking personal data by anchor expansion.
 
 One Aho-Corasick pass over a text finds the anchors: at-signs, plus signs, digits, URL schemes and
-cue words. A small parser for each kind then expands from its anchor to the boundaries of the item and
-validates it. Text without anchors is never parsed, and nothing is shuffled.
+cue words. A small parser for each kind then expands from its anchor to the boundaries of the item
+and validates it. Text without anchors is never parsed, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.corpus import text_or_empty
@@ -113,7 +113,7 @@ PARSERS = (
     _cued("iban", ["iban"], r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}", _is_iban),
     _cued("ssn", ["ssn", "social security"], r"(?!000|666|9)[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     _cued("account", ["account", "acct"], r"[0-9](?:[\x20-]?[0-9]){7,19}"),
-    _cued("local_phone", ["tel", "phone", "mobile"], r"\(?[0-9][\x20().0-9-]{6,20}[0-9]", _is_phone),
+    _cued("local_phone", ["tel", "phone", "mobile"], r"\(?[0-9][ ().0-9-]{6,20}[0-9]", _is_phone),
 )
 
 

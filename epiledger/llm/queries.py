@@ -49,7 +49,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its later copies of passages of 50 words, and where passages repeat."""
+    """Every document without its later copies of 50-word passages, and where passages repeat."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.withColumn("has_repeats", F.col("n_repeated_words") > 0)
 

@@ -97,10 +97,8 @@ def labelled_samples(docs: DataFrame, samples_per_source: int = 5000) -> DataFra
     digest = F.sha2(F.col("id").cast("string"), 256)
     base64 = F.base64(F.unhex(digest))
     letters_and_digits = F.translate(base64, "+/=", "")
-    alphabets = F.array(
-        digest, base64, F.translate(base64, "+/", "-_"), F.upper(letters_and_digits),
-        F.lower(letters_and_digits),
-    )
+    cased = [F.upper(letters_and_digits), F.lower(letters_and_digits)]
+    alphabets = F.array(digest, base64, F.translate(base64, "+/", "-_"), *cased)
     keys = numbers.select(_pick(alphabets, F.col("id")).alias("sample"))
 
     vocabulary = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
@@ -131,9 +129,9 @@ def find_secrets(
     ``access`` (an access key id), ``hex`` (16 or more hex digits) and ``random`` (a token of at
     least ``min_chars`` whose score under ``model`` exceeds ``min_score``).
 
-    Offsets count code points from 0 and ends are exclusive. Spans are ordered by start, then by kind
-    as listed; those of one kind never overlap. Null and empty texts have none. Rows are independent
-    of each other, and an existing column ``spans`` is replaced.
+    Offsets count code points from 0 and ends are exclusive. Spans are ordered by start, then by
+    kind as listed; those of one kind never overlap. Null and empty texts have none. Rows are
+    independent of each other, and an existing column ``spans`` is replaced.
     """
     if min_chars < 2:
         raise ValueError("min_chars must be at least 2")

@@ -29,8 +29,8 @@ _SHINGLES_AT_ONCE = 2**15
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of a whole text, as a signed long.
 
-    Words are separated by ASCII white space, with A to Z in lower case. A bit is set if it is set in
-    the XXH64 of over half of the shingles, repeats included. Fewer words than a shingle are one
+    Words are separated by ASCII white space, with A to Z in lower case. A bit is set if it is set
+    in the XXH64 of over half of the shingles, repeats included. Fewer words than a shingle are one
     shingle, and a null text or one without words gives 0.
     """
     if shingle_words < 1:
@@ -49,8 +49,8 @@ def near_duplicate_groups(
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row; other columns are left out.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the
-    smallest id that links reach. All texts without words share one component. A row whose id is null
-    or repeats is placed by its own text; a component that has only null ids is named null.
+    smallest id that links reach. All texts without words share one component. A row whose id is
+    null or repeats is placed by its own text; a component that has only null ids is named null.
     """
     rows = _with_roots(docs, shingle_words, max_distance)
     return rows.select(

@@ -1,8 +1,8 @@
 """Removing repeated passages with a sparse suffix array.
 
-A window is ``min_words`` consecutive words, and its minimiser is the run of ``seed_words`` inside it
-with the smallest hash. Equal windows choose equal minimisers, so only the suffixes at minimisers are
-kept, about one in sixteen. They are bucketed by their seed, sorted, and compared with their
+A window is ``min_words`` consecutive words, and its minimiser is the run of ``seed_words`` inside
+it with the smallest hash. Equal windows choose equal minimisers, so only the suffixes at minimisers
+are kept, about one in sixteen. They are bucketed by their seed, sorted, and compared with their
 neighbours, and the matches are extended to the left and right until they fill a window. That finds
 every repeated window.
 
@@ -143,7 +143,8 @@ class _Steps:
                 words = _words(row["text"])
                 for anchor in row["sortable"]:
                     end = anchor["first"] + anchor["windows"] + self.min_words - 1
-                    found.append(row | anchor | {"context": b" ".join(words[anchor["first"] : end])})
+                    context = b" ".join(words[anchor["first"] : end])
+                    found.append(row | anchor | {"context": context})
             yield pa.RecordBatch.from_pylist(found, _SUFFIXES)
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +155,8 @@ class _Steps:
                 words, own = _words(row["text"]), _window_starts(row["crowded"])
                 owners += [owner] * len(own)
                 starts += own
-                digests += [xxh3_128_digest(b" ".join(words[at : at + self.min_words])) for at in own]
+                passages = (b" ".join(words[at : at + self.min_words]) for at in own)
+                digests += map(xxh3_128_digest, passages)
             columns = [*rows.select(KEY).take(owners).columns, starts, digests]
             yield pa.record_batch(columns, schema=_WINDOWS)
 

@@ -1,9 +1,9 @@
 """Exact top-k inner-product search by distributed histogram selection.
 
 Queries and candidates are dealt into blocks, and a task scores one block of each at a time. Each
-pass adds the tasks' score histograms up to a global one per query, and narrows that query's range to
-the bin that holds its kth highest score. Once bins are one wide the kth score is known, and a last
-pass keeps what reaches it. Scores are computed again in each pass rather than stored.
+pass adds the tasks' score histograms up to a global one per query, and narrows that query's range
+to the bin that holds its kth highest score. Once bins are one wide the kth score is known, and a
+last pass keeps what reaches it. Scores are computed again in each pass rather than stored.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from epiledger.llm.corpus import stored
@@ -65,10 +65,9 @@ def top_k(
             parts = [work(*scored) for scored in _scored(asking, offered, number_type)]
             return pa.concat_tables(parts) if parts else pa.table({})
 
-        tile = ["query_block", "candidate_block"]
-        left = ranged.withColumns(dict(zip(tile, [_own(query_blocks), _each(candidate_blocks)])))
-        right = candidates.withColumns(dict(zip(tile, [_each(query_blocks), _own(candidate_blocks)])))
-        return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(score_tile, schema)
+        left = _in_tiles(ranged, _own(query_blocks), _each(candidate_blocks))
+        right = _in_tiles(candidates, _each(query_blocks), _own(candidate_blocks))
+        return left.cogroup(right).applyInArrow(score_tile, schema)
 
     ranged = queries.withColumn("low", F.lit(-bound).cast("long"))
     for shift in reversed(range(0, (2 * bound).bit_length(), bin_bits)):
@@ -99,6 +98,11 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, int, float]:
     return rows, count, longest or 0.0
 
 
+def _in_tiles(rows: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
+    tile = {"query_block": query_block, "candidate_block": candidate_block}
+    return rows.withColumns(tile).groupBy(*tile)
+
+
 def _own(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 

@@ -49,7 +49,8 @@ def page_head(
     """
     is_revisit = revisits.isNotNull()
     http = _header(
-        "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size}
+        "HTTP/1.1 200 OK",
+        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size},
     )
     target = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     warc = _header(

@@ -1,8 +1,8 @@
 """A content-addressed web archive.
 
-Each distinct payload is stored once under its SHA-256, and each record's exact head in a second table
-beside the digest that it needs. A join puts the original records together again. The payloads are
-bucketed by digest, so they are shuffled once, on the way in, and a read moves only the heads.
+Each distinct payload is stored once under its SHA-256, and each record's exact head in a second
+table beside the digest that it needs. A join puts the original records together again. The payloads
+are bucketed by digest, so they are shuffled once, on the way in, and a read moves only the heads.
 """
 
 from __future__ import annotations
@@ -84,7 +84,8 @@ class WarcArchive:
         null if that is in another archive. Raises if a stored payload is missing or has changed.
         """
         intact = _verified_digest(F.col("payload"), F.col("digest")).isNotNull()
-        contents = self._payloads().select("digest", F.when(intact, F.col("payload")).alias("content"))
+        content = F.when(intact, F.col("payload")).alias("content")
+        contents = self._payloads().select("digest", content)
         missing = F.raise_error(F.concat(F.lit("The archive lacks the payload "), "digest"))
         payload = F.when(F.col("is_revisit"), b"").otherwise(F.coalesce("content", missing))
         heads = self.spark.read.parquet(f"{self.path}/heads")

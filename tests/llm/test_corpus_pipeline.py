@@ -28,7 +28,8 @@ ROWS = [
 
 def corpus(spark, rows):
     docs = frame(spark, rows, doc_id="int64", text="string", lang="string")
-    return docs.withColumns({"source": F.lit(None).cast("string"), "n_chars": F.lit(0).cast("long")})
+    unset = {"source": F.lit(None).cast("string"), "n_chars": F.lit(0).cast("long")}
+    return docs.withColumns(unset)
 
 
 @pytest.fixture

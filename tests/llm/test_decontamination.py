@@ -73,11 +73,13 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = [(1, None), (2, ""), (3, leak), (3, leak), (3, "clean"), (None, leak), (None, "clean")]
     docs += [(4, " ".join(front + ["x"] * 6)), (4, " ".join(["x"] * 6 + back))]
     docs += [(5, f"{prose(1, 100_000)} {nameless}"), (6, "la " * 3000)]
-    items = [(1, leak), (1, leak), (2, leak), (3, None), (4, "?!"), (None, nameless), (5, "la " * 11)]
+    items = [(1, leak), (1, leak), (2, leak), (3, None), (4, "?!"), (None, nameless)]
+    items.append((5, "la " * 11))
     corpus = with_clashing_columns(documents(spark, docs))
     tests = with_clashing_columns(benchmark(spark, items))
     expected = list(brute_force(docs, items, 10))
-    assert bag(PositionalIndex.build(corpus).contamination(tests).drop("near_items")) == bag(expected)
+    found = PositionalIndex.build(corpus).contamination(tests)
+    assert bag(found.drop("near_items")) == bag(expected)
 
     kept = drop_contaminated(corpus, tests)
     assert kept.columns == corpus.columns
@@ -86,9 +88,11 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_empty_tables(spark):
-    no_items = PositionalIndex.build(documents(spark, [(1, "a b")])).contamination(benchmark(spark, []))
+    index = PositionalIndex.build(documents(spark, [(1, "a b")]))
+    no_items = index.contamination(benchmark(spark, []))
     assert bag(no_items) == bag([(1, 2, 0, [], [])])
-    no_docs = PositionalIndex.build(documents(spark, [])).contamination(benchmark(spark, [(1, "a")]))
+    index = PositionalIndex.build(documents(spark, []))
+    no_docs = index.contamination(benchmark(spark, [(1, "a")]))
     assert no_docs.collect() == []
 
 

@@ -15,8 +15,13 @@ from epiledger.llm import queries
 from epiledger.llm.secret_scan import KINDS, find_secrets, fit_secret_model, labelled_samples
 from tests.llm.corpora import bag, documents, frame, sample_rows, with_clashing_columns
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+NAME = "(?ai)(password|passwd|secret|token|api_?key)"
+ASSIGNMENT = NAME + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+SHAPES = {
+    "assign": (ASSIGNMENT, 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 
 IDENTIFIERS = [
     "internationalization_settings",
@@ -61,7 +66,8 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits]
     keys = ["".join(rng.choices(rng.choice(alphabets), k=32)) for _ in range(200)]
     docs = documents(spark, enumerate(f"é {token} here" for token in keys + IDENTIFIERS))
-    flagged = {row.text[2:-5]: row.spans for row in find_secrets(docs, model).collect() if row.spans}
+    found = find_secrets(docs, model).collect()
+    flagged = {row.text[2:-5]: row.spans for row in found if row.spans}
     assert flagged.keys() <= set(keys)
     assert sum(spans == [("random", 2, 34)] for spans in flagged.values()) >= 0.98 * len(keys)
 

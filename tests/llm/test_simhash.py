@@ -38,7 +38,8 @@ def components(nodes, edges):
 def clustered_keys(seed, centres, count):
     rng = random.Random(seed)
     middles = [rng.getrandbits(64) for _ in range(centres)]
-    noise = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(count))
+    flips = (rng.sample(range(64), rng.randint(0, 5)) for _ in range(count))
+    noise = (sum(1 << bit for bit in bits) for bits in flips)
     return sorted({rng.choice(middles) ^ flipped for flipped in noise})
 
 
@@ -58,7 +59,9 @@ def test_the_trie_join_finds_each_close_pair_once(budget):
     batches = close_pairs(np.array(keys, np.uint64), np.array([0, len(first)]), budget)
     tries = [range(len(first)), range(len(first), len(keys))]
     assert sorted(pair for left, right in batches for pair in zip(left, right)) == [
-        (a, b) for trie in tries for a, b in combinations(trie, 2)
+        (a, b)
+        for trie in tries
+        for a, b in combinations(trie, 2)
         if distance(keys[a], keys[b]) <= budget
     ]
 
@@ -106,5 +109,6 @@ def test_the_sample_documents_equal_brute_force(spark, sample_dir):
     prints = {doc_id: plain_simhash(text) for doc_id, text in docs}
     links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
     assert bag(queries.simhash_groups(spark, sample_dir)) == bag(
-        (doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in components(prints, links).items()
+        (doc_id, f"{prints[doc_id]:016x}", root)
+        for doc_id, root in components(prints, links).items()
     )

@@ -38,8 +38,9 @@ def archive(spark, tmp_path_factory):
 
 
 def test_pages_return_whole_and_large_copies_are_revisits(archive):
+    revisits = dict.fromkeys([7, None], ("revisit", -3))
     assert bag(archive.pages().drop("url")) == bag(
-        (page_id, (html or "").encode(), *(("revisit", -3) if page_id in (7, None) else ("response", None)))
+        (page_id, (html or "").encode(), *revisits.get(page_id, ("response", None)))
         for page_id, _, html in PAGES
     )
 
@@ -120,7 +121,8 @@ def test_an_archive_is_never_overwritten(spark, archive):
 
 def test_a_payload_that_most_pages_share(spark, tmp_path):
     archive = WarcArchive(spark, str(tmp_path))
-    archive.write_pages(pages(spark, [(n, f"http://a.example/{n}", SHARED) for n in range(3000)]), DATE)
+    rows = [(n, f"http://a.example/{n}", SHARED) for n in range(3000)]
+    archive.write_pages(pages(spark, rows), DATE)
     assert bag(archive.pages().select("content", "refers_to")) == {
         (SHARED.encode(), None): 1,
         (SHARED.encode(), 0): 2999,
