@@ -1,9 +1,9 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate, mask and tokenise.
 
 A stage takes a session, the documents that its predecessor kept, and the folder of datasets. Its
-result is written as Parquet to the shared folder and read back, so a lost executor repeats no earlier
-stage. All stages but the last return the columns that they were given, whatever their names. An empty
-input gives an empty result, and texts of any length are processed whole.
+result is written as Parquet to the shared folder and read back, so a lost executor repeats no
+earlier stage. All stages but the last return the columns that they were given, whatever their
+names. An empty input gives an empty result, and texts of any length are processed whole.
 """
 
 from __future__ import annotations
