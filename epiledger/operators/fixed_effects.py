@@ -2,8 +2,9 @@
 
 Units can be as many as the data is large, so their constants are absorbed: each unit's mean is
 taken off its rows. The periods' constants are found by conjugate gradients, with one pass over the
-units per step. No matrix is formed: the driver holds a few numbers per period, of which the calendar
-has half a million weeks. The slope is fitted to what both sets of constants leave unexplained.
+units per step. No matrix is formed: the driver holds a few numbers per period, of which the
+calendar has half a million weeks. The slope is fitted to what both sets of constants leave
+unexplained.
 """
 
 from __future__ import annotations
@@ -136,7 +137,8 @@ def _absorbed_by_units(units: DataFrame, constants: np.ndarray) -> np.ndarray:
             np.add.at(sums, places, np.repeat(totals / lengths[:, None], lengths, axis=0))
         yield pa.record_batch({"place": np.arange(len(sums)), "x": sums[:, 0], "y": sums[:, 1]})
 
-    return _sums_by_place(units.select("places").mapInArrow(add_up, "place long, x double, y double"))
+    parts = units.select("places").mapInArrow(add_up, "place long, x double, y double")
+    return _sums_by_place(parts)
 
 
 def _sums_by_place(parts: DataFrame) -> np.ndarray:

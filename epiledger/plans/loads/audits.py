@@ -61,13 +61,14 @@ def account_for_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def changes_by_week(warehouse: Warehouse) -> DataFrame:
-    """What each week of a partitioned weekly table holds, and what daily loads have changed in it."""
+    """What each week of a partitioned weekly table holds, and what daily loads changed in it."""
     cases = F.sum(F.when(F.col("indicator") == CASES, F.col("weekly_count"))).alias("weekly_cases")
     contents = warehouse.table(WEEKLY).read().groupBy("year_week")
     changes = warehouse.table(REWRITTEN_WEEKS).read().groupBy("year_week")
+    sums = [F.sum(name).alias(name) for name in ("inserted", "updated")]
     return (
         contents.agg(F.count("*").alias("row_count"), cases)
-        .join(changes.agg(*[F.sum(n).alias(n) for n in ("inserted", "updated")]), "year_week", "left")
+        .join(changes.agg(*sums), "year_week", "left")
         .withColumn("rewritten", F.col("inserted").isNotNull())
         .fillna(0, ["inserted", "updated"])
         .select("year_week", "row_count", "inserted", "updated", "rewritten", "weekly_cases")

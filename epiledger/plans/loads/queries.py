@@ -56,7 +56,8 @@ def load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both sets of CSV downloads knowing only their keys, and list the stored cells."""
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
     cells = {}
-    for name, key in {"vaccination_files": VACCINATIONS.key, "country_files": COUNTRIES.key}.items():
+    keys = {"vaccination_files": VACCINATIONS.key, "country_files": COUNTRIES.key}
+    for name, key in keys.items():
         table, _ = full.load_by_header(data.read(name), key, warehouse, "downloads", name)
         cells[name] = table_cells(table.read(), key, key_columns=len(VACCINATIONS.key))
     return stack("table_name", cells)

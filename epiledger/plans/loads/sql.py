@@ -75,14 +75,17 @@ _JUDGED = {
 def _undisputed(spec: TableSpec) -> str:
     """A query for the keys whose sound records agree."""
     return f"""
-        FROM (SELECT DISTINCT {", ".join(spec.fields)} FROM ({_JUDGED[spec.name]}) WHERE fault IS NULL)
+        WITH sound AS (FROM ({_JUDGED[spec.name]}) WHERE fault IS NULL)
+        FROM (SELECT DISTINCT {", ".join(spec.fields)} FROM sound)
         QUALIFY count(*) OVER (PARTITION BY {", ".join(spec.key)}) = 1
     """
 
 
 INITIAL_LOAD = f"SELECT *, DATE '2020-09-07' AS updated_at FROM ({_undisputed(WEEKLY)})"
 
-INITIAL_LOAD_COUNTRIES = f"SELECT *, DATE '2020-09-07' AS updated_at FROM ({_undisputed(COUNTRIES)})"
+INITIAL_LOAD_COUNTRIES = f"""
+SELECT *, DATE '2020-09-07' AS updated_at FROM ({_undisputed(COUNTRIES)})
+"""
 
 VACCINATION_LOAD = _undisputed(VACCINATIONS)
 

@@ -98,7 +98,8 @@ def _fit(days: np.ndarray, shares: np.ndarray, lengths: np.ndarray) -> tuple[np.
         damping[active] = np.maximum(damping[active] * np.where(better, 0.2, 5.0), 1e-9)
         moving = np.abs(gain) > _RELATIVE_TOLERANCE * error + _ABSOLUTE_TOLERANCE
         points = np.repeat(moving, lengths)
-        active, days, shares, lengths = active[moving], days[points], shares[points], lengths[moving]
+        active, lengths = active[moving], lengths[moving]
+        days, shares = days[points], shares[points]
     return best.T, errors
 
 

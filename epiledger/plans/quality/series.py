@@ -66,7 +66,9 @@ def repaired_series(weekly: DataFrame) -> DataFrame:
         return F.when(week == reported, total).otherwise(earlier + (total - earlier) * share)
 
     status = (
-        F.when(filled < reported, "filled").when(total < published, "lowered").otherwise("published")
+        F.when(filled < reported, "filled")
+        .when(total < published, "lowered")
+        .otherwise("published")
     )
     since_earlier = F.sequence(F.coalesce(F.col("earlier_week") + 1, reported), reported)
     return (

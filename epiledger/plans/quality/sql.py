@@ -187,10 +187,13 @@ REPAIR_WEEKLY_SERIES = f"""
 WITH {WEEKS},
 reports AS (
     SELECT country, indicator, monday, cumulative_count,
-           min(cumulative_count) OVER (PARTITION BY country, indicator ORDER BY monday DESC) AS total
+           min(cumulative_count) OVER (PARTITION BY country, indicator ORDER BY monday DESC)
+               AS total
     FROM weeks WHERE isfinite(cumulative_count) AND cumulative_count >= 0
 ),
-spans AS (SELECT country, indicator, min(monday) AS low, max(monday) AS high FROM reports GROUP BY ALL),
+spans AS (
+    SELECT country, indicator, min(monday) AS low, max(monday) AS high FROM reports GROUP BY ALL
+),
 grid AS (FROM spans JOIN calendar ON monday BETWEEN low AND high),
 totals AS (
     SELECT g.country, g.indicator, g.year_week,
@@ -199,8 +202,10 @@ totals AS (
            b.total + (a.total - b.total) * (g.monday - b.monday) / greatest(a.monday - b.monday, 1)
                AS repaired_total
     FROM grid g
-    ASOF JOIN reports b ON b.country = g.country AND b.indicator = g.indicator AND g.monday >= b.monday
-    ASOF JOIN reports a ON a.country = g.country AND a.indicator = g.indicator AND g.monday <= a.monday
+    ASOF JOIN reports b
+      ON b.country = g.country AND b.indicator = g.indicator AND g.monday >= b.monday
+    ASOF JOIN reports a
+      ON a.country = g.country AND a.indicator = g.indicator AND g.monday <= a.monday
 )
 SELECT *, repaired_total - lag(repaired_total) OVER series AS repaired_count
 FROM totals WINDOW series AS (PARTITION BY country, indicator ORDER BY year_week)

@@ -89,8 +89,8 @@ def repoint_table(
 ) -> None:
     """Move an entry on to new folders. It never vanishes, and only changed partitions are touched.
 
-    ``listed`` are the partitions that it has now. Its own location changes last, so a job that stops
-    in between leaves an entry that is still seen to be behind.
+    ``listed`` are the partitions that it has now. Its own location changes last, so a job that
+    stops in between leaves an entry that is still seen to be behind.
     """
     name, column = quoted_name(namespace, spec.name), spec.partition_by
     added = {value: folder for value, folder in partitions.items() if value not in listed}

@@ -17,7 +17,7 @@ from epiledger.sources.csv_documents import columns_in_headers, records_by_heade
 _TYPES = {kind.simpleString(): kind for kind in (TEXT, BIGINT, DOUBLE, DATE)}
 
 # The columns that readers and loads add to a record.
-_TAKEN = {"file_id", "file_name", "position", "reject_reason", "raw_input", "key_conflict", LOAD_DATE}
+_TAKEN = {*"file_id file_name position reject_reason raw_input key_conflict".split(), LOAD_DATE}
 _ORDINARY = re.compile(r"(?!header_[0-9]+\Z)[a-z0-9][a-z0-9_]*")
 
 

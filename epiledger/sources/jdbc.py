@@ -1,8 +1,8 @@
 """Publishing tables to a relational database, and reading them back in parallel.
 
 Tasks commit one by one, so they never write to the user's table. They fill a staging table, and one
-transaction inside the database then swaps it in, appends it or upserts it. A write that stops leaves
-the table as it was and can be run again.
+transaction inside the database then swaps it in, appends it or upserts it. A write that stops
+leaves the table as it was and can be run again.
 """
 
 from __future__ import annotations
@@ -118,12 +118,14 @@ class Database:
     ) -> DataFrame:
         """Some columns of any table's matching rows. The database applies both restrictions.
 
-        Each connection reads one range of an indexed column. A table without an index has one reader.
+        Each connection reads one range of an indexed column. A table without an index has one
+        reader.
         """
         with self.connect(spark) as session:
             known = _by_name(session.columns(table))
             tests = [
-                _equals(session, known[name.lower()], value) for name, value in (equals or {}).items()
+                _equals(session, known[name.lower()], value)
+                for name, value in (equals or {}).items()
             ]
             ranges = _ranges(session, table, known, self.connections)
         predicates = [" AND ".join([f"({part})", *tests]) for part in ranges]
@@ -166,7 +168,7 @@ class Database:
 
         try:
             if fill() != expected and fill() != expected:
-                raise RuntimeError(f"Twice the database got other than {expected} rows for {beside}")
+                raise RuntimeError(f"Twice, other than {expected} rows arrived for {beside}")
             with self.connect(spark) as session:
                 parts = ", ".join(map(session.quoted, key))
                 if constraints:
@@ -182,7 +184,7 @@ class Database:
 def _definition(
     rows: DataFrame, key: Sequence[str], constraints: bool
 ) -> tuple[int, StructType, str]:
-    """In one pass: the number of rows, their schema with its NOT NULL rules, and the key's types."""
+    """In one pass: the number of rows, their schema with NOT NULL rules, and the key's types."""
     texts = [part for part in key if rows.schema[part].dataType == TEXT]
     total, values, longest = rows.agg(
         F.count("*"),

@@ -286,7 +286,7 @@ class StoredTable:
             catalog.drop_table(self.spark, self.name)
             return
         parent, _, listed_write = catalog.location_of(self.spark, self.name).rpartition("/write=")
-        listed = version.earlier(self.spark, self.path, listed_write) if parent == self.path else None
+        listed = parent == self.path and version.earlier(self.spark, self.path, listed_write)
         if listed == version:
             return
         as_stored = replace(

@@ -89,7 +89,8 @@ def test_the_database_enforces_the_rules_derived_from_the_rows(spark, database):
 @pytest.mark.parametrize("text_type", ["VARCHAR(20)", "CLOB"])
 def test_an_upsert_fits_a_table_that_someone_else_made(spark, database, text_type):
     rows = "(1, 'a'), (2, 'a '), (3, 'b')"
-    execute(spark, database, f"CREATE TABLE t (amount INT, name {text_type})", f"INSERT INTO t VALUES {rows}")
+    execute(spark, database, f"CREATE TABLE t (amount INT, name {text_type})")
+    execute(spark, database, f"INSERT INTO t VALUES {rows}")
     for _ in range(2):
         database.upsert(frame(spark, STOCK, [("a", None), ("c", 4)]), "t", ["name"])
         assert stock(spark, database) == [("a", None), ("a ", 2), ("b", 3), ("c", 4)]
@@ -118,7 +119,8 @@ def test_the_daily_load_sends_all_but_what_yesterdays_load_wrote(spark, database
     snapshot = feed(spark, *[feed_row(n, DAY_1, *row) for n, row in enumerate(sent)])
     for _ in range(2):
         relational.daily_load(snapshot, database, "weekly", warehouse, DAY_1)
-    assert tuples(database.read(spark, "weekly", ["country", "cumulative_count", "updated_at"])) == [
+    rows = database.read(spark, "weekly", ["country", "cumulative_count", "updated_at"])
+    assert tuples(rows) == [
         ("Arvo", 1, STORED_ON),
         ("Borda", None, DAY_1),
         ("Borda ", 2, STORED_ON),

@@ -128,7 +128,8 @@ def test_nan_is_missing_in_the_feed_and_unreadable_in_a_csv(spark, warehouse):
     feed_files = documents(
         spark, json_file((NAN, 1), ("Arvo", "NaN"), ("NaN", 2)), json_file(("Borda", float("inf")))
     )
-    country_files = documents(spark, country_file(("Arvo", "nan"), ("Borda", "NaN"), ("Corin", "NA")))
+    densities = [("Arvo", "nan"), ("Borda", "NaN"), ("Corin", "NA")]
+    country_files = documents(spark, country_file(*densities))
     summaries = full.initial_load(feed_files, country_files, warehouse, RUN_DATE)
     assert summaries["weekly"].rejected == {"missing_key": 1, "not_a_json_array": 1}
     assert summaries["countries"] == full.FullLoadSummary(1, {"unreadable_value": 2})
@@ -138,7 +139,7 @@ def test_nan_is_missing_in_the_feed_and_unreadable_in_a_csv(spark, warehouse):
 def test_wide_files_in_any_column_order_load_under_their_key(spark, warehouse):
     extra = {f"m{n}": n for n in range(60)}
     names, values = ",".join(extra), ",".join(map(str, extra.values()))
-    first = [f"Code,Doses,{names}", f"007,1,{values}", f"8,1.5,{values}", f"NA,text,{values}", "9,2"]
+    first = [f"Code,Doses,{names}", f"007,1,{values}", f"8,1.5,{values}", f"NA,x,{values}", "9,2"]
     second = [f"{names},doses,code", f"{values},1.0,007", f"{values},2,8"]
     files = documents(spark, "\n".join(first), "\n".join(second), "code\n10", "doses\n1", None)
 
@@ -148,7 +149,8 @@ def test_wide_files_in_any_column_order_load_under_their_key(spark, warehouse):
         extra, "bigint"
     )
     assert tuples(table.read(), "code", "doses", "m59") == [("007", 1, 59), ("10", None, None)]
-    assert tuples(warehouse.quarantine(table.spec).read(), "file_id", "position", "reject_reason") == [
+    quarantine = warehouse.quarantine(table.spec).read()
+    assert tuples(quarantine, "file_id", "position", "reject_reason") == [
         (1, 2, "conflicting_key"),
         (1, 3, "missing_key"),
         (1, 4, "wrong_field_count"),

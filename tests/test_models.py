@@ -278,7 +278,11 @@ def test_deaths_averted_recovers_a_planted_effect(spark):
 def test_coverage_that_was_not_reported_is_filled_in_and_flagged(spark):
     weeks = week_labels(date(2021, 1, 4), 3)
     names = ["Early", "Late", "Never"]
-    counts = [stored_row(n, week=w, weekly_count=5, indicator="deaths") for n in names for w in weeks]
+    counts = [
+        stored_row(name, week=week, weekly_count=5, indicator="deaths")
+        for name in names
+        for week in weeks
+    ]
     counts.append(stored_row("Never", week="2021-40", weekly_count=5, indicator="deaths"))
     estimates = vaccine_effect.deaths_averted(
         countries(spark, *[{"country": name, "population": 100} for name in names]),

@@ -14,7 +14,7 @@ from epiledger.operators.screening import accepted, rejected
 from epiledger.schemas import WEEKLY
 from epiledger.sources import csv_documents, files, json_documents
 from epiledger.sources.csv_inference import records_with_inferred_types
-from tests.builders import documents, frame, tuples
+from tests.builders import documents, tuples
 
 BROKEN_JSON = [
     "",

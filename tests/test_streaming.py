@@ -108,7 +108,9 @@ def test_a_late_row_is_quarantined_and_a_repeated_batch_is_not(
 
 
 @pytest.mark.parametrize("name", ["latest_figures", "region_totals", "vaccination_coverage"])
-def test_a_batch_of_one_row_touches_one_partition(spark, data, warehouse, tmp_path, monkeypatch, name):
+def test_a_batch_of_one_row_touches_one_partition(
+    spark, data, warehouse, tmp_path, monkeypatch, name
+):
     countries = current_countries(data.sheet).withColumn("population", F.lit(1))
     make_job = partial(getattr(figures, name), warehouse=warehouse)
     if name != "latest_figures":
@@ -136,7 +138,8 @@ def test_a_batch_of_one_row_touches_one_partition(spark, data, warehouse, tmp_pa
 
 
 def test_totals_survive_a_stop_before_their_figures_are_stored(data, warehouse, monkeypatch):
-    job = figures.region_totals(data.stream("weekly_feed"), current_countries(data.sheet), warehouse)
+    countries = current_countries(data.sheet)
+    job = figures.region_totals(data.stream("weekly_feed"), countries, warehouse)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.delattr(StoredTable, "upsert")
         job.run()

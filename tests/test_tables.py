@@ -99,7 +99,7 @@ def test_an_append_that_stops_after_writing_its_files_can_be_run_again(
 
 
 @every_layout
-def test_a_table_never_leaves_the_catalog_while_it_is_rewritten(spark, warehouse, spec, monkeypatch):
+def test_a_table_stays_in_the_catalog_while_it_is_rewritten(spark, warehouse, spec, monkeypatch):
     table = warehouse.table(spec)
     table.write(stock(spark, ("a", 1, 1), ("b", 1, 1)))
     monkeypatch.delattr(catalog, "register_table")
