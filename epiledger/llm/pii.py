@@ -177,7 +177,11 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
 
 def mask_pii(docs: DataFrame) -> DataFrame:
-    """Every row with the items that ``find_pii`` finds masked in ``text``. Null stays null."""
+    """Every row with the items that ``find_pii`` finds masked in ``text``.
+
+    A column ``n_chars`` follows a text that changes. All other rows, null texts among them, and all
+    other columns stay as they are.
+    """
 
     @F.arrow_udf("string")
     def masked_if_needed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -190,5 +194,8 @@ def mask_pii(docs: DataFrame) -> DataFrame:
         for texts in batches:
             yield pa.array([changed(text.as_py()) for text in texts], pa.string())
 
-    text = docs["text"]
-    return docs.withColumn("text", F.coalesce(masked_if_needed(text_or_empty(text)), text))
+    changed_text = masked_if_needed(text_or_empty(docs["text"]))
+    changes = {"text": changed_text, "n_chars": F.length(changed_text)}
+    return docs.withColumns(
+        {name: F.coalesce(new, docs[name]) for name, new in changes.items() if name in docs.columns}
+    )

@@ -12,6 +12,7 @@ QUESTION = prose("question", 15)
 STORY, CLEAN, FOREIGN = prose(1, 900), prose(2, 50), prose(3, 50, "αβγδε")
 # The address is made up.
 LETTER = prose(4, 50) + " ann@example.org"
+MASKED_LETTER = prose(4, 50) + " <EMAIL>"
 ROWS = [
     (1, STORY, "xx"),
     (2, STORY + " extra", "xx"),
@@ -43,7 +44,7 @@ def test_every_stage_takes_effect(spark, data_dir):
     corpus(spark, ROWS).write.parquet(f"{data_dir}/documents.parquet")
     text = BytePairCodec.load(spark).decode(F.col("token_ids")).cast("string")
     assert bag(corpus_pipeline.run(spark, data_dir).select("doc_id", text)) == bag(
-        [(1, STORY), (3, CLEAN), (4, FOREIGN), (None, LETTER.replace("ann@example.org", "<EMAIL>"))]
+        [(1, STORY), (3, CLEAN), (4, FOREIGN), (None, MASKED_LETTER)]
     )
 
 
@@ -64,7 +65,8 @@ def test_each_stage_alone_copes_with_odd_rows(spark, data_dir, name, kept_ids):
     if name != "bpe_encoding":
         assert result.schema == docs.schema
     if name == "pii_masking":
-        assert result.where("NOT n_chars <=> length(text)").isEmpty()
+        changed = result.where("n_chars != 0").select("text", "n_chars")
+        assert bag(changed) == bag([(MASKED_LETTER, len(MASKED_LETTER))])
 
 
 def test_an_empty_corpus(spark, data_dir):
