@@ -8,8 +8,9 @@ names. An empty input gives an empty result, and texts of any length are process
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiledger.llm.bpe import BytePairCodec
 from epiledger.llm.corpus import limit_batch_bytes, read_table, stored
@@ -17,6 +18,7 @@ from epiledger.llm.decontamination import drop_contaminated
 from epiledger.llm.language import fit_language_model, keep_identified
 from epiledger.llm.pii import mask_pii
 from epiledger.llm.simhash import drop_near_duplicates
+from epiledger.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +51,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by masks such as ``<EMAIL>``, and count ``n_chars`` again.
 
-    Every row stays. A null text stays null, and so does its length.
+    Every row stays, and one with a null or clean text is not changed.
     """
     limit_batch_bytes(spark)
-    masked = mask_pii(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    return mask_pii(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into clean token ids.")
+    parser.add_argument("--data", required=True, help="folder of the Parquet datasets")
+    parser.add_argument("--out", required=True, help="new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
