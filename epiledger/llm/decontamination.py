@@ -8,6 +8,7 @@ and the few that survive with those of all the others.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,15 +25,15 @@ _ROW_OVERHEAD_BYTES = 64
 # Anything but ASCII punctuation, white space and control characters.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Every text ends with this term, which no word equals. Its position is the number of words.
+# Every text ends with this mark, which no word equals. Its position is the number of words.
 _END_OF_TEXT = ""
 
-_POSTINGS = "term string, doc long, variant long, position int"
+_POSTINGS = "term long, doc long, variant long, position int"
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Stored ``postings``: a term, the key of a document, and a position in it from 0."""
+    """Stored ``postings``: a word's hash as its term, a document's key, and a position from 0."""
 
     postings: DataFrame
 
@@ -114,7 +115,7 @@ class PositionalIndex:
         )
         near_items = F.array_except("all_items", "items")
         return (
-            self.postings.where(F.col("term") == _END_OF_TEXT)
+            self.postings.where(F.col("term") == _term(F.lit(_END_OF_TEXT)))
             .join(stored(hits), KEY, "left")
             .select(
                 id_of(F.col("doc")).alias("doc_id"),
@@ -152,10 +153,11 @@ def _words(text: Column) -> Column:
 
 
 def _term(word: Column) -> Column:
-    """The word with only A to Z in lower case. For ASCII, ``lower`` does that much faster."""
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, capitals, capitals.lower()))
+    """A 64-bit hash of the word with only A to Z in lower case, which Spark can radix-sort."""
+    capitals = string.ascii_uppercase
+    # Both branches give the same for an ASCII word, but the first is much faster.
+    folded = F.when(F.octet_length(word) == F.length(word), F.lower(word))
+    return F.xxhash64(folded.otherwise(F.translate(word, capitals, capitals.lower())))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
