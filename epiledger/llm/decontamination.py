@@ -14,14 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epiledger.functions.id_sets import id_bit, id_word
 from epiledger.llm.corpus import KEY, filter_by_key, id_of, key_of, stored
 from epiledger.operators.skew import salted_join
 from epiledger.scratch import scratch_folder
+from epiledger.sources.filesystem import temporary_folder
 
 # The most that one side of a join may take in memory to be broadcast. Larger ones are shuffled.
 MAX_BROADCAST_BYTES = 2**25
 _ROW_OVERHEAD_BYTES = 64
 
+# The suspect documents are broadcast as a bit set of this size, however many there are.
+_FILTER_BITS = 2**26
+
 # Anything but ASCII punctuation, white space and control characters.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -82,8 +87,7 @@ class PositionalIndex:
         second = slots.where(rarity == F.least(F.lit(2), "length"))
         others = slots.where(rarity >= F.least(F.lit(3), "length"))
         starts = stored(_intersect(starts, second, self.postings, slop))
-        nearby = _lookup(self.postings, starts.select("doc").distinct(), ["doc"])
-        found = stored(_intersect(starts, others, nearby, slop))
+        found = stored(_intersect(starts, others, _in_documents(self.postings, starts), slop))
         items = windows.select("window", "item_id").distinct()
         return _lookup(found, items, ["window"]).drop("window")
 
@@ -100,7 +104,8 @@ class PositionalIndex:
         own text. Repeated items count once; one without an id hits words but is not listed.
         """
         exact, end = F.col("distance") == 0, F.col("start") + F.col("length")
-        earlier = Window.partitionBy(*KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*KEY).orderBy("start")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         first_new = F.greatest("start", F.max(F.when(exact, end)).over(earlier))
         item = F.col("item_id").cast("string")
         hits = (
@@ -144,7 +149,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
     Each row is judged on its own text, also if its id is null or repeats. Null texts stay.
     """
-    matches = PositionalIndex.build(docs).matches(benchmark, window_words)
+    with temporary_folder(docs.sparkSession) as folder:
+        matches = PositionalIndex.build(docs, f"{folder}/index").matches(benchmark, window_words)
     return filter_by_key(docs, matches.select(*KEY).distinct(), "left_anti")
 
 
@@ -208,6 +214,15 @@ def _intersect(starts: DataFrame, slots: DataFrame, postings: DataFrame, slop: i
     )
 
 
+def _in_documents(postings: DataFrame, documents: DataFrame) -> DataFrame:
+    """The postings of some documents, and of the few others that share a bit of the filter."""
+    place = F.pmod(F.xxhash64(*KEY), F.lit(_FILTER_BITS))
+    word, bit = id_word(place), id_bit(place)
+    words = documents.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return postings.join(F.broadcast(words), is_set, "left_semi")
+
+
 def _lookup(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
     """An inner join that broadcasts ``table`` if it measures small enough, and else is salted."""
     row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _ROW_OVERHEAD_BYTES
