@@ -12,6 +12,7 @@ import base64
 import hashlib
 import heapq
 import os
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,7 +39,9 @@ PRE_TOKEN = regex.compile(
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 2**26
 _CACHED_PIECES = 2**18
-_CACHED_PIECE_CHARS = 64
+_SHORT_PIECE = 64
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+_NO_MERGE = 2**29
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -59,7 +62,7 @@ class BytePairCodec:
             raise ValueError(f"{path} is too large for a vocabulary")
         fields = Path(path).read_bytes().split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+        if any(byte not in ranks for byte in _SINGLE_BYTES):
             raise ValueError(f"{path} lacks a single byte, so it cannot encode every text")
         return cls(spark.sparkContext.broadcast(ranks))
 
@@ -143,12 +146,26 @@ def _ids_sha256(token_ids: Column) -> Column:
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: keep merging the adjacent pair of lowest rank, leftmost first.
-
-    The parts form a linked list and their pairs a heap, so a huge pre-token takes n log n steps.
-    """
+    """The ids of one pre-token: keep merging the adjacent pair of lowest rank, leftmost first."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) > _SHORT_PIECE:
+        return _merge_with_heap(piece, ranks)
+    parts, rank_of = [_SINGLE_BYTES[byte] for byte in piece], ranks.get
+    pairs = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
+    while (lowest := min(pairs)) != _NO_MERGE:
+        at = pairs.index(lowest)
+        merged = parts[at] = parts[at] + parts.pop(at + 1)
+        del pairs[at]
+        if at:
+            pairs[at - 1] = rank_of(parts[at - 1] + merged, _NO_MERGE)
+        if at < len(pairs):
+            pairs[at] = rank_of(merged + parts[at + 1], _NO_MERGE)
+    return [ranks[part] for part in parts]
+
+
+def _merge_with_heap(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges in n log n steps, with the parts in a linked list and pairs in a heap."""
     size, rank_of = len(piece), ranks.get
     after, before = list(range(1, size + 2)), list(range(-1, size))
     pairs = [
@@ -177,10 +194,10 @@ class _PieceCache(dict):
         self.ranks = ranks
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_bytes(piece.encode(), self.ranks), np.int32).tobytes()
+        packed = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
         if len(self) >= _CACHED_PIECES:
             self.clear()
-        if len(piece) <= _CACHED_PIECE_CHARS:
+        if len(piece) <= _SHORT_PIECE:
             self[piece] = packed
         return packed
 
