@@ -6,9 +6,10 @@ are boilerplate, and the unique runs between them stay. Markup that declares an
 furniture is heeded too, since an advert that is shown once repeats nowhere and a reprinted article
 does.
 
-A large host is dealt into shards of bounded size. A substring on a given share of the host's pages
-is on that share of some shard's, so the shards' suffix arrays propose every one. A second pass
-counts them over the whole host, which makes the result independent of the sharding.
+A large host is dealt into shards of bounded size, and each shard reports the substrings that are on
+half the required share of its pages. What goes unreported is then under half that share of the
+host's pages, so every piece of boilerplate has the other half in the reports. Few substrings can,
+however large the host is. A second pass counts those exactly, so the sharding decides nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from epiledger.llm.sequences import spread, token_hashes, window_hashes
 
 _HOST = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SHARD = ["host", "shards", "shard"]
+_COUNTS = "host string, shards int, host_pages long, substring long, pages long"
 
 
 @dataclass(frozen=True)
@@ -70,14 +72,16 @@ def extract_main_text(
         paired = shards.groupBy(*_SHARD).cogroup(every_shard.groupBy(*_SHARD))
         return paired.applyInArrow(lambda shard, known: work(shard, known, rule), schema)
 
-    substring = "host string, shards int, substring long"
-    proposed = shards.groupBy(*_SHARD).applyInArrow(lambda shard: _propose(shard, rule), substring)
-    repeated = (
-        per_shard(proposed.distinct(), _count_pages, f"{substring}, pages long, host_pages long")
-        .groupBy("host", "shards", "substring")
-        .agg(F.sum("pages").alias("pages"), F.sum("host_pages").alias("host_pages"))
-        .where(F.col("pages") >= F.greatest(F.lit(2), rule.min_share * F.col("host_pages")))
-    )
+    def on_share_of_host(counts: DataFrame, share: float) -> DataFrame:
+        return (
+            counts.groupBy("host", "shards", "host_pages", "substring")
+            .agg(F.sum("pages").alias("pages"))
+            .where(F.col("pages") / F.col("host_pages") >= share)
+        )
+
+    reports = shards.groupBy(*_SHARD).applyInArrow(lambda shard: _frequent(shard, rule), _COUNTS)
+    counts = per_shard(on_share_of_host(reports, rule.min_share / 2), _count_pages, _COUNTS)
+    repeated = on_share_of_host(counts, rule.min_share).where(F.col("pages") > 1)
     return per_shard(repeated, _main_texts, "page_id long, url string, text string")
 
 
@@ -107,7 +111,9 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int, shard_pages: int) -> Data
         text_or_empty(pages["html"]).alias("html"),
     )
     needed = F.greatest(F.sum(F.octet_length("html")) / shard_bytes, F.count("*") / shard_pages)
-    sizes = hosted.groupBy("host").agg(F.ceil(needed).cast("int").alias("shards"))
+    sizes = hosted.groupBy("host").agg(
+        F.ceil(needed).cast("int").alias("shards"), F.count("*").alias("host_pages")
+    )
     # Spark broadcasts this table if its files are small. If not, it splits the join's hot hosts.
     large_hosts = stored(sizes.where(F.col("shards") > 1))
 
@@ -119,12 +125,13 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int, shard_pages: int) -> Data
             rows = rows.drop_columns("html").append_column("blocks", pa.array(lines, pa.string()))
             yield rows.append_column("zones", pa.array(zones, pa.binary()))
 
-    columns = "page_id long, url string, host string, shards int, shard int"
+    # The partition separates exact repeats of a row, and is the same on a retry.
+    shard = F.pmod(F.hash(F.spark_partition_id(), "page_id", "url", "html"), "shards") + 1
+    columns = "page_id long, url string, host string, shards int, shard int, host_pages long"
     return (
         hosted.join(large_hosts, "host", "left")
         .fillna({"shards": 1})
-        .withColumn("shard", F.pmod(F.hash("page_id", "url", "html"), "shards") + 1)
-        .select("page_id", "url", *_SHARD, "html")
+        .select("page_id", "url", "host", "shards", shard.alias("shard"), "host_pages", "html")
         .mapInArrow(parse, f"{columns}, blocks string, zones binary")
     )
 
@@ -154,31 +161,39 @@ class _TokenStream:
         return positions, which[positions].astype(np.int64)
 
 
-def _propose(shard: pa.Table, rule: BoilerplateRule) -> pa.Table:
-    """The substrings that are on enough of this shard's pages to be the host's boilerplate."""
-    host, shards = shard["host"][0].as_py(), shard["shards"][0].as_py()
-    if not host:
+def _frequent(shard: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """The long substrings that many of a shard's pages share, with their numbers of pages."""
+    if not shard["host"][0].as_py():
         return pa.table({})
     stream = _TokenStream(shard)
     order, differs = suffix_array(stream.tokens, stream.room, rule.min_tokens)
     heads = np.flatnonzero(differs)
     pages = np.add.reduceat(differs | (np.diff(stream.page[order], prepend=0) != 0), heads)
-    enough = max(rule.min_share * shard.num_rows - 1e-9, 2 if shards == 1 else 1)
-    starts = order[heads][(pages >= enough) & (stream.room[order[heads]] >= rule.min_tokens)]
-    owner = shard.select(["host", "shards"]).take(np.zeros_like(starts))
-    return owner.append_column("substring", pa.array(stream.substrings(rule.min_tokens)[starts]))
+    fewest = 2 if shard["shards"][0].as_py() == 1 else 1
+    frequent = (pages / shard.num_rows >= rule.min_share / 2) & (pages >= fewest)
+    frequent &= stream.room[order[heads]] >= rule.min_tokens
+
+    owner = shard.select(["host", "shards", "host_pages"]).take(np.zeros(frequent.sum(), int))
+    return pa.table(
+        {
+            "host": owner["host"],
+            "shards": owner["shards"],
+            "host_pages": owner["host_pages"].fill_null(shard.num_rows),
+            "substring": stream.substrings(rule.min_tokens)[order[heads[frequent]]],
+            "pages": pages[frequent],
+        }
+    )
 
 
 def _count_pages(shard: pa.Table, proposed: pa.Table, rule: BoilerplateRule) -> pa.Table:
-    """For each proposed substring, how many of the shard's pages hold it, and out of how many."""
+    """For each proposed substring, how many of the shard's pages hold it."""
     if not shard.num_rows or not proposed.num_rows:
         return pa.table({})
     stream = _TokenStream(shard)
     positions, which = stream.find(proposed["substring"], rule.min_tokens)
     once_per_page = np.unique(which * shard.num_rows + stream.page[positions]) // shard.num_rows
     pages = np.bincount(once_per_page, minlength=proposed.num_rows)
-    counted = proposed.drop_columns("shard").append_column("pages", pa.array(pages))
-    return counted.append_column("host_pages", pa.array(np.full_like(pages, shard.num_rows)))
+    return proposed.drop_columns(["shard", "pages"]).append_column("pages", pa.array(pages))
 
 
 def _main_texts(shard: pa.Table, repeated: pa.Table, rule: BoilerplateRule) -> pa.Table:
