@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash.
 
 Texts are reduced to fingerprints where they are read. Copies collapse into one node per fingerprint
-before the trie join, and the links are closed into components by Spark, so neither a task nor the
-driver ever holds a whole group.
+before the trie join, and the links are closed into components by Spark, so no single process ever
+holds a whole group.
 """
 
 from __future__ import annotations
