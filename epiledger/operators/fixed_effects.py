@@ -2,9 +2,8 @@
 
 Units can be as many as the data is large, so their constants are absorbed: each unit's mean is
 taken off its rows. The periods' constants are found by conjugate gradients, with one pass over the
-units per step. No matrix is formed: the driver holds a few numbers per period, of which the
-calendar has half a million weeks. The slope is fitted to what both sets of constants leave
-unexplained.
+units per step. No matrix is formed: only a few numbers per period are collected, and the calendar
+has half a million weeks. The slope is fitted to what both sets of constants leave unexplained.
 """
 
 from __future__ import annotations

@@ -285,9 +285,8 @@ class StoredTable:
         if not version.write_id:
             catalog.drop_table(self.spark, self.name)
             return
-        parent, _, listed_write = catalog.location_of(self.spark, self.name).rpartition("/write=")
-        listed = parent == self.path and version.earlier(self.spark, self.path, listed_write)
-        if listed == version:
+        folder, listed = self._folder(version.write_id), catalog.location_of(self.spark, self.name)
+        if listed == folder:
             return
         as_stored = replace(
             self.spec,
@@ -295,10 +294,11 @@ class StoredTable:
             partition_by=version.partition_by,
             buckets=version.buckets,
         )
-        folder, partitions = self._folder(version.write_id), self._partition_folders(version)
-        entry = (self.spark, self.namespace, as_stored, folder, partitions)
-        if listed and listed.shape == version.shape:
-            catalog.repoint_table(*entry, listed=self._partition_folders(listed))
+        entry = (self.spark, self.namespace, as_stored, folder, self._partition_folders(version))
+        # An entry that is further behind may have been left half moved, so it is built anew.
+        before = Version.numbered(self.spark, self.path, version.number - 1)
+        if before.shape == version.shape and listed == self._folder(before.write_id):
+            catalog.repoint_table(*entry, listed=self._partition_folders(before))
         else:
             catalog.register_table(*entry)
 

@@ -42,16 +42,19 @@ class Version:
         """The last state that was saved under a table's folder."""
         folder = f"{table_path}/_versions"
         files = [name for name in filesystem.list_names(spark, folder) if name[0].isdigit()]
-        return cls._load(spark, table_path, int(files[-1].split(".")[0])) if files else cls()
+        return cls.numbered(spark, table_path, int(files[-1].split(".")[0]) if files else 0)
 
-    def earlier(self, spark: SparkSession, table_path: str, write_id: str) -> Version | None:
-        """The state that a write led to, if it was published no later than this one."""
-        if write_id == self.write_id:
-            return self
-        if self.may_be_followed_by(write_id):
-            return None
-        found = self._load(spark, table_path, _number_of(write_id))
-        return found if found.write_id == write_id else None
+    @classmethod
+    def numbered(cls, spark: SparkSession, table_path: str, number: int) -> Version:
+        """One of the states that were saved under a table's folder."""
+        if not number:
+            return cls()
+        return cls(**json.loads(filesystem.read_text(spark, _file(table_path, number))))
+
+    @property
+    def shape(self) -> tuple:
+        """The columns and the layout."""
+        return self.schema, tuple(self.key), self.partition_by, self.buckets
 
     def save(self, spark: SparkSession, table_path: str) -> None:
         """Make this the table's state. Raises if another writer has taken its number."""
@@ -64,21 +67,8 @@ class Version:
 
     def may_be_followed_by(self, write_id: str) -> bool:
         """Whether a write could still be under way and become the next state."""
-        return _number_of(write_id) > self.number
-
-    @property
-    def shape(self) -> tuple:
-        """The columns and the layout."""
-        return self.schema, tuple(self.key), self.partition_by, self.buckets
-
-    @classmethod
-    def _load(cls, spark: SparkSession, table_path: str, number: int) -> Version:
-        return cls(**json.loads(filesystem.read_text(spark, _file(table_path, number))))
+        return int(write_id.split("-")[0]) > self.number
 
 
 def _file(table_path: str, number: int) -> str:
     return f"{table_path}/_versions/{number:010d}.json"
-
-
-def _number_of(write_id: str) -> int:
-    return int(write_id.split("-")[0])
