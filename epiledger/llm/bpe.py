@@ -9,13 +9,13 @@ stretches between seams hold whole pre-tokens and can be encoded independently.
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
 import os
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -26,10 +26,11 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
 from epiledger.llm.batches import slabs
 from epiledger.llm.corpus import KEY, id_of, key_of, text_or_empty
+from epiledger.schemas import BIGINT, INT, TEXT, schema_of
 
 # How text is split into pre-tokens. Merges never cross their boundaries.
 PRE_TOKEN = regex.compile(
@@ -42,7 +43,7 @@ _CACHED_PIECES = 2**18
 _SHORT_PIECE = 64
 _SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 _NO_MERGE = 2**29
-_ROWS_DECODED_AT_ONCE = 256
+_DIGESTS = schema_of(n_tokens=BIGINT, ids_sha256=TEXT, decoded_sha256=TEXT)
 
 
 @dataclass(frozen=True)
@@ -66,83 +67,79 @@ class BytePairCodec:
             raise ValueError(f"{path} lacks a single byte, so it cannot encode every text")
         return cls(spark.sparkContext.broadcast(ranks))
 
-    def encode(self, docs: DataFrame, chunk_chars: int = 2**16, overlap: int = 256) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, chunk_chars: int = 2**16, overlap: int = 256, digests: bool = False
+    ) -> DataFrame:
         """``doc_id`` and ``token_ids`` of every row's whole ``text``, without special tokens.
 
         The ids do not depend on ``chunk_chars`` or ``overlap``. Null and empty texts have none.
         Each input row gives one output row, also if its id is null or repeats, and other columns
         are left out. A text of one chunk has no seam to find, so it is never shuffled.
+
+        ``digests`` also decodes the ids, and adds ``n_tokens``, ``ids_sha256`` of the ids as
+        little-endian 32-bit integers, and ``decoded_sha256``, which must be that of the text.
         """
         if not 4 <= overlap <= chunk_chars:
             raise ValueError("overlap must be between 4 and chunk_chars")
         texts = docs.select(*key_of(docs), text_or_empty(docs["text"]).alias("text"))
         one_chunk = F.octet_length("text") <= chunk_chars
-        short = self._encode_stretches(texts.where(one_chunk).select("doc", "text"))
-
-        chunks = _overlapping_chunks(texts.where(~one_chunk), chunk_chars, overlap)
-        in_order = F.sort_array(F.collect_list(F.struct("stretch", "token_ids")))
-        long = (
-            self._encode_stretches(_stitched(chunks, chunk_chars, overlap))
-            .groupBy(*KEY, "copies")
-            .agg(F.flatten(in_order["token_ids"]).alias("token_ids"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select("doc", "token_ids")
-        )
-        return short.union(long).select(id_of(F.col("doc")).alias("doc_id"), "token_ids")
+        short = texts.where(one_chunk).select("doc", "text")
+        long = self._encode_in_chunks(texts.where(~one_chunk), chunk_chars, overlap)
+        if digests:
+            # Both steps share one Python worker, which halves a task's memory outside the JVM.
+            long = long.mapInArrow(self._with_digests, schema_of(long.schema, _DIGESTS))
+            short = short.mapInArrow(lambda b: self._with_digests(self._with_ids(b)), long.schema)
+        else:
+            short = short.mapInArrow(self._with_ids, long.schema)
+        encoded = short.union(long).withColumn("doc", id_of(F.col("doc")))
+        return encoded.withColumnRenamed("doc", "doc_id")
 
     def decode(self, token_ids: Column) -> Column:
         """The tokens' bytes, joined. Null, or an array with a null or unknown id, gives null."""
 
         @F.arrow_udf("binary")
-        def decode_tokens(lists: pa.Array) -> pa.Array:
-            by_id = {rank: token for token, rank in self.ranks.value.items()}
-            tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-            step = _ROWS_DECODED_AT_ONCE
-            parts = (lists[start : start + step] for start in range(0, len(lists), step))
-            return pa.concat_arrays([_joined_bytes(part, tokens) for part in parts])
+        def decode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = self._tokens_by_id()
+            return (_joined_bytes(lists, tokens) for lists in batches)
 
         return decode_tokens(token_ids)
 
-    def with_digests(self, encoded: DataFrame) -> DataFrame:
-        """Add ``n_tokens`` and the SHA-256 of the ids and of their decoded bytes to encoded rows.
-
-        The second digest equals that of the original text, which shows that nothing was lost.
-        """
-        ids = F.col("token_ids")
-        return encoded.withColumns(
-            {
-                "n_tokens": F.size(ids).cast("long"),
-                "ids_sha256": _ids_sha256(ids),
-                "decoded_sha256": F.sha2(self.decode(ids), 256),
-            }
+    def _encode_in_chunks(self, texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
+        chunks = _overlapping_chunks(texts, chunk_chars, overlap)
+        stretches = _stitched(chunks, chunk_chars, overlap)
+        encoded = schema_of(stretches.drop("text").schema, token_ids=ArrayType(INT))
+        in_order = F.sort_array(F.collect_list(F.struct("stretch", "token_ids")))
+        return (
+            stretches.mapInArrow(self._with_ids, encoded)
+            .groupBy(*KEY, "copies")
+            .agg(F.flatten(in_order["token_ids"]).alias("token_ids"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc", "token_ids")
         )
 
-    def _encode_stretches(self, stretches: DataFrame) -> DataFrame:
+    def _with_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace ``text``, which starts and ends at pre-token boundaries, by ``token_ids``."""
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids_of = _PieceCache(self.ranks.value).__getitem__
-            for rows in (batch[part] for batch in batches for part in slabs(batch["text"])):
-                texts = rows["text"].to_pylist()
-                packed = [b"".join(map(ids_of, PRE_TOKEN.findall(text))) for text in texts]
-                offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-                yield rows.drop_columns("text").append_column("token_ids", ids)
-
-        ids_field = StructField("token_ids", ArrayType(IntegerType()))
-        return stretches.mapInArrow(encode, StructType([*stretches.drop("text").schema, ids_field]))
-
-
-def _ids_sha256(token_ids: Column) -> Column:
-    """Lower-case hex SHA-256 of encoded ids, taken as little-endian 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        ids = np.asarray(lists.values, "<i4")
-        rows = (ids[start:end] for start, end in pairwise(lists.offsets.to_numpy()))
-        return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
-
-    return digest_ids(token_ids)
+        ids_of = _PieceCache(self.ranks.value).__getitem__
+        for rows in (batch[part] for batch in batches for part in slabs(batch["text"])):
+            texts = rows["text"].to_pylist()
+            packed = [b"".join(map(ids_of, PRE_TOKEN.findall(text))) for text in texts]
+            offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+            yield rows.drop_columns("text").append_column("token_ids", ids)
+
+    def _with_digests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = self._tokens_by_id()
+        for rows in batches:
+            lists = rows["token_ids"]
+            packed = (np.asarray(ids.values, "<i4") for ids in lists)
+            decoded = _joined_bytes(lists, tokens).to_pylist()
+            digests = [[sha256(value).hexdigest() for value in side] for side in (packed, decoded)]
+            columns = [*rows.columns, lists.value_lengths().cast(pa.int64()), *digests]
+            yield pa.record_batch(columns, rows.schema.names + _DIGESTS.names)
+
+    def _tokens_by_id(self) -> pa.Array:
+        by_id = {rank: token for token, rank in self.ranks.value.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -43,9 +43,8 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
-    codec = BytePairCodec.load(spark)
-    encoded = codec.encode(read_table(spark, data_dir, "documents"))
-    return codec.with_digests(encoded).drop("token_ids")
+    docs = read_table(spark, data_dir, "documents")
+    return BytePairCodec.load(spark).encode(docs, digests=True).drop("token_ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

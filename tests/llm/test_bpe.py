@@ -61,8 +61,15 @@ def test_odd_and_very_long_rows_survive_a_round_trip(spark, codec, expected_ids)
     )
 
 
+def test_digests_cover_the_whole_of_a_chunked_text(spark, codec):
+    docs = documents(spark, [(1, prose(1, 200)), (2, None)])
+    chunked = codec.encode(docs, 64, 16, digests=True)
+    assert bag(chunked) == bag(codec.encode(docs, digests=True))
+    assert bag(chunked.select("decoded_sha256")) == bag(docs.fillna("").select(F.sha2("text", 256)))
+
+
 def test_an_empty_table(spark, codec):
-    assert codec.with_digests(codec.encode(documents(spark, []))).collect() == []
+    assert codec.encode(documents(spark, []), digests=True).collect() == []
 
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, codec):
