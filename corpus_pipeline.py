@@ -63,8 +63,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts have no tokens, and repeated rows stay repeated.
     """
     limit_batch_bytes(spark)
-    codec = BytePairCodec.load(spark)
-    return codec.with_digests(codec.encode(docs))
+    return BytePairCodec.load(spark).encode(docs, digests=True)
 
 
 STAGES = [
