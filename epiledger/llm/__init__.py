@@ -3,9 +3,9 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the functions that they run, so executors need the dependencies but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import epiledger
+
+# Tasks carry the functions that they run, so executors need the dependencies but not this library.
+cloudpickle.register_pickle_by_value(epiledger)
