@@ -3,6 +3,9 @@
 One Aho-Corasick pass over a text finds the anchors: at-signs, plus signs, digits, URL schemes and
 cue words. A small parser for each kind then expands from its anchor to the boundaries of the item
 and validates it. Text without anchors is never parsed, and nothing is shuffled.
+
+A card or phone number often touches other digits, such as an expiry date or the next cell of a
+table. Their run is then invalid as a whole, and is searched again at the boundaries of its groups.
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ class Parser(NamedTuple):
     """How one kind of item is read around an anchor.
 
     The parser steps left from the anchor over characters in ``left`` and matches ``shape`` there.
-    The item is the match, or its group ``item`` if the shape has one, and must be ``valid``.
+    The item is the match, or its group ``item`` if the shape has one, and must be ``valid``. If it
+    is not, ``embedded`` says where items lie inside it, which get the kind ``embedded_<kind>``.
     """
 
     kind: str
@@ -36,6 +40,17 @@ class Parser(NamedTuple):
     shape: re.Pattern
     left: str = ""
     valid: Callable[[str], bool] = bool
+    embedded: Callable[[str], Iterable[tuple[int, int]]] = lambda item: ()
+
+
+# How cards are printed: unbroken, in four groups of four, or with 15 digits as four, six and five.
+# The grouped forms must start as a payment network's do, or rows of years would pass for cards.
+_CARD_LAYOUT = re.compile(
+    r"\b(?=([0-9]{16,19}"
+    r"|[3-6][0-9]{3}([\x20-])[0-9]{4}\2[0-9]{4}\2[0-9]{4}"
+    r"|3[47][0-9]{2}([\x20-]?)[0-9]{6}\3[0-9]{5})\b)"
+)
+_PHONE_DIGITS = range(8, 16)
 
 
 def _digits(item: str) -> str:
@@ -47,16 +62,37 @@ def _is_ipv4(item: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card(item: str) -> bool:
-    digits = _digits(item)
-    if not 16 <= len(digits) <= 19:
-        return False
+def _passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(doubled) + sum(map(int, digits[::-2]))) % 10 == 0
 
 
+def _is_card(item: str) -> bool:
+    digits = _digits(item)
+    return 16 <= len(digits) <= 19 and _passes_luhn(digits)
+
+
+def _cards_within(run: str) -> Iterator[tuple[int, int]]:
+    """The whole groups of a run of digits that are laid out as a card and pass its checksum."""
+    end = 0
+    for card in _CARD_LAYOUT.finditer(run):
+        if card.start() >= end and _passes_luhn(_digits(card[1])):
+            end = card.end(1)
+            yield card.span(1)
+
+
 def _is_phone(item: str) -> bool:
-    return 8 <= len(_digits(item)) <= 15
+    return len(_digits(item)) in _PHONE_DIGITS
+
+
+def _phone_at_start(run: str) -> list[tuple[int, int]]:
+    """The longest start of a run that is a phone number and ends a word or a sentence."""
+    ends = [
+        digit.end()
+        for count, digit in zip(range(1, _PHONE_DIGITS.stop), re.finditer("[0-9]", run))
+        if count in _PHONE_DIGITS and run.startswith((" ", ". "), digit.end())
+    ]
+    return [(0, end) for end in ends[-1:]]
 
 
 def _is_ipv6(item: str) -> bool:
@@ -81,7 +117,7 @@ def _cued(kind: str, cues: list[str], item: str, valid: Callable[[str], bool] =
     return Parser(kind, [*anchors, *map(str.capitalize, cues)], re.compile(shape), valid=valid)
 
 
-# Spans are listed in this order of kinds.
+# Spans are listed in this order of kinds, and then the embedded ones likewise.
 PARSERS = (
     Parser(
         "email",
@@ -96,8 +132,20 @@ PARSERS = (
         left=string.digits,
         valid=_is_ipv4,
     ),
-    Parser("card", string.digits, re.compile(r"[0-9]+(?:[\x20-][0-9]+)*"), valid=_is_card),
-    Parser("phone", ["+"], re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), valid=_is_phone),
+    Parser(
+        "card",
+        string.digits,
+        re.compile(r"[0-9]+(?:[\x20-][0-9]+)*"),
+        valid=_is_card,
+        embedded=_cards_within,
+    ),
+    Parser(
+        "phone",
+        ["+"],
+        re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+        valid=_is_phone,
+        embedded=_phone_at_start,
+    ),
     Parser(
         "ipv6",
         ["::", *(f"{digit}:" for digit in string.digits)],
@@ -131,8 +179,8 @@ class Scanner:
         self._anchors.make_automaton()
 
     def spans(self, text: str) -> list[Span]:
-        """``(kind, start, end)`` of each item. An invalid item is skipped whole, not retried."""
-        found, read_to = [], [0] * len(PARSERS)
+        """``(kind, start, end)`` of each item. No parser starts again inside an invalid one."""
+        found, embedded, read_to = [], [], [0] * len(PARSERS)
         for last, (length, numbers) in self._anchors.iter(text):
             anchor = last - length + 1
             for number in numbers:
@@ -143,9 +191,18 @@ class Scanner:
                     start -= 1
                 match = parser.shape.match(text, start)
                 read_to[number] = match.end() if match else anchor + 1
-                if match and parser.valid(match[match.lastgroup or 0]):
-                    found.append((number, *match.span(match.lastgroup or 0)))
-        return [(PARSERS[number].kind, start, end) for number, start, end in sorted(found)]
+                if not match:
+                    continue
+                start, end = match.span(match.lastgroup or 0)
+                if parser.valid(item := text[start:end]):
+                    found.append((number, start, end))
+                else:
+                    embedded += [(number, start + a, start + b) for a, b in parser.embedded(item)]
+        return [
+            (prefix + PARSERS[number].kind, start, end)
+            for prefix, spans in (("", found), ("embedded_", embedded))
+            for number, start, end in sorted(spans)
+        ]
 
 
 def masked(text: str, spans: list[Span]) -> str:

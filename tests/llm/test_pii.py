@@ -78,6 +78,37 @@ def test_masking(text, expected):
     assert masked(text, SCANNER.spans(text)) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("4111 1111 1111 1111 12 27", "<EMBEDDED_CARD> 12 27"),
+        ("5000 4111 1111 1111 1111", "5000 <EMBEDDED_CARD>"),
+        ("4111111111111111 5555-5555-5555-4444", "<EMBEDDED_CARD> <EMBEDDED_CARD>"),
+        ("192.0.2.1 4111111111111111", "<IP> <EMBEDDED_CARD>"),
+        ("3782 822463 10005 or 378282246310005", "<EMBEDDED_CARD> or <EMBEDDED_CARD>"),
+        ("+1 (202) 555-0100 192.0.2.1", "<EMBEDDED_PHONE> <IP>"),
+        ("+1 202 555 0100. 123456 people", "<EMBEDDED_PHONE>. 123456 people"),
+        ("+1 202 555 0100 4111111111111111", "<EMBEDDED_PHONE> <EMBEDDED_CARD>"),
+    ],
+)
+def test_items_that_touch_other_digits_are_masked(text, expected):
+    assert masked(text, SCANNER.spans(text)) == expected
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        " ".join(map(str, range(1900, 2100))),
+        "4111 1111 1111 1112 12 27",
+        "99994111111111111111",
+        "+12345678901234567890 1",
+    ],
+    ids=["years", "wrong_checksum", "inside_a_number", "long_signed_number"],
+)
+def test_other_runs_of_digits_are_left_alone(text):
+    assert SCANNER.spans(text) == []
+
+
 @pytest.mark.parametrize(
     "unit", ["a", "a@", "1", "1.", "1:", "+1 ", "http://", "tel ", "9" * 5000 + "."], ids=len
 )
