@@ -3,6 +3,9 @@
 Tasks count n-grams per language and Spark adds the counts up. The matrix of log-probabilities,
 whose size does not depend on the corpus, is broadcast. A batch of texts is then scored as a sparse
 matrix of n-gram counts times that matrix. Neither step shuffles any text.
+
+A posterior only ranks the known languages, and is close to 1 for any long text. So the model also
+reports how many of a text's letters its language uses at all, which exposes an unknown script.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from epiledger.llm.batches import slabs
 from epiledger.llm.corpus import text_or_empty
@@ -29,6 +33,10 @@ LONGEST_NGRAM = 3
 MAX_MODEL_CELLS = 2**23
 MAX_LANGUAGES = 2**13
 
+# A letter is familiar to a language if it makes up at least this share of its n-grams.
+FAMILIAR_SHARE = 1e-6
+
+_PREDICTION = {"lang_pred": "string", "score": "double", "familiar_letters": "double"}
 _END, _SPACE = 0, ord(" ")
 _MIXER = np.uint32(0x9E3779B1)
 _NGRAMS_AT_ONCE = 2**19
@@ -44,13 +52,14 @@ class LanguageModel:
     bucket_bits: int
 
     def predict(self, text: Column) -> Column:
-        """``struct<lang_pred, score>``: the likeliest language and its posterior probability.
+        """A struct of the likeliest language, ``lang_pred``, and two measures from 0 to 1.
 
-        Ties go to the smallest name. A text that is null or has no letter gets ``und`` and 0, and
-        so does every text if the model knows no language.
+        ``score`` is its posterior probability, and ``familiar_letters`` the share of the text's
+        letters that are familiar to it. Ties go to the smallest name. A text that is null or has no
+        letter gets ``und`` and zeros, and so does every text if the model knows no language.
         """
 
-        @F.arrow_udf("struct<lang_pred: string, score: double>")
+        @F.arrow_udf(from_arrow_schema(pa.schema(_PREDICTION)))
         def predict_language(texts: pa.Array) -> pa.Array:
             parts = [self._classify(texts[rows].to_pylist()) for rows in slabs(texts)]
             return pa.concat_arrays(parts)
@@ -58,18 +67,30 @@ class LanguageModel:
         return predict_language(text_or_empty(text))
 
     def _classify(self, texts: list[str]) -> pa.StructArray:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names = np.full(len(texts), UNDETERMINED, object)
+        scores, familiar = np.zeros((2, len(texts)))
         if self.languages:
+            codes = _folded_codes(texts)
             joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-            for rows, starts, buckets in _sparse_ngrams(texts, self.bucket_bits):
+            for rows, starts, buckets in _sparse_ngrams(codes, self.bucket_bits):
                 for totals, weights in zip(joint, self.log_likelihoods.value):
                     totals[rows] += np.add.reduceat(weights.take(buckets), starts)
             lettered = np.array([any(map(str.isalpha, text)) for text in texts])
+            familiar = self._familiar_letters(codes, joint.argmax(axis=0)) * lettered
             joint = joint[:, lettered]
             names[lettered] = np.array(self.languages, object)[joint.argmax(axis=0)]
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        columns = [pa.array(names, pa.string()), pa.array(scores)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(familiar)]
+        return pa.StructArray.from_arrays(columns, list(_PREDICTION))
+
+    def _familiar_letters(self, codes: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """For each text, the share of its letters that are familiar to the language given for it."""
+        owners = np.cumsum(codes == _END, dtype=np.int32)[codes > _SPACE]
+        buckets = (codes[codes > _SPACE] * _MIXER) >> (32 - self.bucket_bits)
+        weights = self.log_likelihoods.value[languages[owners], buckets]
+        familiar = owners[(weights >= np.log(FAMILIAR_SHARE)) & (weights < 0)]
+        known, letters = (np.bincount(own, minlength=len(languages)) for own in (familiar, owners))
+        return known / np.maximum(letters, 1)
 
 
 def fit_language_model(
@@ -111,23 +132,30 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row with the ``lang_pred`` and ``score`` of its whole ``text``.
+    """Every row with the ``lang_pred``, ``score`` and ``familiar_letters`` of its whole ``text``.
 
     They replace columns of the same names. See ``LanguageModel.predict`` for odd texts.
     """
     prediction = model.predict(docs["text"])
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    return docs.withColumns({name: prediction[name] for name in _PREDICTION})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiar: float = 0.5
+) -> DataFrame:
     """The unchanged rows whose text has a letter and a language of at least ``min_score``.
 
+    At least the share ``min_familiar`` of the letters must be familiar to that language.
     A model that knows no language has no grounds to reject a text with a letter.
     """
     if not model.languages:
         return docs.where(text_or_empty(docs["text"]).rlike(r"\p{L}"))
     prediction = model.predict(docs["text"])
-    return docs.where((prediction.lang_pred != UNDETERMINED) & (prediction.score >= min_score))
+    return docs.where(
+        (prediction.lang_pred != UNDETERMINED)
+        & (prediction.score >= min_score)
+        & (prediction.familiar_letters >= min_familiar)
+    )
 
 
 def _count_ngrams(
@@ -140,7 +168,7 @@ def _count_ngrams(
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             totals = counts[languages.index(language.as_py())]
             for rows in slabs(texts):
-                for _, _, buckets in _sparse_ngrams(texts[rows].to_pylist(), bits):
+                for _, _, buckets in _sparse_ngrams(_folded_codes(texts[rows].to_pylist()), bits):
                     totals += np.bincount(buckets, minlength=len(totals))
     for row, totals in counts.items():
         buckets = np.flatnonzero(totals[:-1]).astype(np.int32)
@@ -149,14 +177,13 @@ def _count_ngrams(
         )
 
 
-def _sparse_ngrams(texts: list[str], bits: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Sparse matrices of bounded size that add up to the texts' n-gram counts.
+def _sparse_ngrams(codes: np.ndarray, bits: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Sparse matrices of bounded size that add up to the n-gram counts of some folded texts.
 
     Each is in compressed-row form: the texts it covers, where each one's entries start, and the
     entries' buckets. An n-gram that runs past the end of its text gets the spare bucket
     ``2**bits``.
     """
-    codes = _folded_codes(texts)
     ends = np.flatnonzero(codes == _END) + 1
     padded = np.pad(codes, (0, LONGEST_NGRAM))
     for low in range(0, len(codes), _NGRAMS_AT_ONCE):

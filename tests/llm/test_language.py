@@ -86,6 +86,15 @@ def test_a_tie_goes_to_the_smallest_name_and_may_be_rejected(spark):
     assert keep_identified(docs, tied).isEmpty()
 
 
+def test_a_script_that_no_language_uses_is_rejected(spark, model):
+    shares = {"abab baba": 1, "abab, ЖЖ 42": 2 / 3, "ab жжжж": 1 / 3, "жук лес " * 500: 0, "42": 0}
+    docs = documents(spark, enumerate(shares)).coalesce(1)
+    found = identify_languages(docs, model).collect()
+    assert {row.text: row.familiar_letters for row in found} == pytest.approx(shares)
+    assert all(row.score >= 0.5 for row in found if row.text != "42")
+    assert bag(keep_identified(docs, model).select("doc_id")) == bag([(0,), (1,)])
+
+
 def test_without_labels_no_language_is_known(spark, model):
     blank = fit_language_model(labelled(spark, []))
     docs = documents(spark, [(1, "abab"), (2, "42")])
