@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from epiledger.operators.constraints import ConstraintError
 from epiledger.plans.dates import REPORT_DAY
-from epiledger.plans.loads import daily, full
+from epiledger.plans.loads import daily, full, late
 from epiledger.plans.quality.keys import check_incoming
 from epiledger.plans.reports.publishing import publish_reports
 from epiledger.plans.reports.view import define_cases_view
@@ -135,6 +135,8 @@ def _catch_up(options: Namespace) -> None:
     """Load every snapshot of a Parquet feed that the weekly table has not taken in yet."""
     warehouse = _warehouse(options)
     feed = warehouse.spark.read.schema(FEED_SCHEMA).parquet(options.feed)
+    if count := late.screen_new_arrivals(feed, warehouse):
+        print(f"Late rows sent to the quarantine: {count}")
     for summary in daily.catch_up(feed, warehouse):
         print(summary)
 

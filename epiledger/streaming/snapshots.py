@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.measures import nan_to_null
 from epiledger.plans.inputs import published_figures
 from epiledger.plans.loads.daily import catch_up
+from epiledger.plans.loads.late import set_aside_late_rows
 from epiledger.schemas import DATE, DOUBLE, TEXT, WEEKLY, TableSpec, schema_of
 from epiledger.sources import filesystem
 from epiledger.sources.staging import staged
@@ -23,8 +24,6 @@ from epiledger.streaming.job import StreamJob, batch_label
 
 _log = logging.getLogger(__name__)
 
-LATE_SNAPSHOT = "late_snapshot"
-
 _KEY_AND_DATE = schema_of(country=TEXT, year_week=TEXT, indicator=TEXT, snapshot_date=DATE)
 
 LAST_TOTALS = TableSpec(
@@ -50,7 +49,7 @@ def incremental_load(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     progress = warehouse.progress_folder("incremental_load")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _set_aside_late_rows(batch, batch_id, warehouse, WEEKLY, progress)
+        _screen_batch_once(batch, batch_id, warehouse, WEEKLY, progress)
         loads = catch_up(batch, warehouse)
         _log.info("Batch %d: %s", batch_id, loads or "no newer snapshot")
 
@@ -63,7 +62,7 @@ def revision_alerts(feed: DataFrame, warehouse: Warehouse, one_part_in: float =
     progress = warehouse.progress_folder("revision_alerts")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _set_aside_late_rows(batch, batch_id, warehouse, LAST_TOTALS, progress)
+        _screen_batch_once(batch, batch_id, warehouse, LAST_TOTALS, progress)
         applied = last_totals.applied_through()
         pending = batch.where(F.col("snapshot_date") > applied) if applied else batch
         figures = published_figures(pending).dropna(subset="cumulative_count")
@@ -79,7 +78,7 @@ def revision_alerts(feed: DataFrame, warehouse: Warehouse, one_part_in: float =
     return StreamJob(feed, process, progress, alerts)
 
 
-def _set_aside_late_rows(
+def _screen_batch_once(
     batch: DataFrame, batch_id: int, warehouse: Warehouse, spec: TableSpec, progress: str
 ) -> None:
     """Quarantine the rows of the snapshots that a table had taken in before this batch.
@@ -91,11 +90,7 @@ def _set_aside_late_rows(
     marker = f"{progress}/screened/{label}"
     if filesystem.list_names(spark, marker):
         return
-    late = batch.where(F.col("snapshot_date") <= warehouse.table(spec).applied_through())
-    if not late.isEmpty():
-        raw_input = F.to_json(F.struct("*")).alias("raw_input")
-        reason = F.lit(LATE_SNAPSHOT).alias("reject_reason")
-        warehouse.set_aside(spec, label, late.select(reason, raw_input))
+    set_aside_late_rows(batch, warehouse, spec, label)
     filesystem.create_text(spark, marker, "")
 
 

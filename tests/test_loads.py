@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import json
 from dataclasses import astuple
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epiledger.operators.constraints import ConstraintError
-from epiledger.plans.loads import audits, daily, full, history
+from epiledger.plans.loads import audits, daily, full, history, late
 from epiledger.schemas import COUNTRIES, VACCINATIONS, WEEKLY
 from epiledger.sources import filesystem
 from epiledger.sources.warehouse import Warehouse
@@ -239,6 +239,33 @@ def test_catch_up_resumes_after_a_stop_between_writing_and_publishing(
     assert weekly_rows(warehouse) == [("Arvo", 1.0, DAY_2)]
 
 
+def test_a_row_that_lands_after_its_catch_up_is_quarantined_once(spark, warehouse, monkeypatch):
+    on_time = feed_row(1, DAY_1, "Arvo", 1)
+    first = feed(spark, on_time)
+    assert late.screen_new_arrivals(first, warehouse) == 0
+    daily.catch_up(first, warehouse)
+
+    delayed = feed_row(2, DAY_1, "Borda", 5, landed_at=datetime(2023, 10, 22, 12))
+    grown = feed(spark, on_time, delayed, feed_row(3, DAY_2, "Arvo", 2))
+    create = filesystem.create_text
+
+    def stop_before_noting_the_time(session, path, text):
+        if path.startswith(warehouse.progress_folder("catch_up")):
+            raise OSError("stopped")
+        create(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(filesystem, "create_text", stop_before_noting_the_time)
+        late.screen_new_arrivals(grown, warehouse)
+    assert late.screen_new_arrivals(grown, warehouse) == 1
+    daily.catch_up(grown, warehouse)
+    assert late.screen_new_arrivals(grown, warehouse) == 0
+
+    [(reason, raw)] = tuples(warehouse.quarantine(WEEKLY).read(), "reject_reason", "raw_input")
+    assert (reason, json.loads(raw)["country"]) == ("late_snapshot", "Borda")
+    assert weekly_rows(warehouse) == [("Arvo", 2.0, DAY_2)]
+
+
 RECORDS = st.tuples(
     st.sampled_from([DAY_1, DAY_2, DAY_3]),
     st.sampled_from(["Arvo", " Arvo", "Borda", "Corin", "", None]),
