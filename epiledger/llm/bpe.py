@@ -9,14 +9,12 @@ stretches between seams hold whole pre-tokens and can be encoded independently.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from epiledger.llm.batches import slabs
+from epiledger.llm.bpe_merges import SINGLE_BYTES, Merges, pair_table
 from epiledger.llm.corpus import KEY, id_of, key_of, text_or_empty
 from epiledger.schemas import BIGINT, INT, TEXT, schema_of
 
@@ -39,10 +38,9 @@ PRE_TOKEN = regex.compile(
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 2**26
+# A task forgets the ids of the pre-tokens that it has seen once they exceed either number.
 _CACHED_PIECES = 2**18
-_SHORT_PIECE = 64
-_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
-_NO_MERGE = 2**29
+_CACHED_CHARS = 2**22
 _DIGESTS = schema_of(n_tokens=BIGINT, ids_sha256=TEXT, decoded_sha256=TEXT)
 
 
@@ -51,6 +49,7 @@ class BytePairCodec:
     """Encodes and decodes with one vocabulary, in which a token's id is also its merge rank."""
 
     ranks: Broadcast
+    pairs: Broadcast
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> BytePairCodec:
@@ -63,9 +62,9 @@ class BytePairCodec:
             raise ValueError(f"{path} is too large for a vocabulary")
         fields = Path(path).read_bytes().split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        if any(byte not in ranks for byte in _SINGLE_BYTES):
+        if any(byte not in ranks for byte in SINGLE_BYTES):
             raise ValueError(f"{path} lacks a single byte, so it cannot encode every text")
-        return cls(spark.sparkContext.broadcast(ranks))
+        return cls(*map(spark.sparkContext.broadcast, [ranks, pair_table(ranks)]))
 
     def encode(
         self, docs: DataFrame, chunk_chars: int = 2**16, overlap: int = 256, digests: bool = False
@@ -119,10 +118,15 @@ class BytePairCodec:
 
     def _with_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace ``text``, which starts and ends at pre-token boundaries, by ``token_ids``."""
-        ids_of = _PieceCache(self.ranks.value).__getitem__
+        merges, known, known_chars = Merges(self.ranks.value, self.pairs.value), {}, 0
         for rows in (batch[part] for batch in batches for part in slabs(batch["text"])):
-            texts = rows["text"].to_pylist()
-            packed = [b"".join(map(ids_of, PRE_TOKEN.findall(text))) for text in texts]
+            if len(known) > _CACHED_PIECES or known_chars > _CACHED_CHARS:
+                known, known_chars = {}, 0
+            texts = [PRE_TOKEN.findall(text) for text in rows["text"].to_pylist()]
+            unseen = set(chain.from_iterable(texts)).difference(known)
+            known.update(merges.packed_ids(unseen))
+            known_chars += sum(map(len, unseen))
+            packed = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
             offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
             yield rows.drop_columns("text").append_column("token_ids", ids)
@@ -142,63 +146,6 @@ class BytePairCodec:
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: keep merging the adjacent pair of lowest rank, leftmost first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    if len(piece) > _SHORT_PIECE:
-        return _merge_with_heap(piece, ranks)
-    parts, rank_of = [_SINGLE_BYTES[byte] for byte in piece], ranks.get
-    pairs = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-    while (lowest := min(pairs)) != _NO_MERGE:
-        at = pairs.index(lowest)
-        merged = parts[at] = parts[at] + parts.pop(at + 1)
-        del pairs[at]
-        if at:
-            pairs[at - 1] = rank_of(parts[at - 1] + merged, _NO_MERGE)
-        if at < len(pairs):
-            pairs[at] = rank_of(merged + parts[at + 1], _NO_MERGE)
-    return [ranks[part] for part in parts]
-
-
-def _merge_with_heap(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges in n log n steps, with the parts in a linked list and pairs in a heap."""
-    size, rank_of = len(piece), ranks.get
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [
-        (rank, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if after[start] != middle or after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, 0, start
-        left, right = before[start], after[end]
-        if start and (rank := rank_of(piece[left:end])) is not None:
-            heapq.heappush(pairs, (rank, left, start, end))
-        if end < size and (rank := rank_of(piece[start:right])) is not None:
-            heapq.heappush(pairs, (rank, start, end, right))
-    return [ranks[piece[start:end]] for start, end in enumerate(after[:size]) if end]
-
-
-class _PieceCache(dict):
-    """The packed ids of recent pre-tokens. It forgets them all when it is full."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _SHORT_PIECE:
-            self[piece] = packed
-        return packed
-
-
 def _overlapping_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """Numbered chunks, dealt out over all tasks. Repeated rows share theirs and count as copies."""
     cut = rf"(?s)(?=(.{{1,{chunk_chars + overlap}}}+)).{{1,{chunk_chars}}}+"

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epiledger.llm import queries
-from epiledger.llm.bpe import PRE_TOKEN, BytePairCodec, merge_bytes
+from epiledger.llm.bpe import PRE_TOKEN, BytePairCodec
+from epiledger.llm.bpe_merges import Merges, merge_bytes
 from tests.llm.corpora import bag, documents, frame, prose, sample_rows, with_clashing_columns
 
 FRAGMENTS = [
@@ -42,6 +43,14 @@ def test_merging_equals_the_public_tokenizer(codec, expected_ids, text):
     assert [token for piece in pieces for token in piece] == expected_ids(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "a" * 31]) | st.text("abet ")).map("".join))
+def test_merging_many_pieces_together_equals_the_public_tokenizer(codec, expected_ids, text):
+    pieces = PRE_TOKEN.findall(text)
+    packed = dict(Merges(codec.ranks.value, codec.pairs.value).packed_ids(pieces))
+    assert list(memoryview(b"".join(map(packed.get, pieces))).cast("i")) == expected_ids(text)
+
+
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(4, 4), (13, 9), (64, 32)])
 def test_seams_never_change_the_ids(spark, codec, expected_ids, chunk_chars, overlap):
     rng = random.Random(chunk_chars)
