@@ -84,7 +84,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, list(_PREDICTION))
 
     def _familiar_letters(self, codes: np.ndarray, languages: np.ndarray) -> np.ndarray:
-        """For each text, the share of its letters that are familiar to the language given for it."""
+        """For each text, the share of its letters that are familiar to its given language."""
         owners = np.cumsum(codes == _END, dtype=np.int32)[codes > _SPACE]
         buckets = (codes[codes > _SPACE] * _MIXER) >> (32 - self.bucket_bits)
         weights = self.log_likelihoods.value[languages[owners], buckets]
