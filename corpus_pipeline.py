@@ -24,8 +24,9 @@ from epiledger.session import build_session
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which a model trained on the labelled ones recognises a language.
 
-    Null texts, texts without a letter and those with no language at even odds go. A null ``lang``
-    is no reason to go, and repeated rows share one fate.
+    Null texts, texts without a letter and those with no language at even odds go, as do those
+    mostly in letters that their language does not use. A null ``lang`` is no reason to go, and
+    repeated rows share one fate.
     """
     limit_batch_bytes(spark)
     return keep_identified(docs, fit_language_model(docs))
