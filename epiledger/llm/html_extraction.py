@@ -6,10 +6,14 @@ are boilerplate, and the unique runs between them stay. Markup that declares an
 furniture is heeded too, since an advert that is shown once repeats nowhere and a reprinted article
 does.
 
-A large host is dealt into shards of bounded size, and each shard reports the substrings that are on
-half the required share of its pages. What goes unreported is then under half that share of the
-host's pages, so every piece of boilerplate has the other half in the reports. Few substrings can,
-however large the host is. A second pass counts those exactly, so the sharding decides nothing.
+A large host is dealt into shards of bounded size. Spark sums the shards' page counts per substring
+and returns each sum to the shards that hold the substring, so the sharding decides nothing. The
+sums show how many copies each page has. In a second sum each of n copies weighs 1/n, which gives
+the number of different pages that a substring is on.
+
+If all pages of a host declare their article, only its template can be removed. Each shard then
+proposes the substrings on half the template's share of its pages, and just those are counted. None
+is missed: what goes unreported is under half that share of the host, so the other half is reported.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.llm.batches import slabs
@@ -30,7 +34,11 @@ from epiledger.llm.sequences import spread, token_hashes, window_hashes
 
 _HOST = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SHARD = ["host", "shards", "shard"]
-_COUNTS = "host string, shards int, host_pages long, substring long, pages long"
+# A null substring is on every page. It is counted on the hosts that have a page without an article.
+_COUNTS = "host string, shards int, shard int, host_pages long, substring long, pages long"
+_TEXTS = "page_id long, url string, text string"
+# The weight of a page without copies. Whole numbers have the same sum in any order.
+_ONE_PAGE = 2**32
 
 
 @dataclass(frozen=True)
@@ -40,8 +48,9 @@ class BoilerplateRule:
     Attributes:
         min_tokens: The length of a repeated substring, in words and block starts.
         min_cover: The share of a block's words that repeated substrings must cover.
-        min_share: The share of the host's pages, two at least, that a substring must be on.
-        template_share: The same for a block inside a declared article.
+        min_pages: The number of different pages that is enough on a host of any size.
+        min_share: The share of a small host's different pages, two at least, that is also enough.
+        template_share: The share of the host's pages for a block inside a declared article.
         template_pages: The fewest pages that a substring inside a declared article must be on.
     """
 
@@ -50,6 +59,13 @@ class BoilerplateRule:
     min_share: float = 0.1
     template_share: float = 0.8
     template_pages: int = 5
+    min_pages: int = 4
+
+    def pages_for_boilerplate(self, different_pages: int) -> float:
+        return min(self.min_pages, max(2, self.min_share * different_pages))
+
+    def pages_for_template(self, host_pages: int) -> float:
+        return max(self.template_pages, self.template_share * host_pages)
 
 
 def extract_main_text(
@@ -65,24 +81,29 @@ def extract_main_text(
     markup alone. Every row counts as a page and gives one row, also if its id is null or repeats,
     and copies of a page keep their article. Other columns are left out.
     """
-    shards = _parsed_shards(pages, shard_bytes, shard_pages)
+    small_hosts, shards = _parsed_shards(pages, shard_bytes, shard_pages)
 
     def per_shard(substrings: DataFrame, work: Callable, schema: str) -> DataFrame:
-        every_shard = substrings.withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
-        paired = shards.groupBy(*_SHARD).cogroup(every_shard.groupBy(*_SHARD))
+        paired = shards.groupBy(*_SHARD).cogroup(substrings.groupBy(*_SHARD))
         return paired.applyInArrow(lambda shard, known: work(shard, known, rule), schema)
 
-    def on_share_of_host(counts: DataFrame, share: float) -> DataFrame:
-        return (
-            counts.groupBy("host", "shards", "host_pages", "substring")
-            .agg(F.sum("pages").alias("pages"))
-            .where(F.col("pages") / F.col("host_pages") >= share)
-        )
-
-    reports = shards.groupBy(*_SHARD).applyInArrow(lambda shard: _frequent(shard, rule), _COUNTS)
-    counts = per_shard(on_share_of_host(reports, rule.min_share / 2), _count_pages, _COUNTS)
-    repeated = on_share_of_host(counts, rule.min_share).where(F.col("pages") > 1)
-    return per_shard(repeated, _main_texts, "page_id long, url string, text string")
+    def summed(counts: DataFrame, column: str) -> DataFrame:
+        # A window holds at most one row per shard, however many pages the substring is on.
+        total = F.sum(column).over(Window.partitionBy("substring", "host"))
+        return counts.withColumn(column, total)
+
+    proposed = (
+        shards.groupBy(*_SHARD)
+        .applyInArrow(lambda shard: _propose(shard, rule), _COUNTS)
+        .groupBy("host", "shards", "host_pages", "substring")
+        .agg((F.sum("pages") / F.col("host_pages")).alias("share"))
+        .where(F.col("substring").isNull() | (F.col("share") >= rule.template_share / 2))
+        .withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
+    )
+    repeated = summed(per_shard(proposed, _count_pages, _COUNTS), "pages").where("pages > 1")
+    weighed = summed(per_shard(repeated, _weigh, f"{_COUNTS}, weight long"), "weight")
+    texts = small_hosts.groupBy(*_SHARD).applyInArrow(lambda host: _host_texts(host, rule), _TEXTS)
+    return texts.union(per_shard(weighed, _main_texts, _TEXTS))
 
 
 def suffix_array(tokens: np.ndarray, room: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +122,13 @@ def suffix_array(tokens: np.ndarray, room: np.ndarray, depth: int) -> tuple[np.n
     return order, np.diff(ranks[order], prepend=0) != 0
 
 
-def _parsed_shards(pages: DataFrame, shard_bytes: int, shard_pages: int) -> DataFrame:
-    """Each page's shard, its ``blocks`` as lines of a tag and words, and their ``zones``."""
+def _parsed_shards(
+    pages: DataFrame, shard_bytes: int, shard_pages: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each page's shard, its ``blocks`` as lines of a tag and words, and their ``zones``.
+
+    The first table has the hosts that fit one shard, and the second the others.
+    """
     url = pages["url"].cast("string")
     hosted = pages.select(
         F.col("page_id").cast("long"),
@@ -125,14 +151,15 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int, shard_pages: int) -> Data
             rows = rows.drop_columns("html").append_column("blocks", pa.array(lines, pa.string()))
             yield rows.append_column("zones", pa.array(zones, pa.binary()))
 
-    # The partition separates exact repeats of a row, and is the same on a retry.
-    shard = F.pmod(F.hash(F.spark_partition_id(), "page_id", "url", "html"), "shards") + 1
+    # The input partition separates exact repeats of a row, and is the same in every pass and retry.
+    lot = F.hash(F.spark_partition_id(), "page_id", "url", "html")
+    dealt = hosted.withColumn("lot", lot).join(large_hosts, "host", "left").fillna({"shards": 1})
+    shard = (F.pmod("lot", "shards") + 1).alias("shard")
+    dealt = dealt.select("page_id", "url", "host", "shards", shard, "host_pages", "html")
     columns = "page_id long, url string, host string, shards int, shard int, host_pages long"
-    return (
-        hosted.join(large_hosts, "host", "left")
-        .fillna({"shards": 1})
-        .select("page_id", "url", "host", "shards", shard.alias("shard"), "host_pages", "html")
-        .mapInArrow(parse, f"{columns}, blocks string, zones binary")
+    return tuple(
+        dealt.where(size).mapInArrow(parse, f"{columns}, blocks string, zones binary")
+        for size in ("shards = 1", "shards > 1")
     )
 
 
@@ -144,6 +171,7 @@ class _TokenStream:
         tokens = pc.split_pattern(lines.flatten(), " ")
         numbered = tokens.flatten().dictionary_encode()
         self._vocabulary = numbered.dictionary
+        self._zones = shard["zones"]
         self.tokens = numbered.indices.to_numpy()
         self.block_starts = tokens.offsets.to_numpy()[:-1]
         self.page = lines.value_parent_indices().take(tokens.value_parent_indices()).to_numpy()
@@ -160,40 +188,115 @@ class _TokenStream:
         positions = np.flatnonzero((which >= 0) & (self.room >= length))
         return positions, which[positions].astype(np.int64)
 
+    def holders(self, positions: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a found substring and a page that holds it."""
+        page_count = self.page[-1] + 1
+        return np.divmod(np.unique(which * page_count + self.page[positions]), page_count)
 
-def _frequent(shard: pa.Table, rule: BoilerplateRule) -> pa.Table:
-    """The long substrings that many of a shard's pages share, with their numbers of pages."""
-    if not shard["host"][0].as_py():
-        return pa.table({})
-    stream = _TokenStream(shard)
-    order, differs = suffix_array(stream.tokens, stream.room, rule.min_tokens)
-    heads = np.flatnonzero(differs)
-    pages = np.add.reduceat(differs | (np.diff(stream.page[order], prepend=0) != 0), heads)
-    fewest = 2 if shard["shards"][0].as_py() == 1 else 1
-    frequent = (pages / shard.num_rows >= rule.min_share / 2) & (pages >= fewest)
-    frequent &= stream.room[order[heads]] >= rule.min_tokens
+    def per_word(self, positions: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
+        """For each word the greatest value of the substrings over it, and 0 for block starts."""
+        starting = np.zeros(len(self.tokens), np.int64)
+        starting[positions] = values
+        covering = spread(starting, length)
+        covering[self.block_starts] = 0
+        return covering
+
+    def candidate_words(self, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each page that has text, with the ``values`` of the words in its likeliest zone."""
+        zones = np.frombuffer(b"".join(self._zones.to_pylist()), np.uint8)
+        zones = np.repeat(zones, np.diff(self.block_starts, append=len(self.tokens)))
+        words = np.delete(np.arange(len(self.tokens)), self.block_starts)
+        for own in np.split(words, np.flatnonzero(np.diff(self.page[words])) + 1):
+            yield self.page[own[0]], values[own[zones[own] == zones[own].max()]]
+
+
+def _host_texts(host: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """All steps at once for a host of one shard, whose counts need no summing."""
+    counts = _count_all(host, rule, _lacks_an_article(host))
+    repeated = counts.filter(pc.greater(counts["pages"], 1))
+    return _main_texts(host, _weigh(host, repeated, rule), rule)
+
+
+def _lacks_an_article(shard: pa.Table) -> bool:
+    """Whether the main text of any page has to be found outside a declared article."""
+    best_zones = {max(zones, default=FURNITURE) for zones in shard["zones"].to_pylist()}
+    return bool(best_zones - {FURNITURE, ARTICLE})
 
-    owner = shard.select(["host", "shards", "host_pages"]).take(np.zeros(frequent.sum(), int))
+
+def _is_blank(shard: pa.Table) -> bool:
+    return shard["blocks"].null_count == shard.num_rows
+
+
+def _counts(shard: pa.Table, substrings: pa.Array, pages: np.ndarray) -> pa.Table:
+    owner = shard.select([*_SHARD, "host_pages"]).take(np.zeros(len(pages), int))
     return pa.table(
         {
-            "host": owner["host"],
-            "shards": owner["shards"],
+            **{name: owner[name] for name in _SHARD},
             "host_pages": owner["host_pages"].fill_null(shard.num_rows),
-            "substring": stream.substrings(rule.min_tokens)[order[heads[frequent]]],
-            "pages": pages[frequent],
+            "substring": substrings,
+            "pages": pages,
         }
     )
 
 
+def _count_all(shard: pa.Table, rule: BoilerplateRule, with_null: bool) -> pa.Table:
+    """Every long substring of a shard, with the number of its pages that hold it."""
+    if _is_blank(shard) or not shard["host"][0].as_py():
+        return _counts(shard, pa.array([], pa.int64()), np.empty(0, np.int64))
+    stream = _TokenStream(shard)
+    order, differs = suffix_array(stream.tokens, stream.room, rule.min_tokens)
+    heads = np.flatnonzero(differs)
+    pages = np.add.reduceat(differs | (np.diff(stream.page[order], prepend=0) != 0), heads)
+    long = stream.room[order[heads]] >= rule.min_tokens
+    substrings = pa.array(stream.substrings(rule.min_tokens)[order[heads[long]]])
+    if not with_null:
+        return _counts(shard, substrings, pages[long])
+    substrings = pa.concat_arrays([substrings, pa.nulls(1, pa.int64())])
+    return _counts(shard, substrings, np.append(pages[long], shard.num_rows))
+
+
+def _propose(shard: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """The substrings that may be in the host's template, and null if all have to be counted."""
+    counts = _count_all(shard, rule, _lacks_an_article(shard))
+    frequent = counts["pages"].to_numpy() / shard.num_rows >= rule.template_share / 2
+    return counts.filter(frequent | counts["substring"].is_null().to_numpy())
+
+
 def _count_pages(shard: pa.Table, proposed: pa.Table, rule: BoilerplateRule) -> pa.Table:
-    """For each proposed substring, how many of the shard's pages hold it."""
-    if not shard.num_rows or not proposed.num_rows:
+    """For each substring that can change the host's texts, how many pages of the shard hold it."""
+    if not shard.num_rows or not proposed.num_rows or _is_blank(shard):
         return pa.table({})
+    if proposed["substring"].null_count:
+        return _count_all(shard, rule, with_null=True)
     stream = _TokenStream(shard)
-    positions, which = stream.find(proposed["substring"], rule.min_tokens)
-    once_per_page = np.unique(which * shard.num_rows + stream.page[positions]) // shard.num_rows
-    pages = np.bincount(once_per_page, minlength=proposed.num_rows)
-    return proposed.drop_columns(["shard", "pages"]).append_column("pages", pa.array(pages))
+    held, _ = stream.holders(*stream.find(proposed["substring"], rule.min_tokens))
+    return _counts(shard, proposed["substring"], np.bincount(held, minlength=proposed.num_rows))
+
+
+def _weigh(shard: pa.Table, repeated: pa.Table, rule: BoilerplateRule) -> pa.Table:
+    """The repeated substrings with the ``weight`` of the shard's pages that hold them."""
+    if not repeated.num_rows:
+        return pa.table({})
+    totals = np.zeros(repeated.num_rows, np.int64)
+    if repeated["substring"].null_count:
+        stream = _TokenStream(shard)
+        positions, which = stream.find(repeated["substring"], rule.min_tokens)
+        pages = stream.per_word(positions, repeated["pages"].to_numpy()[which], rule.min_tokens)
+        # Rounded up, so that a group of copies never weighs less than one page.
+        weights = -(-_ONE_PAGE // _copies(stream, pages))
+        held, holder = stream.holders(positions, which)
+        np.add.at(totals, held, weights[holder])
+        with_text = np.unique(stream.page[stream.block_starts])
+        totals[repeated["substring"].is_null().to_numpy()] = weights[with_text].sum()
+    return repeated.append_column("weight", pa.array(totals))
+
+
+def _copies(stream: _TokenStream, pages: np.ndarray) -> np.ndarray:
+    """Per page, the size of its group of copies, given how many ``pages`` each word is on."""
+    copies = np.ones(stream.page[-1] + 1, np.int64)
+    for page, counts in stream.candidate_words(pages):
+        copies[page] = max(1, counts.min())
+    return copies
 
 
 def _main_texts(shard: pa.Table, repeated: pa.Table, rule: BoilerplateRule) -> pa.Table:
@@ -216,20 +319,23 @@ def _main_texts(shard: pa.Table, repeated: pa.Table, rule: BoilerplateRule) -> p
 def _block_repeats(
     stream: _TokenStream, repeated: pa.Table, rule: BoilerplateRule
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per block, on how many pages it repeats (0 if unique) and whether it is in the template."""
+    """Per block, its different pages (0 unless boilerplate) and whether it is in the template."""
     positions, which = stream.find(repeated["substring"], rule.min_tokens)
-    pages = np.zeros(len(stream.tokens), np.int64)
-    pages[positions] = repeated["pages"].to_numpy()[which]
-    pages = spread(pages, rule.min_tokens)
-    pages[stream.block_starts] = 0
+    pages = stream.per_word(positions, repeated["pages"].to_numpy()[which], rule.min_tokens)
     words = np.diff(stream.block_starts, append=len(pages)) - 1
 
-    def covered(min_pages: float) -> np.ndarray:
-        return np.add.reduceat(pages >= min_pages, stream.block_starts) >= rule.min_cover * words
+    def covered(flags: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(flags, stream.block_starts) >= rule.min_cover * words
+
+    template = covered(pages >= rule.pages_for_template(repeated["host_pages"][0].as_py()))
+    if not repeated["substring"].null_count:
+        return np.zeros(len(words), np.int64), template
 
-    host_pages = repeated["host_pages"][0].as_py()
-    repeats = np.where(covered(1), np.maximum.reduceat(pages, stream.block_starts), 0)
-    return repeats, covered(max(rule.template_pages, rule.template_share * host_pages))
+    different = repeated["weight"].to_numpy() // _ONE_PAGE
+    # The greatest number is that of the null substring, and so of the whole host.
+    enough = rule.pages_for_boilerplate(different.max())
+    repeats = stream.per_word(positions, different[which], rule.min_tokens)
+    return covered(repeats >= enough) * np.maximum.reduceat(repeats, stream.block_starts), template
 
 
 def _main_blocks(
