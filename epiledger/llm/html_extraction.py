@@ -8,8 +8,8 @@ does.
 
 A large host is dealt into shards of bounded size. Spark sums the shards' page counts per substring
 and returns each sum to the shards that hold the substring, so the sharding decides nothing. The
-sums show how many copies each page has. In a second sum each of n copies weighs 1/n, which gives
-the number of different pages that a substring is on.
+sums show how many copies, exact or near, each page has. In a second sum each of n copies weighs
+1/n, which gives the number of different pages that a substring is on.
 
 If all pages of a host declare their article, only its template can be removed. Each shard then
 proposes the substrings on half the template's share of its pages, and just those are counted. None
@@ -52,6 +52,8 @@ class BoilerplateRule:
         min_share: The share of a small host's different pages, two at least, that is also enough.
         template_share: The share of the host's pages for a block inside a declared article.
         template_pages: The fewest pages that a substring inside a declared article must be on.
+        min_own_share: The share of a page's words, template included, that must be its own for it
+            not to be a near copy. Outside the template, over half must be.
     """
 
     min_tokens: int = 8
@@ -60,6 +62,7 @@ class BoilerplateRule:
     template_share: float = 0.8
     template_pages: int = 5
     min_pages: int = 4
+    min_own_share: float = 0.2
 
     def pages_for_boilerplate(self, different_pages: int) -> float:
         return min(self.min_pages, max(2, self.min_share * different_pages))
@@ -78,8 +81,8 @@ def extract_main_text(
 
     Blocks are joined by line feeds, with character references decoded and white space collapsed.
     Null or empty HTML gives empty text. A page whose URL is null or names no host is judged by its
-    markup alone. Every row counts as a page and gives one row, also if its id is null or repeats,
-    and copies of a page keep their article. Other columns are left out.
+    markup alone. Every row gives one row, also if its id is null or repeats. Exact and near copies
+    of a page count once and keep their article. Other columns are left out.
     """
     small_hosts, shards = _parsed_shards(pages, shard_bytes, shard_pages)
 
@@ -282,8 +285,9 @@ def _weigh(shard: pa.Table, repeated: pa.Table, rule: BoilerplateRule) -> pa.Tab
         stream = _TokenStream(shard)
         positions, which = stream.find(repeated["substring"], rule.min_tokens)
         pages = stream.per_word(positions, repeated["pages"].to_numpy()[which], rule.min_tokens)
+        copies = _copies(stream, pages, repeated["host_pages"][0].as_py(), rule)
         # Rounded up, so that a group of copies never weighs less than one page.
-        weights = -(-_ONE_PAGE // _copies(stream, pages))
+        weights = -(-_ONE_PAGE // copies)
         held, holder = stream.holders(positions, which)
         np.add.at(totals, held, weights[holder])
         with_text = np.unique(stream.page[stream.block_starts])
@@ -291,11 +295,19 @@ def _weigh(shard: pa.Table, repeated: pa.Table, rule: BoilerplateRule) -> pa.Tab
     return repeated.append_column("weight", pa.array(totals))
 
 
-def _copies(stream: _TokenStream, pages: np.ndarray) -> np.ndarray:
-    """Per page, the size of its group of copies, given how many ``pages`` each word is on."""
+def _copies(
+    stream: _TokenStream, pages: np.ndarray, host_pages: int, rule: BoilerplateRule
+) -> np.ndarray:
+    """Per page, the size of its group of copies, given how many ``pages`` each word is on.
+
+    That is the median over its words, which a date line or an edit does not move. The template is
+    set aside, unless so little would remain that the template must be the article itself.
+    """
     copies = np.ones(stream.page[-1] + 1, np.int64)
     for page, counts in stream.candidate_words(pages):
-        copies[page] = max(1, counts.min())
+        outside_template = np.count_nonzero(counts < rule.pages_for_template(host_pages))
+        rank = max(outside_template // 2, int(rule.min_own_share * (len(counts) - 1)))
+        copies[page] = max(1, np.partition(counts, rank)[rank])
     return copies
 
 
@@ -327,7 +339,8 @@ def _block_repeats(
     def covered(flags: np.ndarray) -> np.ndarray:
         return np.add.reduceat(flags, stream.block_starts) >= rule.min_cover * words
 
-    template = covered(pages >= rule.pages_for_template(repeated["host_pages"][0].as_py()))
+    host_pages = repeated["host_pages"][0].as_py()
+    template = covered(pages >= rule.pages_for_template(host_pages))
     if not repeated["substring"].null_count:
         return np.zeros(len(words), np.int64), template
 
@@ -335,6 +348,9 @@ def _block_repeats(
     # The greatest number is that of the null substring, and so of the whole host.
     enough = rule.pages_for_boilerplate(different.max())
     repeats = stream.per_word(positions, different[which], rule.min_tokens)
+    # Words are reprinted if the page's own group is most of the pages that they are on.
+    copies = _copies(stream, pages, host_pages, rule)[stream.page]
+    repeats[(2 * copies > pages) & (2 * repeats <= pages)] = 0
     return covered(repeats >= enough) * np.maximum.reduceat(repeats, stream.block_starts), template
 
 
@@ -347,5 +363,7 @@ def _main_blocks(
         # An article that is mostly on every page is a reprint, and not part of a template.
         lengths = np.array([len(block) for block in blocks]) * candidates
         return candidates & ~template if 2 * lengths[template].sum() < lengths.sum() else candidates
-    # The rarest blocks are the unique ones, except on a copy of a page, where they are its article.
+    if (own := candidates & (repeats == 0)).any():
+        return own
+    # If other pages quote all of a page, its article is the part that the fewest of them have.
     return candidates & ~template & (repeats == repeats[candidates].min(initial=repeats.max()))
