@@ -1,6 +1,6 @@
 """Finding secrets by known shapes and by two character Markov models, in built-in functions only.
 
-One first-order model describes random strings and the other ordinary identifiers. A long token is
+One first-order model describes random strings and the other ordinary identifiers. A token is
 reported if the log-likelihood ratio says that the first is the better explanation. The ratio table
 has one entry per pair of ASCII characters, so it travels in the plan and the scan needs no shuffle.
 """
@@ -26,6 +26,9 @@ _ASSIGNMENT = _ASSIGNED_NAME + r"([A-Za-z0-9+/_.=-]+)"
 _MIN_ASSIGNED_CHARS = 12
 _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX = r"[0-9a-f]{16,}"
+_LONG_TOKEN = 20
+# The digits of a phone number, time stamp or card are as random as a key's, so no score tells them.
+_NUMBER = rf"\A[^A-Za-z]{{1,{_LONG_TOKEN - 1}}}\z"
 
 _TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
 _ALPHABET_SIZE = 66
@@ -121,7 +124,11 @@ def labelled_samples(docs: DataFrame, samples_per_source: int = 5000) -> DataFra
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, min_chars: int = 20, min_score: float = 0.5
+    docs: DataFrame,
+    model: SecretModel,
+    min_chars: int = _MIN_ASSIGNED_CHARS,
+    min_score: float = 0.5,
+    min_evidence: float = 9.5,
 ) -> DataFrame:
     """Every row with ``spans``, the ``(kind, start, end)`` of the secrets in its whole ``text``.
 
@@ -129,6 +136,11 @@ def find_secrets(
     ``access`` (an access key id), ``hex`` (16 or more hex digits) and ``random`` (a token of at
     least ``min_chars`` whose score under ``model`` exceeds ``min_score``).
 
+    A few odd letters can lift the mean of a short word, so the summed log-likelihood ratio of a
+    ``random`` token must also exceed ``min_evidence``. By default that is what ``min_score`` asks
+    of 20 characters. A shorter token is not ``random`` if it is a number, which has no letter, or
+    if a span of another kind already covers it.
+
     Offsets count code points from 0 and ends are exclusive. Spans are ordered by start, then by
     kind as listed; those of one kind never overlap. Null and empty texts have none. Rows are
     independent of each other, and an existing column ``spans`` is replaced.
@@ -140,7 +152,8 @@ def find_secrets(
         return F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= _MIN_ASSIGNED_CHARS
 
     def looks_random(token: Column) -> Column:
-        return model.score(token) > min_score
+        needed = F.greatest(F.lit(min_score), min_evidence / (F.length(token) - 1))
+        return ~token.rlike(_NUMBER) & (model.score(token) > needed)
 
     def all_spans(text: Column) -> Column:
         return F.concat(
@@ -153,7 +166,7 @@ def find_secrets(
     def public_fields(span: Column) -> Column:
         return F.struct(*[span[field].alias(field) for field in ("kind", "start", "end")])
 
-    spans = F.sort_array(_let(text_or_empty(docs["text"]), all_spans))
+    spans = _let(F.sort_array(_let(text_or_empty(docs["text"]), all_spans)), _without_covered)
     return docs.withColumn("spans", F.transform(spans, public_fields))
 
 
@@ -184,6 +197,20 @@ def _spans(
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
+def _without_covered(spans: Column) -> Column:
+    """Sorted spans without the short ``random`` ones that lie inside an earlier span."""
+
+    def uncovered(reach: Column) -> Column:
+        def is_kept(span: Column, index: Column) -> Column:
+            is_short = (span["kind"] == "random") & (span["end"] - span["start"] < _LONG_TOKEN)
+            return ~is_short | (index == 0) | (F.get(reach, index - 1) < span["end"])
+
+        return F.filter(spans, is_kept)
+
+    reach = _let(spans["end"], lambda ends: scan(ends, lambda first: first, F.greatest))
+    return F.when(F.size(spans) > 1, _let(reach, uncovered)).otherwise(spans)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if a lambda in the body uses it."""
     return F.transform(F.array(value), body)[0]

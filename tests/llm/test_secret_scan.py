@@ -72,6 +72,24 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
     assert sum(spans == [("random", 2, 34)] for spans in flagged.values()) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize("length", [12, 15, 19])
+def test_short_keys_are_found_without_an_assigned_name(spark, model, length):
+    rng, alphabet = random.Random(length), string.ascii_letters + string.digits
+    # These keys are made up for the test.
+    keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(200)]
+    found = find_secrets(documents(spark, enumerate(f"Bearer {key}" for key in keys)), model)
+    hits = sum(row.spans == [("random", 7, 7 + length)] for row in found.collect())
+    assert hits >= 0.9 * len(keys)
+
+
+def test_short_words_and_numbers_stay_clean(spark, model):
+    words = "Nevertheless strengthening Zwischenzeit getElementById max_retry_count well-known-fact"
+    # The phone number, time stamp and card number are made up for the test.
+    numbers = "+1-555-013-4967 1697846399123 3782-822463-10005"
+    found = find_secrets(documents(spark, enumerate(f"{words} {numbers}".split())), model)
+    assert [row.text for row in found.collect() if row.spans] == []
+
+
 def test_the_score_is_the_mean_log_likelihood_ratio(spark):
     rows = [("abab", True), ("aa!a", False), (None, True), ("ab", None), ("", False)]
     own = fit_secret_model(frame(spark, rows, sample="string", is_secret="bool"), smoothing=1)
