@@ -15,7 +15,7 @@ from epiledger.streaming.job import StreamJob
 
 def by_snapshot() -> Column:
     """One delivery per snapshot, oldest first."""
-    return F.unix_date("snapshot_date")
+    return F.col("snapshot_date")
 
 
 def by_arrival(feed: DataFrame, deliveries: int = 3) -> Column:
@@ -28,18 +28,19 @@ def by_arrival(feed: DataFrame, deliveries: int = 3) -> Column:
 def replay(
     feed: DataFrame, delivery: Column, make_job: Callable[[DataFrame], StreamJob]
 ) -> StoredTable:
-    """Land the feed's rows unchanged, one ``delivery`` number at a time, and run a job after each.
+    """Land the feed's rows unchanged, one ``delivery`` value at a time, and run a job after each.
 
     Every run is a restart from the job's checkpoint, as it would be under a scheduler. The job
     must be new, since a checkpoint belongs to the folder that it has read.
+
+    A filter picks each delivery, and skips the row groups of other snapshots. One partitioned write
+    would have every task sort all the rows of its files.
     """
     spark = feed.sparkSession
-    with filesystem.temporary_folder(spark) as folder:
-        waiting, landed = f"{folder}/waiting", f"{folder}/landed"
-        feed.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-        filesystem.make_folder(spark, landed)
+    deliveries = feed.select(delivery.alias("delivery")).distinct().orderBy("delivery").collect()
+    with filesystem.temporary_folder(spark) as landed:
         job = make_job(stream_parquet(spark, landed, feed.schema))
-        for number in sorted(map(int, filesystem.partition_values(spark, waiting, "delivery"))):
-            filesystem.move(spark, f"{waiting}/delivery={number}", f"{landed}/{number}")
+        for number, (value,) in enumerate(deliveries):
+            feed.where(delivery.eqNullSafe(value)).write.parquet(f"{landed}/{number}")
             job.run()
     return job.table
