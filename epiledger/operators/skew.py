@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot if it holds one row in this many, so there are never more hot keys or salts.
@@ -20,6 +20,17 @@ _MAX_HOT_KEYS = 1000
 _MIN_HOT_ROWS = 500
 
 
+def hot_values(
+    rows: DataFrame, hashes: Sequence[Column], min_rows: int
+) -> tuple[int, list[dict[int, int]]]:
+    """In one pass: the number of rows, and each hash's hot values with their estimated rows."""
+    sizes = F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS)
+    sketches = [F.call_function("approx_top_k", hashed, *sizes) for hashed in hashes]
+    total, *frequent = rows.agg(F.count("*"), *sketches).first()
+    fair_share = _fair_share(total, min_rows)
+    return total, [{value: n for value, n in found if n > fair_share} for found in frequent]
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -34,13 +45,11 @@ def salted_join(
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"Both sides must hold {list(on)} in the same types, to hash them alike")
     key = F.xxhash64(*on)
-    sketch = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
-    total, frequent = left.agg(F.count("*"), sketch).first()
-    fair_share = max(total / _MAX_HOT_KEYS, _MIN_HOT_ROWS)
-    hot = {hashed: rows for hashed, rows in frequent if rows > fair_share}
+    total, (hot,) = hot_values(left, [key], _MIN_HOT_ROWS)
     if not hot:
         return left.join(right, list(on), how)
 
+    fair_share = _fair_share(total, _MIN_HOT_ROWS)
     salts = F.when(key.isin(list(hot)), math.ceil(max(hot.values()) / fair_share)).otherwise(1)
     # The partition separates exact copies. Unlike a random number, it is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), salts)
@@ -50,3 +59,7 @@ def salted_join(
         .join(right.withColumn("_salt", every_salt), [*on, "_salt"], how)
         .drop("_salt")
     )
+
+
+def _fair_share(total: int, min_rows: int) -> float:
+    return max(total / _MAX_HOT_KEYS, min_rows)

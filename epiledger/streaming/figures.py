@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from epiledger.concurrency import side_by_side
 from epiledger.functions.measures import PER_MILLION, per_capita
+from epiledger.operators.bundles import ROWS_PER_TASK, Bundling
 from epiledger.operators.changes import upsert_rows
-from epiledger.operators.latest import latest_per_key
 from epiledger.operators.screening import accepted, rejected, screen
 from epiledger.plans.inputs import CASES, inhabited, latest_readings
 from epiledger.plans.vaccination.coverage import coverage_pct
@@ -74,8 +74,10 @@ def latest_figures(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def keep_newest(records: DataFrame) -> None:
         with _newer_than_stored(table, records) as newer:
-            if not newer.isEmpty():
-                table.upsert(newer, check_key=False)
+            if count := newer.count():
+                # Well-compressed files can make millions of keys look broadcastable.
+                rows = newer.hint("merge") if count > ROWS_PER_TASK else newer
+                table.upsert(rows, check_key=False)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         screened = screen(batch, WEEKLY)
@@ -133,11 +135,13 @@ def vaccination_coverage(
 @contextmanager
 def _newer_than_stored(table: StoredTable, records: DataFrame) -> Iterator[DataFrame]:
     """Each key's newest record, unless the table holds one that was published as late or later."""
-    key, published = list(table.spec.key), F.struct(*_PUBLICATION_ORDER.names)
-    newest = latest_per_key(records.select(*table.spec.fields), key, _PUBLICATION_ORDER.names)
-    stored = table.read(table.partitions_of(records)).select(*key, published.alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (published > F.col("_stored"))
-    with staged(newest.join(stored, key, "left").where(is_newer).drop("_stored")) as newer:
+    key, fields, published = table.spec.key, table.spec.fields, _PUBLICATION_ORDER.names
+    stored = table.read(table.partitions_of(records))
+    rivals = records.select(*fields, F.lit(False).alias("_stored")).unionByName(
+        stored.select(*key, *published, F.lit(True).alias("_stored")), allowMissingColumns=True
+    )
+    newest = Bundling.of(rivals, key).latest(rivals, [*published, "_stored"])
+    with staged(newest.where(~F.col("_stored")).select(*fields)) as newer:
         yield newer
 
 
