@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from epiledger.operators.bundles import ROWS_PER_TASK, Bundling
+from epiledger.plans.loads import daily
 from epiledger.streaming.figures import latest_figures
 from epiledger.streaming.replay import by_snapshot, replay
-from tests.builders import DAY_1, DAY_2, feed, feed_row, tuples
+from tests.builders import DAY_1, DAY_2, STORED_ON, feed, feed_row, store, stored_row, tuples
 
 
 @pytest.fixture
@@ -72,3 +73,10 @@ def test_a_batch_meets_the_stored_figures_in_one_shuffle(snapshots, warehouse, w
     table = replay(snapshots, by_snapshot(), partial(latest_figures, warehouse=warehouse))
     assert [keyed_steps(plan) for plan in written_plans] == [["Exchange", "Sort"]] * 2
     assert tuples(table.read(), "country", "cumulative_count") == [("Arvo", 20), ("Borda", 1)]
+
+
+def test_a_catch_up_shuffles_its_snapshots_once(spark, snapshots, warehouse, written_plans):
+    table = daily.import_weekly_table(store(spark, stored_row("Borda", 1)), warehouse)
+    daily.catch_up(snapshots, warehouse)
+    assert [keyed_steps(plan) for plan in written_plans] == [["Exchange", "Sort"]]
+    assert tuples(table.read(), "cumulative_count", "updated_at") == [(1, STORED_ON), (20, DAY_2)]
