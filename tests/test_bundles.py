@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from epiledger.operators.bundles import ROWS_PER_TASK, Bundling
 from epiledger.plans.loads import daily
+from epiledger.plans.loads.audits import account_for_rows
 from epiledger.streaming.figures import latest_figures
 from epiledger.streaming.replay import by_snapshot, replay
 from tests.builders import DAY_1, DAY_2, STORED_ON, feed, feed_row, store, stored_row, tuples
@@ -80,3 +81,9 @@ def test_a_catch_up_shuffles_its_snapshots_once(spark, snapshots, warehouse, wri
     daily.catch_up(snapshots, warehouse)
     assert [keyed_steps(plan) for plan in written_plans] == [["Exchange", "Sort"]]
     assert tuples(table.read(), "cumulative_count", "updated_at") == [(1, STORED_ON), (20, DAY_2)]
+
+
+def test_the_audit_sorts_only_after_its_shuffle(spark, snapshots):
+    audit = account_for_rows(snapshots, store(spark, stored_row("Arvo", 10)))
+    assert keyed_steps(plan_of(audit)) == ["Exchange", "Sort"]
+    assert tuples(audit) == [(DAY_1, 2, 0, 1, 0, 0, 1), (DAY_2, 2, 0, 0, 1, 1, 0)]
