@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.id_sets import id_bit, id_word
 from epiledger.operators.changes import versions
-from epiledger.plans.inputs import published_figures
+from epiledger.plans.inputs import BUNDLED_KEY, published_figures
 from epiledger.schemas import DATE, FEED_SCHEMA, INT, WEEKLY, TableSpec, schema_of
 from epiledger.sources.tables import StoredTable, TableExistsError
 from epiledger.sources.warehouse import Warehouse
@@ -69,5 +69,5 @@ def rebuild_revisions(feed: DataFrame, warehouse: Warehouse) -> StoredTable:
     version.
     """
     table = warehouse.table(REVISIONS)
-    table.write(versions(published_figures(feed), WEEKLY.key, WEEKLY.values, "snapshot_date"))
+    table.write(versions(published_figures(feed), BUNDLED_KEY, WEEKLY.values, "snapshot_date"))
     return table

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from epiledger.operators.bundles import ROWS_PER_TASK, Bundling
 from epiledger.plans.loads import daily
 from epiledger.plans.loads.audits import account_for_rows
+from epiledger.plans.loads.history import rebuild_revisions
 from epiledger.streaming.figures import latest_figures
 from epiledger.streaming.replay import by_snapshot, replay
 from tests.builders import DAY_1, DAY_2, STORED_ON, feed, feed_row, store, stored_row, tuples
@@ -87,3 +88,13 @@ def test_the_audit_sorts_only_after_its_shuffle(spark, snapshots):
     audit = account_for_rows(snapshots, store(spark, stored_row("Arvo", 10)))
     assert keyed_steps(plan_of(audit)) == ["Exchange", "Sort"]
     assert tuples(audit) == [(DAY_1, 2, 0, 1, 0, 0, 1), (DAY_2, 2, 0, 0, 1, 1, 0)]
+
+
+def test_revisions_take_one_shuffle_and_one_sort(snapshots, warehouse, written_plans):
+    history = rebuild_revisions(snapshots, warehouse).read()
+    assert [keyed_steps(plan) for plan in written_plans] == [["Exchange", "Sort"]]
+    assert tuples(history, "country", "version", "cumulative_count", "valid_to") == [
+        ("Arvo", 1, 10, DAY_2),
+        ("Arvo", 2, 20, None),
+        ("Borda", 1, 1, None),
+    ]
