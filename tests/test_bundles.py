@@ -15,6 +15,7 @@ from epiledger.plans.loads.audits import account_for_rows
 from epiledger.plans.loads.history import rebuild_revisions
 from epiledger.streaming.figures import latest_figures
 from epiledger.streaming.replay import by_snapshot, replay
+from epiledger.streaming.snapshots import incremental_load
 from tests.builders import DAY_1, DAY_2, STORED_ON, feed, feed_row, store, stored_row, tuples
 
 
@@ -98,3 +99,11 @@ def test_revisions_take_one_shuffle_and_one_sort(snapshots, warehouse, written_p
         ("Arvo", 2, 20, None),
         ("Borda", 1, 1, None),
     ]
+
+
+def test_a_streamed_load_joins_bundles_where_they_are(spark, snapshots, warehouse, written_plans):
+    daily.import_weekly_table(store(spark, stored_row("Borda", 1)), warehouse)
+    table = replay(snapshots, by_snapshot(), partial(incremental_load, warehouse=warehouse))
+    shuffles = [re.findall(r"hashpartitioning\((.*?)#\w+, \d+\)", plan) for plan in written_plans]
+    assert shuffles == [["_bundle", "_bundle"]] * 2
+    assert tuples(table.read(), "cumulative_count", "updated_at") == [(1, STORED_ON), (20, DAY_2)]
