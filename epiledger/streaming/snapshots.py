@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.functions.measures import nan_to_null
-from epiledger.plans.inputs import published_figures
+from epiledger.plans.inputs import BUNDLED_KEY, published_figures
 from epiledger.plans.loads.daily import catch_up
 from epiledger.plans.loads.late import set_aside_late_rows
 from epiledger.schemas import DATE, DOUBLE, TEXT, WEEKLY, TableSpec, schema_of
@@ -65,8 +65,8 @@ def revision_alerts(feed: DataFrame, warehouse: Warehouse, one_part_in: float =
         _screen_batch_once(batch, batch_id, warehouse, LAST_TOTALS, progress)
         applied = last_totals.applied_through()
         pending = batch.where(F.col("snapshot_date") > applied) if applied else batch
-        figures = published_figures(pending).dropna(subset="cumulative_count")
-        totals = last_totals.read().unionByName(figures.select(*LAST_TOTALS.fields))
+        figures = published_figures(pending, last_totals.read())
+        totals = figures.dropna(subset="cumulative_count")
         with staged(_alerts_and_last_totals(totals, one_part_in)) as rows:
             newest = rows.agg(F.max("snapshot_date")).first()[0]
             if newest == applied:
@@ -95,11 +95,11 @@ def _screen_batch_once(
 
 
 def _alerts_and_last_totals(totals: DataFrame, one_part_in: float) -> DataFrame:
-    history = Window.partitionBy(*WEEKLY.key).orderBy("snapshot_date")
+    history = Window.partitionBy(*BUNDLED_KEY).orderBy("snapshot_date")
     change = nan_to_null(F.col("cumulative_count") - F.col("previous_count"))
     return (
         totals.select(
-            "*",
+            *LAST_TOTALS.fields,
             F.lag("snapshot_date").over(history).alias("previous_date"),
             F.lag("cumulative_count").over(history).alias("previous_count"),
             F.lead("snapshot_date").over(history).isNull().alias("is_last"),

@@ -15,7 +15,7 @@ from epiledger.plans.loads.audits import account_for_rows
 from epiledger.plans.loads.history import rebuild_revisions
 from epiledger.streaming.figures import latest_figures
 from epiledger.streaming.replay import by_snapshot, replay
-from epiledger.streaming.snapshots import incremental_load
+from epiledger.streaming.snapshots import incremental_load, revision_alerts
 from tests.builders import DAY_1, DAY_2, STORED_ON, feed, feed_row, store, stored_row, tuples
 
 
@@ -107,3 +107,11 @@ def test_a_streamed_load_joins_bundles_where_they_are(spark, snapshots, warehous
     shuffles = [re.findall(r"hashpartitioning\((.*?)#\w+, \d+\)", plan) for plan in written_plans]
     assert shuffles == [["_bundle", "_bundle"]] * 2
     assert tuples(table.read(), "cumulative_count", "updated_at") == [(1, STORED_ON), (20, DAY_2)]
+
+
+def test_alerts_take_one_shuffle_and_one_sort_per_batch(snapshots, warehouse, written_plans):
+    table = replay(snapshots, by_snapshot(), partial(revision_alerts, warehouse=warehouse))
+    assert [keyed_steps(plan) for plan in written_plans] == [["Exchange", "Sort"]] * 2
+    assert tuples(table.read(), "country", "previous_count", "cumulative_count") == [
+        ("Arvo", 10, 20)
+    ]
