@@ -150,7 +150,7 @@ def _reports(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Run a stream job over the files that land in a folder."""
-    _stream_job(options, _warehouse(options)).start(options.every).awaitTermination()
+    _stream_job(options, _warehouse(options)).run(options.every)
 
 
 def _publish(options: Namespace) -> None:

@@ -2,15 +2,15 @@
 
 Rows that share the first part of their key, such as a country's, repeat most of their values. They
 travel as one bundle, which compresses far better than rows that are scattered by their whole key.
-Nothing but hot keys is sorted before the shuffle, where a task's size follows compressed files
-and can be many millions of rows.
+Nothing but hot keys is sorted before the shuffle. A task's size there follows compressed files, and
+can be many millions of rows unless the job runs within :func:`small_splits`.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ BUNDLE = "_bundle"
 
 ROWS_PER_TASK = 400_000
 
+# Rows can take 25 times as many bytes in memory as in Parquet.
+SPLIT_BYTES = 16 * 2**20
+
 # Fewer rows than this are no burden on one task, whatever their share.
 MIN_HOT_ROWS = 100_000
 
@@ -74,19 +77,36 @@ class Bundling:
         return latest_per_key(self.deal(rows), [BUNDLE, *parts], order_by)
 
 
-@contextmanager
-def joining_bundles(spark: SparkSession) -> Iterator[None]:
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task reads at most ``SPLIT_BYTES`` of files, in whole row groups.
+
+    A task that shuffles into over 200 partitions holds all of its rows in memory until it ends.
+    Splits are cut when a job runs, so the block must enclose the action. A copy made in it has
+    small files too. The session's other threads see the setting, and it changes no result.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if in_bytes(spark.conf.get(setting)) <= SPLIT_BYTES:
+        return nullcontext()
+    return _overriding(spark, setting, str(SPLIT_BYTES))
+
+
+def joining_bundles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which two sides that were dealt alike join on ``BUNDLE`` and the key in place.
 
     Outside it, Spark shuffles both once more, by all of the join's columns. The session's other
     threads see the setting too, and it changes no result.
     """
-    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    return _overriding(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
+@contextmanager
+def _overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         # Of blocks that overlap, only the one that made the change takes it back.
-        if before != "false":
+        if before != value:
             spark.conf.set(setting, before)

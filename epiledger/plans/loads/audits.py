@@ -35,7 +35,10 @@ def previous_load(stored: DataFrame, run_date: date) -> DataFrame:
 
 
 def account_for_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per snapshot, how many rows its load rejects, supersedes, inserts, updates or leaves."""
+    """Per snapshot, how many rows its load rejects, supersedes, inserts, updates or leaves.
+
+    For a large feed, compute the result within :func:`epiledger.operators.bundles.small_splits`.
+    """
     change = F.col("change_type")
     outcomes = (
         successive_outcomes(feed, stored)

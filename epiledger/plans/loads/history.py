@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.id_sets import id_bit, id_word
+from epiledger.operators.bundles import small_splits
 from epiledger.operators.changes import versions
 from epiledger.plans.inputs import BUNDLED_KEY, published_figures
 from epiledger.schemas import DATE, FEED_SCHEMA, INT, WEEKLY, TableSpec, schema_of
@@ -69,5 +70,6 @@ def rebuild_revisions(feed: DataFrame, warehouse: Warehouse) -> StoredTable:
     version.
     """
     table = warehouse.table(REVISIONS)
-    table.write(versions(published_figures(feed), BUNDLED_KEY, WEEKLY.values, "snapshot_date"))
+    with small_splits(warehouse.spark):
+        table.write(versions(published_figures(feed), BUNDLED_KEY, WEEKLY.values, "snapshot_date"))
     return table

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from epiledger.operators.bundles import small_splits
 from epiledger.sources.tables import StoredTable
 
 
@@ -32,9 +33,10 @@ class StreamJob:
             .start()
         )
 
-    def run(self) -> StoredTable:
-        """Take in all that has landed since the last run, and return the table."""
-        self.start().awaitTermination()
+    def run(self, interval: str | None = None) -> StoredTable:
+        """:meth:`start` the stream, read in small splits until it ends, and return the table."""
+        with small_splits(self.source.sparkSession):
+            self.start(interval).awaitTermination()
         return self.table
 
 

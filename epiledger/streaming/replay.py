@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.operators.bundles import small_splits
 from epiledger.sources import filesystem
 from epiledger.sources.files import stream_parquet
 from epiledger.sources.tables import StoredTable
@@ -38,7 +39,7 @@ def replay(
     """
     spark = feed.sparkSession
     deliveries = feed.select(delivery.alias("delivery")).distinct().orderBy("delivery").collect()
-    with filesystem.temporary_folder(spark) as landed:
+    with small_splits(spark), filesystem.temporary_folder(spark) as landed:
         job = make_job(stream_parquet(spark, landed, feed.schema))
         for number, (value,) in enumerate(deliveries):
             feed.where(delivery.eqNullSafe(value)).write.parquet(f"{landed}/{number}")
